@@ -1,0 +1,92 @@
+"""Where and when POIs are edited. A change counts once, however often it was delivered."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from poiledger.functions.dates import local_day, utc_day
+from poiledger.functions.geometry import mercator_tile
+from poiledger.functions.tags import category, tag
+from poiledger.operators.areas import inside_areas, overwrite_postcodes
+from poiledger.operators.history import action_counts
+from poiledger.plans.archive import MapArchive
+from poiledger.workspace import store_measured
+
+# Postcode, postal region, postal zone and the whole country.
+PREFIX_LENGTHS = (5, 2, 1, 0)
+BASELINE_DAYS = 14
+SPIKE_FACTOR = 3
+SPIKE_MIN_CHANGES = 10
+
+
+def postcode_daily_changes(spark: SparkSession, data_dir: str, timezone: str = "Europe/Berlin") -> DataFrame:
+    """Count the POIs created, modified and deleted per postcode and local day."""
+    archive = MapArchive(spark, data_dir)
+    changes = archive.poi_changes(
+        "changeset_id",
+        "datatype",
+        "lon",
+        "lat",
+        tag("addr:postcode").alias("plz"),
+        local_day("edited_at", timezone).alias("local_day"),
+    )
+    return (
+        overwrite_postcodes(changes, archive.areas)
+        .groupBy("plz", "local_day")
+        .agg(
+            *action_counts(),
+            F.count_distinct("node_id").alias("nodes"),
+            F.count_distinct("changeset_id").alias("changesets"),
+        )
+    )
+
+
+def postcode_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll POI changes up from postcodes to the whole country. A null category covers all."""
+    archive = MapArchive(spark, data_dir)
+    net = F.expr("CASE datatype WHEN 'create' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END AS net")
+    changes = inside_areas(archive.poi_changes("lon", "lat", category().alias("own_category"), net), archive.areas)
+    prefixes = F.array_distinct(F.array(*(F.substring("plz", 1, length) for length in PREFIX_LENGTHS)))
+    return (
+        changes.withColumn("plz_prefix", F.explode(prefixes))
+        .withColumn("category", F.expr("explode(array(own_category, NULL))"))
+        .groupBy("plz_prefix", "category")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_distinct("node_id").alias("nodes"),
+            F.sum("net").alias("net_created"),
+        )
+    )
+
+
+def poi_tile_counts(spark: SparkSession, data_dir: str, zooms: Sequence[int] = (4, 8, 12, 16)) -> DataFrame:
+    """Count POI changes per Web Mercator tile at several zoom levels, for a heat map of editing."""
+    finest = max(zooms)
+    changes = MapArchive(spark, data_dir).poi_changes("lon", "lat").dropna().withColumns(mercator_tile(finest))
+    return (
+        changes.withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .groupBy("zoom", *(F.expr(f"shiftright({name}, {finest} - zoom) AS {name}") for name in ("tile_x", "tile_y")))
+        .agg(F.count("*").alias("changes"), F.count_distinct("node_id").alias("nodes"))
+    )
+
+
+def daily_changes(archive: MapArchive, prefix_length: int, name: str) -> DataFrame:
+    """``changes`` per UTC ``edit_day`` and postcode prefix, which gets the column ``name``."""
+    changes = archive.poi_changes("lon", "lat", utc_day("edited_at").alias("edit_day"))
+    prefix = F.substring("plz", 1, prefix_length).alias(name)
+    return inside_areas(changes, archive.areas).groupBy(prefix, "edit_day").agg(F.count("*").alias("changes"))
+
+
+def edit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a postal region sees far more POI changes than in the two weeks before."""
+    daily = daily_changes(MapArchive(spark, data_dir), 2, "postal_region")
+    daily, measures = store_measured(daily, first_day="coalesce(min(unix_date(edit_day)), 0)")
+    day = F.unix_date("edit_day")
+    # A region has one row per calendar day, which bounds this window.
+    before = F.sum("changes").over(Window.partitionBy("postal_region").orderBy(day).rangeBetween(-BASELINE_DAYS, -1))
+    baseline = F.when(day >= measures["first_day"] + BASELINE_DAYS, F.zeroifnull(before) / BASELINE_DAYS)
+    spike = F.expr(f"(changes >= {SPIKE_MIN_CHANGES} AND changes > {SPIKE_FACTOR} * baseline) <=> true")
+    return daily.withColumn("baseline", baseline).withColumn("spike", spike)

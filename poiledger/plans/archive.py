@@ -1,0 +1,69 @@
+"""The starting points that the reports share."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from poiledger.functions.tags import is_poi
+from poiledger.operators.areas import areas_from_layer, bounding_boxes
+from poiledger.operators.box_join import BoxIndex
+from poiledger.operators.change_log import LogRules
+from poiledger.operators.history import History, distinct_edits, is_delete
+from poiledger.sources.tables import read_amenities, read_change_texts, read_table
+
+POSTCODE_LAYER = "postcodes"
+
+
+class MapArchive:
+    """The tables in ``data_dir``. Nothing is read until it is asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def change_texts(self) -> DataFrame:
+        return read_change_texts(self.spark, self.data_dir).select("file_path", "xml_text")
+
+    @cached_property
+    def amenities(self) -> tuple[str, ...]:
+        return tuple(read_amenities(self.spark, self.data_dir))
+
+    @cached_property
+    def rules(self) -> LogRules:
+        return LogRules(self.amenities)
+
+    @cached_property
+    def is_poi(self) -> Column:
+        """Whether a row's tags qualify; true also on a delete that still carries them."""
+        return is_poi(self.amenities)
+
+    @cached_property
+    def is_live_poi(self) -> Column:
+        return self.is_poi & ~is_delete()
+
+    @cached_property
+    def areas(self) -> BoxIndex:
+        """The boxes of ``postcode_areas``."""
+        return BoxIndex(bounding_boxes(self.table("postcode_areas")))
+
+    @cached_property
+    def shapefile_areas(self) -> BoxIndex:
+        """The boxes of the postcode layer in ``shape_files``."""
+        return BoxIndex(areas_from_layer(self.table("shape_files"), POSTCODE_LAYER))
+
+    @cached_property
+    def history(self) -> History:
+        return History(self.table("base_nodes"), self.table("node_changes"))
+
+    def base_pois(self, *columns: str | Column) -> DataFrame:
+        """``columns`` of the POIs in ``base_nodes``."""
+        return self.table("base_nodes").where(self.is_poi).select(*columns)
+
+    def poi_changes(self, *columns: str | Column) -> DataFrame:
+        """Node, version and ``columns`` of each POI edit in ``node_changes``, once, deletes included."""
+        return distinct_edits(self.table("node_changes").where(self.is_poi), *columns)

@@ -1,0 +1,121 @@
+"""Views of the archive of edits: by tag, by action, by upload, as a sample, and as an audit."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.filesystem import Folder
+from poiledger.functions.tags import category, effective_tags, preferred_name
+from poiledger.operators.history import DATASET_OF_ACTION, VERSION_KEY, action_counts, distinct_edits
+from poiledger.operators.running import least_before, previous
+from poiledger.operators.sets import random_sample, union
+from poiledger.plans.archive import MapArchive
+from poiledger.sinks.datasets import publishing
+from poiledger.sources.tables import read_table
+from poiledger.workspace import new_folder
+
+
+def node_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per node version and tag key, so that tags beyond the log's columns can be queried."""
+    edits = distinct_edits(read_table(spark, data_dir, "node_changes").where("size(tags) > 0"), "tags")
+    return edits.select(*VERSION_KEY, F.col("tags.k").alias("keys"), F.inline(effective_tags())).selectExpr(
+        *VERSION_KEY, "k AS tag_key", "v AS tag_value", "size(keys) - size(array_remove(keys, k)) AS entries"
+    )
+
+
+def write_by_action(edits: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Write ``created``, ``modified`` and ``deleted`` into a new folder, in one pass, and read them back."""
+    spark, rows = edits.sparkSession, edits.drop("datatype")
+    with publishing(Folder(spark, output_dir)) as staging:
+        edits.write.partitionBy("datatype").parquet(staging.path)
+        for action, name in DATASET_OF_ACTION.items():
+            written = staging / f"datatype={action}"
+            if written.exists():
+                written.move_to(staging / name)
+            else:
+                rows.limit(0).write.parquet(f"{staging}/{name}")
+    return {name: spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name in DATASET_OF_ACTION.values()}
+
+
+def action_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deliver created, modified and deleted POIs as three datasets, and return their union."""
+    archive = MapArchive(spark, data_dir)
+    pois = archive.table("node_changes").where(archive.is_poi)
+    described = pois.withColumns({"category": category(), "name": preferred_name()}).drop("published_at", "tags")
+    datasets = write_by_action(described, output_dir or new_folder(spark, "actions"))
+    return union(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items())
+
+
+def poi_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0) -> DataFrame:
+    """Draw ``size`` different POI changes for review by hand. Repeated rows get no extra chance."""
+    changes = MapArchive(spark, data_dir).poi_changes(
+        "datatype", "edited_at", category().alias("category"), preferred_name().alias("name")
+    )
+    return random_sample(changes, VERSION_KEY, size, seed)
+
+
+def changeset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, time span, extent and POI edits of every upload, to tell bulk imports from local edits."""
+    archive = MapArchive(spark, data_dir)
+    edits = distinct_edits(
+        archive.table("node_changes"),
+        "changeset_id",
+        "datatype",
+        "edited_at",
+        F.expr("if(lat IS NULL, NULL, lon) AS x"),
+        F.expr("if(lon IS NULL, NULL, lat) AS y"),
+        archive.is_poi.alias("is_poi"),
+    )
+    return edits.groupBy("changeset_id").agg(
+        *action_counts(),
+        F.count_distinct("node_id").alias("nodes"),
+        F.count_if("is_poi").alias("poi_edits"),
+        F.min("edited_at").alias("first_edit"),
+        F.max("edited_at").alias("last_edit"),
+        F.min("x").alias("xmin"),
+        F.min("y").alias("ymin"),
+        F.max("x").alias("xmax"),
+        F.max("y").alias("ymax"),
+    )
+
+
+def tag_key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every tag key on changed POIs, to decide which deserve a column in the log."""
+    entries = MapArchive(spark, data_dir).poi_changes("tags").select("node_id", F.inline(effective_tags()))
+    by_value = (
+        entries.groupBy("k", "v")
+        .agg(F.count("*").alias("uses"))
+        .groupBy("k")
+        .agg(
+            F.sum("uses").alias("changes"),
+            F.count("*").alias("distinct_values"),
+            F.expr("min_by(v, struct(-uses, v)) AS top_value"),
+            F.max("uses").alias("top_value_changes"),
+            F.max(F.length("v")).alias("max_length"),
+        )
+    )
+    by_node = entries.groupBy("k").agg(F.count_distinct("node_id").alias("nodes"))
+    return by_value.join(by_node, "k").selectExpr(
+        "k AS tag_key", "changes", "nodes", "distinct_values", "top_value", "top_value_changes", "max_length"
+    )
+
+
+def version_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nodes whose archived edits are incomplete, repeated or out of order."""
+    archive = MapArchive(spark, data_dir)
+    versions = archive.table("node_changes").groupBy(*VERSION_KEY, "edited_at", "published_at").count()
+    compared = archive.history.along_versions(
+        versions, backwards=True, higher=previous("edited_at"), higher_published=least_before("published_at")
+    )
+    return (
+        compared.groupBy("node_id")
+        .agg(
+            F.expr("count(*) AS versions"),
+            F.expr("max(node_version) - min(node_version) + 1 - count(*) AS missing_versions"),
+            F.expr("sum(count) - count(*) AS repeated_rows"),
+            F.expr("count_if(published_at > higher_published) AS late_versions"),
+            F.expr("count_if(edited_at > higher.edited_at) AS clock_reversals"),
+        )
+        .where("greatest(missing_versions, repeated_rows, late_versions, clock_reversals) > 0")
+    )

@@ -1,0 +1,92 @@
+"""Reports on the feed of change files: what arrived, what it holds and what is wrong with it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.tags import is_poi
+from poiledger.operators.running import previous, with_running
+from poiledger.operators.validation import check_files
+from poiledger.plans.archive import MapArchive
+from poiledger.sinks.datasets import publish
+from poiledger.sources.change_folder import ChangeFolder
+from poiledger.sources.change_xml import decode_elements, decode_nodes
+from poiledger.sources.tables import read_table
+from poiledger.workspace import lookup_table, new_folder, store
+
+NUMBERED_FILE = r"(?s)\A(.*)/(\d{9})\.osc\z"
+
+
+def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
+    """Size and checksum of each non-empty file, and ``first_path``: the first file with the same text.
+
+    A gzip file counts as its unpacked text, under its path without ``.gz``.
+    """
+    texts = ChangeFolder(spark, pattern).read().texts
+    files = store(
+        texts.where(F.col("xml_text") != "").select(
+            F.regexp_replace("file_path", r"\.gz\z", "").alias("file_path"),
+            F.octet_length("xml_text").cast("bigint").alias("byte_count"),
+            F.sha2("xml_text", 256).alias("sha256"),
+        )
+    )
+    repeated = files.groupBy("sha256").agg(F.min("file_path").alias("first_path"), F.count("*").alias("files"))
+    return files.join(lookup_table(repeated.where("files > 1")), "sha256", "left").select(
+        *files.columns, F.coalesce("first_path", "file_path").alias("first_path")
+    )
+
+
+def change_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each change file whether the extract accepts it, and if not, why."""
+    archive = MapArchive(spark, data_dir)
+    return check_files(archive.change_texts(), archive.amenities).select(
+        "file_path", "verdict", F.array_size("nodes").cast("bigint").alias("node_count")
+    )
+
+
+def change_node_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every node of the change files unfiltered and unconverted, and list them with their tag count."""
+    nodes = decode_nodes(MapArchive(spark, data_dir).change_texts())
+    stored = publish(nodes, output or new_folder(spark, "decoded-nodes"))
+    return stored.withColumn("tag_count", F.array_size("tags")).drop("tags")
+
+
+def skipped_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count nodes, ways and relations per action, to show how many POIs a node-only extract misses."""
+    archive = MapArchive(spark, data_dir)
+    complete = F.expr("transform(tag_lists, tags -> filter(tags, tag -> tag.k IS NOT NULL AND tag.v IS NOT NULL))")
+    pois = F.filter(complete, lambda tags: is_poi(archive.amenities, tags))
+    return (
+        decode_elements(archive.change_texts())
+        .groupBy("datatype", "element_type")
+        .agg(
+            F.sum(F.array_size("tag_lists")).alias("elements"),
+            F.sum(F.array_size(pois)).alias("poi_elements"),
+            F.count("*").alias("file_count"),
+        )
+    )
+
+
+def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of numbered files that never arrived, since each means lost edits."""
+    numbered = (
+        read_table(spark, data_dir, "change_files")
+        .where(F.col("file_path").rlike(NUMBERED_FILE))
+        .select(
+            F.regexp_extract("file_path", NUMBERED_FILE, 1).alias("series"),
+            F.regexp_extract("file_path", NUMBERED_FILE, 2).try_cast("bigint").alias("number"),
+            "arrived_at",
+        )
+    )
+    return (
+        with_running(numbered, ["series"], "number", {"before": previous("number")})
+        .selectExpr(
+            "series",
+            "before.number + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "number - before.number - 1 AS missing_files",
+            "arrived_at AS next_arrived_at",
+        )
+        .where("missing_files > 0")
+    )

@@ -1,0 +1,68 @@
+"""When POIs are open."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.tags import category, tag
+from poiledger.functions.weekly_hours import weekly_minutes
+from poiledger.operators.opening_hours import Holidays, with_open_state
+from poiledger.plans.archive import MapArchive
+from poiledger.workspace import lookup_table
+
+# West, south, east and north of Germany.
+HOME_WINDOW = (5.8, 47.2, 15.1, 55.1)
+
+
+def weekly_opening_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes open per week of each POI that has opening hours; null beyond the plain weekly form."""
+    pois = MapArchive(spark, data_dir).base_pois("node_id", tag("opening_hours").alias("text")).dropna()
+    # Few different texts serve very many POIs, so each is worked out only once.
+    texts = pois.select("text").distinct().withColumn("weekly_minutes", weekly_minutes(F.col("text")))
+    return pois.join(lookup_table(texts), "text").drop("text")
+
+
+def open_at_instant(
+    spark: SparkSession,
+    data_dir: str,
+    at: datetime = datetime(2024, 11, 30, 11, 30, tzinfo=UTC),
+    timezone: str = "Europe/Berlin",
+    home: tuple[float, float, float, float] = HOME_WINDOW,
+    holidays: Holidays = Holidays(),
+) -> DataFrame:
+    """Tell for every POI whether it is open at the instant ``at``; ``is_open`` is null if nobody can tell.
+
+    POIs in the window ``home`` follow ``timezone`` and ``holidays``. The map names no time zones, so
+    the others are given the whole hour that their longitude suggests, and no holidays.
+    """
+    if at.tzinfo is None:
+        raise ValueError("at needs a time zone")
+    west, south, east, north = home
+    at_home = F.col("lon").between(west, east) & F.col("lat").between(south, north)
+    home_offset = at.astimezone(ZoneInfo(timezone)).utcoffset() // timedelta(minutes=1)
+    utc_time = f"TIMESTAMP_NTZ '{at.astimezone(UTC):%Y-%m-%d %H:%M:%S}'"
+    places = (
+        MapArchive(spark, data_dir)
+        .base_pois(
+            "node_id",
+            "lon",
+            "lat",
+            category().alias("category"),
+            tag("opening_hours").alias("opening_hours"),
+            at_home.alias("keeps_holidays"),
+            F.when(at_home, home_offset).otherwise(F.expr("int(rint(lon / 15)) * 60")).alias("utc_offset_minutes"),
+        )
+        .withColumn("local_time", F.expr(f"timestampadd(MINUTE, utc_offset_minutes, {utc_time})"))
+    )
+    return with_open_state(places, holidays).selectExpr(
+        "node_id",
+        "category",
+        "opening_hours",
+        "string(local_time) AS local_time",
+        "state",
+        "CASE state WHEN 'open' THEN true WHEN 'closed' THEN false END AS is_open",
+    )

@@ -1,0 +1,134 @@
+"""Names that mean the same: misspellings, and the branches of one company."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.tags import category, tag
+from poiledger.functions.text import folded, is_usable, words
+from poiledger.operators.components import connected_components
+from poiledger.operators.similarity import similar_texts
+from poiledger.plans.archive import MapArchive
+from poiledger.workspace import lookup_table, store
+
+# Words at the end of a name that give a legal form or number a branch.
+NAME_ENDINGS = ("ag", "co", "eg", "ev", "gbr", "gmbh", "group", "gruppe", "inc", "kg", "ltd", "ohg", "se", "ii", "iii", "iv")
+# A label is a misspelling only of one that is this many times as common, and only if it is not short.
+TYPO_RARITY = 3
+TYPO_MIN_LENGTH = 6
+
+
+def approx_similar_names(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
+    """Find the pairs of nearly equal spellings within a category, as candidates for correction."""
+    names = MapArchive(spark, data_dir).base_pois(category().alias("category"), folded(tag("name")).alias("text"))
+    return similar_texts(names, ["category"], threshold).toDF("category", "name_a", "name_b", "similarity")
+
+
+def chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the varying names and operators of POIs into chains, to count branches per company."""
+    return resolve_chains(MapArchive(spark, data_dir).base_pois("node_id", "lon", "lat", "tags"))
+
+
+def resolve_chains(pois: DataFrame, min_places: int = 3) -> DataFrame:
+    """One row per POI with ``chain_id``, ``chain_name``, ``branches`` and ``evidence``; null outside chains.
+
+    A POI goes by its brand or operator, and without one by its name. A name belongs to the company
+    that runs most POIs of that name, and any other rare label to a common one that is one typing
+    error away. What is connected so and present in ``min_places`` places, about a kilometre apart,
+    is a chain. Its id is its least ``node_id``; ``evidence`` is ``operator``, or ``name`` if no
+    branch names a company.
+    """
+    company = F.when(is_usable(tag("brand")), tag("brand")).otherwise(tag("operator"))
+    pois = store(
+        pois.select(
+            "node_id",
+            category().alias("category"),
+            tag("name").alias("name"),
+            company.alias("operator"),
+            F.expr("floor(lon * 64) * 100000 + floor(lat * 128) AS place"),
+        ).withColumns({"name_label": _label(F.col("name")), "operator_label": _label(F.col("operator"))})
+    )
+    owners = _owners(pois)
+    links = owners.unionByName(_corrections(pois).join(owners, "label", "left_anti"))
+    components = connected_components(links.selectExpr("xxhash64(label) AS a", "xxhash64(belongs_to) AS b"))
+    members = store(
+        pois.where("coalesce(operator_label, name_label) IS NOT NULL")
+        .withColumn("vertex", F.expr("xxhash64(coalesce(operator_label, name_label))"))
+        .join(lookup_table(components), "vertex", "left")
+        .selectExpr(
+            "node_id",
+            "place",
+            "coalesce(component, vertex) AS chain",
+            "operator_label IS NOT NULL AS is_company",
+            "trim(if(operator_label IS NULL, name, operator)) AS spelling",
+        )
+    )
+    sizes = members.groupBy("chain").agg(
+        F.min("node_id").alias("chain_id"), F.count("*").alias("branches"), F.count_distinct("place").alias("places")
+    )
+    titles = (
+        members.groupBy("chain", "is_company", "spelling")
+        .count()
+        .groupBy("chain")
+        .agg(
+            F.expr("min_by(spelling, struct(NOT is_company, -count, spelling)) AS chain_name"),
+            F.expr("if(any(is_company), 'operator', 'name') AS evidence"),
+        )
+    )
+    chains = lookup_table(sizes.where(F.col("places") >= min_places).join(titles, "chain"))
+    return pois.join(members.join(chains, "chain"), "node_id", "left").select(
+        "node_id", "category", "name", "operator", "chain_id", "chain_name", "branches", "evidence"
+    )
+
+
+def _label(text: Column) -> Column:
+    """The text's letters and digits in lower case, without legal forms and branch numerals; null if none."""
+    without_endings = F.regexp_replace(F.array_join(words(text), " "), rf"(?: (?:{'|'.join(NAME_ENDINGS)})\b)++\z", "")
+    return F.nullif(F.replace(without_endings, F.lit(" ")), F.lit(""))
+
+
+def _owners(pois: DataFrame) -> DataFrame:
+    """For a name, the company behind most of its POIs that have one, and behind a fifth of all of them.
+
+    The second test keeps a common word such as "Kiosk" from going to whoever happens to be tagged once.
+    """
+    return (
+        pois.groupBy(F.col("name_label").alias("label"), "operator_label")
+        .count()
+        .withColumn("operated", F.expr("if(operator_label IS NULL, 0, count)"))
+        .groupBy("label")
+        .agg(
+            F.expr("max_by(operator_label, operated) AS belongs_to"),
+            F.expr("2 * max(operated) > sum(operated) AND 5 * max(operated) >= sum(count) AS is_clear"),
+        )
+        .where("is_clear AND label <> belongs_to")
+        .drop("is_clear")
+    )
+
+
+def _corrections(pois: DataFrame) -> DataFrame:
+    """For a rare label, the common one of its usual category that it is one typing error away from.
+
+    Two such labels become equal once each loses at most one character. Each shortened form keeps
+    only its most common label, so no group of labels is ever compared in pairs.
+    """
+    labels = (
+        pois.selectExpr("category", "explode(array_distinct(array(name_label, operator_label))) AS label")
+        .where(F.length("label") >= TYPO_MIN_LENGTH)
+        .groupBy("label", "category")
+        .count()
+        .groupBy("label")
+        .agg(F.sum("count").alias("uses"), F.expr("max_by(category, struct(count, category)) AS category"))
+    )
+    shortened = "transform(sequence(0, length(label)), at -> xxhash64(category, left(label, at) || substr(label, at + 2)))"
+    forms = store(labels.selectExpr("label", "uses", f"explode(array_distinct({shortened})) AS form"))
+    commonest = forms.groupBy("form").agg(F.max(F.struct("uses", "label")).alias("best"))
+    return (
+        forms.join(commonest, "form")
+        .where(f"best.uses >= {TYPO_RARITY} * uses AND levenshtein(label, best.label) = 1")
+        .groupBy("label")
+        .agg(F.max("best")["label"].alias("belongs_to"))
+    )

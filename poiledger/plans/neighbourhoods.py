@@ -1,0 +1,86 @@
+"""What lies near what. Distances are great-circle metres, also across the date line and the poles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.tags import category, has_amenity, is_cash_point, is_shop, tag
+from poiledger.functions.text import folded
+from poiledger.operators.clustering import density_clusters
+from poiledger.operators.coverage import greedy_cover
+from poiledger.operators.nearest import nearest_nodes
+from poiledger.operators.proximity import probes_of, radius_tree, sites_of, surroundings, with_any_item
+from poiledger.plans.archive import MapArchive
+from poiledger.sources.tables import read_table
+from poiledger.workspace import lookup_table, store
+
+
+def nearest_cash_points(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """For every shop, the ``count`` nearest banks or cash machines other than itself, however far away."""
+    nodes = read_table(spark, data_dir, "base_nodes")
+    return nearest_nodes(nodes.where(is_shop()), nodes.where(is_cash_point()), count).selectExpr(
+        "node_id AS shop_id", "neighbour_no", "neighbour_id AS cash_point_id", "distance_m"
+    )
+
+
+def bank_surroundings(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
+    """Profile each bank branch by the other POIs within walking distance."""
+    archive = MapArchive(spark, data_dir)
+    kinds = {
+        "pois": F.lit(True),
+        "shops": is_shop(),
+        "banks": has_amenity(["bank"]),
+        "atms": has_amenity(["atm"]),
+    }
+    ones = [(archive.is_poi & test).cast("bigint").alias(kind) for kind, test in kinds.items()]
+    columns = ["node_id", "lon", "lat", category().alias("category"), *ones]
+    totals = {kind: F.sum(kind) for kind in kinds}
+    tree = radius_tree(sites_of(archive.base_pois(*columns), ["category"], **totals), radius_m)
+
+    banks = archive.table("base_nodes").where(kinds["banks"]).select(columns)
+    around = surroundings(probes_of(banks.select("node_id", "lon", "lat"), radius_m), tree)
+    # A bank finds itself, so a negative row takes it out again. That row also keeps a lonely bank.
+    itself = banks.select("node_id", "category", *((-F.col(kind)).alias(kind) for kind in kinds))
+    sums = [total.alias(kind) for kind, total in totals.items()]
+    return (
+        itself.unionByName(around.partial_totals(list(kinds), by=["category"]).select(itself.columns))
+        .groupBy("node_id", "category")
+        .agg(*sums)
+        .groupBy("node_id")
+        .agg(*sums, F.count_if(F.col("pois") > 0).alias("categories"))
+    )
+
+
+def duplicate_poi_groups(spark: SparkSession, data_dir: str, radius_m: float = 50.0) -> DataFrame:
+    """Group the POIs of equal category and name that lie close together; the latest edit survives."""
+    keys = ["category", "match_name"]
+    pois = MapArchive(spark, data_dir).base_pois(
+        "node_id", "edited_at", "lon", "lat", category().alias("category"), folded(tag("name")).alias("match_name")
+    )
+    clustered = density_clusters(pois.dropna(subset="match_name"), radius_m, min_nodes=1, keys=keys)
+    members = store(clustered.selectExpr("node_id", "edited_at", "cluster_id AS group_id"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"),
+        F.expr("min_by(node_id, struct(-unix_micros(edited_at), node_id)) AS survivor_id"),
+    )
+    return members.join(lookup_table(groups.where("group_size > 1")), "group_id").select("node_id", *groups.columns)
+
+
+def shopping_districts(spark: SparkSession, data_dir: str, radius_m: float = 100.0, min_shops: int = 5) -> DataFrame:
+    """Find shopping districts as dense clusters of shops, whatever the postcode borders."""
+    shops = read_table(spark, data_dir, "base_nodes").where(is_shop()).select("node_id", "lon", "lat")
+    return density_clusters(shops, radius_m, min_shops).selectExpr("node_id", "is_core", "cluster_id AS district_id")
+
+
+def cash_point_site_selection(
+    spark: SparkSession, data_dir: str, picks: int = 10, radius_m: float = 1_000.0
+) -> DataFrame:
+    """Choose supermarkets for new cash machines, each time the one that serves the most unserved shops."""
+    nodes = read_table(spark, data_dir, "base_nodes")
+    shops = sites_of(nodes.where(is_shop()))
+    cash_points = radius_tree(sites_of(nodes.where(is_cash_point())), radius_m)
+    probes = probes_of(shops.selectExpr("item_id AS site_id", "lon", "lat"), radius_m)
+    served = with_any_item(probes, cash_points, ["site_id"]).toDF("item_id")
+    supermarkets = nodes.where(tag("shop") == "supermarket")
+    return greedy_cover(shops.join(served, "item_id", "left_anti"), supermarkets, radius_m, picks)

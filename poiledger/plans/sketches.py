@@ -1,0 +1,95 @@
+"""Estimates from summaries of bounded size, where exact answers would need a row per value."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.dates import seconds_between, utc_day
+from poiledger.functions.tags import category
+from poiledger.operators.history import distinct_edits
+from poiledger.plans.archive import MapArchive
+from poiledger.sinks.datasets import publish
+from poiledger.sources.tables import read_table
+from poiledger.workspace import new_folder
+
+# 2**14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
+SKETCH_REGISTER_BITS = 14
+# A quantile's rank is off by at most one 10,000th of the day's edits.
+QUANTILE_ACCURACY = 10_000
+# Counters per frequent item that could exist; a count is then off by a small part of the threshold.
+COUNTERS_PER_ITEM = 16
+# Task summaries are merged in this many groups first, so that no task has to merge them all.
+MERGE_GROUPS = 256
+
+
+def daily_node_sketches(changes: DataFrame) -> DataFrame:
+    """Per ``edit_day`` and ``category``: the number of ``changes`` and a HyperLogLog ``sketch`` of the nodes."""
+    return changes.groupBy("edit_day", "category").agg(
+        F.count("*").alias("changes"), F.hll_sketch_agg("node_id", SKETCH_REGISTER_BITS).alias("sketch")
+    )
+
+
+def roll_up_sketches(daily: DataFrame) -> DataFrame:
+    """Combine daily sketches per month and over ``all`` time. A null category covers all categories."""
+    return (
+        daily.withColumn("period", F.expr("explode(array(left(string(edit_day), 7), 'all'))"))
+        .groupingSets([["period", "category"], ["period"]], "period", "category")
+        .agg(F.sum("changes").alias("changes"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("nodes_estimate"))
+    )
+
+
+def approx_distinct_edited_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimate how many different POIs were edited per category and period, from stored daily sketches."""
+    changes = MapArchive(spark, data_dir).poi_changes(
+        utc_day("edited_at").alias("edit_day"), category().alias("category")
+    )
+    return roll_up_sketches(publish(daily_node_sketches(changes), output or new_folder(spark, "node-sketches")))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per day how many seconds edits take to be published, to choose how long jobs should wait."""
+    edits = distinct_edits(
+        read_table(spark, data_dir, "node_changes"),
+        utc_day("edited_at").alias("edit_day"),
+        seconds_between("edited_at", "published_at").alias("delay"),
+    )
+    percents = (50, 90, 99)
+    quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    return edits.groupBy("edit_day").agg(
+        F.count("*").alias("edits"),
+        *(quantiles[at].alias(f"p{percent}_delay") for at, percent in enumerate(percents)),
+        F.max("delay").alias("max_delay"),
+    )
+
+
+def approx_frequent_tags(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+    """Find the key-value pairs that make up ``min_share`` of all tag entries, in one pass and fixed memory.
+
+    Every such pair is reported, and none that has less than half that share.
+    """
+    reported_share = 0.75 * min_share
+    most_pairs = math.ceil(2 / min_share)
+    counters = COUNTERS_PER_ITEM * most_pairs
+    # The key's length in front keeps ("a", "bc") and ("ab", "c") apart.
+    entries = read_table(spark, data_dir, "node_changes").select(F.inline("tags")).selectExpr(
+        "concat(length(k), ':', k, v) AS pair", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
+    )
+    summary = (
+        entries.groupBy("merge_group")
+        .agg(F.expr("count(*) AS entries"), F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"))
+        .agg(F.expr("sum(entries) AS total_entries"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+    )
+    return (
+        summary.selectExpr("total_entries", f"inline(approx_top_k_estimate(sketch, {most_pairs}))")
+        .where(F.col("count") >= reported_share * F.col("total_entries"))
+        .selectExpr("*", "int(substring_index(item, ':', 1)) AS key_length", "substr(item, instr(item, ':') + 1) AS text")
+        .selectExpr(
+            "left(text, key_length) AS tag_key",
+            "substr(text, key_length + 1) AS tag_value",
+            "count AS count_estimate",
+            "total_entries",
+        )
+    )

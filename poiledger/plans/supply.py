@@ -1,0 +1,106 @@
+"""What the map offers per postcode and category, and how well it is described."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from poiledger.functions.tags import (
+    category,
+    has_amenity,
+    is_cash_point,
+    is_shop,
+    is_wheelchair_accessible,
+    preferred_name,
+    tag,
+)
+from poiledger.functions.text import folded, is_usable
+from poiledger.operators.areas import inside_areas
+from poiledger.plans.archive import MapArchive
+from poiledger.workspace import store_measured
+
+MAX_TYPING_ERRORS = 2
+
+
+def postcode_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each postcode's shops, cash points and pharmacies, also where it has none."""
+    archive = MapArchive(spark, data_dir)
+    kinds = {"shops": is_shop(), "cash_points": is_cash_point(), "pharmacies": has_amenity(["pharmacy"])}
+    nodes = archive.table("base_nodes").withColumns(kinds).where(" OR ".join(kinds)).select("lon", "lat", *kinds)
+    counts = inside_areas(nodes, archive.areas).groupBy("plz").agg(*(F.count_if(kind).alias(kind) for kind in kinds))
+    postcodes = archive.table("postcode_areas").groupBy("plz").agg(F.sum("residents").alias("residents"))
+    return (
+        postcodes.join(counts, "plz", "left")
+        .fillna(0, list(kinds))
+        .withColumn("cash_points_per_10k", F.expr("try_divide(10000 * cash_points, residents)"))
+    )
+
+
+def top_categories_per_postcode(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """Each postcode's most common kinds of POI, and by what ``lift`` they exceed the national share."""
+    archive = MapArchive(spark, data_dir)
+    pois = inside_areas(archive.base_pois("lon", "lat", category().alias("category")), archive.areas)
+    counts = pois.groupBy("plz", "category").agg(F.count("*").alias("pois"))
+    counts, measures = store_measured(counts, total="coalesce(sum(pois), 1)")
+    ranking = Window.partitionBy("plz").orderBy(F.desc("pois"), "category")
+    share = F.col("pois") / F.col("in_postcode")
+    return (
+        counts.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .join(counts.groupBy("plz").agg(F.sum("pois").alias("in_postcode")), "plz")
+        .join(counts.groupBy("category").agg((F.sum("pois") / measures["total"]).alias("national")), "category")
+        .select("plz", "place", "category", "pois", share.alias("share"), (share / F.col("national")).alias("lift"))
+    )
+
+
+def bank_operator_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's share of a postal region's banks and cash machines, and the region's concentration."""
+    archive = MapArchive(spark, data_dir)
+    cash_points = archive.table("base_nodes").where(is_cash_point())
+    operated = cash_points.select("lon", "lat", folded(tag("operator")).alias("operator")).dropna()
+    counts = (
+        inside_areas(operated, archive.areas)
+        .groupBy(F.substring("plz", 1, 2).alias("postal_region"), "operator")
+        .agg(F.count("*").alias("sites"))
+    )
+    regions = counts.groupBy("postal_region").agg(
+        F.expr("sum(sites) AS total"), F.expr("sum(pow(sites, 2)) / pow(sum(sites), 2) AS concentration")
+    )
+    return counts.join(regions, "postal_region").selectExpr(*counts.columns, "sites / total AS share", "concentration")
+
+
+def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per category the share of POIs with a usable name, address, hours, operator and access tag."""
+    street, city, postcode = (is_usable(tag(f"addr:{part}")) for part in ("street", "city", "postcode"))
+    tests = {
+        "name_share": is_usable(preferred_name()),
+        "address_share": street & city & postcode,
+        "hours_share": is_usable(tag("opening_hours")),
+        "operator_share": is_usable(tag("operator")),
+        "wheelchair_known_share": is_usable(tag("wheelchair")),
+        "wheelchair_share": is_wheelchair_accessible(),
+    }
+    pois = MapArchive(spark, data_dir).base_pois(category().alias("category"), "tags")
+    shares = (F.avg(test.cast("int")).alias(name) for name, test in tests.items())
+    return pois.groupBy("category").agg(F.count("*").alias("pois"), *shares)
+
+
+def amenity_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the amenity list with the values in use, to reveal unused entries and near misses."""
+    archive = MapArchive(spark, data_dir)
+    used = (
+        archive.table("base_nodes")
+        .select(tag("amenity").alias("amenity"), archive.is_poi.alias("kept"))
+        .dropna()
+        .groupBy("amenity")
+        .agg(F.count("*").alias("nodes"), F.count_if("kept").alias("kept_nodes"))
+    )
+    listed = archive.table("poi_amenities").distinct().withColumn("listed", F.lit(True))
+
+    def if_near(value: Column) -> Column:
+        distance = F.levenshtein("amenity", value)
+        return F.when(distance <= MAX_TYPING_ERRORS, F.struct(distance, value.alias("value")))
+
+    nearest = F.array_min(F.transform(F.lit(list(archive.amenities)).cast("array<string>"), if_near))["value"]
+    values = listed.join(used, "amenity", "full").fillna(0).fillna(False)
+    return values.withColumn("near_listed", F.when(~F.col("listed"), nearest))

@@ -1,0 +1,195 @@
+"""What happened to POIs over time.
+
+These reports read all versions of all nodes. The change log alone would not do, since an edit that
+takes a POI's tags away never enters it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.dates import utc_midnight
+from poiledger.functions.geometry import great_circle_m
+from poiledger.functions.tags import category, effective_tags, is_cash_point, preferred_name, tag
+from poiledger.operators.areas import overwrite_postcodes
+from poiledger.operators.history import VERSION_KEY, is_delete
+from poiledger.operators.running import previous, sum_before
+from poiledger.plans.archive import MapArchive
+from poiledger.sinks.datasets import publish
+from poiledger.workspace import lookup_table, new_folder
+
+STOCK_DAYS = (date(2024, 9, 1), date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1))
+
+
+def poi_history_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store from when to when each POI had a given category, name and postcode."""
+    archive = MapArchive(spark, data_dir)
+    history = archive.history
+    details = F.struct(
+        category().alias("category"), preferred_name().alias("name"), tag("addr:postcode").alias("plz"), "lon", "lat"
+    )
+    versions = history.versions("edited_at", F.when(archive.is_live_poi, details).alias("poi"))
+    placed = overwrite_postcodes(versions.select(*VERSION_KEY, "edited_at", "poi.*"), archive.areas)
+    state = ("category", "name", "plz")
+    turns = history.along_versions(placed, old=previous(*state)).where(~F.struct(*state).eqNullSafe(F.col("old")))
+    intervals = (
+        history.along_versions(turns, backwards=True, next_turn=previous("edited_at"))
+        .where("category IS NOT NULL")
+        .selectExpr(
+            "node_id",
+            "node_version AS from_version",
+            "edited_at AS valid_from",
+            "next_turn.edited_at AS valid_to",
+            *state,
+        )
+    )
+    return publish(intervals, output or new_folder(spark, "poi-history"))
+
+
+def poi_stock_by_month(spark: SparkSession, data_dir: str, days: Sequence[date] = STOCK_DAYS) -> DataFrame:
+    """Count the POIs that existed at the start of each of ``days`` (UTC), per postcode and category."""
+    archive = MapArchive(spark, data_dir)
+    details = F.struct(category().alias("category"), tag("addr:postcode").alias("plz"), "lon", "lat")
+    versions = archive.history.versions("edited_at", F.when(archive.is_live_poi, details).alias("poi"))
+    states = [
+        F.struct(
+            F.make_date(*map(F.lit, (day.year, day.month, day.day))).alias("as_of"),
+            F.max_by("poi", F.when(F.col("edited_at") < utc_midnight(day), F.col("node_version"))).alias("poi"),
+        )
+        for day in days
+    ]
+    stock = (
+        versions.groupBy("node_id")
+        .agg(F.array(*states).alias("states"))
+        .select(F.inline("states"))
+        .where("poi IS NOT NULL")
+        .select("as_of", "poi.*")
+    )
+    return overwrite_postcodes(stock, archive.areas).groupBy("as_of", "plz", "category").agg(F.count("*").alias("pois"))
+
+
+def poi_lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find openings, closures and changes of use, including closures that left no tags behind."""
+    archive = MapArchive(spark, data_dir)
+    details = F.struct(category().alias("category"), preferred_name().alias("name"))
+    steps = archive.history.steps("edited_at", "datatype", F.when(archive.is_live_poi, details).alias("poi"))
+    events = steps.selectExpr(
+        *VERSION_KEY,
+        "edited_at",
+        """CASE WHEN poi.category <> old.poi.category THEN 'retyped'
+                WHEN poi IS NULL AND old.poi IS NOT NULL THEN 'closed'
+                WHEN poi IS NOT NULL AND old.poi IS NULL AND (old IS NOT NULL OR datatype = 'create') THEN 'opened'
+           END AS event""",
+        "old.poi.category AS old_category",
+        "poi.category AS new_category",
+        "coalesce(poi, old.poi).name AS name",
+    )
+    return events.where("event IS NOT NULL")
+
+
+def poi_tag_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each edit of a POI changed, tag by tag."""
+    archive = MapArchive(spark, data_dir)
+    steps = archive.history.steps(archive.is_poi.alias("is_poi"), F.when(~is_delete(), effective_tags()).alias("tags"))
+    changed_keys = F.expr("array_union(array_except(tags, old.tags).k, array_except(old.tags, tags).k)")
+    return (
+        steps.where("(is_poi OR old.is_poi) AND tags <> old.tags")
+        .withColumn("tag_key", F.explode(changed_keys))
+        .select(
+            *VERSION_KEY,
+            "tag_key",
+            F.col("old.node_version").alias("previous_version"),
+            tag(F.col("tag_key"), "old.tags").alias("old_value"),
+            tag(F.col("tag_key")).alias("new_value"),
+        )
+    )
+
+
+def poi_moves(spark: SparkSession, data_dir: str, min_distance_m: float = 25.0) -> DataFrame:
+    """Find the edits that moved a POI more than ``min_distance_m``, and between which postcodes."""
+    archive = MapArchive(spark, data_dir)
+    position = (F.when(archive.is_live_poi, F.col(name)).alias(name) for name in ("lon", "lat"))
+    moves = (
+        archive.history.steps(*position)
+        .selectExpr(*VERSION_KEY, "lon", "lat", "old.lon AS old_lon", "old.lat AS old_lat")
+        .withColumn("distance_m", great_circle_m("old_lon", "old_lat", "lon", "lat"))
+        .where(F.col("distance_m") > min_distance_m)
+    )
+    left = archive.areas.first_match(moves, "old_lon", "old_lat").selectExpr(*moves.columns, "box_plz AS old_plz")
+    return archive.areas.first_match(left).selectExpr(*VERSION_KEY, "distance_m", "old_plz", "box_plz AS new_plz")
+
+
+def poi_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the edits that restore an earlier state of a POI, the trace of vandalism and edit wars."""
+    archive = MapArchive(spark, data_dir)
+    history = archive.history
+    # Adding 0 turns -0.0 into 0.0. A checksum stands for the state, so no tag list is shuffled.
+    state = F.struct(F.col("lon") + 0.0, F.col("lat") + 0.0, F.sort_array(effective_tags()))
+    checksum = F.when(archive.is_live_poi, F.unhex(F.sha2(F.to_json(state), 256)))
+    versions = history.versions("changeset_id", checksum.alias("state"))
+    numbered = history.along_versions(versions, number=sum_before(F.lit(1))).where("state IS NOT NULL")
+    return (
+        history.along_versions(numbered, ["node_id", "state"], same=previous("node_version", "number"))
+        .selectExpr(
+            *VERSION_KEY,
+            "changeset_id",
+            "same.node_version AS restored_version",
+            "number - same.number - 1 AS undone_versions",
+        )
+        .where("undone_versions > 0")
+    )
+
+
+def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the POIs that look alive in the change log although an edit that it misses removed them."""
+    archive = MapArchive(spark, data_dir)
+    changes = archive.table("node_changes")
+    version = F.struct("node_version", is_delete().alias("deleted"), category().alias("category"))
+    stale = (
+        changes.groupBy("node_id")
+        .agg(F.max(F.when(archive.is_poi, version)).alias("logged"), F.max(version).alias("latest"))
+        .where("NOT logged.deleted AND logged.node_version < latest.node_version")
+        .selectExpr(
+            "node_id",
+            "logged.node_version AS logged_version",
+            "latest.node_version AS latest_version",
+            "if(latest.deleted, 'deleted', 'no_longer_poi') AS reason",
+            "logged.category",
+        )
+    )
+    return (
+        changes.join(lookup_table(stale), "node_id")
+        .where("node_version > logged_version")
+        .groupBy(stale.columns)
+        .agg(F.min_by("edited_at", "node_version").alias("gone_at"))
+    )
+
+
+def cash_point_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each postcode's banks and cash machines before and after all edits."""
+    archive = MapArchive(spark, data_dir)
+    deliveries = archive.history.deliveries(F.when(is_cash_point() & ~is_delete(), F.col("lon")).alias("lon"), "lat")
+    nodes = (
+        archive.areas.first_match(deliveries)
+        .groupBy("node_id")
+        .agg(
+            F.expr("max(if(in_base, box_plz, NULL)) AS before"),
+            F.expr("max_by(box_plz, struct(node_version, in_base)) AS after"),
+        )
+    )
+    return (
+        nodes.selectExpr("before", "after", "explode(array_distinct(array(before, after))) AS plz")
+        .where("plz IS NOT NULL")
+        .groupBy("plz")
+        .agg(
+            F.expr("count_if(before = plz) AS count_before"),
+            F.expr("count_if(after = plz) AS count_after"),
+            F.expr("count_if(NOT after <=> plz) AS lost"),
+            F.expr("count_if(NOT before <=> plz) AS gained"),
+        )
+        .withColumn("lost_last", F.col("count_after") == 0)
+    )

@@ -1,0 +1,78 @@
+"""A queue of changesets to check for vandalism and faulty imports."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poiledger.functions.geometry import great_circle_m
+from poiledger.functions.tags import category, tag
+from poiledger.functions.text import folded
+from poiledger.operators.history import History, is_delete
+from poiledger.operators.running import sum_before, with_running
+from poiledger.plans.archive import MapArchive
+from poiledger.workspace import lookup_table, store_measured
+
+FAR_MOVE_M = 1_000
+SCORE_STEPS = 1_000
+
+# What an edit did, compared with ``old``, the version before it.
+SIGNALS = {
+    "deleted_pois": "deleted AND old.poi IS NOT NULL",
+    "deleted_others": "deleted AND old.poi IS NULL",
+    "far_moves": f"NOT deleted AND moved_m > {FAR_MOVE_M}",
+    "stripped_pois": "NOT deleted AND poi IS NULL AND old.poi IS NOT NULL",
+    "retyped_pois": "poi.category <> old.poi.category",
+    "renamed_pois": "poi.name <> old.poi.name",
+}
+
+
+def suspicious_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all changesets by how unusual their deletions, moves and retagging are."""
+    archive = MapArchive(spark, data_dir)
+    return rank_changesets(archive.history, archive.is_live_poi)
+
+
+def rank_changesets(history: History, is_live_poi: Column) -> DataFrame:
+    """Per changeset: ``rank``, ``score``, ``main_signal``, ``edits`` and a count for each signal.
+
+    The score adds up, over the signals, how unlikely so high a count would be at the rate of the
+    whole feed (the exponent of the Chernoff bound). So one deletion in one edit scores low, and so
+    does a large import of ordinary edits. Equal scores share a rank.
+    """
+    details = F.struct(category().alias("category"), folded(tag("name")).alias("name"))
+    steps = history.steps(
+        "changeset_id", "datatype", "lon", "lat", is_delete().alias("deleted"), F.when(is_live_poi, details).alias("poi")
+    )
+    counts = (
+        steps.where("datatype <> 'base'")
+        .withColumn("moved_m", great_circle_m("old.lon", "old.lat", "lon", "lat"))
+        .groupBy("changeset_id")
+        .agg(F.count("*").alias("edits"), *(F.count_if(F.expr(test)).alias(name) for name, test in SIGNALS.items()))
+    )
+    counts, totals = store_measured(counts, **{name: f"coalesce(sum({name}), 0)" for name in ("edits", *SIGNALS)})
+
+    surprises = [
+        F.struct(_surprise(name, (totals[name] + 1) / (totals["edits"] + 2)).alias("size"), F.lit(name).alias("signal"))
+        for name in SIGNALS
+    ]
+    scored = counts.withColumn("surprises", F.array(*surprises)).selectExpr(
+        *counts.columns,
+        f"bigint(aggregate(surprises.size, 0D, (total, size) -> total + size) * {SCORE_STEPS}) AS points",
+        "if(array_max(surprises).size > 0, array_max(surprises).signal, NULL) AS main_signal",
+    )
+    ahead = with_running(
+        scored.groupBy("points").count(), [], "points", {"ahead": sum_before(F.col("count"))}, backwards=True
+    )
+    return scored.join(lookup_table(ahead), "points").selectExpr(
+        "changeset_id", "ahead + 1 AS rank", f"points / {SCORE_STEPS} AS score", "main_signal", "edits", *SIGNALS
+    )
+
+
+def _surprise(count: str, usual_rate: float) -> Column:
+    hits, edits = F.col(count), F.col("edits")
+    misses = edits - hits
+    divergence = hits * F.log(hits / (edits * usual_rate)) + F.zeroifnull(
+        misses * F.log(misses / (edits * (1 - usual_rate)))
+    )
+    return F.when(hits > edits * usual_rate, divergence).otherwise(0.0)
