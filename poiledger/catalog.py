@@ -2,19 +2,16 @@
 
 from poiledger.models import accessibility, categories, forecast, territories
 from poiledger.models import postcodes as postcode_model
-from poiledger.plans import (
+from poiledger.plans import area_tables, extract, quarantine, snapshots
+from poiledger.reports import (
     activity,
-    area_tables,
     edits,
-    extract,
     feed,
     hours,
     names,
     neighbourhoods,
     postcodes,
-    quarantine,
     sketches,
-    snapshots,
     supply,
     timelines,
     vandalism,

@@ -10,15 +10,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from poiledger.archive import MapArchive
+from poiledger.catalog import REPORTS
 from poiledger.config import ConfigError, ExtractConfig
 from poiledger.operators.areas import InvalidAreasError, read_areas
 from poiledger.operators.box_join import BoxIndex
-from poiledger.plans.archive import MapArchive
 from poiledger.plans.backfill import Backfill
 from poiledger.plans.compaction import CompactLog
 from poiledger.plans.extract import ExtractRun, RejectedFileError, run_extract
 from poiledger.plans.inbox import Inbox
-from poiledger.reports import REPORTS
 from poiledger.session import build_session
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder

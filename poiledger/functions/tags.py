@@ -44,14 +44,14 @@ def tag(key: str | Column, tags: str | Column = "tags") -> Column:
     It uses neither a map nor a lambda, so that it stays inside whole-stage code generation.
     """
     tags = _column(tags)
-    return F.get(tags, _last_index(key, tags))["v"]
+    return F.try_element_at(tags, _last_position(key, tags))["v"]
 
 
 def effective_tags(tags: str | Column = "tags") -> Column:
     """The list without the entries that a later one overrides; empty instead of null."""
     tags = _column(tags)
     keys_differ = F.array_size(F.array_distinct(tags["k"])) == F.array_size(tags)
-    winners = F.filter(tags, lambda entry, index: index == _last_index(entry["k"], tags))
+    winners = F.filter(tags, lambda entry, index: index + 1 == _last_position(entry["k"], tags))
     return F.coalesce(F.when(keys_differ, tags).otherwise(winners), F.array())
 
 
@@ -89,9 +89,9 @@ def is_wheelchair_accessible(tags: str | Column = "tags") -> Column:
     return tag("wheelchair", tags).eqNullSafe("yes")
 
 
-def _last_index(key: str | Column, tags: Column) -> Column:
-    """The index of the key's last entry; one past the end if there is none."""
-    return (F.array_size(tags) - F.array_position(F.reverse(tags["k"]), key)).cast("int")
+def _last_position(key: str | Column, tags: Column) -> Column:
+    """The position from 1 of the key's last entry; one past the end if there is none."""
+    return (F.array_size(tags) + 1 - F.array_position(F.reverse(tags["k"]), key)).cast("int")
 
 
 def _column(tags: str | Column) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+import json
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiledger.functions.tags import category, tag
 from poiledger.functions.text import folded
 from poiledger.models.holdout import held_out
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import store_measured
 
 # Hashing fixes the size of the model, however many operators and keys the map has.
@@ -39,13 +40,24 @@ def predict_accessibility(pois: DataFrame) -> DataFrame:
         regression = LogisticRegression(
             regParam=PRIOR_ROWS / measures["count"], standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
         )
-        rows = regression.fit(training).transform(rows)
-        probability = vector_to_array("probability")[1]
+        probability = _probability(regression.fit(training))
     else:
         probability = F.lit((measures["accessible"] + 1) / (measures["count"] + 2))
     return rows.select("node_id", "held_out", "accessible", probability.alias("probability"))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression over the binary ``features``.
+
+    Its own ``transform`` would send the training summary to the tasks, and with it the session,
+    which cannot be serialised once it has observed a metric.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    present = F.unwrap_udt("features")["indices"]
+    margin = F.aggregate(present, F.lit(model.intercept), lambda total, index: total + weights[index])
+    return 1 / (1 + F.exp(-margin))
+
+
 def _traits() -> Column:
     """Category, operator, region, and which other keys the POI has."""
     described = F.array(

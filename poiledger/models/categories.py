@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from poiledger.functions.tags import category, tag
 from poiledger.functions.text import character_grams, folded, words
 from poiledger.models.holdout import held_out
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table, store
 
 # Runs of letters catch misspelt and compound words. A name has many, so each counts for little.

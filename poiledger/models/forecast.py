@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.plans.activity import daily_changes
-from poiledger.plans.archive import MapArchive
+from poiledger.reports.activity import daily_changes
+from poiledger.archive import MapArchive
 from poiledger.workspace import store
 
 WEEK = 7

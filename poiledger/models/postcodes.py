@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poiledger.functions.tags import tag
 from poiledger.models.holdout import held_out
 from poiledger.operators.nearest import nearest_nodes
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 
 # Several neighbours outvote one wrong tag. Within about this distance they count much the same.
 VOTERS = 3

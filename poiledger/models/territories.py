@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from poiledger.functions.tags import is_shop
 from poiledger.operators.areas import inside_areas
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import store_measured
 
 KM_PER_DEGREE_LON = 70.0

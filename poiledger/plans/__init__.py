@@ -1,6 +1 @@
-"""Batch jobs and reports.
-
-A report takes ``(spark, data_dir)``, where ``data_dir`` holds the tables that
-:mod:`poiledger.sources.tables` declares, and returns a DataFrame. The ``*_sql`` module beside a
-report states the same result in plain DuckDB SQL; the tests hold the two against each other.
-"""
+"""Batch jobs that publish tables: the extract and its variants, and the upkeep of what it writes."""

@@ -15,7 +15,7 @@ from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules, log_rows
 from poiledger.operators.validation import OK, accepted, edits_in, file_report, judge_files
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder, Delivery
 from poiledger.workspace import cached, new_folder

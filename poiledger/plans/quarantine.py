@@ -9,7 +9,7 @@ from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules, log_rows
 from poiledger.operators.validation import MALFORMED, check_files, edits_in
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publishing
 from poiledger.sources.change_folder import Delivery
 from poiledger.workspace import cached, new_folder

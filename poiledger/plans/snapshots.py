@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poiledger.functions.tags import category, is_wheelchair_accessible, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
 from poiledger.operators.history import base_as_edits, best_per_key, is_delete
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.versioned_table import MergeTable, VersionedTable
 from poiledger.sources.tables import SCHEMAS
 from poiledger.workspace import new_folder

@@ -12,7 +12,7 @@ from poiledger.functions.geometry import mercator_tile
 from poiledger.functions.tags import category, tag
 from poiledger.operators.areas import inside_areas, overwrite_postcodes
 from poiledger.operators.history import action_counts
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import store_measured
 
 # Postcode, postal region, postal zone and the whole country.

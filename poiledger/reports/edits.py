@@ -10,7 +10,7 @@ from poiledger.functions.tags import category, effective_tags, preferred_name
 from poiledger.operators.history import DATASET_OF_ACTION, VERSION_KEY, action_counts, distinct_edits
 from poiledger.operators.running import least_before, previous
 from poiledger.operators.sets import random_sample, union
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publishing
 from poiledger.sources.tables import read_table
 from poiledger.workspace import new_folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from poiledger.functions.tags import is_poi
 from poiledger.operators.running import previous, with_running
 from poiledger.operators.validation import check_files
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder
 from poiledger.sources.change_xml import decode_elements, decode_nodes

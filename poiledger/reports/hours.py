@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from poiledger.functions.tags import category, tag
 from poiledger.functions.weekly_hours import weekly_minutes
 from poiledger.operators.opening_hours import Holidays, with_open_state
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table
 
 # West, south, east and north of Germany.

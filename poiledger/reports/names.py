@@ -11,7 +11,7 @@ from poiledger.functions.tags import category, tag
 from poiledger.functions.text import folded, is_usable, words
 from poiledger.operators.components import connected_components
 from poiledger.operators.similarity import similar_texts
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table, store
 
 # Words at the end of a name that give a legal form or number a branch.

@@ -11,7 +11,7 @@ from poiledger.operators.clustering import density_clusters
 from poiledger.operators.coverage import greedy_cover
 from poiledger.operators.nearest import nearest_nodes
 from poiledger.operators.proximity import probes_of, radius_tree, sites_of, surroundings, with_any_item
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sources.tables import read_table
 from poiledger.workspace import lookup_table, store
 

@@ -11,7 +11,7 @@ from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.history import VERSION_KEY, best_per_key
 from poiledger.operators.nearest import nearest_boxes
 from poiledger.operators.polygon_join import locate_in_polygons
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.versioned_table import MergeTable
 from poiledger.sources.tables import read_table
 from poiledger.workspace import new_folder, store

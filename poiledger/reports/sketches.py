@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from poiledger.functions.dates import seconds_between, utc_day
 from poiledger.functions.tags import category
 from poiledger.operators.history import distinct_edits
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.sources.tables import read_table
 from poiledger.workspace import new_folder

@@ -16,7 +16,7 @@ from poiledger.functions.tags import (
 )
 from poiledger.functions.text import folded, is_usable
 from poiledger.operators.areas import inside_areas
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import store_measured
 
 MAX_TYPING_ERRORS = 2

@@ -18,7 +18,7 @@ from poiledger.functions.tags import category, effective_tags, is_cash_point, pr
 from poiledger.operators.areas import overwrite_postcodes
 from poiledger.operators.history import VERSION_KEY, is_delete
 from poiledger.operators.running import previous, sum_before
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.workspace import lookup_table, new_folder
 

@@ -10,7 +10,7 @@ from poiledger.functions.tags import category, tag
 from poiledger.functions.text import folded
 from poiledger.operators.history import History, is_delete
 from poiledger.operators.running import sum_before, with_running
-from poiledger.plans.archive import MapArchive
+from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table, store_measured
 
 FAR_MOVE_M = 1_000
