@@ -58,7 +58,7 @@ class MapArchive:
 
     @cached_property
     def history(self) -> History:
-        return History(self.table("base_nodes"), self.table("node_changes"))
+        return History(self.table("node_changes"), self.table("base_nodes"))
 
     def base_pois(self, *columns: str | Column) -> DataFrame:
         """``columns`` of the POIs in ``base_nodes``."""

@@ -2,9 +2,10 @@
 
 from poiledger.models import accessibility, categories, forecast, territories
 from poiledger.models import postcodes as postcode_model
-from poiledger.plans import area_tables, extract, quarantine, snapshots
+from poiledger.plans import actions, area_tables, extract, quarantine, reassignment, snapshots
 from poiledger.reports import (
     activity,
+    borders,
     edits,
     feed,
     hours,
@@ -15,6 +16,7 @@ from poiledger.reports import (
     supply,
     timelines,
     vandalism,
+    ways,
 )
 
 REPORTS = {
@@ -26,21 +28,25 @@ REPORTS = {
         feed.change_node_decode,
         feed.skipped_element_census,
         feed.feed_sequence_gaps,
+        ways.way_poi_extract,
         edits.node_tag_table,
-        edits.action_split,
+        actions.action_split,
         edits.poi_sample,
         edits.changeset_summary,
         edits.tag_key_statistics,
         edits.version_gap_audit,
         area_tables.area_key_check,
         area_tables.area_filter,
-        area_tables.box_overlap_audit,
+        borders.box_overlap_audit,
+        borders.area_box_fit,
+        borders.postcode_neighbours,
+        borders.postcode_edition_diff,
         postcodes.first_box_join,
         postcodes.polygon_postcode_join,
         postcodes.box_error_by_postcode,
         postcodes.nearest_box_fallback,
         postcodes.postcode_overwrite_audit,
-        postcodes.postcode_reassignment,
+        reassignment.postcode_reassignment,
         snapshots.poi_current_table,
         timelines.poi_history_intervals,
         timelines.poi_stock_by_month,
@@ -50,6 +56,7 @@ REPORTS = {
         timelines.poi_reverts,
         timelines.stale_log_entries,
         timelines.cash_point_losses,
+        timelines.poi_net_changes,
         activity.postcode_daily_changes,
         activity.postcode_hierarchy_rollup,
         activity.poi_tile_counts,

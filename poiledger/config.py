@@ -5,9 +5,15 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass, fields
 from pathlib import Path
+from urllib.parse import urlsplit
 
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from poiledger.filesystem import arrow_uri
 from poiledger.functions.tags import DEFAULT_AMENITIES
-from poiledger.operators.areas import HOME_COUNTRY
+from poiledger.operators.areas import HOME_COUNTRY, read_areas
+from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules
 
 
@@ -53,9 +59,13 @@ class ExtractConfig:
 
     @classmethod
     def from_file(cls, path: str | Path) -> ExtractConfig:
+        """Read a local file, or one named by a URI such as ``s3a://bucket/extract.toml``."""
+        uri = arrow_uri(str(path)) if urlsplit(str(path)).scheme else Path(path).absolute().as_uri()
         try:
-            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        except (OSError, tomllib.TOMLDecodeError) as error:
+            files, name = fs.FileSystem.from_uri(uri)
+            with files.open_input_file(name) as file:
+                values = tomllib.load(file)
+        except (OSError, ValueError) as error:
             raise ConfigError(f"Cannot read {path}: {error}") from error
         if unknown := values.keys() - {field.name for field in fields(cls)}:
             raise ConfigError(f"Unknown settings: {', '.join(sorted(unknown))}")
@@ -63,3 +73,6 @@ class ExtractConfig:
 
     def rules(self) -> LogRules:
         return LogRules(self.amenities, self.timezone, self.country)
+
+    def load_areas(self, spark: SparkSession) -> BoxIndex:
+        return BoxIndex(read_areas(spark, self.areas).where(self.area_filter or "true"))

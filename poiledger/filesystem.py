@@ -1,8 +1,10 @@
-"""The few folder operations that the sinks need, on any file system that Hadoop is set up for."""
+"""The few folder operations that readers and sinks need, on any file system that Hadoop is set up for."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -10,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.path: str = self._path.toString()
@@ -64,3 +66,19 @@ class Folder:
         target.parent.create()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, also of the empty ones, which it does not read.
+
+    ``DataFrame.inputFiles`` would fetch the names into Python one by one.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it. Python tasks reach files through Arrow."""
+    return re.sub(r"\As3[an]:", "s3:", uri)

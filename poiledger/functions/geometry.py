@@ -18,6 +18,16 @@ def envelope(rings: str | Column) -> dict[str, Column]:
     return dict(zip(BOUNDS, (F.array_min(lon), F.array_min(lat), F.array_max(lon), F.array_max(lat))))
 
 
+def ring_edges(rings: str | Column) -> Column:
+    """The ``start`` and ``end`` vertex of every edge of every ring, including the one back to its first vertex."""
+
+    def edges_of(ring: Column) -> Column:
+        following = F.transform(ring, lambda _, at: ring[(at + 1) % F.array_size(ring)])
+        return F.zip_with(ring, following, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return F.flatten(F.transform(rings, edges_of))
+
+
 def is_box() -> Column:
     """Whether the row's bounds enclose anything; inverted or missing bounds do not."""
     return F.expr("xmin <= xmax AND ymin <= ymax")

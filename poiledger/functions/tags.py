@@ -55,6 +55,11 @@ def effective_tags(tags: str | Column = "tags") -> Column:
     return F.coalesce(F.when(keys_differ, tags).otherwise(winners), F.array())
 
 
+def complete_tags(tags: str | Column = "tags") -> Column:
+    """The entries that have both a key and a value; only freshly decoded XML can have others."""
+    return F.filter(tags, lambda entry: entry["k"].isNotNull() & entry["v"].isNotNull())
+
+
 def is_shop(tags: str | Column = "tags") -> Column:
     """Whether there is a ``shop`` tag of any value, even ``no``. Never null."""
     return F.array_contains(_column(tags)["k"], "shop").eqNullSafe(True)

@@ -41,7 +41,8 @@ def _spans_starting_on(day: Column, rules: Column) -> Column:
     """The spans of the last rule for a weekday, in minutes from the start of the week."""
 
     def includes_day(days: Column) -> Column:
-        first, last = (F.array_position(F.lit(list(WEEKDAYS)), F.substring_index(days, "-", end)) - 1 for end in (1, -1))
+        names = (F.substring_index(days, "-", end) for end in (1, -1))
+        first, last = (F.array_position(F.lit(list(WEEKDAYS)), name) - 1 for name in names)
         return F.pmod(day - first, 7) <= F.pmod(last - first, 7)
 
     def in_week(span: Column) -> Column:

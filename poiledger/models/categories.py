@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.functions.tags import category, tag
 from poiledger.functions.text import character_grams, folded, words
 from poiledger.models.holdout import held_out
-from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table, store
 
 # Runs of letters catch misspelt and compound words. A name has many, so each counts for little.
@@ -49,7 +49,8 @@ def predict_categories(pois: DataFrame) -> DataFrame:
         .groupBy("name_id")
         .agg(F.expr("min_by(guess, struct(-score, guess)) AS guess"))
     )
-    commonest = examples.groupBy("category").agg(F.sum("count").alias("n")).selectExpr("min_by(category, struct(-n, category))")
+    totals = examples.groupBy("category").agg(F.sum("count").alias("n"))
+    commonest = totals.selectExpr("min_by(category, struct(-n, category))")
     return named.join(lookup_table(guesses), "name_id", "left").select(
         *pois.columns, F.coalesce("guess", commonest.scalar()).alias("predicted")
     )

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.reports.activity import daily_changes
 from poiledger.archive import MapArchive
+from poiledger.reports.activity import daily_changes
 from poiledger.workspace import store
 
 WEEK = 7
@@ -41,7 +41,8 @@ def forecast_daily_changes(daily: DataFrame, train_from: date, train_to: date, h
 
     # One number per training day comes back from the cluster.
     totals = dict(training.groupBy("edit_day").sum("changes").collect())
-    shape = _shared_shape(np.array([totals.get(train_from + timedelta(at), 0) for at in range(known_days)]), horizon_days)
+    per_day = np.array([totals.get(train_from + timedelta(at), 0) for at in range(known_days)])
+    shape = _shared_shape(per_day, horizon_days)
     calendar = (
         training.select("postal_zone")
         .distinct()

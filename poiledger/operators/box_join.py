@@ -13,14 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, box_holds, is_box
-from poiledger.workspace import fits_broadcast, lookup_table, store_measured, total_bytes
+from poiledger.operators.sets import union
+from poiledger.workspace import fits_broadcast, lookup_table, lookup_table_if_any, store, store_measured, total_bytes
 
 # A box of scale s is at most 2**s degrees wide and high; a grid of level l has cells of 2**l degrees.
 SMALLEST_SCALE = -20
 SCALES_PER_GRID = 4
+CELL = ["grid_level", "grid_x", "grid_y"]
+
 USUAL_CELLS_PER_BOX = 8
 MAX_LIST_LENGTH = 256
-CELL = ["grid_level", "grid_x", "grid_y"]
+
+# A cell is cut into 4 x 4 finer ones if it has more boxes than this, and 16 times as many positions.
+CROWDED_BOXES = 32
+SPLIT_BITS = 2
+FINEST_LEVEL = -32
 
 
 class BoxIndex:
@@ -30,7 +37,7 @@ class BoxIndex:
     ``extra`` names further columns that :meth:`all_matches` should return.
     """
 
-    def __init__(self, boxes: DataFrame, *extra: str):
+    def __init__(self, boxes: DataFrame, *extra: str, crowded_boxes: int = CROWDED_BOXES):
         sized = boxes.where(is_box()).select(
             F.struct("ordinal", "plz", *BOUNDS, *extra).alias("box"),
             F.expr(f"int(ceil(log2(greatest(xmax - xmin, ymax - ymin, pow(2, {SMALLEST_SCALE})))))").alias("scale"),
@@ -46,6 +53,7 @@ class BoxIndex:
             scale: max(finest, scale - (scale - finest) % SCALES_PER_GRID) for scale in measures["scales"] or [0]
         }
         self._levels = sorted(set(self._level_of_scale.values()))
+        self._crowded_boxes = crowded_boxes
 
     def first_match(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Add ``box_ordinal`` and ``box_plz`` of the lowest-ordinal box that holds each point, or nulls.
@@ -54,34 +62,38 @@ class BoxIndex:
         enough to broadcast, the points are not shuffled at all.
         """
         match = self._match_by_shuffle if self._cell_lists is None else self._match_by_broadcast
-        return match(points, lon, lat).select(
-            *points.columns, F.col("box.ordinal").alias("box_ordinal"), F.col("box.plz").alias("box_plz")
-        )
+        return match(points, lon, lat).select(*points.columns, "box_ordinal", "box_plz")
 
     def all_matches(self, points: DataFrame) -> DataFrame:
         """One row per point and ``box`` that holds it, and one with a null ``box`` per grid without any."""
-        return self._join_cells(points, lookup_table(self._entries(self._boxes)), "lon", "lat", "left")
+        entries = lookup_table(self._entries(self._boxes))
+        return _join_holding_boxes(self._probes(points), entries, "left").select(*points.columns, "box")
 
     def _match_by_broadcast(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
         first = F.get(F.filter("candidates", lambda box: box_holds(box, F.col(lon), F.col(lat))), 0)
         for level in self._levels:
             points = (
-                points.withColumn("grid_level", F.lit(level))
-                .withColumns({"grid_x": _cell(lon), "grid_y": _cell(lat)})
+                _in_cells(points, F.lit(level), lon, lat)
                 .join(F.broadcast(self._cell_lists), CELL, "left")
                 .withColumn("box", first if level == self._levels[0] else F.least("box", first))
                 .drop("candidates")
             )
-        return points
+        return points.withColumns({"box_ordinal": F.col("box.ordinal"), "box_plz": F.col("box.plz")})
 
     def _match_by_shuffle(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
-        positions = points.select(lon, lat).dropna().distinct()
-        winners = (
-            self._join_cells(positions, self._contenders, lon, lat, "inner")
-            .groupBy(lon, lat)
-            .agg(F.min(F.struct("box.ordinal", "box.plz")).alias("box"))
-        )
-        return points.join(lookup_table(winners), [lon, lat], "left")
+        """Look each position up once. Where both positions and boxes pile up, go on with finer cells."""
+        positions = store(points.select(lon, lat).toDF("lon", "lat").dropna().distinct())
+        probes, entries = self._probes(positions), self._contenders
+        matches = []
+        while (crowded := self._crowded_cells(probes, entries)) is not None:
+            matches.append(_join_holding_boxes(probes.join(crowded, CELL, "left_anti"), entries))
+            probes = store(_in_cells(probes.join(crowded, CELL, "left_semi"), F.col("grid_level") - SPLIT_BITS))
+            entries = _possible_winners(_in_finer_cells(entries.join(crowded, CELL, "left_semi")))
+        matches.append(_join_holding_boxes(probes, entries))
+
+        winners = union(matches).groupBy("lon", "lat").agg(F.min("box.ordinal")).toDF(lon, lat, "box_ordinal")
+        postcodes = self._boxes.selectExpr("box.ordinal AS box_ordinal", "box.plz AS box_plz")
+        return points.join(lookup_table(winners.join(postcodes, "box_ordinal")), [lon, lat], "left")
 
     @cached_property
     def _cell_lists(self) -> DataFrame | None:
@@ -95,21 +107,19 @@ class BoxIndex:
 
     @cached_property
     def _contenders(self) -> DataFrame:
-        """The entries that can win: no later copy of a box, and nothing after a box that fills the cell."""
-        different = self._boxes.groupBy("scale", *(f"box.{bound}" for bound in BOUNDS)).agg(F.min("box").alias("box"))
-        entries = self._entries(different)
-        fills_cell = F.lit(True)
-        for axis in "xy":
-            cell = F.col(f"grid_{axis}")
-            fills_cell &= (_cell(f"box.{axis}min") < cell) & (cell < _cell(f"box.{axis}max"))
-        filled = entries.where(fills_cell).groupBy(*CELL).agg(F.min("box.ordinal").alias("filled_by"))
-        return lookup_table(
-            entries.join(lookup_table(filled), CELL, "left")
-            .where("filled_by IS NULL OR box.ordinal <= filled_by")
-            .drop("filled_by")
-        )
+        """The entries of the first box of each shape, without postcodes."""
+        shapes = self._boxes.groupBy("scale", *(f"box.{bound}" for bound in BOUNDS))
+        first = shapes.agg(F.min("box.ordinal").alias("ordinal")).withColumn("box", F.struct("ordinal", *BOUNDS))
+        return _possible_winners(self._entries(first))
+
+    def _crowded_cells(self, probes: DataFrame, entries: DataFrame) -> DataFrame | None:
+        many_boxes = _cells_with_over(entries.where(F.col("grid_level") > FINEST_LEVEL), self._crowded_boxes)
+        if many_boxes is None:
+            return None
+        return _cells_with_over(probes.join(many_boxes, CELL, "left_semi"), self._crowded_boxes * 4**SPLIT_BITS)
 
     def _entries(self, boxes: DataFrame) -> DataFrame:
+        """Each ``box`` once per cell that it touches in the grid for its scale."""
         levels = ", ".join(f"{scale}, {level}" for scale, level in self._level_of_scale.items())
         return (
             boxes.selectExpr("box", f"map({levels})[scale] AS grid_level")
@@ -117,16 +127,49 @@ class BoxIndex:
             .withColumn("grid_y", F.explode(F.sequence(_cell("box.ymin"), _cell("box.ymax"))))
         )
 
-    def _join_cells(self, points: DataFrame, entries: DataFrame, lon: str, lat: str, how: str) -> DataFrame:
-        probes = points.withColumn("point_level", F.explode(F.lit(self._levels)))
-        condition = [
-            F.col("point_level") == F.col("grid_level"),
-            _cell(lon, "point_level") == F.col("grid_x"),
-            _cell(lat, "point_level") == F.col("grid_y"),
-            box_holds(F.col("box"), F.col(lon), F.col(lat)),
-        ]
-        return probes.join(entries, condition, how).select(*points.columns, "box")
+    def _probes(self, points: DataFrame) -> DataFrame:
+        """Each point once per grid, with its cell there."""
+        return _in_cells(points, F.explode(F.lit(self._levels)))
+
+
+def _join_holding_boxes(probes: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+    entries = entries.withColumnsRenamed({name: f"entry_{name}" for name in CELL})
+    same_cell = [F.col(name) == F.col(f"entry_{name}") for name in CELL]
+    return probes.join(entries, [*same_cell, box_holds(F.col("box"), F.col("lon"), F.col("lat"))], how)
+
+
+def _possible_winners(entries: DataFrame) -> DataFrame:
+    """Drop the entries that come after a box which fills their whole cell."""
+    fills_cell = F.lit(True)
+    for axis in "xy":
+        cell = F.col(f"grid_{axis}")
+        fills_cell &= (_cell(f"box.{axis}min") < cell) & (cell < _cell(f"box.{axis}max"))
+    filled = entries.where(fills_cell).groupBy(*CELL).agg(F.min("box.ordinal").alias("filled_by"))
+    return lookup_table(
+        entries.join(lookup_table(filled), CELL, "left")
+        .where("filled_by IS NULL OR box.ordinal <= filled_by")
+        .drop("filled_by")
+    )
+
+
+def _in_finer_cells(entries: DataFrame) -> DataFrame:
+    """Move each entry into those parts of its cell that its box touches."""
+    entries = entries.withColumn("grid_level", F.col("grid_level") - SPLIT_BITS)
+    for axis in "xy":
+        start = F.col(f"grid_{axis}") * 2**SPLIT_BITS
+        first = F.greatest(_cell(f"box.{axis}min"), start)
+        last = F.least(_cell(f"box.{axis}max"), start + 2**SPLIT_BITS - 1)
+        entries = entries.withColumn(f"grid_{axis}", F.explode(F.sequence(first, last)))
+    return entries
+
+
+def _cells_with_over(rows: DataFrame, limit: int) -> DataFrame | None:
+    return lookup_table_if_any(rows.groupBy(*CELL).count().where(F.col("count") > limit).drop("count"))
+
+
+def _in_cells(points: DataFrame, level: Column, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    return points.withColumn("grid_level", level).withColumns({"grid_x": _cell(lon), "grid_y": _cell(lat)})
 
 
-def _cell(coordinate: str, level: str = "grid_level") -> Column:
-    return F.expr(f"floor({coordinate} / pow(2, {level}))")
+def _cell(coordinate: str) -> Column:
+    return F.expr(f"floor({coordinate} / pow(2, grid_level))")

@@ -1,7 +1,7 @@
 """How many earlier boxes overlap each box, and which of them hides it, without listing a pile's pairs.
 
-A box is a point in four dimensions: west, south, east and north. Boxes of like size and place then
-share the cells of a :class:`CellTree`, and a box that overlaps all of a cell counts them at once.
+Boxes fall into tiers by size. A box searches the :class:`BoxTree` cells of its own tier and of the
+tiers of larger boxes. If it overlaps all boxes of a crowded cell, it counts them at once.
 """
 
 from __future__ import annotations
@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, is_box
-from poiledger.operators.cell_tree import LEAF_ITEMS, CellTree, point_items
+from poiledger.operators.cell_tree import LEAF_ITEMS, BoxTree
 from poiledger.operators.running import SEGMENT_SPAN, sum_before, with_running
-from poiledger.workspace import store_measured
+from poiledger.workspace import store, store_measured
 
-AXES = ("w", "s", "e", "n")
 MAX_SEGMENTS = 65_536
 
-# A box of tier t is less than 2**t degrees wide and high. Its tier's cells are of that size.
+# A box of tier t is less than 2**t degrees wide and high. Its tier's top cells are of that size.
 _TIER = "int(4 * ceil((log2(greatest(xmax - xmin, ymax - ymin, 0.01D) * 1.001D) - 2) / 4) + 2)"
-_IN_TIER_UNITS = [f"{bound} / pow(2, tier) AS {axis}" for bound, axis in zip(BOUNDS, AXES)]
+_IN_TIER_UNITS = [f"{bound} / pow(2, tier) AS {axis}" for bound, axis in zip(BOUNDS, BoxTree.axes)]
 
+# How the boxes of a cell lie to the probing box.
 _SOME_MAY_OVERLAP = "wmin <= e AND emax >= w AND smin <= n AND nmax >= s"
 _ALL_OVERLAP = "wmax <= e AND emin >= w AND smax <= n AND nmin >= s"
 _SOME_MAY_HIDE = "wmin <= w AND emax >= e AND smin <= s AND nmax >= n"
-_ALL_HIDE = "wmax <= w AND emin >= e AND smax <= s AND nmin >= n"
+_FIRST_HIDES = "first_w <= w AND first_e >= e AND first_s <= s AND first_n >= n"
 
 
 def earlier_overlaps(boxes: DataFrame, leaf_items: int = LEAF_ITEMS) -> DataFrame:
@@ -38,59 +38,69 @@ def earlier_overlaps(boxes: DataFrame, leaf_items: int = LEAF_ITEMS) -> DataFram
         tiers="collect_set(tier)",
         span=f"coalesce(max(ordinal) div {MAX_SEGMENTS} - min(ordinal) div {MAX_SEGMENTS}, 0)",
     )
-    items = point_items(boxes.selectExpr("ordinal AS item_id", "tier", *_IN_TIER_UNITS), AXES)
-    tree = CellTree(items, 1.0, AXES, ["tier"], leaf_items=leaf_items)
-
-    # A box searches its own tier and those of larger boxes, where it visits on their behalf too.
+    items = boxes.selectExpr("ordinal AS item_id", "tier", *_IN_TIER_UNITS)
+    tree = BoxTree(items, 1.0, ["tier"], leaf_items=leaf_items)
     probes = (
         boxes.withColumnRenamed("tier", "own_tier")
         .withColumn("tier", F.explode(F.lit(list(measures["tiers"]) or [0])))
         .where("tier >= own_tier")
-        .selectExpr("ordinal", "ordinal AS best_hider", "tier", "tier > own_tier AS visits", *_IN_TIER_UNITS)
-    )
-    ends = tree.descend(_top_pairs(probes, tree), F.expr(_SOME_MAY_OVERLAP), _take_whole_cells)
-    credits = (
-        tree.with_leaf_items(ends)
-        .where(f"{_SOME_MAY_OVERLAP} AND (item_id < ordinal OR visits)")
-        .selectExpr(
-            "greatest(ordinal, item_id) AS credited",
-            "1L AS overlaps",
-            f"if(item_id < ordinal AND {_ALL_HIDE}, item_id, NULL) AS hider",
-        )
+        .selectExpr("ordinal", "tier", "tier > own_tier AS is_visitor", *_IN_TIER_UNITS)
     )
-    if not tree.is_flat:
-        credits = credits.unionByName(_whole_cell_credits(ends, tree, max(SEGMENT_SPAN, measures["span"])))
-    totals = credits.groupBy(F.col("credited").alias("ordinal")).agg(
-        F.sum("overlaps").alias("overlaps"), F.min("hider").alias("hidden_by")
-    )
-    return boxes.join(totals, "ordinal", "left").select(
-        "ordinal", "plz", F.zeroifnull("overlaps").alias("earlier_overlaps"), "hidden_by"
+    pairs = _top_pairs(probes, tree)
+    return (
+        boxes.join(_overlap_counts(pairs, tree, max(SEGMENT_SPAN, measures["span"])), "ordinal", "left")
+        .join(_first_hiders(pairs, tree), "ordinal", "left")
+        .select("ordinal", "plz", F.zeroifnull("overlaps").alias("earlier_overlaps"), "hidden_by")
     )
 
 
-def _top_pairs(probes: DataFrame, tree: CellTree) -> DataFrame:
+def _top_pairs(probes: DataFrame, tree: BoxTree) -> DataFrame:
     """Pair a probe with the top cells whose boxes start less than one cell before it, or inside it."""
-    blocks = probes.selectExpr("*", "explode(sequence(floor((w - 1) / 4), floor(e / 4))) AS block_x").selectExpr(
-        "*", "explode(sequence(floor((s - 1) / 4), floor(n / 4))) AS block_y"
-    )
+    blocks = probes.selectExpr("*", "explode(sequence(floor((w - 1) / 4), floor(e / 4))) AS block_x")
+    blocks = blocks.selectExpr("*", "explode(sequence(floor((s - 1) / 4), floor(n / 4))) AS block_y")
     cells = tree.levels[0].selectExpr("*", "cell.tier", "floor(wmin / 4) AS block_x", "floor(smin / 4) AS block_y")
     return blocks.join(cells, ["tier", "block_x", "block_y"]).drop("tier", "block_x", "block_y")
 
 
-def _take_whole_cells(pairs: DataFrame) -> DataFrame:
-    """End at a cell whose boxes all overlap the probe, unless it may hold a better box that hides it."""
-    hider = F.min(F.expr(f"if({_ALL_HIDE}, first_item, NULL)")).over(Window.partitionBy("ordinal"))
-    return pairs.withColumn("best_hider", F.least("best_hider", hider)).withColumn(
-        "whole", F.expr(f"split AND {_ALL_OVERLAP} AND NOT (first_item < best_hider AND {_SOME_MAY_HIDE})")
+def _overlap_counts(pairs: DataFrame, tree: BoxTree, span: int) -> DataFrame:
+    """``overlaps`` per ``ordinal``. A visitor also counts itself for the later, larger boxes that it meets."""
+
+    def take_whole_cells(pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("whole", F.expr(f"crowded AND {_ALL_OVERLAP}"))
+
+    ends = take_whole_cells(tree.descend(pairs, F.expr(_SOME_MAY_OVERLAP), take_whole_cells))
+    counts = (
+        tree.with_leaf_items(ends)
+        .where(f"{_SOME_MAY_OVERLAP} AND (item_id < ordinal OR is_visitor)")
+        .selectExpr("greatest(ordinal, item_id) AS ordinal", "1L AS overlaps")
     )
+    if tree.has_crowded_cells:
+        counts = counts.unionByName(_whole_cell_counts(ends, tree, span))
+    return counts.groupBy("ordinal").agg(F.sum("overlaps").alias("overlaps"))
 
 
-def _whole_cell_credits(ends: DataFrame, tree: CellTree, span: int) -> DataFrame:
+def _whole_cell_counts(ends: DataFrame, tree: BoxTree, span: int) -> DataFrame:
     """Line up each whole cell's boxes and probes by ordinal, and count what comes before each."""
-    probes = ends.where("whole").selectExpr("cell", "ordinal", "visits", "nullif(best_hider, ordinal) AS hider")
-    members = tree.split_cell_items().selectExpr("cell", "item_id AS ordinal", "true AS belongs")
-    counts = {"members": sum_before(F.col("belongs").cast("int")), "visitors": sum_before(F.col("visits").cast("int"))}
-    line = with_running(probes.join(members, ["cell", "ordinal"], "full"), ["cell"], "ordinal", counts, span=span)
-    return line.selectExpr(
-        "ordinal AS credited", "if(visits IS NULL, 0, members) + if(belongs, visitors, 0) AS overlaps", "hider"
+    probes = ends.where("whole").select("cell", "ordinal", "is_visitor")
+    members = tree.crowded_cell_items().selectExpr("cell", "item_id AS ordinal", "true AS is_member")
+    before = {"members": sum_before(F.expr("int(is_member)")), "visitors": sum_before(F.expr("int(is_visitor)"))}
+    line = store(probes.join(members, ["cell", "ordinal"], "full"))
+    return with_running(line, ["cell"], "ordinal", before, span=span).selectExpr(
+        "ordinal", "if(is_visitor IS NULL, 0, members) + if(is_member, visitors, 0) AS overlaps"
     )
+
+
+def _first_hiders(pairs: DataFrame, tree: BoxTree) -> DataFrame:
+    """``hidden_by`` per hidden ``ordinal``. Each hiding box that is met rules out the cells of later boxes."""
+    first_hides = F.expr(_FIRST_HIDES)
+
+    def lower_bar(pairs: DataFrame) -> DataFrame:
+        best = F.min(F.when(first_hides, F.col("first_item"))).over(Window.partitionBy("ordinal"))
+        return pairs.withColumns({"whole": first_hides, "bar": F.least("bar", best)}).where("first_item <= bar")
+
+    is_promising = F.expr(f"first_item < bar AND {_SOME_MAY_HIDE}")
+    ends = tree.descend(pairs.withColumn("bar", F.col("ordinal")), is_promising, lower_bar)
+    ends = ends.withColumn("whole", first_hides)
+    firsts = ends.where("whole").selectExpr("ordinal", "first_item AS item_id")
+    others = tree.with_leaf_items(ends).where(f"item_id < bar AND {_SOME_MAY_HIDE}").select("ordinal", "item_id")
+    return firsts.unionByName(others).groupBy("ordinal").agg(F.min("item_id").alias("hidden_by"))

@@ -21,67 +21,53 @@ LEAF_ITEMS = 64
 MAX_SPLIT_BITS = 30
 
 
-def point_items(points: DataFrame, axes: Sequence[str] = "xyz") -> DataFrame:
-    """Turn each point's coordinates into the bounds of an item without extent."""
-    bounds = {f"{axis}{end}": F.col(axis) for axis in axes for end in ("min", "max")}
-    return points.withColumns(bounds).drop(*axes)
-
-
 class CellTree:
     """The levels of cells over ``items``, which should be stored, as each level reads them.
 
-    An item has an ``item_id``, and ``<axis>min`` and ``<axis>max`` for each axis; it belongs
-    to the cell of its least corner and must not reach beyond a top-level cell. Items with different
-    ``keys`` never share a cell. A split cuts each axis into ``2 ** split_bits`` parts.
+    An item has an ``item_id`` and a coordinate per axis. Items with different ``keys`` never share
+    a cell. A split cuts each axis into ``2 ** split_bits`` parts. A row of a level has:
+
+    * ``cell`` and ``parent``: its key, and the key of the cell above it;
+    * ``items`` and ``first_item``: the number of its items, and their least id;
+    * ``<axis>min`` and ``<axis>max``: their bounds. A single item shows its coordinates as such too;
+    * ``crowded``: whether it holds more than ``leaf_items``;
+    * ``split``: whether the next level goes on. Items on one spot cannot be split.
 
-    A row of a level has ``cell``, ``parent``, ``items`` (their number), ``first_item`` (their least
-    id), their bounds, and ``split``: whether the next level goes on. A probe has a coordinate per
-    axis, the ``keys``, and ``reach``, the distance up to which it looks.
+    A probe has a coordinate per axis, the ``keys``, and ``reach``, the distance up to which it looks.
     """
 
+    axes: Sequence[str] = ("x", "y", "z")
+
     def __init__(
         self,
         items: DataFrame,
         cell_size: float,
-        axes: Sequence[str] = "xyz",
         keys: Sequence[str] = (),
         split_bits: int = 2,
         leaf_items: int = LEAF_ITEMS,
     ):
-        self.axes, self.keys = axes, keys
-        self._cell_size, self._split_bits = cell_size, split_bits
+        self.keys = keys
         self.levels: list[DataFrame] = []
+        self._cell_size, self._split_bits, self._leaf_items = cell_size, split_bits, leaf_items
         self._in_leaves: list[DataFrame] = []
-        self._in_split_cells: list[DataFrame] = []
-
-        remaining = items
-        while True:
-            level = len(self.levels)
-            placed = remaining.withColumn("cell", self.cell(level, "min")).drop(*keys)
-            cells = self._summarise(placed, level, leaf_items)
-            cells, measures = store_measured(cells, size=total_bytes(cells), all="count(*)", split="sum(int(split))")
-            self.levels.append(broadcast_if_small(cells, measures["size"]))
-            if not measures["split"]:
-                self._in_leaves.append(placed)
-                break
-            split_size = measures["size"] * measures["split"] // measures["all"]
-            split = broadcast_if_small(cells.where("split").select("cell"), split_size)
-            crowded = items.withColumn("cell", self.cell(level, "min")).join(split, "cell", "left_semi")
-            self._in_leaves.append(placed.join(split, "cell", "left_anti"))
-            self._in_split_cells.append(crowded.drop(*keys))
-            remaining = crowded
+        self._in_crowded_cells: list[DataFrame] = []
+
+        bounds = {f"{axis}{end}": F.col(axis) for axis in self.axes for end in ("min", "max")}
+        remaining = items = items.withColumns(bounds).drop(*self.axes)
+        while remaining is not None:
+            remaining = self._add_level(items, remaining)
 
     @property
-    def is_flat(self) -> bool:
-        return len(self.levels) == 1
+    def has_crowded_cells(self) -> bool:
+        return bool(self._in_crowded_cells)
 
     def leaf_items(self) -> DataFrame:
         """Each item once, with the unsplit ``cell`` that holds it."""
-        return union(self._in_leaves)
+        return union(self._in_leaves).drop(*self.keys)
 
-    def split_cell_items(self) -> DataFrame:
-        """Each item once for every split ``cell`` that holds it. Only for a tree that is not flat."""
-        return union(self._in_split_cells)
+    def crowded_cell_items(self) -> DataFrame:
+        """Each item once for every crowded ``cell`` that holds it. Only for a tree that has such cells."""
+        return union(self._in_crowded_cells).drop(*self.keys)
 
     def cell(self, level: int, suffix: str = "") -> Column:
         """The cell of a probe at a level; level -1 holds the parents of the top cells."""
@@ -89,11 +75,11 @@ class CellTree:
 
     def least_gap(self) -> Column:
         """No item within the row's bounds is nearer to the row's probe than this."""
-        return self._distance("greatest({0}min - {0}, {0} - {0}max, 0D)")
+        return _length([f"greatest({axis}min - {axis}, {axis} - {axis}max, 0D)" for axis in self.axes])
 
     def greatest_gap(self) -> Column:
         """No item within the row's bounds is farther from the row's probe than this."""
-        return self._distance("greatest({0} - {0}min, {0}max - {0})")
+        return _length([f"greatest({axis} - {axis}min, {axis}max - {axis})" for axis in self.axes])
 
     def in_reach(self) -> Column:
         return self.least_gap() <= F.col("reach")
@@ -113,37 +99,62 @@ class CellTree:
         At each level only the ``relevant`` pairs go on. Above the last level, ``prune`` may then
         drop more of them, change a probe's columns, or set ``whole`` to end at a split cell.
         """
-        cell_columns = [name for name in self.levels[0].columns if name != "cell"]
         pairs = pairs.withColumn("whole", F.lit(False))
         ends = []
         for finer in self.levels[1:]:
             pairs = store(prune(pairs.where(relevant)))
             ends.append(pairs.where("whole OR NOT split"))
-            going_on = pairs.where("split AND NOT whole").drop(*cell_columns)
+            going_on = self._without_summary(pairs.where("split AND NOT whole"))
             pairs = going_on.withColumnRenamed("cell", "parent").join(finer, "parent")
         return union([*ends, pairs.where(relevant)])
 
     def with_leaf_items(self, ends: DataFrame) -> DataFrame:
-        """Pair the probes that ended at an unsplit cell with each item in it."""
-        cell_columns = [name for name in self.levels[0].columns if name != "cell"]
-        return ends.where("NOT whole").drop("whole", *cell_columns).join(self.leaf_items(), "cell")
-
-    def _summarise(self, placed: DataFrame, level: int, leaf_items: int) -> DataFrame:
-        bounds = [F.expr(f"{end}({axis}{end}) AS {axis}{end}") for axis in self.axes for end in ("min", "max")]
-        separable = " OR ".join(f"min({axis}min) < max({axis}min)" for axis in self.axes)
+        """Pair the probes that did not take their cell whole with each item in it."""
+        return self._without_summary(ends.where("NOT whole").drop("whole")).join(self.leaf_items(), "cell")
+
+    def _add_level(self, items: DataFrame, remaining: DataFrame) -> DataFrame | None:
+        """Put the ``remaining`` items into cells, and return those that need a further level."""
+        cell = self.cell(len(self.levels), "min")
+        placed = remaining.withColumn("cell", cell)
+        cells = self._summarise(placed, len(self.levels))
+        cells, measures = store_measured(
+            cells, size=total_bytes(cells), all="count(*)", crowded="sum(int(crowded))", split="sum(int(split))"
+        )
+        self.levels.append(broadcast_if_small(cells, measures["size"]))
+
+        def cells_that_are(flag: str) -> DataFrame:
+            size = measures["size"] * measures[flag] // measures["all"]
+            return broadcast_if_small(cells.where(flag).select("cell"), size)
+
+        # Starting from all items again keeps the plan one join deep, however many levels there are.
+        items = items.withColumn("cell", cell)
+        if measures["crowded"]:
+            self._in_crowded_cells.append(items.join(cells_that_are("crowded"), "cell", "left_semi"))
+        if not measures["split"]:
+            self._in_leaves.append(placed)
+            return None
+        self._in_leaves.append(placed.join(cells_that_are("split"), "cell", "left_anti"))
+        return items.join(cells_that_are("split"), "cell", "left_semi")
+
+    def _summarise(self, placed: DataFrame, level: int) -> DataFrame:
         may_split = (level + 1) * self._split_bits <= MAX_SPLIT_BITS
+        is_spread = " OR ".join(f"{axis}min < {axis}max" for axis in self.axes)
         coarser = [f"shiftright(cell.{axis}, {self._split_bits})" for axis in self.axes]
         return (
             placed.groupBy("cell")
-            .agg(
-                F.count("*").alias("items"),
-                F.min("item_id").alias("first_item"),
-                F.expr(f"{may_split} AND count(*) > {leaf_items} AND ({separable})").alias("split"),
-                *bounds,
-            )
+            .agg(*map(F.expr, self._summaries()))
+            .withColumn("crowded", F.col("items") > self._leaf_items)
+            .withColumn("split", F.expr(f"{may_split} AND crowded AND ({is_spread})"))
             .withColumn("parent", self._cell_key(level - 1, coarser, "cell."))
         )
 
+    def _summaries(self) -> list[str]:
+        bounds = [f"{end}({axis}{end}) AS {axis}{end}" for axis in self.axes for end in ("min", "max")]
+        return ["count(*) AS items", "min(item_id) AS first_item", *bounds]
+
+    def _without_summary(self, pairs: DataFrame) -> DataFrame:
+        return pairs.drop(*(name for name in self.levels[0].columns if name != "cell"))
+
     def _cell_key(self, level: int, coordinates: Sequence[str], key_prefix: str = "") -> Column:
         fields = [f"{coordinate} AS {axis}" for axis, coordinate in zip(self.axes, coordinates)]
         fields += [f"{key_prefix}{key} AS {key}" for key in self.keys]
@@ -152,6 +163,25 @@ class CellTree:
     def _size(self, level: int) -> float:
         return self._cell_size * 2.0 ** (-level * self._split_bits)
 
-    def _distance(self, along_axis: str) -> Column:
-        gaps = [along_axis.format(axis) for axis in self.axes]
-        return F.expr("sqrt(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + ")")
+
+class BoxTree(CellTree):
+    """Cells over boxes, each taken as a point in four dimensions: its west, south, east and north edge.
+
+    So a cell holds boxes of like place and like size, and a pile of them comes apart as any crowd
+    does. A probe is a box too. A cell also knows its first box, as ``first_<axis>``.
+    """
+
+    axes = ("w", "s", "e", "n")
+
+    def least_gap(self) -> Column:
+        return _length(["greatest(wmin - e, w - emax, 0D)", "greatest(smin - n, s - nmax, 0D)"])
+
+    def greatest_gap(self) -> Column:
+        return _length(["greatest(wmax - e, w - emin, 0D)", "greatest(smax - n, s - nmin, 0D)"])
+
+    def _summaries(self) -> list[str]:
+        return [*super()._summaries(), *(f"min_by({axis}min, item_id) AS first_{axis}" for axis in self.axes)]
+
+
+def _length(sides: Sequence[str]) -> Column:
+    return F.expr("sqrt(" + " + ".join(f"{side} * {side}" for side in sides) + ")")

@@ -52,7 +52,8 @@ def _stored_without_repeats(edges: DataFrame) -> tuple[DataFrame, int]:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each vertex, the one with the least hash among itself and its neighbours."""
-    ends = edges.selectExpr("explode(array(a, b)) AS vertex", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader")
+    leader = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader"
+    ends = edges.selectExpr("explode(array(a, b)) AS vertex", leader)
     return ends.groupBy("vertex").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader))").alias("leader"))
 
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiledger.operators.running import SEGMENT_SPAN, Running, previous, with_running
+from poiledger.operators.running import SEGMENT_SPAN, Running, previous, with_running, with_running_per_small_key
+from poiledger.operators.sets import union
+from poiledger.workspace import lookup_table_if_any, store
 
 VERSION_KEY = ["node_id", "node_version"]
 DATASET_OF_ACTION = {"create": "created", "modify": "modified", "delete": "deleted"}
+# The search for hot nodes counts so few rows that a node with a segment's worth of them shows this many.
+COUNTED_ROWS_PER_SEGMENT = 32
 
 
 def is_delete() -> Column:
@@ -28,18 +32,26 @@ def distinct_edits(changes: DataFrame, *columns: str | Column) -> DataFrame:
     return changes.select(*VERSION_KEY, *columns).distinct()
 
 
-def best_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``ranking``. A hot key shrinks to a row per task before the shuffle."""
+def best_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], **totals: Column) -> DataFrame:
+    """Each key's row with the greatest ``ranking``, beside any aggregates ``totals`` over the key's rows.
+
+    A hot key shrinks to one row per task before the shuffle.
+    """
     others = [name for name in rows.columns if name not in keys]
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*ranking)).alias("best"))
-    return best.select(*(name if name in keys else f"best.{name}" for name in rows.columns))
+    aggregates = {"best": F.max_by(F.struct(*others), F.struct(*ranking)), **totals}
+    best = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return best.select(*(name if name in keys else f"best.{name}" for name in rows.columns), *totals)
 
 
-def base_as_edits(base_nodes: DataFrame) -> DataFrame:
+def base_as_deliveries(base_nodes: DataFrame) -> DataFrame:
     """Snapshot rows in the shape of edits. ``in_base`` lets them win against an edit of equal version."""
     return base_nodes.withColumns({"datatype": F.lit("base"), "in_base": F.lit(True)})
 
 
+def changes_as_deliveries(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("in_base", F.lit(False))
+
+
 class History:
     """All known versions of all nodes. The version number orders them, never the time.
 
@@ -47,38 +59,77 @@ class History:
     and evaluate them before any shuffle, so that tag lists travel only where they are needed.
     """
 
-    def __init__(self, base_nodes: DataFrame, changes: DataFrame, segment_span: int = SEGMENT_SPAN):
-        self._changes = changes
+    def __init__(self, changes: DataFrame, base_nodes: DataFrame | None = None, segment_span: int = SEGMENT_SPAN):
         self._segment_span = segment_span
-        self._deliveries = base_as_edits(base_nodes).unionByName(
-            changes.withColumn("in_base", F.lit(False)).drop("published_at")
-        )
+        self._deliveries = changes_as_deliveries(changes)
+        if base_nodes is not None:
+            self._deliveries = self._deliveries.unionByName(base_as_deliveries(base_nodes), allowMissingColumns=True)
 
     def deliveries(self, *columns: str | Column) -> DataFrame:
         """Every row of both tables with its ``in_base`` flag; a version may come several times."""
         return self._deliveries.select(*VERSION_KEY, "in_base", *columns)
 
-    def versions(self, *columns: str | Column) -> DataFrame:
-        """One row per node and version."""
-        return best_per_key(self.deliveries(*columns), VERSION_KEY, ["in_base"]).drop("in_base")
-
     def latest(self, *columns: str | Column) -> DataFrame:
         """Each node's highest version, be it a delete."""
         return best_per_key(self.deliveries(*columns), ["node_id"], ["node_version", "in_base"]).drop("in_base")
 
     def steps(self, *columns: str | Column) -> DataFrame:
         """Each version with the struct ``old``: the next lower known version, or null."""
-        versions = self.versions(*columns)
-        return self.along_versions(versions, old=previous(*versions.drop("node_id").columns))
+
+        def steps_of(nodes: Nodes) -> DataFrame:
+            versions = nodes.versions(*columns).drop("copies")
+            return nodes.along_versions(versions, old=previous(*versions.drop("node_id").columns))
+
+        return self.per_node(steps_of)
+
+    def per_node(self, trace: Callable[[Nodes], DataFrame]) -> DataFrame:
+        """Apply ``trace``, which treats each node by itself, to the ordinary and to the hot nodes."""
+        if self._hot_nodes is None:
+            return trace(Nodes(self._deliveries))
+        ordinary = Nodes(self._deliveries.join(self._hot_nodes, "node_id", "left_anti"))
+        hot = HotNodes(self._deliveries.join(self._hot_nodes, "node_id", "left_semi"), self._segment_span)
+        return union([trace(ordinary), trace(hot)])
+
+    @cached_property
+    def _hot_nodes(self) -> DataFrame | None:
+        """The nodes with more rows than fit a segment. A rough count will do, as it changes no result."""
+        counted = self.deliveries().where(F.rand(0) * self._segment_span < COUNTED_ROWS_PER_SEGMENT)
+        limit = min(self._segment_span, COUNTED_ROWS_PER_SEGMENT)
+        return lookup_table_if_any(counted.groupBy("node_id").count().where(F.col("count") > limit).drop("count"))
+
+
+class Nodes:
+    """Nodes with few rows each. One shuffle by node serves all steps of a report on them."""
+
+    def __init__(self, deliveries: DataFrame):
+        self._deliveries = deliveries
+
+    def versions(self, *columns: str | Column) -> DataFrame:
+        """One row per node and version, with the number of its ``copies``."""
+        return _one_per_version(self._deliveries.select(*VERSION_KEY, "in_base", *columns).repartition("node_id"))
 
     def along_versions(
         self, versions: DataFrame, keys: Sequence[str] = ("node_id",), backwards: bool = False, **summaries: Running
     ) -> DataFrame:
-        """Add running values to rows that stand for distinct versions of this history."""
-        return with_running(versions, keys, "node_version", summaries, backwards=backwards, span=self._span)
+        """Add running values to rows that stand for distinct versions of these nodes."""
+        return with_running_per_small_key(versions, keys, "node_version", summaries, backwards=backwards)
 
-    @cached_property
-    def _span(self) -> int | None:
-        """The segment span, or None if no history is that long, which Parquet's statistics can tell."""
-        too_long = self._changes.where(F.col("node_version") > self._segment_span)
-        return None if too_long.isEmpty() else self._segment_span
+
+class HotNodes(Nodes):
+    """Nodes with too many rows for one task. Copies collapse before the shuffle, and histories are cut up."""
+
+    def __init__(self, deliveries: DataFrame, segment_span: int):
+        super().__init__(deliveries)
+        self._segment_span = segment_span
+
+    def versions(self, *columns: str | Column) -> DataFrame:
+        return store(_one_per_version(self._deliveries.select(*VERSION_KEY, "in_base", *columns)))
+
+    def along_versions(
+        self, versions: DataFrame, keys: Sequence[str] = ("node_id",), backwards: bool = False, **summaries: Running
+    ) -> DataFrame:
+        return with_running(versions, keys, "node_version", summaries, backwards=backwards, span=self._segment_span)
+
+
+def _one_per_version(deliveries: DataFrame) -> DataFrame:
+    return best_per_key(deliveries, VERSION_KEY, ["in_base"], copies=F.count("*")).drop("in_base")

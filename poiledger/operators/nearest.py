@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, EARTH_RADIUS_M, great_circle_m, is_box, space_position
-from poiledger.operators.cell_tree import CellTree, point_items
+from poiledger.operators.cell_tree import BoxTree, CellTree
 from poiledger.operators.sets import union
 from poiledger.workspace import store
 
@@ -40,7 +40,7 @@ def nearest_nodes(
     on_spot = F.row_number().over(Window.partitionBy("lon", "lat").orderBy("node_id"))
     contenders = targets.withColumn("place", on_spot).where(F.col("place") <= wanted).withColumns(space_position())
     items = store(contenders.selectExpr("node_id AS item_id", "lon AS item_lon", "lat AS item_lat", *"xyz", *carry))
-    tree = CellTree(point_items(items), TOP_CELL_M, split_bits=SPLIT_BITS, leaf_items=leaf_items)
+    tree = CellTree(items, TOP_CELL_M, split_bits=SPLIT_BITS, leaf_items=leaf_items)
 
     anywhere = {**space_position(), "reach": F.lit(2 * EARTH_RADIUS_M + 1)}
     probes = store(nodes.select("node_id", "lon", "lat").withColumns(anywhere))
@@ -57,13 +57,15 @@ def nearest_nodes(
 
 
 def nearest_boxes(nodes: DataFrame, boxes: DataFrame, max_gap: float, leaf_items: int = LEAF_ITEMS) -> DataFrame:
-    """Each node's nearest box within ``max_gap`` plain degrees: ``box_ordinal``, ``plz``, ``gap_degrees``.
+    """For nodes outside all boxes, the nearest box within ``max_gap`` plain degrees.
 
-    All three are null if there is none. Gaps that are equal to nine decimals go by the lower ordinal.
+    Returns ``node_id``, ``box_ordinal``, ``plz`` and ``gap_degrees``; the last three are null if no
+    box is that near. Gaps that are equal to nine decimals go by the lower ordinal.
     """
     tolerance = 2 * 10.0**-GAP_DECIMALS
-    tree = CellTree(store(_cut_into_tiles(boxes)), BOX_TILE_DEGREES, "xy", split_bits=SPLIT_BITS, leaf_items=leaf_items)
-    probes = store(nodes.selectExpr("node_id", "lon AS x", "lat AS y").withColumn("reach", F.lit(max_gap + tolerance)))
+    tree = BoxTree(store(_rim_pieces(boxes)), BOX_TILE_DEGREES, leaf_items=leaf_items)
+    points = nodes.selectExpr("node_id", "lon AS w", "lat AS s", "lon AS e", "lat AS n")
+    probes = store(points.withColumn("reach", F.lit(max_gap + tolerance)))
     nearest = (
         nearest_candidates(probes, tree, "node_id", 1, tolerance)
         .withColumn("gap", F.round("gap", GAP_DECIMALS))
@@ -106,7 +108,7 @@ def _with_first_bound(probes: DataFrame, tree: CellTree, count: int, tolerance:
         probes.withColumn("parent", tree.cell(level - 1)).join(cells, "parent")
         for level, cells in enumerate(tree.levels)
     ]
-    gap = tree.greatest_gap().alias("gap")
+    gap = F.when(F.col("items").isNotNull(), tree.greatest_gap()).alias("gap")
     seen = union(each.select(*probes.columns, "items", "first_item", gap) for each in meetings)
     per_class = ", ".join(
         f"coalesce(min(if(items >= {count} OR pmod(hash(first_item), {count}) = {number}, gap, NULL)), reach)"
@@ -116,13 +118,22 @@ def _with_first_bound(probes: DataFrame, tree: CellTree, count: int, tolerance:
     return bounds.withColumn("reach", F.least("reach", F.col("bound") + tolerance)).drop("bound")
 
 
-def _cut_into_tiles(boxes: DataFrame) -> DataFrame:
-    """The first box of each shape, in pieces that stay within a tile. Its gap is that of its nearest piece."""
-    first = [F.min("ordinal").alias("item_id"), F.min_by("plz", "ordinal").alias("plz")]
-    pieces = boxes.where(is_box()).groupBy(*BOUNDS).agg(*first)
-    for low, high in (("xmin", "xmax"), ("ymin", "ymax")):
-        tiles = F.sequence(F.floor(F.col(low) / BOX_TILE_DEGREES), F.floor(F.col(high) / BOX_TILE_DEGREES))
-        start = F.col("tile") * BOX_TILE_DEGREES
-        clipped = {low: F.greatest(low, start), high: F.least(high, start + BOX_TILE_DEGREES)}
-        pieces = pieces.withColumn("tile", F.explode(tiles)).withColumns(clipped).drop("tile")
-    return pieces
+def _rim_pieces(boxes: DataFrame) -> DataFrame:
+    """The parts of each box within the tiles along its rim. From outside, its gap is that of the nearest.
+
+    Of equal pieces only that of the first box is kept.
+    """
+    west, south, east, north = (F.floor(F.col(bound) / BOX_TILE_DEGREES) for bound in BOUNDS)
+    is_side = (F.col("tile_x") == west) | (F.col("tile_x") == east)
+    tiles = (
+        boxes.where(is_box())
+        .withColumn("tile_x", F.explode(F.sequence(west, east)))
+        .withColumn("tile_y", F.explode(F.when(is_side, F.sequence(south, north)).otherwise(F.array(south, north))))
+    )
+    edges = []
+    for axis, low, high in (("x", "w", "e"), ("y", "s", "n")):
+        start = F.col(f"tile_{axis}") * BOX_TILE_DEGREES
+        edges.append(F.greatest(f"{axis}min", start).alias(low))
+        # Ending a hair early keeps all four edges of a piece in the same top cell.
+        edges.append(F.least(f"{axis}max", start + (BOX_TILE_DEGREES - 1e-13)).alias(high))
+    return tiles.groupBy(*edges).agg(F.min("ordinal").alias("item_id"), F.min_by("plz", "ordinal").alias("plz"))

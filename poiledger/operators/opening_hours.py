@@ -1,24 +1,22 @@
-"""Whether places are open at a given local time, from the map's opening-hours notation.
+"""Whether places are open at a given local time.
 
-Each different text is taken apart once, into an array of rules, and joined back to its places.
-Understood are years, months, dates, Easter, week numbers, weekdays and their n-th in the month,
-public and school holidays, clock and sun times, open ends, comments, and the rule separators ``;``
-(replace), ``,`` (add) and ``||`` (fall back). Case, line breaks and bare hours are forgiven.
+Each different text is taken apart once and joined back to its places, which then only compare numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from poiledger.functions.almanac import easter_sunday, sun_event_minute
+from poiledger.functions.opening_rules import CLOSED, FALLS_BACK, OPEN, PUBLIC_HOLIDAY, REPLACES, UNKNOWN, opening_rules
+from poiledger.functions.weekly_hours import DAY_MINUTES
 from poiledger.workspace import lookup_table
 
-WEEKDAYS = "mo|tu|we|th|fr|sa|su"
-MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
-SUN_EVENTS = "dawn|sunrise|sunset|dusk"
 # How long a place may still be open after a time with an open end, as in ``22:00+``.
 OPEN_END_MINUTES = 360
 
@@ -33,34 +31,15 @@ class Holidays:
     #: First and last day of each school holiday.
     school: tuple[tuple[date, date], ...] = ()
 
+    def is_public(self, day: Column) -> Column:
+        is_fixed = F.substring(day.cast("string"), -5, 5).isin(*self.fixed)
+        return is_fixed | _days_from_easter(day).isin(*self.from_easter)
 
-def _list_of(item: str) -> str:
-    return f"(?:{item})(?:,(?:{item}))*+"
-
-
-_MONTH_DAY = rf"(?:{MONTHS})(?: \d\d?(?![\d:]))?"
-_TIME = rf"(?:\d\d?(?::[0-5]\d)?|{SUN_EVENTS}|\((?:{SUN_EVENTS})[+-]\d\d:[0-5]\d\))"
-_YEARS = _list_of(r"\d{4}(?:-\d{4}|\+)?")
-_DATES = _list_of(rf"easter(?: ?[+-]\d\d? days?)?|{_MONTH_DAY}(?:-(?:{_MONTH_DAY}|\d\d?(?![\d:])))?")
-_WEEKS = _list_of(r"\d\d?(?:-\d\d?(?:/[1-9]\d?)?)?")
-_DAYS = _list_of(rf"ph|sh|(?:{WEEKDAYS})(?:-(?:{WEEKDAYS})|\[{_list_of('-[1-5]|[1-5](?:-[1-5])?')}])?")
-_SPANS = _list_of(rf"{_TIME}(?:-{_TIME}\+?|\+)")
-_RULE = (
-    rf"\A([,|]?)(?:24/7|({_YEARS})? ?({_DATES})? ?(?:week ({_WEEKS}))?:? ?({_DAYS})?:? ?({_SPANS})?)"
-    r' ?(open|closed|off|unknown)? ?("")?\z'
-)
-_RULE_PARTS = ("joint", "years", "dates", "weeks", "days", "spans", "state", "comment")
-
-# Applied in turn, these leave rules separated by ";" and marked with "," or "|" if they add or fall back.
-_TIDYING = (
-    (r'"[^"]*"', '""'),
-    (r"[\r\n]+", ";"),
-    (r"\s+", " "),
-    (r" ?[-–] ?", "-"),
-    (r" ?([,;]|\|\|) ?", "$1"),
-    (r"\|\|", ";|"),
-    (rf'(?<=:\d\d|[+)"]|{SUN_EVENTS}|open|closed|off|unknown),(?=(?:{WEEKDAYS}|{MONTHS}|ph|sh|week|easter)\b)', ";,"),
-)
+    def is_school(self, day: Column) -> Column:
+        within = F.lit(False)
+        for first, last in self.school:
+            within |= day.between(first.isoformat(), last.isoformat())
+        return within
 
 
 def with_open_state(places: DataFrame, holidays: Holidays = Holidays()) -> DataFrame:
@@ -70,134 +49,108 @@ def with_open_state(places: DataFrame, holidays: Holidays = Holidays()) -> DataF
     ``utc_offset_minutes`` and ``keeps_holidays``, which tells whether ``holidays`` apply to it.
     """
     texts = places.select("opening_hours").dropna().distinct()
-    timed = places.join(lookup_table(_with_rules(texts)), "opening_hours", "left").selectExpr(
-        "*", "date(local_time) AS today", "hour(local_time) * 60 + minute(local_time) AS minute"
-    )
-    # Yesterday's rules count too, since a span can run past midnight.
-    calendar = f"""transform(array(0, 1), back -> named_struct(
-        'day', today - back, 'minute', minute + 1440 * back, 'from_easter', {_days_from_easter("(today - back)")}))"""
-    days = f"""transform({calendar}, d -> named_struct(
-        'day', d.day, 'minute', d.minute, 'from_easter', d.from_easter,
-        'holidays', {_holiday_names(holidays)}, 'sun', {_SUN_MINUTES}))"""
-    state = """CASE WHEN opening_hours IS NULL THEN 'untagged'
-                    WHEN rules IS NULL THEN 'unreadable'
-                    WHEN array_contains(states, 'open') THEN 'open'
-                    WHEN array_contains(states, 'unknown') THEN 'unknown'
-                    ELSE 'closed' END AS state"""
-    return timed.withColumn("states", F.expr(f"transform({days}, d -> {_state_on_day()})")).selectExpr(
-        *places.columns, state
-    )
-
+    rules = lookup_table(texts.withColumn("rules", opening_rules(F.col("opening_hours"))))
+
+    def moment(days_back: Column) -> Column:
+        day = F.date_sub(F.col("local_time").cast("date"), days_back)
+        return F.struct(
+            day.alias("day"),
+            (F.hour("local_time") * 60 + F.minute("local_time") + days_back * DAY_MINUTES).alias("minute"),
+            (F.col("keeps_holidays") & holidays.is_public(day)).alias("is_public_holiday"),
+            (F.col("keeps_holidays") & holidays.is_school(day)).alias("is_school_holiday"),
+        )
 
-def _with_rules(texts: DataFrame) -> DataFrame:
-    """The readable texts with their ``rules``. A selector that a rule leaves out is an empty array."""
-    tidy = F.lower("opening_hours")
-    for pattern, replacement in _TIDYING:
-        tidy = F.regexp_replace(tidy, pattern, replacement)
-    part = {name: f"regexp_extract(rule, r'{_RULE}', {number})" for number, name in enumerate(_RULE_PARTS, 1)}
-    lists = ", ".join(
-        rf"'{name}', regexp_extract_all({part[name]}, r'(?:[^,\[]|\[[^\]]*])++', 0)"
-        for name in ("years", "dates", "weeks", "days", "spans")
+    # Yesterday's rules count too, since a span can run past midnight.
+    states = F.transform(F.transform(F.lit([0, 1]), moment), _state_at)
+    state = (
+        F.when(F.col("opening_hours").isNull(), "untagged")
+        .when(F.col("rules").isNull(), "unreadable")
+        .when(F.array_contains("states", OPEN), OPEN)
+        .when(F.array_contains("states", UNKNOWN), UNKNOWN)
+        .otherwise(CLOSED)
     )
-    state = f"""CASE {part["state"]} WHEN 'off' THEN 'closed'
-                     WHEN '' THEN if({part["comment"]} = '', 'open', 'unknown') ELSE {part["state"]} END"""
-    return (
-        texts.withColumn("rules", F.array_remove(F.split(F.trim(tidy), ";"), ""))
-        .where(f"size(rules) > 0 AND forall(rules, rule -> rule <> '|' AND rule RLIKE r'{_RULE}')")
-        .withColumn(
-            "rules", F.expr(f"transform(rules, rule -> named_struct('joint', {part['joint']}, {lists}, 'state', {state}))")
+    judged = places.join(rules, "opening_hours", "left").withColumn("states", states)
+    return judged.select(*places.columns, state.alias("state"))
+
+
+def _state_at(moment: Column) -> Column:
+    """What the rules for the moment's day say about its minute, which may lie beyond that day's end."""
+    minute = moment["minute"]
+
+    def apply(so_far: Column, rule: Column) -> Column:
+        spans = F.transform(rule["spans"], lambda span: _in_minutes(span, moment["day"]))
+        is_within = F.exists(spans, lambda span: (span["start"] <= minute) & (minute < span["end"]))
+        may_be_within = F.exists(spans, lambda span: (span["end"] <= minute) & (minute < span["latest_end"]))
+        return (
+            F.when(~_selects(rule, moment) | ((rule["joint"] == FALLS_BACK) & (so_far != CLOSED)), so_far)
+            .when(F.array_size(rule["spans"]) == 0, F.when(minute < DAY_MINUTES, rule["state"]).otherwise(CLOSED))
+            .when(is_within, rule["state"])
+            .when(may_be_within, UNKNOWN)
+            .when((rule["joint"] == REPLACES) & (rule["state"] != CLOSED), CLOSED)
+            .otherwise(so_far)
         )
-    )
-
 
-def _state_on_day() -> str:
-    """What the rules for day ``d`` say about its minute. A plain rule first wipes out the earlier ones."""
-    selectors = {"years": _in_years(), "dates": _in_dates(), "weeks": _in_weeks(), "days": _in_days()}
-    applies = " AND ".join(f"(size(r.{name}) = 0 OR exists(r.{name}, s -> {test}))" for name, test in selectors.items())
-    spans = f"transform(r.spans, s -> {_span_minutes()})"
-    return f"""aggregate(rules, 'closed', (so_far, r) -> CASE
-        WHEN NOT ({applies}) OR (r.joint = '|' AND so_far <> 'closed') THEN so_far
-        WHEN size(r.spans) = 0 THEN if(d.minute < 1440, r.state, 'closed')
-        WHEN exists({spans}, t -> t.start <= d.minute AND d.minute < t.end) THEN r.state
-        WHEN exists({spans}, t -> t.open_end AND d.minute - t.end BETWEEN 0 AND {OPEN_END_MINUTES}) THEN 'unknown'
-        WHEN r.joint = '' AND r.state <> 'closed' THEN 'closed'
-        ELSE so_far END)"""
+    return F.aggregate("rules", F.lit(CLOSED), apply)
 
 
-def _number(text: str, pattern: str) -> str:
-    return f"try_cast(regexp_extract({text}, r'{pattern}', 1) AS int)"
+def _selects(rule: Column, moment: Column) -> Column:
+    """Whether a rule is for the moment's day. Ranges of dates and weekdays may wrap around."""
+    day = moment["day"]
 
+    def in_years(years: Column) -> Column:
+        return F.year(day).between(years["first"], years["last"])
 
-def _place_among(names: str, text: str) -> str:
-    """The place from 1 of the first of ``names`` that the text holds; null if it holds none."""
-    return f"nullif(find_in_set(regexp_extract({text}, '{names}', 0), '{names.replace('|', ',')}'), 0)"
+    def in_dates(dates: Column) -> Column:
+        on_calendar = _in_cycle(F.month(day) * 100 + F.day(day), dates, 1200)
+        return F.coalesce(dates["from_easter"] == _days_from_easter(day), on_calendar)
 
+    def in_weeks(weeks: Column) -> Column:
+        week = F.weekofyear(day)
+        return week.between(weeks["first"], weeks["last"]) & ((week - weeks["first"]) % weeks["step"] == 0)
 
-def _in_years() -> str:
-    return "year(d.day) >= int(left(s, 4)) AND (endswith(s, '+') OR year(d.day) <= try_cast(right(s, 4) AS int))"
+    def in_days(days: Column) -> Column:
+        from_start, from_end = F.ceil(F.day(day) / 7), -1 - F.floor(F.datediff(F.last_day(day), day) / 7)
+        is_nth = _any_or_empty(days["nth"], lambda nth: (nth == from_start) | (nth == from_end))
+        return (
+            F.when(days["holiday"].isNull(), _in_cycle(F.weekday(day) + 1, days, 7) & is_nth)
+            .when(days["holiday"] == PUBLIC_HOLIDAY, moment["is_public_holiday"])
+            .otherwise(moment["is_school_holiday"])
+        )
 
+    return (
+        _any_or_empty(rule["days"], in_days)
+        & _any_or_empty(rule["dates"], in_dates)
+        & _any_or_empty(rule["weeks"], in_weeks)
+        & _any_or_empty(rule["years"], in_years)
+    )
 
-def _in_weeks() -> str:
-    first, last, step = (_number("s", pattern) for pattern in (r"(\d+)", r"-(\d+)", r"/(\d+)"))
-    week = "weekofyear(d.day)"
-    return f"{week} >= {first} AND {week} <= coalesce({last}, {first}) AND ({week} - {first}) % coalesce({step}, 1) = 0"
 
+def _in_minutes(span: Column, day: Column) -> Column:
+    """``start``, ``end`` and ``latest_end`` of a span, in minutes from the midnight that starts the day."""
 
-def _in_dates() -> str:
-    """Days are numbered month * 100 + day, and a range may wrap around the new year."""
-    start, end = "substring_index(s, '-', 1)", "substring_index(s, '-', -1)"
-    month = _place_among(MONTHS, start)
-    first = rf"({month} * 100 + coalesce({_number(start, '([0-9]+)')}, 1))"
-    last = rf"(coalesce({_place_among(MONTHS, end)}, {month}) * 100 + coalesce({_number(end, '([0-9]+)')}, 31))"
-    in_range = f"pmod(month(d.day) * 100 + day(d.day) - {first}, 1200) <= pmod({last} - {first}, 1200)"
-    return f"if(startswith(s, 'easter'), d.from_easter = coalesce({_number('s', '([+-][0-9]+)')}, 0), {in_range})"
+    def minute_of(time: Column) -> Column:
+        sun = sun_event_minute(time["event"], day, F.col("lon"), F.col("lat")) + F.col("utc_offset_minutes")
+        return time["minutes"] + F.when(time["event"].isNull(), 0).otherwise(sun)
 
+    def bounds(minutes: Column) -> Column:
+        start, end = minutes[0], minutes[1]
+        # Equal clock times mean a whole day, but sunrise equals sunset only in the polar night.
+        by_clock = span["start"]["event"].isNull() & span["end"]["event"].isNull()
+        wraps = (end < start) | ((end == start) & by_clock)
+        end = F.when(wraps, end + DAY_MINUTES).otherwise(F.coalesce(end, start))
+        latest_end = end + F.when(span["is_open_ended"], OPEN_END_MINUTES).otherwise(0)
+        return F.struct(start.alias("start"), end.alias("end"), latest_end.alias("latest_end"))
 
-def _in_days() -> str:
-    first = _place_among(WEEKDAYS, "s")
-    last = f"coalesce({_place_among(WEEKDAYS, 'right(s, 2)')}, {first})"
-    from_start, from_end = "(day(d.day) + 6) div 7", "(day(d.day) - day(last_day(d.day))) div 7 - 1"
-    is_nth = f"""exists(split(regexp_extract(s, r'\\[(.*)]', 1), ','), n ->
-        if(startswith(n, '-'), {from_end} = int(n), {from_start} >= int(left(n, 1)) AND {from_start} <= int(right(n, 1))))"""
-    in_range = f"pmod(weekday(d.day) + 1 - {first}, 7) <= pmod({last} - {first}, 7)"
-    return f"if(s IN ('ph', 'sh'), array_contains(d.holidays, s), {in_range} AND if(contains(s, '['), {is_nth}, true))"
+    return F.transform(F.array(F.transform(F.array(span["start"], span["end"]), minute_of)), bounds)[0]
 
 
-def _span_minutes() -> str:
-    """Span ``s`` in minutes from the midnight that starts day ``d``."""
-    clock = f"coalesce({_number('t', '([0-9]+)')} * 60, 0) + coalesce({_number('t', ':([0-9]+)')}, 0)"
-    sun = f"coalesce(get(d.sun, {_place_among(SUN_EVENTS, 't')} - 1), 0)"
-    times = f"transform(regexp_extract_all(s, r'{_TIME}', 0), t -> {sun} + if(contains(t, '-'), -1, 1) * ({clock}))"
-    # Equal clock times mean a whole day, but sunrise equals sunset only in the polar night.
-    wraps = f"m[1] < m[0] OR (m[1] = m[0] AND NOT s RLIKE '{SUN_EVENTS}')"
-    end = f"CASE WHEN size(m) = 1 THEN m[0] WHEN {wraps} THEN m[1] + 1440 ELSE m[1] END"
-    return f"transform(array({times}), m -> named_struct('start', m[0], 'end', {end}, 'open_end', endswith(s, '+')))[0]"
+def _any_or_empty(items: Column, test: Callable[[Column], Column]) -> Column:
+    return (F.array_size(items) == 0) | F.exists(items, test)
 
 
-def _days_from_easter(day: str) -> str:
-    """By Gauss's rule, which in this form holds from 1900 to 2099: the Sunday after the spring full moon."""
-    epact = f"(19 * (year({day}) % 19) + 24) % 30"
-    full_moon = f"make_date(year({day}), 3, 21) + ({epact} - int({epact} >= 28))"
-    return f"datediff({day}, next_day({full_moon}, 'SU'))"
+def _in_cycle(value: Column, bounds: Column, length: int) -> Column:
+    return F.pmod(value - bounds["first"], length) <= F.pmod(bounds["last"] - bounds["first"], length)
 
 
-def _holiday_names(holidays: Holidays) -> str:
-    public = [f"right(string(d.day), 5) = '{day}'" for day in holidays.fixed]
-    public += [f"d.from_easter = {offset}" for offset in holidays.from_easter]
-    school = [f"d.day BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in holidays.school]
-    names = (
-        f"if(keeps_holidays AND ({' OR '.join(tests) or 'false'}), '{name}', '')"
-        for name, tests in (("ph", public), ("sh", school))
-    )
-    return f"array({', '.join(names)})"
-
-
-# Dawn, sunrise, sunset and dusk in local minutes, by the sunrise equation; good to a few minutes.
-_YEAR_ANGLE = "2 * pi() * (dayofyear(d.day) - 81) / 365"
-_DECLINATION = f"radians(23.45 * sin({_YEAR_ANGLE}))"
-_EQUATION_OF_TIME = f"9.87 * sin(2 * {_YEAR_ANGLE}) - 7.53 * cos({_YEAR_ANGLE}) - 1.5 * sin({_YEAR_ANGLE})"
-_SUN_MINUTES = f"""transform(array(-6D, -0.833D, 0.833D, 6D), below_horizon -> int(
-    720 - 4 * lon + utc_offset_minutes - ({_EQUATION_OF_TIME})
-    + 4 * sign(below_horizon) * degrees(acos(greatest(-1, least(1,
-        (sin(radians(-abs(below_horizon))) - sin(radians(lat)) * sin({_DECLINATION}))
-        / (cos(radians(lat)) * cos({_DECLINATION}))))))))"""
+def _days_from_easter(day: Column) -> Column:
+    return F.datediff(day, easter_sunday(F.year(day)))

@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poiledger.functions.geometry import envelope
+from poiledger.functions.geometry import envelope, ring_edges
 from poiledger.operators.box_join import BoxIndex
 from poiledger.workspace import lookup_table
 
 # Every edge runs upwards, so that two areas compute the very same numbers for a border they share.
-_EDGES = """
-    flatten(transform(rings, ring -> transform(ring, (a, at) -> named_struct(
-        'low', least(named_struct('lat', a.lat, 'lon', a.lon), {b}),
-        'high', greatest(named_struct('lat', a.lat, 'lon', a.lon), {b})))))
-""".format(b="named_struct('lat', ring[(at + 1) % size(ring)].lat, 'lon', ring[(at + 1) % size(ring)].lon)")
+_RISES = "(start.lat, start.lon) <= (end.lat, end.lon)"
+_UPWARD_EDGE = f"struct(if({_RISES}, start, end) AS low, if({_RISES}, end, start) AS high)"
 
 # Positive if the point is left of the edge, and 0 if it is on the edge's line.
 _SIDE = "(e.high.lon - e.low.lon) * (lat - e.low.lat) - (e.high.lat - e.low.lat) * (lon - e.low.lon)"
@@ -43,7 +40,8 @@ def locate_in_polygons(points: DataFrame, areas: DataFrame, key: str) -> DataFra
     areas = areas.withColumns({**envelope("rings"), "strips": F.expr("int(ceil(sqrt(size(flatten(rings)))))")})
     strips = (
         areas.where("xmin IS NOT NULL")
-        .selectExpr("struct(ordinal, ymin, ymax, strips) AS box", f"explode({_EDGES}) AS edge")
+        .select(F.struct("ordinal", "ymin", "ymax", "strips").alias("box"), F.inline(ring_edges("rings")))
+        .withColumn("edge", F.expr(_UPWARD_EDGE))
         .withColumn("strip", F.expr(f"explode(sequence({_strip('edge.low.lat')}, {_strip('edge.high.lat')}))"))
         .groupBy(F.col("box.ordinal").alias("ordinal"), "strip")
         # A strip's edges are part of one input row, so they fit into one row again.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import chord_m, space_position
-from poiledger.operators.cell_tree import LEAF_ITEMS, CellTree, point_items
+from poiledger.operators.cell_tree import LEAF_ITEMS, CellTree
 from poiledger.operators.sets import union
 from poiledger.workspace import lookup_table, store
 
@@ -32,7 +32,7 @@ def probes_of(points: DataFrame, radius_m: float) -> DataFrame:
 
 def radius_tree(sites: DataFrame, radius_m: float, keys: Sequence[str] = (), leaf_items: int = LEAF_ITEMS) -> CellTree:
     """A tree for searches of one radius. The sites of a top cell are all within it of each other."""
-    return CellTree(point_items(sites.drop("lon", "lat")), chord_m(radius_m) / 2, keys=keys, leaf_items=leaf_items)
+    return CellTree(sites.drop("lon", "lat"), chord_m(radius_m) / 2, keys, leaf_items=leaf_items)
 
 
 class Surroundings(NamedTuple):
@@ -51,16 +51,16 @@ class Surroundings(NamedTuple):
         counted = F.lit(True) if only is None else only
         columns = [*self.probe_columns, *by, *sums]
         singles = self.tree.with_leaf_items(self.ends).where(counted & self.tree.in_reach()).select(columns)
-        if self.tree.is_flat:
+        if not self.tree.has_crowded_cells:
             return singles
-        crowded = self.tree.split_cell_items().where(counted)
+        crowded = self.tree.crowded_cell_items().where(counted)
         totals = crowded.groupBy("cell", *by).agg(*(F.sum(name).alias(name) for name in sums))
         return singles.unionByName(self.ends.where("whole").join(totals, "cell").select(columns))
 
 
 def surroundings(probes: DataFrame, tree: CellTree) -> Surroundings:
     def take_whole_cells(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("whole", F.col("split") & (tree.greatest_gap() <= F.col("reach")))
+        return pairs.withColumn("whole", F.col("crowded") & (tree.greatest_gap() <= F.col("reach")))
 
     ends = tree.descend(tree.top_cells_near(probes), tree.in_reach(), take_whole_cells)
     return Surroundings(tree, ends, probes.columns)

@@ -7,12 +7,14 @@ row per segment supplies what came before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from poiledger.workspace import lookup_table
+
 SEGMENT_SPAN = 65_536
 
 
@@ -58,22 +60,18 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     position: str,
-    summaries: dict[str, Running],
+    summaries: Mapping[str, Running],
     *,
     backwards: bool = False,
-    span: int | None = SEGMENT_SPAN,
+    span: int = SEGMENT_SPAN,
 ) -> DataFrame:
     """Add a column per entry of ``summaries``.
 
-    ``position`` is a whole number that is unique within a key, so a segment has at most ``span``
-    rows. With ``backwards``, the rows of higher position count as earlier. ``span=None`` spares
-    the second pass where the caller has checked that no key has many rows.
+    ``keys`` are never null. ``position`` is a whole number that is unique within a key, so ``span``
+    bounds the rows of a segment. With ``backwards``, the rows of higher position count as earlier.
+    ``rows`` are read twice, so costly ones should be stored.
     """
-    order = -F.col(position) if backwards else F.col(position)
-    if span is None:
-        window = Window.partitionBy(*keys).orderBy(order)
-        return rows.withColumns({name: each.before(each.value, window) for name, each in summaries.items()})
-
+    order = _order(position, backwards)
     segment = [*keys, "segment"]
     segmented = rows.withColumn("segment", F.call_function("div", order, F.lit(span)))
     across = Window.partitionBy(*keys).orderBy("segment")
@@ -86,7 +84,19 @@ def with_running(
     results = {
         name: each.combine(each.before(each.value, within), F.col(f"far_{name}")) for name, each in summaries.items()
     }
-    return segmented.join(carried, segment, "left").withColumns(results).select(*rows.columns, *summaries)
+    return segmented.join(lookup_table(carried), segment, "left").withColumns(results).select(*rows.columns, *summaries)
+
+
+def with_running_per_small_key(
+    rows: DataFrame, keys: Sequence[str], position: str, summaries: Mapping[str, Running], *, backwards: bool = False
+) -> DataFrame:
+    """The same as :func:`with_running` by a plain window, where the caller has checked that no key is hot."""
+    window = Window.partitionBy(*keys).orderBy(_order(position, backwards))
+    return rows.withColumns({name: each.before(each.value, window) for name, each in summaries.items()})
+
+
+def _order(position: str, backwards: bool) -> Column:
+    return -F.col(position) if backwards else F.col(position)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -8,17 +8,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poiledger.workspace import store_measured
+
+# A draw looks at this many times the rows that it needs, and at as many times more if they fall short.
+OVERDRAW = 256
+
 
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Repeats stay."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def random_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
-    """``size`` rows without replacement, or all if there are fewer.
+def random_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int, expected_rows: int = 0) -> DataFrame:
+    """``size`` different rows, or all if there are fewer. Rows of equal ``key`` must be copies.
 
-    The draw depends only on ``seed`` and on the unique ``key``, not on how the rows are ordered or
-    split, so a retried task draws the same. Each task passes on no more than ``size`` rows.
+    Each key draws a lot from ``seed``, and the lowest lots win. So copies get no extra chance, and
+    neither the order of the rows nor a retried task changes the draw. ``expected_rows`` changes
+    only the work: with it, the rows whose lot is too high to matter are never shuffled.
     """
-    lot = F.md5(F.concat_ws(":", F.lit(seed), *key))
-    return rows.orderBy(lot, *key).limit(size)
+    lot = F.xxhash64(F.lit(seed).cast("bigint"), *key) / 2.0**64 + 0.5
+    share = OVERDRAW * size / max(expected_rows, 1)
+    while True:
+        lowest = rows.where(lot <= share).distinct().orderBy(lot, *key).limit(size)
+        drawn, measures = store_measured(lowest, count="count(*)")
+        if measures["count"] == size or share >= 1:
+            return drawn
+        share *= OVERDRAW

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from poiledger.functions.text import character_grams
 from poiledger.operators.sets import union
-from poiledger.workspace import broadcast_if_small, lookup_table, store, store_measured, total_bytes
+from poiledger.workspace import lookup_table, lookup_table_if_any, store
 
 # A bucket is split if it holds this many times more pairs than splitting it adds rows.
 PAIRS_PER_ADDED_ROW = 16
@@ -97,10 +97,8 @@ def _bucket_entries(ordered: DataFrame, threshold: Fraction, pairs_per_added_row
             )
         )
         buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), worth_splitting.alias("split"))
-        crowded = buckets.where("split").drop("split")
-        crowded, measures = store_measured(crowded, size=total_bytes(crowded))
-        if not measures["size"]:
+        crowded = lookup_table_if_any(buckets.where("split").drop("split"))
+        if crowded is None:
             return union([*finished, entries]).select("bucket", "text_id", "size")
-        crowded = broadcast_if_small(crowded, measures["size"])
         finished.append(entries.join(crowded, "bucket", "left_anti"))
         to_extend = entries.drop("crowd").join(crowded, "bucket").join(ordered, "text_id")

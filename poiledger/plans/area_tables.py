@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, touches_window
 from poiledger.operators.areas import bounding_boxes, check_layers, read_areas
-from poiledger.operators.box_overlaps import earlier_overlaps
 from poiledger.sinks.datasets import publish
 from poiledger.sources.shapefile import decode_records, read_shape_files
 from poiledger.sources.tables import read_table
@@ -52,8 +51,3 @@ def area_filter(
     for prefix in prefixes:
         has_prefix |= F.col("plz").startswith(prefix)
     return boxes.where(has_prefix & touches_window(*window)).select("ordinal", "plz", *BOUNDS)
-
-
-def box_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the boxes that earlier ones overlap or hide, and that so lose points under the first-match rule."""
-    return earlier_overlaps(read_table(spark, data_dir, "postcode_boxes"))

@@ -5,13 +5,3 @@ from poiledger.archive_sql import WITH_ARCHIVE
 AREA_FILTER = f"""{WITH_ARCHIVE}
 FROM area_boxes WHERE left(plz, 1) IN ('0', '3') AND xmin <= 12 AND xmax >= 9 AND ymin <= 50 AND ymax >= 48
 """
-
-BOX_OVERLAP_AUDIT = """
-WITH boxes AS (FROM postcode_boxes WHERE xmin <= xmax AND ymin <= ymax)
-SELECT b.ordinal, b.plz, count(e.ordinal) AS earlier_overlaps,
-       min(e.ordinal) FILTER (e.xmin <= b.xmin AND e.xmax >= b.xmax AND e.ymin <= b.ymin AND e.ymax >= b.ymax)
-           AS hidden_by
-FROM boxes b LEFT JOIN boxes e
-  ON e.ordinal < b.ordinal AND e.xmin <= b.xmax AND e.xmax >= b.xmin AND e.ymin <= b.ymax AND e.ymax >= b.ymin
-GROUP BY b.ordinal, b.plz
-"""

@@ -12,6 +12,10 @@ from poiledger.plans.extract import DATASET_NAME
 from poiledger.sinks.day_table import DayTable
 
 
+class NotALogError(ValueError):
+    """A dataset does not have the columns of the change log."""
+
+
 class CompactLog:
     """The distinct log rows, partitioned by day, each with the number of its ``copies``.
 
@@ -39,7 +43,7 @@ class CompactLog:
             return False
         rows = self.spark.read.parquet(dataset)
         if rows.schema.simpleString() != StructType.fromDDL(LOG_SCHEMA).simpleString():
-            raise ValueError(f"{dataset} is no change log; its columns are {rows.schema.simpleString()}")
+            raise NotALogError(f"{dataset} is no change log; its columns are {rows.schema.simpleString()}")
         (days,) = rows.agg(F.collect_set(DAY_COLUMN)).first()
         merged = (
             self.table.read_days(days)

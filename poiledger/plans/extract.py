@@ -11,11 +11,11 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules, log_rows
 from poiledger.operators.validation import OK, accepted, edits_in, file_report, judge_files
-from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder, Delivery
 from poiledger.workspace import cached, new_folder
@@ -64,11 +64,11 @@ def run_extract(
     """Write the POI changes of the accepted files to a new ``extracts<epoch milliseconds>.parquet``.
 
     The verdict on every file goes first to a dataset of the same name in ``report_dir``, by default
-    ``<output_dir>/reports``. With ``strict``, one rejected file fails the run before any of the log
+    ``<output_dir>/_reports``. With ``strict``, one rejected file fails the run before any of the log
     is written. Each file is parsed once, and its rows are never shuffled on the way to the log.
     """
     output = Folder(delivery.texts.sparkSession, output_dir)
-    reports = Folder(output.spark, report_dir) if report_dir else output / "reports"
+    reports = Folder(output.spark, report_dir) if report_dir else output / "_reports"
     name = _unused_dataset_name(output, reports)
     verdicts, written = Observation(), Observation()
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 
@@ -12,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.filesystem import Folder
+from poiledger.filesystem import Folder, arrow_uri
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules
 from poiledger.operators.validation import FILE_REPORT_SCHEMA, OK
@@ -67,15 +66,15 @@ class Inbox:
     def _move_files_of(self, run: str) -> None:
         report = self.archive.spark.read.schema(FILE_REPORT_SCHEMA).parquet(f"{self.archive}/reports/{run}")
         shelf = F.expr(f"if(verdict = '{OK}', 'consumed/{run}', 'rejected/{run}/' || verdict)")
-        inbox, archive = self.files.root.uri, self.archive.uri
+        inbox, archive = arrow_uri(self.files.root.uri), arrow_uri(self.archive.uri)
         moves = report.select("file_path", F.concat_ws("/", shelf, "file_path").alias("target"))
         moves.mapInArrow(lambda batches: _move_files(batches, inbox, archive), moves.schema).count()
 
 
 def _move_files(batches: Iterator[pa.RecordBatch], inbox: str, archive: str) -> Iterator[pa.RecordBatch]:
     """Move files inside a task. A target that exists was moved before, so a retry does no harm."""
-    files, inbox = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", inbox))
-    _, archive = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", archive))
+    files, inbox = fs.FileSystem.from_uri(inbox)
+    _, archive = fs.FileSystem.from_uri(archive)
     for batch in batches:
         for move in batch.to_pylist():
             source, target = files.get_file_info([f"{inbox}/{move['file_path']}", f"{archive}/{move['target']}"])

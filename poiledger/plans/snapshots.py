@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.functions.tags import category, is_wheelchair_accessible, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
-from poiledger.operators.history import base_as_edits, best_per_key, is_delete
-from poiledger.archive import MapArchive
+from poiledger.operators.history import base_as_deliveries, best_per_key, changes_as_deliveries, is_delete
 from poiledger.sinks.versioned_table import MergeTable, VersionedTable
 from poiledger.sources.tables import SCHEMAS
 from poiledger.workspace import new_folder
@@ -29,10 +29,10 @@ class NodeSnapshot:
         )
 
     def load(self, base_nodes: DataFrame) -> None:
-        self.table.replace(base_as_edits(base_nodes), "base")
+        self.table.replace(base_as_deliveries(base_nodes), "base")
 
     def merge(self, changes: DataFrame, label: str) -> None:
-        self.table.merge(changes.drop("published_at").withColumn("in_base", F.lit(False)), label)
+        self.table.merge(changes_as_deliveries(changes).drop("published_at"), label)
 
     def live_nodes(self) -> DataFrame:
         return self.table.read().where(~is_delete()).drop("datatype", "in_base")

@@ -1,15 +1,8 @@
-"""The tables of :mod:`poiledger.plans.snapshots` after all edits, in DuckDB SQL."""
+"""The directory of :mod:`poiledger.plans.snapshots` in DuckDB SQL."""
 
-from poiledger.archive_sql import WITH_ARCHIVE, utc
+from poiledger.archive_sql import WITH_ARCHIVE
 
-_LATEST = "latest AS (SELECT DISTINCT ON (node_id) * FROM history ORDER BY node_version DESC)"
-
-LIVE_NODES = f"""{WITH_ARCHIVE}, {_LATEST}
-SELECT node_id, node_version, changeset_id, {utc("edited_at")} AS edited_at, lon, lat,
-       coalesce(len(tags), 0)::INT AS tag_count
-FROM latest WHERE datatype <> 'delete'
-"""
-
-POI_CURRENT_TABLE = f"""{WITH_ARCHIVE}, {_LATEST}
+POI_CURRENT_TABLE = f"""{WITH_ARCHIVE},
+latest AS (SELECT DISTINCT ON (node_id) * FROM history ORDER BY node_version DESC)
 SELECT node_id, node_version, category, name, plz, country, lon, lat, wheelchair FROM latest WHERE is_live_poi
 """

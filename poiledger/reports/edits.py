@@ -1,19 +1,16 @@
-"""Views of the archive of edits: by tag, by action, by upload, as a sample, and as an audit."""
+"""Views of the archive of edits: by tag, by upload, as a sample, and as an audit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.filesystem import Folder
+from poiledger.archive import MapArchive
 from poiledger.functions.tags import category, effective_tags, preferred_name
-from poiledger.operators.history import DATASET_OF_ACTION, VERSION_KEY, action_counts, distinct_edits
+from poiledger.operators.history import VERSION_KEY, History, Nodes, action_counts, distinct_edits
 from poiledger.operators.running import least_before, previous
-from poiledger.operators.sets import random_sample, union
-from poiledger.archive import MapArchive
-from poiledger.sinks.datasets import publishing
+from poiledger.operators.sets import random_sample
 from poiledger.sources.tables import read_table
-from poiledger.workspace import new_folder
 
 
 def node_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,35 +21,14 @@ def node_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_by_action(edits: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write ``created``, ``modified`` and ``deleted`` into a new folder, in one pass, and read them back."""
-    spark, rows = edits.sparkSession, edits.drop("datatype")
-    with publishing(Folder(spark, output_dir)) as staging:
-        edits.write.partitionBy("datatype").parquet(staging.path)
-        for action, name in DATASET_OF_ACTION.items():
-            written = staging / f"datatype={action}"
-            if written.exists():
-                written.move_to(staging / name)
-            else:
-                rows.limit(0).write.parquet(f"{staging}/{name}")
-    return {name: spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name in DATASET_OF_ACTION.values()}
-
-
-def action_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver created, modified and deleted POIs as three datasets, and return their union."""
-    archive = MapArchive(spark, data_dir)
-    pois = archive.table("node_changes").where(archive.is_poi)
-    described = pois.withColumns({"category": category(), "name": preferred_name()}).drop("published_at", "tags")
-    datasets = write_by_action(described, output_dir or new_folder(spark, "actions"))
-    return union(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in datasets.items())
-
-
 def poi_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw ``size`` different POI changes for review by hand. Repeated rows get no extra chance."""
-    changes = MapArchive(spark, data_dir).poi_changes(
-        "datatype", "edited_at", category().alias("category"), preferred_name().alias("name")
+    archive = MapArchive(spark, data_dir)
+    changes = archive.table("node_changes")
+    pois = changes.where(archive.is_poi).select(
+        *VERSION_KEY, "datatype", "edited_at", category().alias("category"), preferred_name().alias("name")
     )
-    return random_sample(changes, VERSION_KEY, size, seed)
+    return random_sample(pois, VERSION_KEY, size, seed, expected_rows=changes.count())
 
 
 def changeset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,19 +79,21 @@ def tag_key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nodes whose archived edits are incomplete, repeated or out of order."""
-    archive = MapArchive(spark, data_dir)
-    versions = archive.table("node_changes").groupBy(*VERSION_KEY, "edited_at", "published_at").count()
-    compared = archive.history.along_versions(
-        versions, backwards=True, higher=previous("edited_at"), higher_published=least_before("published_at")
-    )
-    return (
-        compared.groupBy("node_id")
-        .agg(
+
+    def audit(nodes: Nodes) -> DataFrame:
+        compared = nodes.along_versions(
+            nodes.versions("edited_at", "published_at"),
+            backwards=True,
+            higher=previous("edited_at"),
+            higher_published=least_before("published_at"),
+        )
+        return compared.groupBy("node_id").agg(
             F.expr("count(*) AS versions"),
             F.expr("max(node_version) - min(node_version) + 1 - count(*) AS missing_versions"),
-            F.expr("sum(count) - count(*) AS repeated_rows"),
+            F.expr("sum(copies) - count(*) AS repeated_rows"),
             F.expr("count_if(published_at > higher_published) AS late_versions"),
             F.expr("count_if(edited_at > higher.edited_at) AS clock_reversals"),
         )
-        .where("greatest(missing_versions, repeated_rows, late_versions, clock_reversals) > 0")
-    )
+
+    audited = History(read_table(spark, data_dir, "node_changes")).per_node(audit)
+    return audited.where("greatest(missing_versions, repeated_rows, late_versions, clock_reversals) > 0")

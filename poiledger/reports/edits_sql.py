@@ -14,12 +14,6 @@ NODE_TAG_TABLE = f"""{WITH_ARCHIVE}, {_TAG_TABLE}
 SELECT * EXCLUDE (is_poi) FROM tag_table
 """
 
-ACTION_SPLIT = f"""{WITH_ARCHIVE}
-SELECT CASE datatype WHEN 'create' THEN 'created' WHEN 'modify' THEN 'modified' ELSE 'deleted' END AS dataset,
-       node_id, node_version, changeset_id, {utc("edited_at")} AS edited_at, lon, lat, category, name
-FROM deliveries WHERE is_poi
-"""
-
 CHANGESET_SUMMARY = f"""{WITH_ARCHIVE}
 SELECT changeset_id,
        count(*) FILTER (datatype = 'create') AS created,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.functions.tags import is_poi
+from poiledger.archive import MapArchive
+from poiledger.functions.tags import complete_tags, is_poi
 from poiledger.operators.running import previous, with_running
 from poiledger.operators.validation import check_files
-from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder
 from poiledger.sources.change_xml import decode_elements, decode_nodes
@@ -55,8 +55,7 @@ def change_node_decode(spark: SparkSession, data_dir: str, output: str | None =
 def skipped_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nodes, ways and relations per action, to show how many POIs a node-only extract misses."""
     archive = MapArchive(spark, data_dir)
-    complete = F.expr("transform(tag_lists, tags -> filter(tags, tag -> tag.k IS NOT NULL AND tag.v IS NOT NULL))")
-    pois = F.filter(complete, lambda tags: is_poi(archive.amenities, tags))
+    pois = F.filter(F.transform("tag_lists", complete_tags), lambda tags: is_poi(archive.amenities, tags))
     return (
         decode_elements(archive.change_texts())
         .groupBy("datatype", "element_type")

@@ -7,15 +7,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.functions.tags import category, tag
 from poiledger.functions.text import folded, is_usable, words
 from poiledger.operators.components import connected_components
 from poiledger.operators.similarity import similar_texts
-from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table, store
 
 # Words at the end of a name that give a legal form or number a branch.
-NAME_ENDINGS = ("ag", "co", "eg", "ev", "gbr", "gmbh", "group", "gruppe", "inc", "kg", "ltd", "ohg", "se", "ii", "iii", "iv")
+LEGAL_FORMS = ("ag", "co", "eg", "ev", "gbr", "gmbh", "group", "gruppe", "inc", "kg", "ltd", "ohg", "se")
+NAME_ENDINGS = (*LEGAL_FORMS, "ii", "iii", "iv")
 # A label is a misspelling only of one that is this many times as common, and only if it is not short.
 TYPO_RARITY = 3
 TYPO_MIN_LENGTH = 6
@@ -123,7 +124,8 @@ def _corrections(pois: DataFrame) -> DataFrame:
         .groupBy("label")
         .agg(F.sum("count").alias("uses"), F.expr("max_by(category, struct(count, category)) AS category"))
     )
-    shortened = "transform(sequence(0, length(label)), at -> xxhash64(category, left(label, at) || substr(label, at + 2)))"
+    without_one = "left(label, at) || substr(label, at + 2)"
+    shortened = f"transform(sequence(0, length(label)), at -> xxhash64(category, {without_one}))"
     forms = store(labels.selectExpr("label", "uses", f"explode(array_distinct({shortened})) AS form"))
     commonest = forms.groupBy("form").agg(F.max(F.struct("uses", "label")).alias("best"))
     return (

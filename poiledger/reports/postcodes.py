@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.functions.tags import category, preferred_name, tag
-from poiledger.operators.areas import HOME_COUNTRY, inside_areas, overwrite_postcodes
+from poiledger.archive import MapArchive
+from poiledger.functions.tags import tag
+from poiledger.operators.areas import HOME_COUNTRY, inside_areas
 from poiledger.operators.box_join import BoxIndex
-from poiledger.operators.history import VERSION_KEY, best_per_key
+from poiledger.operators.history import VERSION_KEY
 from poiledger.operators.nearest import nearest_boxes
 from poiledger.operators.polygon_join import locate_in_polygons
-from poiledger.archive import MapArchive
-from poiledger.sinks.versioned_table import MergeTable
 from poiledger.sources.tables import read_table
-from poiledger.workspace import new_folder, store
 
 
 def first_box_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,55 +72,6 @@ def postcode_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-class PostcodedPois:
-    """A stored table of POIs whose postcodes follow the editions of the areas.
-
-    It keeps what the mappers tagged, because that applies again when no area holds a POI any more.
-    """
-
-    SCHEMA = (
-        "node_id bigint, category string, name string, lon double, lat double, tagged_plz string,"
-        " tagged_country string, plz string, country string, edition int"
-    )
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, self.SCHEMA, lambda rows: best_per_key(rows, ["node_id"], ["edition"]))
-
-    def load(self, pois: DataFrame, areas: BoxIndex) -> None:
-        """Fill the table with ``pois``, which have ``node_id``, ``lon``, ``lat`` and ``tags``, as edition 0."""
-        rows = pois.select(
-            "node_id",
-            category().alias("category"),
-            preferred_name().alias("name"),
-            "lon",
-            "lat",
-            tag("addr:postcode").alias("tagged_plz"),
-            tag("addr:country").alias("tagged_country"),
-        )
-        self.table.replace(self._assigned(rows, areas, 0), "edition-0")
-
-    def reassign(self, areas: BoxIndex, edition: int) -> DataFrame:
-        """Update the POIs that a later edition gives another postcode or country, and return the changes."""
-        before = self.table.read().withColumnsRenamed({"plz": "old_plz", "country": "old_country"})
-        after = self._assigned(before, areas, edition)
-        changed = store(after.where("NOT (plz <=> old_plz AND country <=> old_country)"))
-        self.table.merge(changed.drop("old_plz", "old_country"), f"edition-{edition}")
-        return changed.selectExpr("node_id", "old_plz", "plz AS new_plz", "old_country", "country AS new_country")
-
-    @staticmethod
-    def _assigned(rows: DataFrame, areas: BoxIndex, edition: int) -> DataFrame:
-        as_tagged = {"plz": F.col("tagged_plz"), "country": F.col("tagged_country"), "edition": F.lit(edition)}
-        return overwrite_postcodes(rows.withColumns(as_tagged), areas)
-
-
-def postcode_reassignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the POIs under ``postcode_areas``, then update them to the newer edition in the shapefile."""
-    archive = MapArchive(spark, data_dir)
-    pois = PostcodedPois(spark, output or new_folder(spark, "postcoded-pois"))
-    pois.load(archive.base_pois("node_id", "lon", "lat", "tags"), archive.areas)
-    return pois.reassign(archive.shapefile_areas, edition=1)
-
-
 def _located_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = MapArchive(spark, data_dir)
     return locate_in_polygons(archive.base_pois("node_id", "lon", "lat"), archive.table("postcode_areas"), "node_id")

@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.functions.dates import seconds_between, utc_day
 from poiledger.functions.tags import category
 from poiledger.operators.history import distinct_edits
-from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.sources.tables import read_table
 from poiledger.workspace import new_folder
@@ -34,10 +34,13 @@ def daily_node_sketches(changes: DataFrame) -> DataFrame:
 
 def roll_up_sketches(daily: DataFrame) -> DataFrame:
     """Combine daily sketches per month and over ``all`` time. A null category covers all categories."""
+    united = F.hll_union_agg("sketch")
+    # A sketch's estimate depends on the order of its updates until it is united with a full one.
+    estimate = F.hll_sketch_estimate(F.hll_union(united, united))
     return (
         daily.withColumn("period", F.expr("explode(array(left(string(edit_day), 7), 'all'))"))
         .groupingSets([["period", "category"], ["period"]], "period", "category")
-        .agg(F.sum("changes").alias("changes"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("nodes_estimate"))
+        .agg(F.sum("changes").alias("changes"), estimate.alias("nodes_estimate"))
     )
 
 
@@ -85,7 +88,8 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str, min_share: float =
     return (
         summary.selectExpr("total_entries", f"inline(approx_top_k_estimate(sketch, {most_pairs}))")
         .where(F.col("count") >= reported_share * F.col("total_entries"))
-        .selectExpr("*", "int(substring_index(item, ':', 1)) AS key_length", "substr(item, instr(item, ':') + 1) AS text")
+        .withColumn("key_length", F.expr("int(substring_index(item, ':', 1))"))
+        .withColumn("text", F.expr("substr(item, instr(item, ':') + 1)"))
         .selectExpr(
             "left(text, key_length) AS tag_key",
             "substr(text, key_length + 1) AS tag_value",

@@ -10,7 +10,8 @@ def _usable(value: str) -> str:
 def _one_byte_letters(text: str, alphabet: str) -> str:
     """DuckDB's edit distance counts bytes, so each code point is first given a byte of its own."""
     letters = f"list_sort(list_distinct(string_split({alphabet}, '')))"
-    return f"coalesce(array_to_string([chr(list_position({letters}, c)) FOR c IN string_split({text}, '') IF c <> ''], ''), '')"
+    recoded = f"[chr(list_position({letters}, c)) FOR c IN string_split({text}, '') IF c <> '']"
+    return f"coalesce(array_to_string({recoded}, ''), '')"
 
 
 POSTCODE_SUPPLY = f"""{WITH_ARCHIVE},
@@ -36,7 +37,8 @@ sites AS (
     FROM base WHERE amenity IN ('bank', 'atm') AND box_plz IS NOT NULL
 ),
 shares AS (
-    SELECT postal_region, operator, count(*) AS sites, count(*) / sum(count(*)) OVER (PARTITION BY postal_region) AS share
+    SELECT postal_region, operator, count(*) AS sites,
+           count(*) / sum(count(*)) OVER (PARTITION BY postal_region) AS share
     FROM sites WHERE operator <> '' GROUP BY postal_region, operator
 )
 SELECT *, sum(share * share) OVER (PARTITION BY postal_region) AS concentration FROM shares

@@ -9,16 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.functions.dates import utc_midnight
 from poiledger.functions.geometry import great_circle_m
 from poiledger.functions.tags import category, effective_tags, is_cash_point, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
-from poiledger.operators.history import VERSION_KEY, is_delete
+from poiledger.operators.history import VERSION_KEY, Nodes, is_delete
 from poiledger.operators.running import previous, sum_before
-from poiledger.archive import MapArchive
 from poiledger.sinks.datasets import publish
 from poiledger.workspace import lookup_table, new_folder
 
@@ -28,47 +28,40 @@ STOCK_DAYS = (date(2024, 9, 1), date(2024, 10, 1), date(2024, 11, 1), date(2024,
 def poi_history_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store from when to when each POI had a given category, name and postcode."""
     archive = MapArchive(spark, data_dir)
-    history = archive.history
+    state = ("category", "name", "plz")
     details = F.struct(
         category().alias("category"), preferred_name().alias("name"), tag("addr:postcode").alias("plz"), "lon", "lat"
     )
-    versions = history.versions("edited_at", F.when(archive.is_live_poi, details).alias("poi"))
-    placed = overwrite_postcodes(versions.select(*VERSION_KEY, "edited_at", "poi.*"), archive.areas)
-    state = ("category", "name", "plz")
-    turns = history.along_versions(placed, old=previous(*state)).where(~F.struct(*state).eqNullSafe(F.col("old")))
-    intervals = (
-        history.along_versions(turns, backwards=True, next_turn=previous("edited_at"))
-        .where("category IS NOT NULL")
-        .selectExpr(
-            "node_id",
-            "node_version AS from_version",
-            "edited_at AS valid_from",
-            "next_turn.edited_at AS valid_to",
-            *state,
-        )
+
+    def turning_points(nodes: Nodes) -> DataFrame:
+        versions = nodes.versions("edited_at", F.when(archive.is_live_poi, details).alias("poi"))
+        placed = overwrite_postcodes(versions.select(*VERSION_KEY, "edited_at", "poi.*"), archive.areas)
+        turns = nodes.along_versions(placed, old=previous(*state)).where(~F.struct(*state).eqNullSafe(F.col("old")))
+        return nodes.along_versions(turns, backwards=True, next_turn=previous("edited_at"))
+
+    intervals = archive.history.per_node(turning_points).selectExpr(
+        "node_id", "node_version AS from_version", "edited_at AS valid_from", "next_turn.edited_at AS valid_to", *state
     )
-    return publish(intervals, output or new_folder(spark, "poi-history"))
+    return publish(intervals.where("category IS NOT NULL"), output or new_folder(spark, "poi-history"))
 
 
 def poi_stock_by_month(spark: SparkSession, data_dir: str, days: Sequence[date] = STOCK_DAYS) -> DataFrame:
     """Count the POIs that existed at the start of each of ``days`` (UTC), per postcode and category."""
     archive = MapArchive(spark, data_dir)
     details = F.struct(category().alias("category"), tag("addr:postcode").alias("plz"), "lon", "lat")
-    versions = archive.history.versions("edited_at", F.when(archive.is_live_poi, details).alias("poi"))
     states = [
         F.struct(
-            F.make_date(*map(F.lit, (day.year, day.month, day.day))).alias("as_of"),
+            F.lit(day.isoformat()).cast("date").alias("as_of"),
             F.max_by("poi", F.when(F.col("edited_at") < utc_midnight(day), F.col("node_version"))).alias("poi"),
         )
-        for day in days
+        for day in sorted(set(days))
     ]
-    stock = (
-        versions.groupBy("node_id")
-        .agg(F.array(*states).alias("states"))
-        .select(F.inline("states"))
-        .where("poi IS NOT NULL")
-        .select("as_of", "poi.*")
-    )
+
+    def states_of(nodes: Nodes) -> DataFrame:
+        versions = nodes.versions("edited_at", F.when(archive.is_live_poi, details).alias("poi"))
+        return versions.groupBy("node_id").agg(F.array(*states).alias("states")).select(F.inline("states"))
+
+    stock = archive.history.per_node(states_of).where("poi IS NOT NULL").select("as_of", "poi.*")
     return overwrite_postcodes(stock, archive.areas).groupBy("as_of", "plz", "category").agg(F.count("*").alias("pois"))
 
 
@@ -126,22 +119,20 @@ def poi_moves(spark: SparkSession, data_dir: str, min_distance_m: float = 25.0)
 def poi_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the edits that restore an earlier state of a POI, the trace of vandalism and edit wars."""
     archive = MapArchive(spark, data_dir)
-    history = archive.history
-    # Adding 0 turns -0.0 into 0.0. A checksum stands for the state, so no tag list is shuffled.
-    state = F.struct(F.col("lon") + 0.0, F.col("lat") + 0.0, F.sort_array(effective_tags()))
-    checksum = F.when(archive.is_live_poi, F.unhex(F.sha2(F.to_json(state), 256)))
-    versions = history.versions("changeset_id", checksum.alias("state"))
-    numbered = history.along_versions(versions, number=sum_before(F.lit(1))).where("state IS NOT NULL")
-    return (
-        history.along_versions(numbered, ["node_id", "state"], same=previous("node_version", "number"))
-        .selectExpr(
-            *VERSION_KEY,
-            "changeset_id",
-            "same.node_version AS restored_version",
-            "number - same.number - 1 AS undone_versions",
-        )
-        .where("undone_versions > 0")
+    checksum = F.when(archive.is_live_poi, _state_checksum())
+
+    def with_last_equal_state(nodes: Nodes) -> DataFrame:
+        versions = nodes.versions("changeset_id", checksum.alias("state"))
+        numbered = nodes.along_versions(versions, number=sum_before(F.lit(1))).where("state IS NOT NULL")
+        return nodes.along_versions(numbered, ["node_id", "state"], same=previous("node_version", "number"))
+
+    compared = archive.history.per_node(with_last_equal_state).selectExpr(
+        *VERSION_KEY,
+        "changeset_id",
+        "same.node_version AS restored_version",
+        "number - same.number - 1 AS undone_versions",
     )
+    return compared.where("undone_versions > 0")
 
 
 def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +184,36 @@ def cash_point_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("lost_last", F.col("count_after") == 0)
     )
+
+
+def poi_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boil all edits down to one row per POI that differs from the snapshot, for systems that keep a copy.
+
+    ``change`` is ``added``, ``removed`` or ``changed``. A POI that came and went, or whose edits
+    were all undone, has no row. A removed POI shows what the snapshot had.
+    """
+    archive = MapArchive(spark, data_dir)
+    details = F.struct(
+        category().alias("category"), preferred_name().alias("name"), "lon", "lat", _state_checksum().alias("state")
+    )
+    ends = (
+        archive.history.deliveries(F.when(archive.is_live_poi, details).alias("poi"))
+        .groupBy("node_id")
+        .agg(
+            F.max("node_version").alias("node_version"),
+            F.expr("max(if(in_base, poi, NULL)) AS before"),
+            F.expr("max_by(poi, struct(node_version, in_base)) AS after"),
+        )
+    )
+    return ends.where("NOT before.state <=> after.state").selectExpr(
+        *VERSION_KEY,
+        "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        *(f"coalesce(after, before).{name} AS {name}" for name in ("category", "name", "lon", "lat")),
+    )
+
+
+def _state_checksum() -> Column:
+    """Stands for a version's position and tags in any order, so that no tag list is shuffled."""
+    # Adding 0 turns -0.0 into 0.0.
+    state = F.struct(F.col("lon") + 0.0, F.col("lat") + 0.0, F.sort_array(effective_tags()))
+    return F.unhex(F.sha2(F.to_json(state), 256))

@@ -3,7 +3,8 @@
 from poiledger.archive_sql import WITH_ARCHIVE, metres, utc
 
 _NUMBERED = "numbered AS (SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY node_version) AS n FROM history)"
-_WITH_PREDECESSOR = "numbered later LEFT JOIN numbered earlier ON earlier.node_id = later.node_id AND earlier.n = later.n - 1"
+_WITH_PREDECESSOR = """
+numbered later LEFT JOIN numbered earlier ON earlier.node_id = later.node_id AND earlier.n = later.n - 1"""
 _VALUES_IN_FORCE = """
 in_force AS (
     SELECT node_id, node_version, entry.k AS tag_key, arg_max(entry.v, place) AS tag_value
@@ -99,3 +100,21 @@ SELECT box_plz AS plz, count(was) AS count_before, count(stays) AS count_after,
 FROM had FULL JOIN has USING (node_id, box_plz)
 WHERE box_plz IS NOT NULL GROUP BY ALL
 """
+
+POI_NET_CHANGES = f"""{WITH_ARCHIVE}, {_VALUES_IN_FORCE},
+states AS (
+    SELECT node_id, node_version, datatype, category, name, lon, lat,
+           list([tag_key, tag_value] ORDER BY tag_key) AS content
+    FROM history JOIN in_force USING (node_id, node_version) WHERE is_live_poi GROUP BY ALL
+),
+latest AS (SELECT node_id, max(node_version) AS node_version FROM history GROUP BY ALL)
+SELECT latest.*,
+       CASE WHEN was.content IS NULL THEN 'added' WHEN now.content IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       if(change = 'removed', was.category, now.category) AS category,
+       if(change = 'removed', was.name, now.name) AS name,
+       if(change = 'removed', was.lon, now.lon) AS lon, if(change = 'removed', was.lat, now.lat) AS lat
+FROM latest
+LEFT JOIN states now ON now.node_id = latest.node_id AND now.node_version = latest.node_version
+LEFT JOIN states was ON was.node_id = latest.node_id AND was.datatype = 'base'
+WHERE (was.content, was.lon, was.lat) IS DISTINCT FROM (now.content, now.lon, now.lat)
+"""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.archive import MapArchive
 from poiledger.functions.geometry import great_circle_m
 from poiledger.functions.tags import category, tag
 from poiledger.functions.text import folded
 from poiledger.operators.history import History, is_delete
 from poiledger.operators.running import sum_before, with_running
-from poiledger.archive import MapArchive
 from poiledger.workspace import lookup_table, store_measured
 
 FAR_MOVE_M = 1_000
@@ -41,9 +41,8 @@ def rank_changesets(history: History, is_live_poi: Column) -> DataFrame:
     does a large import of ordinary edits. Equal scores share a rank.
     """
     details = F.struct(category().alias("category"), folded(tag("name")).alias("name"))
-    steps = history.steps(
-        "changeset_id", "datatype", "lon", "lat", is_delete().alias("deleted"), F.when(is_live_poi, details).alias("poi")
-    )
+    poi = F.when(is_live_poi, details).alias("poi")
+    steps = history.steps("changeset_id", "datatype", "lon", "lat", is_delete().alias("deleted"), poi)
     counts = (
         steps.where("datatype <> 'base'")
         .withColumn("moved_m", great_circle_m("old.lon", "old.lat", "lon", "lat"))

@@ -1,8 +1,9 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every edit that they have seen, which does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,4 +27,37 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "poiledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the recommended ones."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for key, value in small_file_settings(spark).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for an inbox of very many small files.
+
+    By default Spark packs at most 32 files into a task, and a stream starts a further task per file
+    just to look it up.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": str(128 * 2**10),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block, in a session that other work shares."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -61,6 +61,28 @@ def decode_nodes(files: DataFrame) -> DataFrame:
     return decode_files(files).select("*", F.inline("nodes")).drop("nodes")
 
 
+def decode_ways(files: DataFrame) -> DataFrame:
+    """One row per way in a block of a well-formed file, beside the file's other columns.
+
+    A way has ``datatype``, ``raw_id``, ``raw_version``, ``raw_refs`` (the ids of its nodes) and ``tags``.
+    """
+
+    def ways_of(action: str) -> Column:
+        return F.transform(
+            _children(action, "way"),
+            lambda way: F.struct(
+                F.lit(action).alias("datatype"),
+                way["_id"].alias("raw_id"),
+                way["_version"].alias("raw_version"),
+                F.coalesce(way["nd"]["_ref"], F.array()).alias("raw_refs"),
+                _tags(way).alias("tags"),
+            ),
+        )
+
+    documents = _parse(files, ["way"], ["id", "version"], "nd: array<struct<_ref: string>>")
+    return documents.select("*", F.inline(F.concat(*map(ways_of, ACTIONS)))).drop("document")
+
+
 def decode_elements(files: DataFrame) -> DataFrame:
     """One row per file, ``datatype`` and ``element_type`` that occur together.
 
@@ -84,9 +106,10 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _parse(files: DataFrame, element_types: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+def _parse(files: DataFrame, element_types: Sequence[str], attributes: Sequence[str], *children: str) -> DataFrame:
     """Replace ``xml_text`` by ``document``, which is null unless the text is well-formed."""
-    fields = "".join(f"_{name}: string, " for name in attributes) + "tag: array<struct<_k: string, _v: string>>"
+    tags = "tag: array<struct<_k: string, _v: string>>"
+    fields = ", ".join([*(f"_{name}: string" for name in attributes), tags, *children])
     block = ", ".join(f"{kind}: array<struct<{fields}>>" for kind in element_types)
     schema = "".join(f"`{action}` array<struct<{block}>>, " for action in ACTIONS) + "corrupt string"
     parsed = F.when(F.col("xml_text").rlike(SINGLE_ROOT), F.from_xml("xml_text", schema, XML_OPTIONS))

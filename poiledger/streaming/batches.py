@@ -23,7 +23,11 @@ def checkpoint_of(output_dir: str) -> str:
 
 
 def start_batches(
-    stream: DataFrame, output_dir: str, interval: str | None, write: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    output_dir: str,
+    interval: str | None,
+    write: Callable[[DataFrame, int], None],
+    skip_empty: bool = True,
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and its id. After a crash the last one comes again.
 
@@ -32,10 +36,10 @@ def start_batches(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            # State is saved only as the batch is computed, so that must happen even if ``write``
-            # finds its output already in place.
-            rows.count()
-            write(rows, batch_id)
+            # State is saved only as the batch is computed, so all of it is counted even if
+            # ``write`` finds its output already in place.
+            if rows.count() or not skip_empty:
+                write(rows, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint_of(output_dir)).trigger(**trigger)

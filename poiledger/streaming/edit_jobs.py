@@ -28,63 +28,60 @@ class UniqueChanges:
 
     SCHEMA = "node_id bigint, node_version bigint, datatype string, edited_at timestamp, category string, plz string"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.output_dir = output_dir
+    def __init__(
+        self, spark: SparkSession, output_dir: str, areas: BoxIndex, amenities: Collection[str] = DEFAULT_AMENITIES
+    ):
+        self.output_dir, self.areas, self.amenities = output_dir, areas, amenities
         self.changes = AppendTable(spark, f"{output_dir}/changes", self.SCHEMA)
 
-    def start(
-        self,
-        edits: DataFrame,
-        areas: BoxIndex,
-        amenities: Collection[str] = DEFAULT_AMENITIES,
-        interval: str | None = None,
-    ) -> StreamingQuery:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.changes.append(overwrite_postcodes(batch, areas).drop("lon", "lat"), batch_id)
+    def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
+        unique = _poi_changes(edits, self.amenities).drop("published_at").dropDuplicates(VERSION_KEY)
+        return start_batches(unique, self.output_dir, interval, self._write)
 
-        unique = _poi_changes(edits, amenities).drop("published_at").dropDuplicates(VERSION_KEY)
-        return start_batches(unique, self.output_dir, interval, write)
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        self.changes.append(overwrite_postcodes(batch, self.areas).drop("lon", "lat"), batch_id)
 
 
 class HourlyCounts:
-    """POI changes per postcode and hour of editing in ``counts``; those published over a day late in ``late``."""
+    """POI changes per postcode and hour of editing in ``counts``; those published over a day late in ``late``.
+
+    ``max_disorder``, such as ``1 day``, promises how far the feed strays from ``published_at`` order.
+    With it, the job forgets older edits, since a row that far behind can only be a copy.
+    """
 
     SCHEMA = "hour_start timestamp, plz string, created bigint, modified bigint, deleted bigint"
     LATE_SCHEMA = f"{UniqueChanges.SCHEMA}, lon double, lat double, published_at timestamp"
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        self.output_dir = output_dir
-        self.counts = MergeTable(spark, f"{output_dir}/counts", self.SCHEMA, self._add_up)
-        self.late = AppendTable(spark, f"{output_dir}/late", self.LATE_SCHEMA)
-
-    def start(
+    def __init__(
         self,
-        edits: DataFrame,
+        spark: SparkSession,
+        output_dir: str,
         areas: BoxIndex,
         amenities: Collection[str] = DEFAULT_AMENITIES,
         max_disorder: str | None = None,
-        interval: str | None = None,
-    ) -> StreamingQuery:
-        """``max_disorder``, such as ``1 day``, promises how far the feed strays from ``published_at`` order.
+    ):
+        self.output_dir, self.areas, self.amenities, self.max_disorder = output_dir, areas, amenities, max_disorder
+        self.counts = MergeTable(spark, f"{output_dir}/counts", self.SCHEMA, self._add_up)
+        self.late = AppendTable(spark, f"{output_dir}/late", self.LATE_SCHEMA)
 
-        With it, the job forgets older edits, since a row that far behind can only be a copy.
-        """
+    def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
+        changes = _poi_changes(edits, self.amenities)
+        if self.max_disorder:
+            changes = changes.withWatermark("published_at", self.max_disorder)
+        unique = changes.dropDuplicates([*VERSION_KEY, "published_at"])
+        return start_batches(unique, self.output_dir, interval, self._write)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        changes = overwrite_postcodes(batch, self.areas)
         is_late = seconds_between("edited_at", "published_at") > DAY_SECONDS
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            changes = overwrite_postcodes(batch, areas)
-            self.late.append(changes.where(is_late), batch_id)
-            hours = changes.where(~is_late).groupBy(utc_hour("edited_at").alias("hour_start"), "plz")
-            self.counts.merge(hours.agg(*action_counts()), f"batch-{batch_id}")
-
-        changes = _poi_changes(edits, amenities)
-        if max_disorder:
-            changes = changes.withWatermark("published_at", max_disorder)
-        return start_batches(changes.dropDuplicates([*VERSION_KEY, "published_at"]), self.output_dir, interval, write)
+        self.late.append(changes.where(is_late), batch_id)
+        hours = changes.where(~is_late).groupBy(utc_hour("edited_at").alias("hour_start"), "plz")
+        self.counts.merge(hours.agg(*action_counts()), f"batch-{batch_id}")
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour_start", "plz").agg(*(F.sum(name).alias(name) for name in DATASET_OF_ACTION.values()))
+        totals = (F.sum(name).alias(name) for name in DATASET_OF_ACTION.values())
+        return counts.groupBy("hour_start", "plz").agg(*totals)
 
 
 class ChangesetSessions:
@@ -144,14 +141,17 @@ class ShortLivedPois:
 
     SCHEMA = "node_id bigint, created_version bigint, deleted_version bigint, category string, lifetime_seconds bigint"
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_lifetime_seconds: int = 7 * DAY_SECONDS):
-        self.output_dir = output_dir
-        self.max_lifetime_seconds = max_lifetime_seconds
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        amenities: Collection[str] = DEFAULT_AMENITIES,
+        max_lifetime_seconds: int = 7 * DAY_SECONDS,
+    ):
+        self.output_dir, self.amenities, self.max_lifetime_seconds = output_dir, amenities, max_lifetime_seconds
         self.alerts = AppendTable(spark, f"{output_dir}/alerts", self.SCHEMA)
 
-    def start(
-        self, edits: DataFrame, amenities: Collection[str] = DEFAULT_AMENITIES, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Join creates and deletes, whichever arrives first.
 
         A delete matches only a create of its own period or the one before, a period being the
@@ -159,7 +159,7 @@ class ShortLivedPois:
         """
         period = period_number("edited_at", self.max_lifetime_seconds)
         creates = (
-            edits.where((F.col("datatype") == "create") & is_poi(amenities))
+            edits.where((F.col("datatype") == "create") & is_poi(self.amenities))
             .select(*VERSION_KEY, "edited_at", category().alias("category"))
             .dropDuplicates(VERSION_KEY)
             .withColumn("period", F.explode(F.array(period, period + 1)))

@@ -39,7 +39,8 @@ class FileJob(ABC):
             self._write(edits_in(accepted(judged), self.NODES), batch_id)
 
         files = judge_files(inbox.read_stream(max_files_per_batch), self.rules.amenities, self.NODES)
-        return start_batches(files, self.output_dir, interval, write)
+        # A batch of nothing but empty files has no rows, yet its files must be reported.
+        return start_batches(files, self.output_dir, interval, write, skip_empty=False)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -79,10 +80,8 @@ class PoiUpserts(FileJob):
         return self._table().read().where("category IS NOT NULL")
 
     def _write(self, edits: DataFrame, batch_id: int) -> None:
-        details = F.struct(
-            category().alias("category"), preferred_name().alias("name"), tag("addr:postcode").alias("plz"), "lon", "lat"
-        )
-        poi = F.when(is_poi(self.rules.amenities) & ~is_delete(), details)
+        described = (category().alias("category"), preferred_name().alias("name"), tag("addr:postcode").alias("plz"))
+        poi = F.when(is_poi(self.rules.amenities) & ~is_delete(), F.struct(*described, "lon", "lat"))
         states = edits.dropna(subset=VERSION_KEY).withColumn("poi", poi).select(*VERSION_KEY, "poi.*")
         self._table().merge(overwrite_postcodes(states, self.areas), f"batch-{batch_id}")
 

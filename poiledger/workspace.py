@@ -93,6 +93,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measures["size"])
 
 
+def lookup_table_if_any(rows: DataFrame) -> DataFrame | None:
+    """Like :func:`lookup_table`, but None without rows, so that the caller can leave a step out."""
+    stored, measures = store_measured(rows, size=total_bytes(rows))
+    return broadcast_if_small(stored, measures["size"]) if measures["size"] else None
+
+
 def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"(16L + coalesce(octet_length({value}), 0))"
