@@ -1,9 +1,16 @@
+"""Runs the command line, as ``python -m poiledger`` or as the application file of ``spark-submit``."""
+
 import logging
 import sys
 
 from poiledger.cli import main
 
-if __name__ == "__main__":
+
+def run() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("poiledger").setLevel(logging.INFO)
     sys.exit(main())
+
+
+if __name__ == "__main__":
+    run()

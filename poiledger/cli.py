@@ -42,16 +42,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return the exit status. Bad settings end it before Spark starts."""
     options = _parser().parse_args(arguments)
     try:
-        options.run(spark or build_session(), options)
+        return options.run(spark or build_session(), options) or 0
     except INPUT_ERRORS as error:
         logger.error("%s: %s", type(error).__name__, error)
-        return 1
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         logger.error("No such path: %s", error.getMessageParameters()["path"])
-        return 1
-    return 0
+    return 1
 
 
 def extract(spark: SparkSession, options: Namespace) -> None:
@@ -65,11 +63,12 @@ def extract(spark: SparkSession, options: Namespace) -> None:
     logger.info("%s", f"Wrote {run.dataset}" if run else "The inbox is empty")
 
 
-def inboxes(spark: SparkSession, options: Namespace) -> None:
-    """Extract each folder in the input by itself, all or nothing."""
+def inboxes(spark: SparkSession, options: Namespace) -> int:
+    """Extract each folder in the input by itself, all or nothing; the status is 1 if any fails."""
     config = options.config
     outcomes = extract_inboxes(spark, config.input, config.load_areas(spark), config.output_dir, config.rules())
     _deliver(outcomes, options.output)
+    return 0 if outcomes.where("NOT succeeded").isEmpty() else 1
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:
@@ -180,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="poiledger", description="Track shops and amenities in map change files.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Callable[[SparkSession, Namespace], None], *shared: str) -> argparse.ArgumentParser:
+    def add(run: Callable[[SparkSession, Namespace], int | None], *shared: str) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__, help=_summary(run), description=_summary(run))
         command.set_defaults(run=run)
         for name in shared:

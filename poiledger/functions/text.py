@@ -1,4 +1,4 @@
-"""Preparing names for comparison."""
+"""Preparing text for comparison."""
 
 from __future__ import annotations
 
@@ -25,3 +25,8 @@ def character_grams(text: Column, length: int) -> Column:
     """The distinct runs of ``length`` code points; none for a shorter text."""
     # A look-ahead captures the run and the dot steps on, so the text is walked only once.
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
+
+
+def percent_decoded(path: Column) -> Column:
+    """The path of a URI as plain text. A plus sign stays one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType
 from poiledger.filesystem import Folder
 from poiledger.functions.geometry import envelope
 from poiledger.operators.box_join import BoxIndex
-from poiledger.sources.shapefile import TEXT_FIELD, decode_records, describe_layers, layer_files, read_shape_files
+from poiledger.sources.shapefile import decode_records, describe_layers, file_headers, layer_files, read_shape_files
+from poiledger.sources.shapefile_records import DECODING_ERRORS, TEXT_FIELD, field_types
 from poiledger.workspace import store_measured
 
 KEY_FIELD = "plz"
@@ -38,11 +39,15 @@ def read_areas(spark: SparkSession, path: str) -> DataFrame:
 def areas_from_layer(files: DataFrame, layer: str) -> DataFrame:
     """Checked area boxes of one shapefile layer: ``ordinal``, ``plz``, ``town``, ``residents``, bounds."""
     files = layer_files(files, layer)
-    description = describe_layers(files).first()
+    headers = dict(file_headers(files).where("extension IN ('shp', 'dbf')").drop("layer").collect())
     for extension in ("shp", "dbf"):
-        if description is None or extension not in description.extensions:
+        if extension not in headers:
             raise FileNotFoundError(f"{layer}.{extension}")
-    if description.field_types.get(KEY_FIELD) != TEXT_FIELD:
+    try:
+        key_type = field_types(headers["dbf"]).get(KEY_FIELD)
+    except DECODING_ERRORS as error:
+        raise InvalidAreasError(f"Cannot read {layer}.dbf: {error}") from error
+    if key_type != TEXT_FIELD:
         raise InvalidAreasError(f"Layer {layer} has no text field {KEY_FIELD}")
     areas = decode_records(files).selectExpr(
         "ordinal",

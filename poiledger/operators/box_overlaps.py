@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, is_box
 from poiledger.operators.cell_tree import LEAF_ITEMS, BoxTree
-from poiledger.operators.running import SEGMENT_SPAN, sum_before, with_running
+from poiledger.operators.running import sum_before, with_running
 from poiledger.workspace import store, store_measured
 
 MAX_SEGMENTS = 65_536
@@ -48,7 +48,7 @@ def earlier_overlaps(boxes: DataFrame, leaf_items: int = LEAF_ITEMS) -> DataFram
     )
     pairs = _top_pairs(probes, tree)
     return (
-        boxes.join(_overlap_counts(pairs, tree, max(SEGMENT_SPAN, measures["span"])), "ordinal", "left")
+        boxes.join(_overlap_counts(pairs, tree, measures["span"]), "ordinal", "left")
         .join(_first_hiders(pairs, tree), "ordinal", "left")
         .select("ordinal", "plz", F.zeroifnull("overlaps").alias("earlier_overlaps"), "hidden_by")
     )
@@ -85,7 +85,7 @@ def _whole_cell_counts(ends: DataFrame, tree: BoxTree, span: int) -> DataFrame:
     members = tree.crowded_cell_items().selectExpr("cell", "item_id AS ordinal", "true AS is_member")
     before = {"members": sum_before(F.expr("int(is_member)")), "visitors": sum_before(F.expr("int(is_visitor)"))}
     line = store(probes.join(members, ["cell", "ordinal"], "full"))
-    return with_running(line, ["cell"], "ordinal", before, span=span).selectExpr(
+    return with_running(line, ["cell"], "ordinal", before, min_span=span).selectExpr(
         "ordinal", "if(is_visitor IS NULL, 0, members) + if(is_member, visitors, 0) AS overlaps"
     )
 

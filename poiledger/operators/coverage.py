@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from poiledger.functions.geometry import chord_m
 from poiledger.operators.cell_tree import LEAF_ITEMS
 from poiledger.operators.proximity import Surroundings, probes_of, radius_tree, surroundings
+from poiledger.sources.tables import few_rows
 from poiledger.workspace import store, store_measured
 
+PICK_SCHEMA = "pick_no int, node_id bigint, newly_served bigint, still_unserved bigint"
+
 
 def greedy_cover(
     demand: DataFrame, candidates: DataFrame, radius_m: float, picks: int, leaf_items: int = LEAF_ITEMS
@@ -40,9 +43,7 @@ def greedy_cover(
         is_open = (to_demand > reach) & (to_demand <= 3.002 * reach)
         recounted = _gains(around._replace(ends=around.ends.where(is_affected)), is_open)
         gains = first_gains.where(~is_affected).unionByName(recounted)
-    return demand.sparkSession.createDataFrame(
-        outcome, "pick_no int, node_id bigint, newly_served bigint, still_unserved bigint"
-    )
+    return few_rows(demand.sparkSession, outcome, PICK_SCHEMA)
 
 
 def _gains(around: Surroundings, only: Column | None = None) -> DataFrame:

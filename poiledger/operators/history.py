@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiledger.operators.running import SEGMENT_SPAN, Running, previous, with_running, with_running_per_small_key
+from poiledger.operators.running import Running, previous, segment_rows, with_running, with_running_per_small_key
 from poiledger.operators.sets import union
 from poiledger.workspace import lookup_table_if_any, store
 
@@ -59,8 +59,7 @@ class History:
     and evaluate them before any shuffle, so that tag lists travel only where they are needed.
     """
 
-    def __init__(self, changes: DataFrame, base_nodes: DataFrame | None = None, segment_span: int = SEGMENT_SPAN):
-        self._segment_span = segment_span
+    def __init__(self, changes: DataFrame, base_nodes: DataFrame | None = None):
         self._deliveries = changes_as_deliveries(changes)
         if base_nodes is not None:
             self._deliveries = self._deliveries.unionByName(base_as_deliveries(base_nodes), allowMissingColumns=True)
@@ -73,11 +72,11 @@ class History:
         """Each node's highest version, be it a delete."""
         return best_per_key(self.deliveries(*columns), ["node_id"], ["node_version", "in_base"]).drop("in_base")
 
-    def steps(self, *columns: str | Column) -> DataFrame:
+    def steps(self, *columns: str | Column, base_wins: bool = True) -> DataFrame:
         """Each version with the struct ``old``: the next lower known version, or null."""
 
         def steps_of(nodes: Nodes) -> DataFrame:
-            versions = nodes.versions(*columns).drop("copies")
+            versions = nodes.versions(*columns, base_wins=base_wins).drop("copies")
             return nodes.along_versions(versions, old=previous(*versions.drop("node_id").columns))
 
         return self.per_node(steps_of)
@@ -87,14 +86,15 @@ class History:
         if self._hot_nodes is None:
             return trace(Nodes(self._deliveries))
         ordinary = Nodes(self._deliveries.join(self._hot_nodes, "node_id", "left_anti"))
-        hot = HotNodes(self._deliveries.join(self._hot_nodes, "node_id", "left_semi"), self._segment_span)
+        hot = HotNodes(self._deliveries.join(self._hot_nodes, "node_id", "left_semi"))
         return union([trace(ordinary), trace(hot)])
 
     @cached_property
     def _hot_nodes(self) -> DataFrame | None:
         """The nodes with more rows than fit a segment. A rough count will do, as it changes no result."""
-        counted = self.deliveries().where(F.rand(0) * self._segment_span < COUNTED_ROWS_PER_SEGMENT)
-        limit = min(self._segment_span, COUNTED_ROWS_PER_SEGMENT)
+        per_segment = segment_rows(self._deliveries.sparkSession)
+        counted = self.deliveries().where(F.rand(0) * per_segment < COUNTED_ROWS_PER_SEGMENT)
+        limit = min(per_segment, COUNTED_ROWS_PER_SEGMENT)
         return lookup_table_if_any(counted.groupBy("node_id").count().where(F.col("count") > limit).drop("count"))
 
 
@@ -104,9 +104,13 @@ class Nodes:
     def __init__(self, deliveries: DataFrame):
         self._deliveries = deliveries
 
-    def versions(self, *columns: str | Column) -> DataFrame:
-        """One row per node and version, with the number of its ``copies``."""
-        return _one_per_version(self._deliveries.select(*VERSION_KEY, "in_base", *columns).repartition("node_id"))
+    def versions(self, *columns: str | Column, base_wins: bool = True) -> DataFrame:
+        """One row per node and version, with the number of its ``copies``.
+
+        ``base_wins`` tells whether the snapshot or the edit speaks for a version that both have.
+        """
+        deliveries = self._deliveries.select(*VERSION_KEY, (F.col("in_base") == base_wins).alias("wins"), *columns)
+        return self._without_copies(deliveries)
 
     def along_versions(
         self, versions: DataFrame, keys: Sequence[str] = ("node_id",), backwards: bool = False, **summaries: Running
@@ -114,22 +118,21 @@ class Nodes:
         """Add running values to rows that stand for distinct versions of these nodes."""
         return with_running_per_small_key(versions, keys, "node_version", summaries, backwards=backwards)
 
+    def _without_copies(self, deliveries: DataFrame) -> DataFrame:
+        return _one_per_version(deliveries.repartition("node_id"))
+
 
 class HotNodes(Nodes):
     """Nodes with too many rows for one task. Copies collapse before the shuffle, and histories are cut up."""
 
-    def __init__(self, deliveries: DataFrame, segment_span: int):
-        super().__init__(deliveries)
-        self._segment_span = segment_span
-
-    def versions(self, *columns: str | Column) -> DataFrame:
-        return store(_one_per_version(self._deliveries.select(*VERSION_KEY, "in_base", *columns)))
-
     def along_versions(
         self, versions: DataFrame, keys: Sequence[str] = ("node_id",), backwards: bool = False, **summaries: Running
     ) -> DataFrame:
-        return with_running(versions, keys, "node_version", summaries, backwards=backwards, span=self._segment_span)
+        return with_running(versions, keys, "node_version", summaries, backwards=backwards)
+
+    def _without_copies(self, deliveries: DataFrame) -> DataFrame:
+        return store(_one_per_version(deliveries))
 
 
 def _one_per_version(deliveries: DataFrame) -> DataFrame:
-    return best_per_key(deliveries, VERSION_KEY, ["in_base"], copies=F.count("*")).drop("in_base")
+    return best_per_key(deliveries, VERSION_KEY, ["wins"], copies=F.count("*")).drop("wins")

@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from poiledger.workspace import lookup_table
 
-SEGMENT_SPAN = 65_536
+SEGMENT_SETTING = "spark.poiledger.segmentRows"
+DEFAULT_SEGMENT_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,11 @@ def sum_before(value: Column) -> Running:
     )
 
 
+def segment_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task is meant to sort."""
+    return int(spark.conf.get(SEGMENT_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -63,14 +69,16 @@ def with_running(
     summaries: Mapping[str, Running],
     *,
     backwards: bool = False,
-    span: int = SEGMENT_SPAN,
+    min_span: int = 1,
 ) -> DataFrame:
     """Add a column per entry of ``summaries``.
 
-    ``keys`` are never null. ``position`` is a whole number that is unique within a key, so ``span``
-    bounds the rows of a segment. With ``backwards``, the rows of higher position count as earlier.
-    ``rows`` are read twice, so costly ones should be stored.
+    ``keys`` are never null. ``position`` is a whole number that is unique within a key, so the span
+    of a segment bounds its rows; ``min_span`` widens it for positions that lie far apart. With
+    ``backwards``, the rows of higher position count as earlier. ``rows`` are read twice, so costly
+    ones should be stored.
     """
+    span = max(min_span, segment_rows(rows.sparkSession))
     order = _order(position, backwards)
     segment = [*keys, "segment"]
     segmented = rows.withColumn("segment", F.call_function("div", order, F.lit(span)))

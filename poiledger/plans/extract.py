@@ -18,11 +18,17 @@ from poiledger.operators.change_log import LogRules, log_rows
 from poiledger.operators.validation import OK, accepted, edits_in, file_report, judge_files
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder, Delivery
+from poiledger.sources.tables import few_rows
 from poiledger.workspace import cached, new_folder
 
 logger = logging.getLogger(__name__)
 
 DATASET_NAME = re.compile(r"extracts\d+\.parquet")
+OUTCOME_SCHEMA = "inbox string, file_count bigint, succeeded boolean, rows_written bigint, failed_file string"
+RUN_REPORT_SCHEMA = (
+    "row_count bigint, sample_node_id bigint, sample_version bigint, sample_datatype string,"
+    " sample_node_type string, sample_plz string"
+)
 
 
 @dataclass(frozen=True)
@@ -117,9 +123,7 @@ def extract_inboxes(
         except RejectedFileError as error:
             logger.error("Inbox %s: %s", inbox, error)
             outcomes.append((inbox, error.file_count, False, 0, f"{inbox}/{error.file_path}"))
-    return spark.createDataFrame(
-        outcomes, "inbox string, file_count bigint, succeeded boolean, rows_written bigint, failed_file string"
-    )
+    return few_rows(spark, outcomes, OUTCOME_SCHEMA)
 
 
 def extract_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,18 +131,8 @@ def extract_run_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     archive = MapArchive(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "extracts")
     run = run_extract(Delivery(archive.change_texts()), archive.shapefile_areas, output_dir, archive.rules, debug=True)
-    shown = {
-        "nodeId": "sample_node_id",
-        "version": "sample_version",
-        "datatype": "sample_datatype",
-        "nodeType": "sample_node_type",
-        "plz": "sample_plz",
-    }
-    sample = run.sample.asDict() if run.sample else {}
-    return spark.range(1, numPartitions=1).select(
-        F.lit(run.row_count).cast("bigint").alias("row_count"),
-        *(F.lit(sample.get(name)).cast(run.rows.schema[name].dataType).alias(alias) for name, alias in shown.items()),
-    )
+    shown = (run.sample[name] if run.sample else None for name in ("nodeId", "version", "datatype", "nodeType", "plz"))
+    return few_rows(spark, [(run.row_count, *shown)], RUN_REPORT_SCHEMA)
 
 
 def _unused_dataset_name(*folders: Folder) -> str:

@@ -12,6 +12,7 @@ from poiledger.operators.validation import check_files
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder
 from poiledger.sources.change_xml import decode_elements, decode_nodes
+from poiledger.sources.compressed import COMPRESSED_ENDING
 from poiledger.sources.tables import read_table
 from poiledger.workspace import lookup_table, new_folder, store
 
@@ -21,12 +22,12 @@ NUMBERED_FILE = r"(?s)\A(.*)/(\d{9})\.osc\z"
 def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
     """Size and checksum of each non-empty file, and ``first_path``: the first file with the same text.
 
-    A gzip file counts as its unpacked text, under its path without ``.gz``.
+    A compressed file counts as its unpacked text, under its path without an ending such as ``.gz``.
     """
     texts = ChangeFolder(spark, pattern).read().texts
     files = store(
         texts.where(F.col("xml_text") != "").select(
-            F.regexp_replace("file_path", r"\.gz\z", "").alias("file_path"),
+            F.regexp_replace("file_path", COMPRESSED_ENDING, "").alias("file_path"),
             F.octet_length("xml_text").cast("bigint").alias("byte_count"),
             F.sha2("xml_text", 256).alias("sha256"),
         )

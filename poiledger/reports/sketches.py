@@ -83,6 +83,8 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str, min_share: float =
     summary = (
         entries.groupBy("merge_group")
         .agg(F.expr("count(*) AS entries"), F.expr(f"approx_top_k_accumulate(pair, {counters}) AS sketch"))
+        # Without a key Spark would also ask tasks without rows for a combined sketch, and fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr("sum(entries) AS total_entries"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
     )
     return (

@@ -42,7 +42,7 @@ def rank_changesets(history: History, is_live_poi: Column) -> DataFrame:
     """
     details = F.struct(category().alias("category"), folded(tag("name")).alias("name"))
     poi = F.when(is_live_poi, details).alias("poi")
-    steps = history.steps("changeset_id", "datatype", "lon", "lat", is_delete().alias("deleted"), poi)
+    steps = history.steps("changeset_id", "datatype", "lon", "lat", is_delete().alias("deleted"), poi, base_wins=False)
     counts = (
         steps.where("datatype <> 'base'")
         .withColumn("moved_m", great_circle_m("old.lon", "old.lat", "lon", "lat"))

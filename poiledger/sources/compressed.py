@@ -1,0 +1,49 @@
+"""Unpacking compressed files inside tasks.
+
+Spark's text reader could do it, but it spends milliseconds on opening each file, and one damaged
+archive would fail every run until somebody removed it.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CODEC_OF_EXTENSION = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+COMPRESSED_ENDING = rf"\.(?:{'|'.join(CODEC_OF_EXTENSION)})\z"
+BYTES_PER_BATCH = 16 * 2**20
+
+
+def is_compressed(name: Column) -> Column:
+    return name.rlike(COMPRESSED_ENDING)
+
+
+def unpack(files: DataFrame) -> DataFrame:
+    """Unpack ``content`` according to the extension of ``file_path``. A damaged archive gives no bytes."""
+    return files.select("file_path", "content").mapInArrow(_unpack_batches, "file_path string, content binary")
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files, size = [], 0
+        for file in batch.to_pylist():
+            files.append({**file, "content": _unpacked(**file)})
+            size += len(files[-1]["content"])
+            if size >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(files, batch.schema)
+                files, size = [], 0
+        yield pa.RecordBatch.from_pylist(files, batch.schema)
+
+
+def _unpacked(file_path: str, content: bytes) -> bytes:
+    codec = CODEC_OF_EXTENSION[file_path.rpartition(".")[2]]
+    try:
+        return pa.CompressedInputStream(pa.BufferReader(content), codec).read()
+    except OSError:
+        return b""

@@ -6,7 +6,6 @@ which the format limits to 2 GB each, and a join pairs shapes and attributes by
 
 from __future__ import annotations
 
-import struct
 import sys
 from collections.abc import Callable, Iterator
 
@@ -15,22 +14,23 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poiledger.functions.text import percent_decoded
 from poiledger.sources import shapefile_records
-from poiledger.sources.shapefile_records import attribute_batches, field_layout, shape_batches
+from poiledger.sources.shapefile_records import DECODING_ERRORS, attribute_batches, field_types, shape_batches
 from poiledger.sources.tables import RINGS
 
 # The decoders travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(shapefile_records)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TEXT_FIELD = "C"
 DATA_FILES = "*.{shp,SHP,dbf,DBF,cpg,CPG}"
 
 
 def read_shape_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``file_bytes`` of the shapefile parts in a folder."""
     files = spark.read.load(str(folder), format="binaryFile", pathGlobFilter=DATA_FILES)
-    name = F.regexp_extract("path", r"[^/]*\z", 0)
+    # A filter on this name applies to the listing, so each step opens only the parts that it needs.
+    name = percent_decoded(F.col("_metadata.file_name"))
     return files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
@@ -39,17 +39,19 @@ def layer_files(files: DataFrame, layer: str) -> DataFrame:
     return _named(files).where(F.col("layer") == layer).select(files.columns)
 
 
-def describe_layers(files: DataFrame) -> DataFrame:
-    """One row per ``layer``: the ``extensions`` of its files and ``field_types``, a letter by field name."""
-    # A dBASE header gives its own length in 16 bits, so the field list lies in the first 64 kB.
-    header = F.expr("if(extension = 'dbf', substring(file_bytes, 1, 65535), NULL)")
-    layers = (
-        _named(files)
-        .groupBy("layer")
-        .agg(F.collect_set("extension").alias("extensions"), F.max(header).alias("header"))
-        .selectExpr("layer", "layer || '.dbf' AS file_name", "extensions", "header")
+def file_headers(files: DataFrame) -> DataFrame:
+    """``layer`` and ``extension`` of each file, and for a ``.dbf`` file the ``header`` that lists its fields."""
+    # A dBASE header gives its own length in 16 bits, so it lies in the first 64 kB.
+    return _named(files).selectExpr(
+        "layer", "extension", "if(extension = 'dbf', substring(file_bytes, 1, 65535), NULL) AS header"
     )
-    return _decode(layers, _layer_description, "extensions array<string>, field_types map<string, string>")
+
+
+def describe_layers(files: DataFrame) -> DataFrame:
+    """One row per ``layer`` with its ``field_types``, a letter by field name."""
+    layers = file_headers(files).groupBy("layer").agg(F.max("header").alias("header"))
+    headers = layers.selectExpr("layer", "layer || '.dbf' AS file_name", "header")
+    return _decode(headers, _layer_description, "field_types map<string, string>")
 
 
 def decode_records(files: DataFrame) -> DataFrame:
@@ -95,15 +97,12 @@ def _decode(files: DataFrame, decoder: Callable[..., Iterator[dict[str, pa.Array
                     for columns in decoder(*(argument.as_py() for argument in arguments)):
                         records = pa.record_batch(columns)
                         yield records.add_column(0, "layer", pa.repeat(layer, records.num_rows))
-                except (struct.error, ValueError, LookupError) as error:
+                except DECODING_ERRORS as error:
                     raise ValueError(f"Cannot read {file_name}: {error}") from error
 
     return files.mapInArrow(decode_batches, f"layer string, {schema}")
 
 
-def _layer_description(extensions: list[str], header: bytes | None) -> Iterator[dict[str, pa.Array]]:
-    types = [] if header is None else [(name, kind) for name, kind, _ in field_layout(header)]
-    yield {
-        "extensions": pa.array([extensions], pa.list_(pa.string())),
-        "field_types": pa.array([types], pa.map_(pa.string(), pa.string())),
-    }
+def _layer_description(header: bytes | None) -> Iterator[dict[str, pa.Array]]:
+    types = {} if header is None else field_types(header)
+    yield {"field_types": pa.array([list(types.items())], pa.map_(pa.string(), pa.string()))}

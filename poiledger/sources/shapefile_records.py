@@ -24,8 +24,11 @@ DBF_BLOCK_BYTES = 32
 DBF_END_OF_FIELDS = 0x0D
 DBF_DELETED = ord("*")
 DBF_DEFAULT_ENCODING = "iso-8859-1"
+TEXT_FIELD = "C"
 
 RECORDS_PER_BATCH = 10_000
+# What the functions below raise on a damaged file.
+DECODING_ERRORS = (struct.error, ValueError, LookupError)
 
 
 def shape_batches(data: bytes) -> Iterator[dict[str, pa.Array]]:
@@ -45,14 +48,9 @@ def shape_batches(data: bytes) -> Iterator[dict[str, pa.Array]]:
         done += len(shapes)
 
 
-def field_layout(data: bytes) -> list[tuple[str, str, slice]]:
-    """Name, type letter and place within a record of each field of a ``.dbf`` file."""
-    fields, offset, start = [], DBF_BLOCK_BYTES, 1
-    while data[offset] != DBF_END_OF_FIELDS:
-        name, kind, width = struct.unpack_from("<11sc4xB", data, offset)
-        fields.append((name.split(b"\0")[0].decode("latin-1").strip(), kind.decode(), slice(start, start + width)))
-        offset, start = offset + DBF_BLOCK_BYTES, start + width
-    return fields
+def field_types(header: bytes) -> dict[str, str]:
+    """The type letter of each field of a ``.dbf`` file."""
+    return {name: kind for name, kind, _ in _field_layout(header)}
 
 
 def attribute_batches(data: bytes, code_page: str | None) -> Iterator[dict[str, pa.Array]]:
@@ -60,7 +58,7 @@ def attribute_batches(data: bytes, code_page: str | None) -> Iterator[dict[str,
     count, header_bytes, record_bytes = struct.unpack_from("<IHH", data, 4)
     if header_bytes + count * record_bytes > len(data):
         raise ValueError("it is cut off or no dBASE table")
-    layout, encoding = field_layout(data), _encoding(code_page)
+    layout, encoding = _field_layout(data), _encoding(code_page)
     starts = range(header_bytes, header_bytes + count * record_bytes, record_bytes)
     for done in range(0, count, RECORDS_PER_BATCH):
         records = [data[start : start + record_bytes] for start in starts[done : done + RECORDS_PER_BATCH]]
@@ -75,6 +73,16 @@ def attribute_batches(data: bytes, code_page: str | None) -> Iterator[dict[str,
         }
 
 
+def _field_layout(data: bytes) -> list[tuple[str, str, slice]]:
+    """Name, type letter and place within a record of each field of a ``.dbf`` file."""
+    fields, offset, start = [], DBF_BLOCK_BYTES, 1
+    while data[offset] != DBF_END_OF_FIELDS:
+        name, kind, width = struct.unpack_from("<11sc4xB", data, offset)
+        fields.append((name.split(b"\0")[0].decode("latin-1").strip(), kind.decode(), slice(start, start + width)))
+        offset, start = offset + DBF_BLOCK_BYTES, start + width
+    return fields
+
+
 def _rings(record: memoryview) -> list[np.ndarray] | None:
     """The record's parts as arrays of (x, y) rows. A point is one part of one vertex."""
     (shape_type,) = struct.unpack_from("<i", record)

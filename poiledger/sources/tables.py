@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poiledger.filesystem import Folder
@@ -46,6 +49,18 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of outcomes as a literal table. From a plain list Spark would start Python tasks to read them."""
+    if not rows:
+        return no_rows(spark, schema)
+    fields = StructType.fromDDL(schema).fields
+    structs = (
+        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)))
+        for row in rows
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def read_change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``change_files``, spread over all cores for parsing.
 
