@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiledger.operators.sets import union
-from poiledger.workspace import broadcast_if_small, store, store_measured, total_bytes
+from poiledger.workspace import broadcast_if_small, lookup_table, store, store_measured, total_bytes
 
 LEAF_ITEMS = 64
 # Splitting ends at cells 2**30 times narrower than the first, far below the precision of a map.
@@ -49,6 +49,7 @@ class CellTree:
         self.keys = keys
         self.levels: list[DataFrame] = []
         self._cell_size, self._split_bits, self._leaf_items = cell_size, split_bits, leaf_items
+        self._stored_levels: list[DataFrame] = []
         self._in_leaves: list[DataFrame] = []
         self._in_crowded_cells: list[DataFrame] = []
 
@@ -93,6 +94,25 @@ class CellTree:
         parent = self._cell_key(-1, [f"near_{axis}" for axis in self.axes])
         return around.select(*probes.columns, parent.alias("parent")).join(self.levels[0], "parent")
 
+    def close_company(self, probes: DataFrame) -> DataFrame:
+        """Pair each probe with the items of the leaf that it lies in, and with the cells that share its parent.
+
+        An item shows as a cell of one. A probe without company still gets a row, whose ``items`` is null.
+        """
+        columns, cells = probes.columns, union(self._stored_levels)
+        probes = probes.withColumn("depth", F.lit(0))
+        if len(self.levels) > 1:
+            split = lookup_table(cells.where("split").select("cell", "split"))
+            for level in range(len(self.levels) - 1):
+                probes = probes.withColumn("cell", self.cell(level)).join(split, "cell", "left")
+                probes = probes.selectExpr(*columns, "depth + int(split IS NOT NULL) AS depth")
+        path = F.array(*(self.cell(level) for level in range(-1, len(self.levels))))
+        homes = probes.select(*columns, F.explode(F.slice(path, F.col("depth") + 1, 2)).alias("parent"))
+
+        bounds = [f"{axis}{end}" for axis in self.axes for end in ("min", "max")]
+        items = self.leaf_items().selectExpr("cell AS parent", "item_id AS first_item", "1L AS items", *bounds)
+        return homes.join(items.unionByName(cells.select(items.columns)), "parent", "left")
+
     def descend(self, pairs: DataFrame, relevant: Column, prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Follow pairs of a probe and a top cell downwards, and return the pairs at which they end.
 
@@ -120,6 +140,7 @@ class CellTree:
         cells, measures = store_measured(
             cells, size=total_bytes(cells), all="count(*)", crowded="sum(int(crowded))", split="sum(int(split))"
         )
+        self._stored_levels.append(cells)
         self.levels.append(broadcast_if_small(cells, measures["size"]))
 
         def cells_that_are(flag: str) -> DataFrame:

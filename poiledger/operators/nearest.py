@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, EARTH_RADIUS_M, great_circle_m, is_box, space_position
 from poiledger.operators.cell_tree import BoxTree, CellTree
-from poiledger.operators.sets import union
 from poiledger.workspace import store
 
 # Searches without a limit start from continents, and few, wide levels keep their descent short.
 TOP_CELL_M = 2.0**20
-SPLIT_BITS = 3
+SPLIT_BITS = 4
 LEAF_ITEMS = 256
 
 BOX_TILE_DEGREES = 0.25
@@ -43,7 +42,7 @@ def nearest_nodes(
     tree = CellTree(items, TOP_CELL_M, split_bits=SPLIT_BITS, leaf_items=leaf_items)
 
     anywhere = {**space_position(), "reach": F.lit(2 * EARTH_RADIUS_M + 1)}
-    probes = store(nodes.select("node_id", "lon", "lat").withColumns(anywhere))
+    probes = nodes.select("node_id", "lon", "lat").withColumns(anywhere)
     candidates = nearest_candidates(probes, tree, "node_id", wanted, tolerance=0.002)
     if skip_itself:
         candidates = candidates.where("item_id <> node_id")
@@ -83,7 +82,6 @@ def nearest_candidates(probes: DataFrame, tree: CellTree, key: str, count: int,
 
     They also include every item up to ``tolerance`` beyond those, so that the caller can rank by a
     rounded distance, but nothing beyond the probe's ``reach``. ``key`` identifies a probe.
-    The probes are read several times, so they should be stored.
     """
 
     def shrink_reach(pairs: DataFrame) -> DataFrame:
@@ -96,25 +94,21 @@ def nearest_candidates(probes: DataFrame, tree: CellTree, key: str, count: int,
 
 
 def _with_first_bound(probes: DataFrame, tree: CellTree, count: int, tolerance: float) -> DataFrame:
-    """Shrink each probe's reach by what its own cells hold, which for most probes leaves little to search.
+    """Shrink each probe's reach by its own leaf and the cells beside it, which leaves most probes little to search.
 
     Items fall into ``count`` classes by a hash. A distance that reaches one item of each class
     reaches ``count`` items, and it takes only minima to find, which need no sort.
     """
-    items = tree.leaf_items().selectExpr("*", "cell AS parent", "item_id AS first_item", "1L AS items")
-    own_cells = F.array(*(tree.cell(level) for level in range(len(tree.levels))))
-    meetings = [probes.withColumn("parent", F.explode(own_cells)).join(items, "parent", "left")]
-    meetings += [
-        probes.withColumn("parent", tree.cell(level - 1)).join(cells, "parent")
-        for level, cells in enumerate(tree.levels)
-    ]
-    gap = F.when(F.col("items").isNotNull(), tree.greatest_gap()).alias("gap")
-    seen = union(each.select(*probes.columns, "items", "first_item", gap) for each in meetings)
+    seen = tree.close_company(probes).withColumn("gap", tree.greatest_gap())
     per_class = ", ".join(
-        f"coalesce(min(if(items >= {count} OR pmod(hash(first_item), {count}) = {number}, gap, NULL)), reach)"
+        f"coalesce(min(if(items >= {count} OR items > 0 AND class = {number}, gap, NULL)), reach)"
         for number in range(count)
     )
-    bounds = seen.groupBy(probes.columns).agg(F.expr(f"array_max(array({per_class}))").alias("bound"))
+    bounds = (
+        seen.withColumn("class", F.pmod(F.hash("first_item"), count))
+        .groupBy(probes.columns)
+        .agg(F.expr(f"array_max(array({per_class}))").alias("bound"))
+    )
     return bounds.withColumn("reach", F.least("reach", F.col("bound") + tolerance)).drop("bound")
 
 

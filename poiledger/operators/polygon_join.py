@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poiledger.functions.geometry import envelope, ring_edges
+from poiledger.functions.geometry import BOUNDS, envelope, is_box, ring_edges
 from poiledger.operators.box_join import BoxIndex
-from poiledger.workspace import lookup_table
+from poiledger.workspace import lookup_table, store
 
 # Every edge runs upwards, so that two areas compute the very same numbers for a border they share.
 _RISES = "(start.lat, start.lon) <= (end.lat, end.lon)"
@@ -37,30 +37,39 @@ def locate_in_polygons(points: DataFrame, areas: DataFrame, key: str) -> DataFra
     An area covers the points on its rings and those inside an odd number of them, so holes are
     outside and exclaves inside, whichever way the rings run.
     """
-    areas = areas.withColumns({**envelope("rings"), "strips": F.expr("int(ceil(sqrt(size(flatten(rings)))))")})
+    areas = store(_different_shapes(areas).withColumn("strips", F.expr("int(ceil(sqrt(size(flatten(rings)))))")))
     strips = (
-        areas.where("xmin IS NOT NULL")
-        .select(F.struct("ordinal", "ymin", "ymax", "strips").alias("box"), F.inline(ring_edges("rings")))
+        areas.select(F.struct("ordinal", "ymin", "ymax", "strips").alias("box"), F.inline(ring_edges("rings")))
         .withColumn("edge", F.expr(_UPWARD_EDGE))
         .withColumn("strip", F.expr(f"explode(sequence({_strip('edge.low.lat')}, {_strip('edge.high.lat')}))"))
         .groupBy(F.col("box.ordinal").alias("ordinal"), "strip")
         # A strip's edges are part of one input row, so they fit into one row again.
         .agg(F.collect_list("edge").alias("edges"))
     )
-    candidates = BoxIndex(areas, "strips").all_matches(points.select(key, "lon", "lat"))
-    area = F.struct("box.ordinal", "box.plz")
+    candidates = BoxIndex(areas, "strips", "copies").all_matches(points.select(key, "lon", "lat"))
+    area = F.when(F.col("box").isNotNull(), F.struct("box.ordinal", "box.plz"))
     return (
         candidates.withColumns({"ordinal": F.col("box.ordinal"), "strip": F.expr(_strip("lat"))})
         .join(lookup_table(strips), ["ordinal", "strip"], "left")
-        .select(key, F.when(F.col("box").isNotNull(), area).alias("area"), F.expr(_COVERS).alias("covers"))
+        .select(key, area.alias("area"), "box.copies", F.expr(_COVERS).alias("covers"))
         .groupBy(key)
         .agg(
-            F.count("area").alias("boxes"),
+            F.zeroifnull(F.sum("copies")).alias("boxes"),
             F.min("area").alias("first_box"),
             F.min(F.when(F.col("covers"), F.col("area"))).alias("first_polygon"),
         )
     )
 
 
+def _different_shapes(areas: DataFrame) -> DataFrame:
+    """The first area of each shape, with its bounds and the number of its ``copies``."""
+    boxed = areas.withColumns(envelope("rings")).where(is_box())
+    return (
+        boxed.groupBy(F.xxhash64("rings"), *BOUNDS)
+        .agg(F.min_by(F.struct("ordinal", "plz", "rings"), "ordinal").alias("first"), F.count("*").alias("copies"))
+        .select("first.*", *BOUNDS, "copies")
+    )
+
+
 def _strip(lat: str) -> str:
     return f"coalesce(floor(try_divide({lat} - box.ymin, box.ymax - box.ymin) * box.strips), 0)"

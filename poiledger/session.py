@@ -7,29 +7,28 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site per column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_SETTINGS = {
+    # Split a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every edit that they have seen, which does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site per column operation makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "poiledger", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` override the recommended ones."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    spark = builder.getOrCreate()
-    for key, value in small_file_settings(spark).items():
+    """Start a session, or join the running one. SQL settings that the cluster or the caller made are kept."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in {**SQL_SETTINGS, **small_file_settings(spark)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -41,9 +40,10 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     By default Spark packs at most 32 files into a task, and a stream starts a further task per file
     just to look it up.
     """
+    listing_tasks = max(32, spark.sparkContext.defaultParallelism)
     return {
         "spark.sql.files.openCostInBytes": str(128 * 2**10),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
 
 

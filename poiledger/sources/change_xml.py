@@ -30,7 +30,7 @@ XML_OPTIONS = {
 _ASIDES = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]).*?\?>)*+"
 _PROLOG = rf"\uFEFF?(?:<\?xml\s.*?\?>)?+{_ASIDES}(?:<!DOCTYPE[^>]*+>{_ASIDES})?+"
 _START_TAG = r"""<([^\s/>]++)(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
-_CONTENT = r"(?:[^<]++|<(?![!?]|/\1\s*>)|<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)*+"
+_CONTENT = r"(?:<(?![!?]|/\1\s*>)[^<]*|[^<]+|<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)*+"
 SINGLE_ROOT = rf"(?s)\A{_PROLOG}{_START_TAG}(?:/>|>{_CONTENT}</\1\s*>){_ASIDES}\z"
 
 

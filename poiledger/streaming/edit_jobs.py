@@ -21,6 +21,7 @@ from poiledger.operators.history import DATASET_OF_ACTION, VERSION_KEY, action_c
 from poiledger.sinks.datasets import AppendTable
 from poiledger.sinks.versioned_table import MergeTable
 from poiledger.streaming.batches import start_batches
+from poiledger.streaming.copies import first_deliveries
 
 
 class UniqueChanges:
@@ -35,7 +36,7 @@ class UniqueChanges:
         self.changes = AppendTable(spark, f"{output_dir}/changes", self.SCHEMA)
 
     def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
-        unique = _poi_changes(edits, self.amenities).drop("published_at").dropDuplicates(VERSION_KEY)
+        unique = first_deliveries(_poi_changes(edits, self.amenities).drop("published_at"))
         return start_batches(unique, self.output_dir, interval, self._write)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,8 +46,7 @@ class UniqueChanges:
 class HourlyCounts:
     """POI changes per postcode and hour of editing in ``counts``; those published over a day late in ``late``.
 
-    ``max_disorder``, such as ``1 day``, promises how far the feed strays from ``published_at`` order.
-    With it, the job forgets older edits, since a row that far behind can only be a copy.
+    ``max_disorder`` lets the job forget old edits; see :func:`first_deliveries`.
     """
 
     SCHEMA = "hour_start timestamp, plz string, created bigint, modified bigint, deleted bigint"
@@ -65,10 +65,7 @@ class HourlyCounts:
         self.late = AppendTable(spark, f"{output_dir}/late", self.LATE_SCHEMA)
 
     def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
-        changes = _poi_changes(edits, self.amenities)
-        if self.max_disorder:
-            changes = changes.withWatermark("published_at", self.max_disorder)
-        unique = changes.dropDuplicates([*VERSION_KEY, "published_at"])
+        unique = first_deliveries(_poi_changes(edits, self.amenities), self.max_disorder)
         return start_batches(unique, self.output_dir, interval, self._write)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +96,7 @@ class ChangesetSessions:
         self.sessions = MergeTable(spark, f"{output_dir}/sessions", self.SCHEMA, self._join_up)
 
     def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
-        singles = edits.dropDuplicates(VERSION_KEY).select(
+        singles = first_deliveries(edits.select(*VERSION_KEY, "changeset_id", "datatype", "edited_at")).select(
             "changeset_id",
             F.col("edited_at").alias("first_edit"),
             F.col("edited_at").alias("last_edit"),
@@ -158,17 +155,15 @@ class ShortLivedPois:
         longest lifetime. Joining on it too spreads a node with a long history over many keys.
         """
         period = period_number("edited_at", self.max_lifetime_seconds)
+        new_pois = edits.where((F.col("datatype") == "create") & is_poi(self.amenities))
         creates = (
-            edits.where((F.col("datatype") == "create") & is_poi(self.amenities))
-            .select(*VERSION_KEY, "edited_at", category().alias("category"))
-            .dropDuplicates(VERSION_KEY)
+            first_deliveries(new_pois.select(*VERSION_KEY, "edited_at", category().alias("category")))
             .withColumn("period", F.explode(F.array(period, period + 1)))
             .withColumnsRenamed({"node_version": "created_version", "edited_at": "created_at"})
         )
         deletes = (
-            edits.where(is_delete())
-            .select(*VERSION_KEY, "edited_at", period.alias("period"))
-            .dropDuplicates(VERSION_KEY)
+            first_deliveries(edits.where(is_delete()).select(*VERSION_KEY, "edited_at"))
+            .withColumn("period", period)
             .withColumnsRenamed({"node_version": "deleted_version", "edited_at": "deleted_at"})
         )
         lifetime = seconds_between("created_at", "deleted_at")

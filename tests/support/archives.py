@@ -31,6 +31,8 @@ _AREAS = [
     (1, "30159", "Eckdorf", 0, [[(11.0, 50.0), (11.0, 51.0), (12.0, 50.0), (11.0, 50.0)]]),
     (8, "30161", None, None, [[(11.0, 51.0), (12.0, 51.0), (12.0, 50.0), (11.0, 51.0)]]),
     (4, "01069", "Inseldorf", 40, [rectangle(10.25, 50.25, 10.5, 50.5)]),
+    (5, "01070", "Doppeldorf", 1, [rectangle(10.25, 50.25, 10.5, 50.5)]),
+    (6, "30159", "Eckdorf", 0, [[(11.0, 50.0), (11.0, 51.0), (12.0, 50.0), (11.0, 50.0)]]),
     (9, "01067", "Altdorf", None, [rectangle(10.0, 51.0, 11.0, 52.0), rectangle(11.75, 51.75, 12.0, 52.0)]),
     (0, "99999", "Nirgends", 5, None),
     (2, "03000", "Leerdorf", 5, []),

@@ -99,7 +99,8 @@ def test_an_unreadable_part_is_an_error(spark, tmp_path, name, content, message)
 def test_editions_are_compared_by_postcode(spark, odd_dir):
     expected = [
         ("01067", "moved", 1.25, 2, 1, 900, 950),
-        ("30159", "unchanged", 0.0, 1, 1, 0, 0),
+        ("30159", "unchanged", 0.0, 2, 1, 0, 0),
+        ("01070", "removed", None, 1, 0, 1, None),
         ("02222", "added", None, 0, 1, None, None),
         ("30161", "removed", None, 1, 0, None, None),
         ("01069", "removed", None, 1, 0, 40, None),
