@@ -42,9 +42,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches the path, read as a wildcard."""
-        return bool(self._fs.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The paths that match this one, read as a wildcard. They come escaped, as Spark takes paths for wildcards."""
+        paths = (status.getPath().toString() for status in self._fs.globStatus(self._path) or ())
+        return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
 
     def names(self) -> list[str]:
         """The sorted names directly inside; none if the folder does not exist."""

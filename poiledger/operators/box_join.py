@@ -7,6 +7,7 @@ of two, which makes the cell of a coordinate exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,27 @@ from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, box_holds, is_box
 from poiledger.operators.sets import union
-from poiledger.workspace import fits_broadcast, lookup_table, lookup_table_if_any, store, store_measured, total_bytes
+from poiledger.workspace import (
+    broadcast_if_small,
+    fits_broadcast,
+    lookup_table,
+    lookup_table_if_any,
+    store,
+    store_measured,
+    total_bytes,
+)
 
 # A box of scale s is at most 2**s degrees wide and high; a grid of level l has cells of 2**l degrees.
 SMALLEST_SCALE = -20
 SCALES_PER_GRID = 4
 CELL = ["grid_level", "grid_x", "grid_y"]
 
+# The broadcast index is not even built if the boxes would outgrow it at this rate.
 USUAL_CELLS_PER_BOX = 8
+# A point scans its cell's whole list in the broadcast index, so longer lists call for the other way.
 MAX_LIST_LENGTH = 256
+# The memory of an entry without a postcode: its cell, an ordinal and four bounds.
+ENTRY_BYTES = 88
 
 # A cell is cut into 4 x 4 finer ones if it has more boxes than this, and 16 times as many positions.
 CROWDED_BOXES = 32
@@ -83,13 +96,13 @@ class BoxIndex:
     def _match_by_shuffle(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
         """Look each position up once. Where both positions and boxes pile up, go on with finer cells."""
         positions = store(points.select(lon, lat).toDF("lon", "lat").dropna().distinct())
-        probes, entries = self._probes(positions), self._contenders
+        probes, grids = self._probes(positions), self._contenders
         matches = []
-        while (crowded := self._crowded_cells(probes, entries)) is not None:
-            matches.append(_join_holding_boxes(probes.join(crowded, CELL, "left_anti"), entries))
+        while (crowded := self._crowded_cells(probes, grids.entries)) is not None:
+            matches.append(grids.holding(probes.join(crowded, CELL, "left_anti")))
             probes = store(_in_cells(probes.join(crowded, CELL, "left_semi"), F.col("grid_level") - SPLIT_BITS))
-            entries = _possible_winners(_in_finer_cells(entries.join(crowded, CELL, "left_semi")))
-        matches.append(_join_holding_boxes(probes, entries))
+            grids = grids.split(crowded)
+        matches.append(grids.holding(probes))
 
         winners = union(matches).groupBy("lon", "lat").agg(F.min("box.ordinal")).toDF(lon, lat, "box_ordinal")
         postcodes = self._boxes.selectExpr("box.ordinal AS box_ordinal", "box.plz AS box_plz")
@@ -106,11 +119,11 @@ class BoxIndex:
         return lists if fits_broadcast(spark, measures["size"]) and measures["longest"] <= MAX_LIST_LENGTH else None
 
     @cached_property
-    def _contenders(self) -> DataFrame:
-        """The entries of the first box of each shape, without postcodes."""
+    def _contenders(self) -> _Grids:
+        """The grids of the first box of each shape, without postcodes."""
         shapes = self._boxes.groupBy("scale", *(f"box.{bound}" for bound in BOUNDS))
         first = shapes.agg(F.min("box.ordinal").alias("ordinal")).withColumn("box", F.struct("ordinal", *BOUNDS))
-        return _possible_winners(self._entries(first))
+        return _Grids(self._entries(first), self._levels)
 
     def _crowded_cells(self, probes: DataFrame, entries: DataFrame) -> DataFrame | None:
         many_boxes = _cells_with_over(entries.where(F.col("grid_level") > FINEST_LEVEL), self._crowded_boxes)
@@ -132,37 +145,47 @@ class BoxIndex:
         return _in_cells(points, F.explode(F.lit(self._levels)))
 
 
+class _Grids:
+    """The stored ``entries`` of some grids, without those that come after a box which fills their cell."""
+
+    def __init__(self, entries: DataFrame, levels: Sequence[int]):
+        fills_cell = F.lit(True)
+        for axis in "xy":
+            cell = F.col(f"grid_{axis}")
+            fills_cell &= (_cell(f"box.{axis}min") < cell) & (cell < _cell(f"box.{axis}max"))
+        filled = entries.where(fills_cell).groupBy(*CELL).agg(F.min("box.ordinal").alias("filled_by"))
+        compared = entries.join(lookup_table(filled), CELL, "left")
+        can_win = compared.where("filled_by IS NULL OR box.ordinal <= filled_by").drop("filled_by")
+        counts = {str(level): f"count(if(grid_level = {level}, 1, NULL))" for level in levels}
+        self.entries, measures = store_measured(can_win, **counts)
+        self._sizes = {level: measures[str(level)] * ENTRY_BYTES for level in levels}
+
+    def holding(self, probes: DataFrame) -> DataFrame:
+        """The probes with the boxes that hold them. A small grid is broadcast even if another is not."""
+        matches = []
+        for level, size in self._sizes.items():
+            in_grid = F.col("grid_level") == level
+            entries = broadcast_if_small(self.entries.where(in_grid), size)
+            matches.append(_join_holding_boxes(probes.where(in_grid), entries))
+        return union(matches)
+
+    def split(self, cells: DataFrame) -> _Grids:
+        """Finer grids over some cells. Each entry moves into those parts of its cell that its box touches."""
+        entries = self.entries.join(cells, CELL, "left_semi").withColumn("grid_level", F.col("grid_level") - SPLIT_BITS)
+        for axis in "xy":
+            start = F.col(f"grid_{axis}") * 2**SPLIT_BITS
+            first = F.greatest(_cell(f"box.{axis}min"), start)
+            last = F.least(_cell(f"box.{axis}max"), start + 2**SPLIT_BITS - 1)
+            entries = entries.withColumn(f"grid_{axis}", F.explode(F.sequence(first, last)))
+        return _Grids(entries, [level - SPLIT_BITS for level in self._sizes])
+
+
 def _join_holding_boxes(probes: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
     entries = entries.withColumnsRenamed({name: f"entry_{name}" for name in CELL})
     same_cell = [F.col(name) == F.col(f"entry_{name}") for name in CELL]
     return probes.join(entries, [*same_cell, box_holds(F.col("box"), F.col("lon"), F.col("lat"))], how)
 
 
-def _possible_winners(entries: DataFrame) -> DataFrame:
-    """Drop the entries that come after a box which fills their whole cell."""
-    fills_cell = F.lit(True)
-    for axis in "xy":
-        cell = F.col(f"grid_{axis}")
-        fills_cell &= (_cell(f"box.{axis}min") < cell) & (cell < _cell(f"box.{axis}max"))
-    filled = entries.where(fills_cell).groupBy(*CELL).agg(F.min("box.ordinal").alias("filled_by"))
-    return lookup_table(
-        entries.join(lookup_table(filled), CELL, "left")
-        .where("filled_by IS NULL OR box.ordinal <= filled_by")
-        .drop("filled_by")
-    )
-
-
-def _in_finer_cells(entries: DataFrame) -> DataFrame:
-    """Move each entry into those parts of its cell that its box touches."""
-    entries = entries.withColumn("grid_level", F.col("grid_level") - SPLIT_BITS)
-    for axis in "xy":
-        start = F.col(f"grid_{axis}") * 2**SPLIT_BITS
-        first = F.greatest(_cell(f"box.{axis}min"), start)
-        last = F.least(_cell(f"box.{axis}max"), start + 2**SPLIT_BITS - 1)
-        entries = entries.withColumn(f"grid_{axis}", F.explode(F.sequence(first, last)))
-    return entries
-
-
 def _cells_with_over(rows: DataFrame, limit: int) -> DataFrame | None:
     return lookup_table_if_any(rows.groupBy(*CELL).count().where(F.col("count") > limit).drop("count"))
 

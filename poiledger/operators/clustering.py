@@ -53,7 +53,7 @@ def density_clusters(
         .agg(F.min(F.coalesce("component", "top_item")).alias("cluster_id"))
     )
     place = [*keys, "lon", "lat"]
-    outcome = units.join(clusters, "unit", "left").select(*place, "is_core", "cluster_id")
+    outcome = units.join(lookup_table(clusters), "unit", "left").select(*place, "is_core", "cluster_id")
     return nodes.join(lookup_table(outcome), place).select(*nodes.columns, "is_core", "cluster_id")
 
 

@@ -55,7 +55,7 @@ class Surroundings(NamedTuple):
             return singles
         crowded = self.tree.crowded_cell_items().where(counted)
         totals = crowded.groupBy("cell", *by).agg(*(F.sum(name).alias(name) for name in sums))
-        return singles.unionByName(self.ends.where("whole").join(totals, "cell").select(columns))
+        return singles.unionByName(self.ends.where("whole").join(lookup_table(totals), "cell").select(columns))
 
 
 def surroundings(probes: DataFrame, tree: CellTree) -> Surroundings:

@@ -17,10 +17,10 @@ from poiledger.functions.dates import utc_midnight
 from poiledger.functions.geometry import great_circle_m
 from poiledger.functions.tags import category, effective_tags, is_cash_point, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
-from poiledger.operators.history import VERSION_KEY, Nodes, is_delete
+from poiledger.operators.history import VERSION_KEY, History, Nodes, is_delete
 from poiledger.operators.running import previous, sum_before
 from poiledger.sinks.datasets import publish
-from poiledger.workspace import lookup_table, new_folder
+from poiledger.workspace import new_folder
 
 STOCK_DAYS = (date(2024, 9, 1), date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1))
 
@@ -138,11 +138,20 @@ def poi_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the POIs that look alive in the change log although an edit that it misses removed them."""
     archive = MapArchive(spark, data_dir)
-    changes = archive.table("node_changes")
-    version = F.struct("node_version", is_delete().alias("deleted"), category().alias("category"))
-    stale = (
-        changes.groupBy("node_id")
-        .agg(F.max(F.when(archive.is_poi, version)).alias("logged"), F.max(version).alias("latest"))
+    logged_as = F.when(archive.is_poi, category()).alias("category")
+
+    def last_versions(nodes: Nodes) -> DataFrame:
+        versions = nodes.versions("edited_at", is_delete().alias("deleted"), logged_as)
+        version = F.struct("node_version", "deleted", "category", "following")
+        return (
+            nodes.along_versions(versions, backwards=True, following=previous("edited_at"))
+            .groupBy("node_id")
+            .agg(F.max(F.when(F.col("category").isNotNull(), version)).alias("logged"), F.max(version).alias("latest"))
+        )
+
+    return (
+        History(archive.table("node_changes"))
+        .per_node(last_versions)
         .where("NOT logged.deleted AND logged.node_version < latest.node_version")
         .selectExpr(
             "node_id",
@@ -150,14 +159,9 @@ def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
             "latest.node_version AS latest_version",
             "if(latest.deleted, 'deleted', 'no_longer_poi') AS reason",
             "logged.category",
+            "logged.following.edited_at AS gone_at",
         )
     )
-    return (
-        changes.join(lookup_table(stale), "node_id")
-        .where("node_version > logged_version")
-        .groupBy(stale.columns)
-        .agg(F.min_by("edited_at", "node_version").alias("gone_at"))
-    )
 
 
 def cash_point_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,39 +14,33 @@ STARTUP_SETTINGS = {
     # Recording a Python call site per column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-SQL_SETTINGS = {
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every edit that they have seen, which does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def build_session(app_name: str = "poiledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. SQL settings that the cluster or the caller made are kept."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in {**SQL_SETTINGS, **small_file_settings(spark)}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in not_yet_set(spark, sql_settings(spark)).items():
+        spark.conf.set(key, value)
     return spark
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for an inbox of very many small files.
-
-    By default Spark packs at most 32 files into a task, and a stream starts a further task per file
-    just to look it up.
-    """
+def sql_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a running session can still take."""
     listing_tasks = max(32, spark.sparkContext.defaultParallelism)
     return {
-        "spark.sql.files.openCostInBytes": str(128 * 2**10),
+        # Split a hot join key even where that costs a further shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Change files are small. By default a task would get at most 32 of them, and a stream would
+        # start a further task per file just to look it up.
+        "spark.sql.files.openCostInBytes": str(256 * 2**10),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
 
 
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, in a session that other work shares."""

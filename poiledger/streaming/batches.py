@@ -7,9 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from poiledger.session import not_yet_set, using_settings
 from poiledger.sources.tables import SCHEMAS
 from poiledger.workspace import cached
 
+# The jobs remember every edit that they have seen, which does not fit on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_edit_stream(spark: SparkSession, folder: str, max_files_per_batch: int = 1_000) -> DataFrame:
     """Parquet files with the columns of ``node_changes``, as they arrive anywhere below ``folder``."""
@@ -43,4 +52,6 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint_of(output_dir)).trigger(**trigger)
-    return writer.foreachBatch(run_batch).start()
+    # A stream keeps the settings that it starts with.
+    with using_settings(stream.sparkSession, not_yet_set(stream.sparkSession, STATE_SETTINGS)):
+        return writer.foreachBatch(run_batch).start()

@@ -11,7 +11,7 @@ from poiledger.sources.change_folder import ChangeFolder
 from tests.support.files import save_files
 from tests.support.frames import assert_rows, physical_plan
 
-PATHS = ["top.osc", "a/1.osc", "a/s/2.osc", "a/s/3.osc.tmp", "a/s/4.OSC", "a/s/deep/5.osc", "b ü+%20/s/6.osc"]
+PATHS = ["top.osc", "a/1.osc", "a/s/2.osc", "a/s/3.osc.tmp", "a/s/4.OSC", "a/s/deep/5.osc", "b ü+%20[1]/s/6.osc"]
 
 
 @pytest.mark.parametrize(
@@ -20,9 +20,9 @@ PATHS = ["top.osc", "a/1.osc", "a/s/2.osc", "a/s/3.osc.tmp", "a/s/4.OSC", "a/s/d
         ("", PATHS),
         ("/top.osc", ["top.osc"]),
         ("/*", ["top.osc"]),
-        ("/*/*/*.osc", ["a/s/2.osc", "b ü+%20/s/6.osc"]),
+        ("/*/*/*.osc", ["a/s/2.osc", "b ü+%20[1]/s/6.osc"]),
         ("/a/s/[23].*", ["2.osc", "3.osc.tmp"]),
-        ("/b*/", ["b ü+%20/s/6.osc"]),
+        ("/b*/", ["b ü+%20[1]/s/6.osc"]),
         ("/none*/*.osc", []),
     ],
 )

@@ -163,6 +163,13 @@ def test_sessions_end_only_at_a_long_pause(spark, odd_dir, output, feed_edits, s
     assert_rows(job.sessions.read(), sessions)
 
 
+def test_state_is_kept_off_the_heap(spark, output, tmp_path):
+    frame(spark, [edit(1, 1)], SCHEMAS["node_changes"]).write.parquet(f"{tmp_path}/feed")
+    query = ChangesetSessions(spark, output).start(read_edit_stream(spark, f"{tmp_path}/feed"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_a_late_edit_joins_two_sessions(spark, output, feed_edits):
     job = ChangesetSessions(spark, output)
     feed_edits(job, [edit(1, 1), edit(2, 1, at=7_200), edit(3, 1, at=10_801)], [edit(4, 1, "delete", at=3_600)])
