@@ -23,7 +23,11 @@ MAX_ITERATIONS = 30
 
 
 def wheelchair_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each POI's chance of being accessible; the log's flag calls every untagged one inaccessible."""
+    """Estimate each POI's chance of being accessible; the log's flag calls every untagged one inaccessible.
+
+    ``accessible`` is what mappers tagged, with ``limited`` as false. The ``held_out`` rows teach
+    nothing, so they can measure ``probability``.
+    """
     return predict_accessibility(MapArchive(spark, data_dir).base_pois("node_id", held_out(), "lon", "lat", "tags"))
 
 

@@ -23,7 +23,11 @@ DOUBT = 1
 
 
 def category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each named POI's category from its name alone, to suggest corrections for vague ones."""
+    """Predict each named POI's category from its name alone, to suggest corrections for vague ones.
+
+    Compare ``predicted`` with ``category`` on the ``held_out`` rows to see how far the model can be
+    trusted.
+    """
     pois = MapArchive(spark, data_dir).base_pois(
         "node_id", held_out(), category().alias("category"), folded(tag("name")).alias("name")
     )

@@ -26,7 +26,11 @@ def change_volume_forecast(
     train_to: date = date(2024, 11, 16),
     horizon_days: int = 14,
 ) -> DataFrame:
-    """Forecast each postal zone's daily POI changes after ``train_to``, beside the actual ones."""
+    """Forecast each postal zone's daily POI changes after ``train_to``, beside the actual ones.
+
+    It helps to plan runs and checking by hand. A zone is the first digit of a postcode, and days are
+    UTC days.
+    """
     daily = daily_changes(MapArchive(spark, data_dir), 1, "postal_zone")
     return forecast_daily_changes(daily, train_from, train_to, horizon_days)
 

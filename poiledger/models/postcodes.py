@@ -16,7 +16,11 @@ NEARBY_M = 100
 
 
 def postcode_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each POI's postcode from its position alone."""
+    """Predict each POI's postcode from its position alone.
+
+    All tagged nodes teach, POI or not, except the ``held_out`` ones. On those, ``predicted_plz`` can be
+    measured against ``tagged_plz``.
+    """
     archive = MapArchive(spark, data_dir)
     columns = ["node_id", held_out(), tag("addr:postcode").alias("tagged_plz"), "lon", "lat"]
     examples = archive.table("base_nodes").select(columns).where("NOT held_out AND tagged_plz IS NOT NULL")

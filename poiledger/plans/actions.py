@@ -29,7 +29,10 @@ def write_by_action(edits: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
 
 def action_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deliver created, modified and deleted POIs as three datasets, and return their union."""
+    """Deliver created, modified and deleted POIs as three datasets, and return their union.
+
+    ``dataset`` tells which of them a row was read back from. Repeated deliveries stay.
+    """
     archive = MapArchive(spark, data_dir)
     pois = archive.table("node_changes").where(archive.is_poi)
     described = pois.withColumns({"category": category(), "name": preferred_name()}).drop("published_at", "tags")

@@ -32,7 +32,11 @@ def vertices_of(shapes: DataFrame) -> DataFrame:
 
 
 def area_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which shapefile layers can serve as postcode areas: every record needs a text postcode."""
+    """Tell which shapefile layers can serve as postcode areas: every record needs a text postcode.
+
+    ``verdict`` is ``no_key`` without a field ``plz``, ``not_text`` if it has another type,
+    ``blank_key`` if a record leaves it empty, and else ``ok``.
+    """
     return check_layers(read_table(spark, data_dir, "shape_files"))
 
 

@@ -53,7 +53,10 @@ def run_with_quarantine(
 
 
 def poi_extract_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract all archived change files node by node, and account for every node of every file."""
+    """Extract all archived change files node by node, and account for every node of every file.
+
+    See :func:`run_with_quarantine` for the tables.
+    """
     archive = MapArchive(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "quarantine")
     return run_with_quarantine(Delivery(archive.change_texts()), archive.shapefile_areas, output_dir, archive.rules)

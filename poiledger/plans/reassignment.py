@@ -56,7 +56,10 @@ class PostcodedPois:
 
 
 def postcode_reassignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the POIs under ``postcode_areas``, then update them to the newer edition in the shapefile."""
+    """Store the POIs under ``postcode_areas``, then update them to the newer edition in the shapefile.
+
+    Returns the POIs whose postcode or country changed, with the old and the new values.
+    """
     archive = MapArchive(spark, data_dir)
     pois = PostcodedPois(spark, output or new_folder(spark, "postcoded-pois"))
     pois.load(archive.base_pois("node_id", "lon", "lat", "tags"), archive.areas)

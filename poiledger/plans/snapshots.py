@@ -39,7 +39,10 @@ class NodeSnapshot:
 
 
 def poi_current_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the directory of the POIs that exist now, replacing the previous one as a whole."""
+    """Publish the directory of the POIs that exist now, replacing the previous one as a whole.
+
+    A POI is described by its node's highest version alone. Postcode and country follow the log's rules.
+    """
     archive = MapArchive(spark, data_dir)
     entry = F.struct(
         category().alias("category"),

@@ -23,7 +23,11 @@ SPIKE_MIN_CHANGES = 10
 
 
 def postcode_daily_changes(spark: SparkSession, data_dir: str, timezone: str = "Europe/Berlin") -> DataFrame:
-    """Count the POIs created, modified and deleted per postcode and local day."""
+    """Count the POIs created, modified and deleted per postcode and local day.
+
+    ``nodes`` and ``changesets`` count different ids. A change outside all areas goes under its tagged
+    postcode, or under null. A late change counts on the day of its edit.
+    """
     archive = MapArchive(spark, data_dir)
     changes = archive.poi_changes(
         "changeset_id",
@@ -45,7 +49,11 @@ def postcode_daily_changes(spark: SparkSession, data_dir: str, timezone: str = "
 
 
 def postcode_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll POI changes up from postcodes to the whole country. A null category covers all."""
+    """Roll POI changes up from postcodes to the whole country. A null category covers all.
+
+    ``plz_prefix`` has five, two, one or no digits. ``nodes`` is exact at every level, and
+    ``net_created`` is creates minus deletes. Changes outside all areas are left out.
+    """
     archive = MapArchive(spark, data_dir)
     net = F.expr("CASE datatype WHEN 'create' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END AS net")
     changes = inside_areas(archive.poi_changes("lon", "lat", category().alias("own_category"), net), archive.areas)
@@ -64,7 +72,11 @@ def postcode_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_tile_counts(spark: SparkSession, data_dir: str, zooms: Sequence[int] = (4, 8, 12, 16)) -> DataFrame:
-    """Count POI changes per Web Mercator tile at several zoom levels, for a heat map of editing."""
+    """Count POI changes per Web Mercator tile at several zoom levels, for a heat map of editing.
+
+    A coarser tile is derived from the finest, so the ``changes`` of the levels always add up. ``nodes``
+    counts different ids. Changes without a position are left out.
+    """
     finest = max(zooms)
     changes = MapArchive(spark, data_dir).poi_changes("lon", "lat").dropna().withColumns(mercator_tile(finest))
     return (
@@ -83,7 +95,11 @@ def daily_changes(archive: MapArchive, prefix_length: int, name: str) -> DataFra
 
 
 def edit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a postal region sees far more POI changes than in the two weeks before."""
+    """Flag the days on which a postal region sees far more POI changes than in the two weeks before.
+
+    One row per region and UTC day with a change. ``baseline`` is the daily mean of those two weeks,
+    quiet days included, and null until the feed is that old.
+    """
     daily = daily_changes(MapArchive(spark, data_dir), 2, "postal_region")
     daily, measures = store_measured(daily, first_day="coalesce(min(unix_date(edit_day)), 0)")
     day = F.unix_date("edit_day")

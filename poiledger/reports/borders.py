@@ -13,7 +13,10 @@ from poiledger.sources.tables import read_table
 
 
 def box_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the boxes that earlier ones overlap or hide, and that so lose points under the first-match rule."""
+    """Find the boxes that earlier ones overlap or hide, and that so lose points under the first-match rule.
+
+    A box with ``hidden_by`` lies wholly inside that earlier one, so no point ever gets its postcode.
+    """
     return earlier_overlaps(read_table(spark, data_dir, "postcode_boxes"))
 
 
@@ -65,7 +68,10 @@ def postcode_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def postcode_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the areas in use with the newer edition in the shapefile, before any POI is reassigned."""
+    """Compare the areas in use with the newer edition in the shapefile, before any POI is reassigned.
+
+    See :func:`compare_editions` for the columns.
+    """
     in_use = bounding_boxes(read_table(spark, data_dir, "postcode_areas"))
     return compare_editions(in_use, areas_from_layer(read_table(spark, data_dir, "shape_files"), POSTCODE_LAYER))
 

@@ -14,7 +14,10 @@ from poiledger.sources.tables import read_table
 
 
 def node_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per node version and tag key, so that tags beyond the log's columns can be queried."""
+    """One row per node version and tag key, so that tags beyond the log's columns can be queried.
+
+    ``tag_value`` is the value in force, and ``entries`` tells how often the key was listed.
+    """
     edits = distinct_edits(read_table(spark, data_dir, "node_changes").where("size(tags) > 0"), "tags")
     return edits.select(*VERSION_KEY, F.col("tags.k").alias("keys"), F.inline(effective_tags())).selectExpr(
         *VERSION_KEY, "k AS tag_key", "v AS tag_value", "size(keys) - size(array_remove(keys, k)) AS entries"
@@ -32,7 +35,11 @@ def poi_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int =
 
 
 def changeset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, time span, extent and POI edits of every upload, to tell bulk imports from local edits."""
+    """Size, time span, extent and POI edits of every upload, to tell bulk imports from local edits.
+
+    Each edit counts once. The four bounds span the edits that have a whole position, and are null
+    without any.
+    """
     archive = MapArchive(spark, data_dir)
     edits = distinct_edits(
         archive.table("node_changes"),
@@ -57,7 +64,11 @@ def changeset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every tag key on changed POIs, to decide which deserve a column in the log."""
+    """Profile every tag key on changed POIs, to decide which deserve a column in the log.
+
+    Per key: on how many ``changes`` and ``nodes`` it occurs, how many values it takes, its most common
+    value (the first in byte order on a tie) and its longest.
+    """
     entries = MapArchive(spark, data_dir).poi_changes("tags").select("node_id", F.inline(effective_tags()))
     by_value = (
         entries.groupBy("k", "v")
@@ -78,7 +89,11 @@ def tag_key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nodes whose archived edits are incomplete, repeated or out of order."""
+    """Find the nodes whose archived edits are incomplete, repeated or out of order.
+
+    Run it before trusting a history. A version is late if a higher one was published before it, and a
+    clock reversal if it was edited before the version below it. Nodes without any finding have no row.
+    """
 
     def audit(nodes: Nodes) -> DataFrame:
         compared = nodes.along_versions(

@@ -39,7 +39,11 @@ def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def change_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each change file whether the extract accepts it, and if not, why."""
+    """Tell for each change file whether the extract accepts it, and if not, why.
+
+    ``verdict`` is ``ok``, ``malformed``, ``missing_attribute`` or ``bad_value``; see
+    :mod:`poiledger.operators.validation`. ``node_count`` is null for a malformed file.
+    """
     archive = MapArchive(spark, data_dir)
     return check_files(archive.change_texts(), archive.amenities).select(
         "file_path", "verdict", F.array_size("nodes").cast("bigint").alias("node_count")
@@ -47,14 +51,22 @@ def change_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_node_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every node of the change files unfiltered and unconverted, and list them with their tag count."""
+    """Store every node of the change files unfiltered and unconverted, and list them with their tag count.
+
+    The stored table keeps each node's tags in order. It shows what a file really said, also where the
+    extract rejects it. Malformed files give no rows.
+    """
     nodes = decode_nodes(MapArchive(spark, data_dir).change_texts())
     stored = publish(nodes, output or new_folder(spark, "decoded-nodes"))
     return stored.withColumn("tag_count", F.array_size("tags")).drop("tags")
 
 
 def skipped_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nodes, ways and relations per action, to show how many POIs a node-only extract misses."""
+    """Count nodes, ways and relations per action, to show how many POIs a node-only extract misses.
+
+    ``poi_elements`` are those whose own tags qualify, and ``file_count`` tells how many files add to
+    the row. All well-formed files count, accepted or not.
+    """
     archive = MapArchive(spark, data_dir)
     pois = F.filter(F.transform("tag_lists", complete_tags), lambda tags: is_poi(archive.amenities, tags))
     return (
@@ -69,7 +81,11 @@ def skipped_element_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of numbered files that never arrived, since each means lost edits."""
+    """Find the runs of numbered files that never arrived, since each means lost edits.
+
+    A ``series`` is a folder of files named by nine digits and ``.osc``. A gap shows only once a higher
+    number has come; ``next_arrived_at`` is the arrival of the file just after it.
+    """
     numbered = (
         read_table(spark, data_dir, "change_files")
         .where(F.col("file_path").rlike(NUMBERED_FILE))

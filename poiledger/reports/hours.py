@@ -19,7 +19,10 @@ HOME_WINDOW = (5.8, 47.2, 15.1, 55.1)
 
 
 def weekly_opening_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes open per week of each POI that has opening hours; null beyond the plain weekly form."""
+    """Minutes open per week of each POI that has opening hours; null beyond the plain weekly form.
+
+    See :func:`weekly_minutes` for that form. :func:`open_at_instant` reads the full notation.
+    """
     pois = MapArchive(spark, data_dir).base_pois("node_id", tag("opening_hours").alias("text")).dropna()
     # Few different texts serve very many POIs, so each is worked out only once.
     texts = pois.select("text").distinct().withColumn("weekly_minutes", weekly_minutes(F.col("text")))

@@ -23,13 +23,20 @@ TYPO_MIN_LENGTH = 6
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Find the pairs of nearly equal spellings within a category, as candidates for correction."""
+    """Find the pairs of nearly equal spellings within a category, as candidates for correction.
+
+    Names are compared in lower case and without outer spaces. ``similarity`` is the share of their
+    three-letter runs that both have. No pair at or above ``threshold`` is missed.
+    """
     names = MapArchive(spark, data_dir).base_pois(category().alias("category"), folded(tag("name")).alias("text"))
     return similar_texts(names, ["category"], threshold).toDF("category", "name_a", "name_b", "similarity")
 
 
 def chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the varying names and operators of POIs into chains, to count branches per company."""
+    """Resolve the varying names and operators of POIs into chains, to count branches per company.
+
+    See :func:`resolve_chains` for the rules and the columns.
+    """
     return resolve_chains(MapArchive(spark, data_dir).base_pois("node_id", "lon", "lat", "tags"))
 
 

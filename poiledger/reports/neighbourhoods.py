@@ -17,7 +17,10 @@ from poiledger.workspace import lookup_table, store
 
 
 def nearest_cash_points(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """For every shop, the ``count`` nearest banks or cash machines other than itself, however far away."""
+    """For every shop, the ``count`` nearest banks or cash machines other than itself, however far away.
+
+    ``neighbour_no`` counts from the nearest. Distances that agree to the millimetre go by the lower id.
+    """
     nodes = read_table(spark, data_dir, "base_nodes")
     return nearest_nodes(nodes.where(is_shop()), nodes.where(is_cash_point()), count).selectExpr(
         "node_id AS shop_id", "neighbour_no", "neighbour_id AS cash_point_id", "distance_m"
@@ -25,7 +28,11 @@ def nearest_cash_points(spark: SparkSession, data_dir: str, count: int = 3) -> D
 
 
 def bank_surroundings(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
-    """Profile each bank branch by the other POIs within walking distance."""
+    """Profile each bank branch by the other POIs within walking distance.
+
+    Beside all ``pois`` it counts ``shops``, ``banks``, ``atms`` and different ``categories``. A branch
+    with nothing around it has zeros.
+    """
     archive = MapArchive(spark, data_dir)
     kinds = {
         "pois": F.lit(True),
@@ -53,7 +60,11 @@ def bank_surroundings(spark: SparkSession, data_dir: str, radius_m: float = 500.
 
 
 def duplicate_poi_groups(spark: SparkSession, data_dir: str, radius_m: float = 50.0) -> DataFrame:
-    """Group the POIs of equal category and name that lie close together; the latest edit survives."""
+    """Group the POIs of equal category and name that lie close together; the latest edit survives.
+
+    Such POIs are one place that was mapped several times. A chain of close pairs makes one group, named
+    by its lowest id. POIs without a double have no row.
+    """
     keys = ["category", "match_name"]
     pois = MapArchive(spark, data_dir).base_pois(
         "node_id", "edited_at", "lon", "lat", category().alias("category"), folded(tag("name")).alias("match_name")
@@ -68,7 +79,11 @@ def duplicate_poi_groups(spark: SparkSession, data_dir: str, radius_m: float = 5
 
 
 def shopping_districts(spark: SparkSession, data_dir: str, radius_m: float = 100.0, min_shops: int = 5) -> DataFrame:
-    """Find shopping districts as dense clusters of shops, whatever the postcode borders."""
+    """Find shopping districts as dense clusters of shops, whatever the postcode borders.
+
+    A shop ``is_core`` if ``min_shops``, itself included, lie within ``radius_m``. Connected core shops
+    form a district, which the shops near them join. The others get a null ``district_id``.
+    """
     shops = read_table(spark, data_dir, "base_nodes").where(is_shop()).select("node_id", "lon", "lat")
     return density_clusters(shops, radius_m, min_shops).selectExpr("node_id", "is_core", "cluster_id AS district_id")
 
@@ -76,7 +91,11 @@ def shopping_districts(spark: SparkSession, data_dir: str, radius_m: float = 100
 def cash_point_site_selection(
     spark: SparkSession, data_dir: str, picks: int = 10, radius_m: float = 1_000.0
 ) -> DataFrame:
-    """Choose supermarkets for new cash machines, each time the one that serves the most unserved shops."""
+    """Choose supermarkets for new cash machines, each time the one that serves the most unserved shops.
+
+    A shop is served by a bank, a cash machine or a chosen supermarket within ``radius_m``. There is one
+    row per pick, and fewer than ``picks`` once no supermarket would serve a further shop.
+    """
     nodes = read_table(spark, data_dir, "base_nodes")
     shops = sites_of(nodes.where(is_shop()))
     cash_points = radius_tree(sites_of(nodes.where(is_cash_point())), radius_m)

@@ -16,21 +16,32 @@ from poiledger.sources.tables import read_table
 
 
 def first_box_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every edit the first of the street-level boxes that holds its node."""
+    """Give every edit the first of the street-level boxes that holds its node.
+
+    Every delivered row comes out once, POI or not, with nulls if no box holds it.
+    """
     edits = read_table(spark, data_dir, "node_changes").select(*VERSION_KEY, "lon", "lat")
     matched = BoxIndex(read_table(spark, data_dir, "postcode_boxes")).first_match(edits)
     return matched.selectExpr(*VERSION_KEY, "box_ordinal", "box_plz AS plz")
 
 
 def polygon_postcode_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each POI the postcode of the polygon that really covers it, instead of the first box."""
+    """Give each POI the postcode of the polygon that really covers it, instead of the first box.
+
+    A point on a shared border goes to the lower ordinal. One that no area covers gets nulls, whatever
+    its tags say.
+    """
     return _located_pois(spark, data_dir).selectExpr(
         "node_id", "first_polygon.ordinal AS area_ordinal", "first_polygon.plz"
     )
 
 
 def box_error_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per assigned postcode how often the box picks a neighbour's postcode or claims a point abroad."""
+    """Count per assigned postcode how often the box picks a neighbour's postcode or claims a point abroad.
+
+    Each POI is ``correct``, really in an ``other_postcode``, or ``uncovered`` by any polygon.
+    ``in_several_boxes`` counts those for which the order of the areas decided.
+    """
     return (
         _located_pois(spark, data_dir)
         .where("boxes > 0")
@@ -46,14 +57,22 @@ def box_error_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_box_fallback(spark: SparkSession, data_dir: str, max_gap: float = 0.05) -> DataFrame:
-    """Suggest a postcode for each POI outside all boxes: that of the nearest box within ``max_gap`` degrees."""
+    """Suggest a postcode for each POI outside all boxes: that of the nearest box within ``max_gap`` degrees.
+
+    The gap is measured in plain degrees. A POI without a box that near keeps its row, with nulls.
+    """
     boxes = read_table(spark, data_dir, "postcode_boxes")
     pois = MapArchive(spark, data_dir).base_pois("node_id", "lon", "lat")
     return nearest_boxes(BoxIndex(boxes).first_match(pois).where("box_ordinal IS NULL"), boxes, max_gap)
 
 
 def postcode_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per postcode where the box overwrites a postcode or country that mappers had tagged."""
+    """Show per postcode where the box overwrites a postcode or country that mappers had tagged.
+
+    The box has ``filled`` in a missing postcode tag, ``confirmed`` an equal one, or ``overwritten``
+    another. ``top_overwritten``, the tag that lost most often, hints at the neighbour whose ground the
+    box takes.
+    """
     archive = MapArchive(spark, data_dir)
     pois = archive.base_pois("lon", "lat", tag("addr:postcode").alias("tagged"), tag("addr:country").alias("country"))
     return (

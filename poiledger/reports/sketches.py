@@ -45,7 +45,11 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
 
 
 def approx_distinct_edited_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate how many different POIs were edited per category and period, from stored daily sketches."""
+    """Estimate how many different POIs were edited per category and period, from stored daily sketches.
+
+    ``period`` is a UTC month or ``all``, and a null category covers all. ``changes`` is exact. Other
+    periods can be answered from the sketches in ``output`` without reading the edits again.
+    """
     changes = MapArchive(spark, data_dir).poi_changes(
         utc_day("edited_at").alias("edit_day"), category().alias("category")
     )
@@ -53,7 +57,11 @@ def approx_distinct_edited_nodes(spark: SparkSession, data_dir: str, output: str
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per day how many seconds edits take to be published, to choose how long jobs should wait."""
+    """Estimate per day how many seconds edits take to be published, to choose how long jobs should wait.
+
+    The median and the 90th and 99th percentile are delays that occurred, at nearly the right rank.
+    ``edits`` and ``max_delay`` are exact.
+    """
     edits = distinct_edits(
         read_table(spark, data_dir, "node_changes"),
         utc_day("edited_at").alias("edit_day"),

@@ -23,7 +23,11 @@ MAX_TYPING_ERRORS = 2
 
 
 def postcode_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each postcode's shops, cash points and pharmacies, also where it has none."""
+    """Count each postcode's shops, cash points and pharmacies, also where it has none.
+
+    ``residents`` adds up over a postcode's areas. ``cash_points_per_10k`` is null where nobody is known
+    to live.
+    """
     archive = MapArchive(spark, data_dir)
     kinds = {"shops": is_shop(), "cash_points": is_cash_point(), "pharmacies": has_amenity(["pharmacy"])}
     nodes = archive.table("base_nodes").withColumns(kinds).where(" OR ".join(kinds)).select("lon", "lat", *kinds)
@@ -37,7 +41,11 @@ def postcode_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories_per_postcode(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Each postcode's most common kinds of POI, and by what ``lift`` they exceed the national share."""
+    """Each postcode's most common kinds of POI, and by what ``lift`` they exceed the national share.
+
+    ``share`` is that of the postcode's POIs, and a ``lift`` of 1 is the national average. Ties go by
+    name.
+    """
     archive = MapArchive(spark, data_dir)
     pois = inside_areas(archive.base_pois("lon", "lat", category().alias("category")), archive.areas)
     counts = pois.groupBy("plz", "category").agg(F.count("*").alias("pois"))
@@ -54,7 +62,11 @@ def top_categories_per_postcode(spark: SparkSession, data_dir: str, places: int
 
 
 def bank_operator_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operator's share of a postal region's banks and cash machines, and the region's concentration."""
+    """Each operator's share of a postal region's banks and cash machines, and the region's concentration.
+
+    A region is the first two digits of a postcode, and only sites that name an operator count.
+    ``concentration`` is the sum of the squared shares: 1 for a monopoly.
+    """
     archive = MapArchive(spark, data_dir)
     cash_points = archive.table("base_nodes").where(is_cash_point())
     operated = cash_points.select("lon", "lat", folded(tag("operator")).alias("operator")).dropna()
@@ -70,7 +82,11 @@ def bank_operator_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per category the share of POIs with a usable name, address, hours, operator and access tag."""
+    """Report per category the share of POIs with a usable name, address, hours, operator and access tag.
+
+    A value of nothing but spaces is not usable, and an address needs street, city and postcode.
+    ``wheelchair_share`` is that of the POIs which the log flags as accessible.
+    """
     street, city, postcode = (is_usable(tag(f"addr:{part}")) for part in ("street", "city", "postcode"))
     tests = {
         "name_share": is_usable(preferred_name()),
@@ -86,7 +102,12 @@ def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amenity_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the amenity list with the values in use, to reveal unused entries and near misses."""
+    """Compare the amenity list with the values in use, to reveal unused entries and near misses.
+
+    ``kept_nodes`` are those of a value's ``nodes`` that pass as POIs. ``near_listed`` names the listed
+    value that an unlisted one is at most two typing errors away from, as ``arts_centre`` is from
+    ``arts_center``.
+    """
     archive = MapArchive(spark, data_dir)
     used = (
         archive.table("base_nodes")

@@ -26,7 +26,11 @@ STOCK_DAYS = (date(2024, 9, 1), date(2024, 10, 1), date(2024, 11, 1), date(2024,
 
 
 def poi_history_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store from when to when each POI had a given category, name and postcode."""
+    """Store from when to when each POI had a given category, name and postcode.
+
+    Edits that change none of the three start no new row. ``valid_to`` is null while the state lasts.
+    Versions set the order, so a wrong clock can put it before ``valid_from``.
+    """
     archive = MapArchive(spark, data_dir)
     state = ("category", "name", "plz")
     details = F.struct(
@@ -46,7 +50,10 @@ def poi_history_intervals(spark: SparkSession, data_dir: str, output: str | None
 
 
 def poi_stock_by_month(spark: SparkSession, data_dir: str, days: Sequence[date] = STOCK_DAYS) -> DataFrame:
-    """Count the POIs that existed at the start of each of ``days`` (UTC), per postcode and category."""
+    """Count the POIs that existed at the start of each of ``days`` (UTC), per postcode and category.
+
+    A node counts with its highest version that was edited by then, however late that was published.
+    """
     archive = MapArchive(spark, data_dir)
     details = F.struct(category().alias("category"), tag("addr:postcode").alias("plz"), "lon", "lat")
     states = [
@@ -66,7 +73,11 @@ def poi_stock_by_month(spark: SparkSession, data_dir: str, days: Sequence[date]
 
 
 def poi_lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find openings, closures and changes of use, including closures that left no tags behind."""
+    """Find openings, closures and changes of use, including closures that left no tags behind.
+
+    ``event`` is ``opened``, ``closed`` or ``retyped``, against the version before. A node whose past is
+    unknown opens only with a create. A closure carries the name that the POI last had.
+    """
     archive = MapArchive(spark, data_dir)
     details = F.struct(category().alias("category"), preferred_name().alias("name"))
     steps = archive.history.steps("edited_at", "datatype", F.when(archive.is_live_poi, details).alias("poi"))
@@ -85,7 +96,11 @@ def poi_lifecycle_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_tag_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each edit of a POI changed, tag by tag."""
+    """Show what each edit of a POI changed, tag by tag.
+
+    One row per edit and key whose value differs from that in ``previous_version``; null means that the
+    key is absent. Deletes, and the versions right after them, are not compared.
+    """
     archive = MapArchive(spark, data_dir)
     steps = archive.history.steps(archive.is_poi.alias("is_poi"), F.when(~is_delete(), effective_tags()).alias("tags"))
     changed_keys = F.expr("array_union(array_except(tags, old.tags).k, array_except(old.tags, tags).k)")
@@ -103,7 +118,10 @@ def poi_tag_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_moves(spark: SparkSession, data_dir: str, min_distance_m: float = 25.0) -> DataFrame:
-    """Find the edits that moved a POI more than ``min_distance_m``, and between which postcodes."""
+    """Find the edits that moved a POI more than ``min_distance_m``, and between which postcodes.
+
+    Both versions must be POIs with a position. A postcode is null outside all areas.
+    """
     archive = MapArchive(spark, data_dir)
     position = (F.when(archive.is_live_poi, F.col(name)).alias(name) for name in ("lon", "lat"))
     moves = (
@@ -117,7 +135,11 @@ def poi_moves(spark: SparkSession, data_dir: str, min_distance_m: float = 25.0)
 
 
 def poi_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the edits that restore an earlier state of a POI, the trace of vandalism and edit wars."""
+    """Find the edits that restore an earlier state of a POI, the trace of vandalism and edit wars.
+
+    A state is the position and the tags in any order. ``restored_version`` is the last version that had
+    it, and ``undone_versions`` counts the known ones in between.
+    """
     archive = MapArchive(spark, data_dir)
     checksum = F.when(archive.is_live_poi, _state_checksum())
 
@@ -136,7 +158,11 @@ def poi_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the POIs that look alive in the change log although an edit that it misses removed them."""
+    """List the POIs that look alive in the change log although an edit that it misses removed them.
+
+    ``reason`` is ``deleted`` or ``no_longer_poi``, after the node's latest version. ``gone_at`` is the
+    time of the first edit after the last logged one.
+    """
     archive = MapArchive(spark, data_dir)
     logged_as = F.when(archive.is_poi, category()).alias("category")
 
@@ -165,7 +191,11 @@ def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cash_point_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each postcode's banks and cash machines before and after all edits."""
+    """Compare each postcode's banks and cash machines before and after all edits.
+
+    A move to another postcode is ``lost`` in one and ``gained`` in the other. ``lost_last`` marks the
+    postcodes that are left without any.
+    """
     archive = MapArchive(spark, data_dir)
     deliveries = archive.history.deliveries(F.when(is_cash_point() & ~is_delete(), F.col("lon")).alias("lon"), "lat")
     nodes = (

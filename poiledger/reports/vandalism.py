@@ -28,7 +28,10 @@ SIGNALS = {
 
 
 def suspicious_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all changesets by how unusual their deletions, moves and retagging are."""
+    """Rank all changesets by how unusual their deletions, moves and retagging are.
+
+    See :func:`rank_changesets` for the score and the columns.
+    """
     archive = MapArchive(spark, data_dir)
     return rank_changesets(archive.history, archive.is_live_poi)
 

@@ -69,8 +69,7 @@ def read_change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "change_files")
     cores = spark.sparkContext.defaultParallelism
-    stored = Folder(spark, f"{data_dir}/change_files.parquet")
-    if stored.is_file() and stored.size() < cores * MIN_SPLIT_BYTES:
+    if Folder(spark, f"{data_dir}/change_files.parquet").size() < cores * MIN_SPLIT_BYTES:
         return files.repartition(cores, "file_path")
     return files
 

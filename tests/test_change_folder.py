@@ -12,6 +12,7 @@ from tests.support.files import save_files
 from tests.support.frames import assert_rows, physical_plan
 
 PATHS = ["top.osc", "a/1.osc", "a/s/2.osc", "a/s/3.osc.tmp", "a/s/4.OSC", "a/s/deep/5.osc", "b ü+%20[1]/s/6.osc"]
+HIDDEN = ["a/s/_7.osc", "_incoming/s/8.osc", "a/.partial/9.osc"]
 
 
 @pytest.mark.parametrize(
@@ -27,7 +28,7 @@ PATHS = ["top.osc", "a/1.osc", "a/s/2.osc", "a/s/3.osc.tmp", "a/s/4.OSC", "a/s/d
     ],
 )
 def test_a_wildcard_selects_files_and_never_crosses_a_slash(spark, tmp_path, pattern, selected):
-    root = save_files(tmp_path / "in box", dict.fromkeys([*PATHS, "a/s/_hidden.osc"], "text"))
+    root = save_files(tmp_path / "in box", dict.fromkeys(PATHS + HIDDEN, "text"))
     delivery = ChangeFolder(spark, root + pattern).read()
     assert_rows(delivery.texts, [(path, "text") for path in selected])
     assert_rows(delivery.listing, [(path,) for path in selected])

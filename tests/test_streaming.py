@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from poiledger.archive import MapArchive
 from poiledger.filesystem import Folder
+from poiledger.session import using_settings
 from poiledger.sources.tables import SCHEMAS
 from poiledger.streaming.batches import read_edit_stream
 from poiledger.streaming.edit_jobs import ChangesetSessions, HourlyCounts, ShortLivedPois, UniqueChanges
@@ -117,8 +118,9 @@ def test_a_late_older_version_revives_no_poi(spark, golden_areas, output, tmp_pa
         "a.osc.gz": gzip.compress(change_xml(node_xml(1, version=3), action="delete").encode()),
         "b.osc": change_xml(node_xml(2, {}, version=3), action="modify"),
     }
-    for files in (removals, {"only an empty file": ""}, {"c.osc": change_xml(*map(node_xml, (1, 2, 3)))}):
-        job.start(save_files(tmp_path / "inbox", files)).awaitTermination()
+    with using_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        for files in (removals, {"only an empty file": ""}, {"c.osc": change_xml(*map(node_xml, (1, 2, 3)))}):
+            job.start(save_files(tmp_path / "inbox", files)).awaitTermination()
     assert_rows(job.read().select("node_id", "plz"), [(3, "10115")])
     assert_rows(job.rejected.read(), [("only an empty file", "malformed", None)])
 
