@@ -56,8 +56,14 @@ class MapArchive:
         """The boxes of the postcode layer in ``shape_files``."""
         return BoxIndex(areas_from_layer(self.table("shape_files"), POSTCODE_LAYER))
 
+    @cached_property
+    def edits(self) -> History:
+        """The versions in ``node_changes`` alone."""
+        return History(self.table("node_changes"))
+
     @cached_property
     def history(self) -> History:
+        """The versions in ``base_nodes`` and ``node_changes``."""
         return History(self.table("node_changes"), self.table("base_nodes"))
 
     def base_pois(self, *columns: str | Column) -> DataFrame:

@@ -104,6 +104,10 @@ class Nodes:
     def __init__(self, deliveries: DataFrame):
         self._deliveries = deliveries
 
+    def where(self, condition: Column) -> Nodes:
+        """The same nodes with only the deliveries that meet ``condition``."""
+        return type(self)(self._deliveries.where(condition))
+
     def versions(self, *columns: str | Column, base_wins: bool = True) -> DataFrame:
         """One row per node and version, with the number of its ``copies``.
 

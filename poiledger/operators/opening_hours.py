@@ -69,8 +69,8 @@ def with_open_state(places: DataFrame, holidays: Holidays = Holidays()) -> DataF
         .when(F.array_contains("states", UNKNOWN), UNKNOWN)
         .otherwise(CLOSED)
     )
-    judged = places.join(rules, "opening_hours", "left").withColumn("states", states)
-    return judged.select(*places.columns, state.alias("state"))
+    timed = places.join(rules, "opening_hours", "left").withColumn("states", states)
+    return timed.select(*places.columns, state.alias("state"))
 
 
 def _state_at(moment: Column) -> Column:

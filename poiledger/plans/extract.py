@@ -15,7 +15,7 @@ from poiledger.archive import MapArchive
 from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules, log_rows
-from poiledger.operators.validation import OK, accepted, edits_in, file_report, judge_files
+from poiledger.operators.validation import OK, accepted, edits_in, file_report, screen_files
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder, Delivery
 from poiledger.sources.tables import few_rows
@@ -78,9 +78,9 @@ def run_extract(
     name = _unused_dataset_name(output, reports)
     verdicts, written = Observation(), Observation()
 
-    with cached(judge_files(delivery.texts, rules.amenities, "pois")) as judged:
+    with cached(screen_files(delivery.texts, rules.amenities, "pois")) as screened:
         files = publish(
-            file_report(judged, delivery.listing).observe(
+            file_report(screened, delivery.listing).observe(
                 verdicts,
                 F.expr("count(*) AS files"),
                 F.expr(f"count(nullif(verdict, '{OK}')) AS rejected"),
@@ -93,7 +93,7 @@ def run_extract(
             logger.warning("%d of %d files are rejected; see %s/%s", rejected_count, file_count, reports, name)
             if strict:
                 raise RejectedFileError(verdicts.get["first"], file_count)
-        log = log_rows(edits_in(accepted(judged), "pois"), areas, rules)
+        log = log_rows(edits_in(accepted(screened), "pois"), areas, rules)
         rows = publish(log.observe(written, F.count("*").alias("rows")), output / name)
 
     sample = None

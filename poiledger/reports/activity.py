@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poiledger.archive import MapArchive
@@ -12,7 +12,7 @@ from poiledger.functions.dates import local_day, utc_day
 from poiledger.functions.geometry import mercator_tile
 from poiledger.functions.tags import category, tag
 from poiledger.operators.areas import inside_areas, overwrite_postcodes
-from poiledger.operators.history import action_counts
+from poiledger.operators.history import Nodes, action_counts
 from poiledger.workspace import store_measured
 
 # Postcode, postal region, postal zone and the whole country.
@@ -56,18 +56,22 @@ def postcode_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = MapArchive(spark, data_dir)
     net = F.expr("CASE datatype WHEN 'create' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END AS net")
-    changes = inside_areas(archive.poi_changes("lon", "lat", category().alias("own_category"), net), archive.areas)
     prefixes = F.array_distinct(F.array(*(F.substring("plz", 1, length) for length in PREFIX_LENGTHS)))
+
+    def totals_per_node(nodes: Nodes) -> DataFrame:
+        changes = nodes.where(archive.is_poi).versions("lon", "lat", category().alias("own_category"), net)
+        return (
+            inside_areas(changes, archive.areas)
+            .withColumn("plz_prefix", F.explode(prefixes))
+            .withColumn("category", F.expr("explode(array(own_category, NULL))"))
+            .groupBy("node_id", "plz_prefix", "category")
+            .agg(F.count("*").alias("changes"), F.sum("net").alias("net"))
+        )
+
     return (
-        _totals_by_node(changes, ["plz", "own_category"], F.sum("net").alias("net"))
-        .withColumn("plz_prefix", F.explode(prefixes))
-        .withColumn("category", F.expr("explode(array(own_category, NULL))"))
+        archive.edits.per_node(totals_per_node)
         .groupBy("plz_prefix", "category")
-        .agg(
-            F.sum("changes").alias("changes"),
-            F.count_distinct("node_id").alias("nodes"),
-            F.sum("net").alias("net_created"),
-        )
+        .agg(F.sum("changes").alias("changes"), F.count("*").alias("nodes"), F.sum("net").alias("net_created"))
     )
 
 
@@ -77,13 +81,18 @@ def poi_tile_counts(spark: SparkSession, data_dir: str, zooms: Sequence[int] = (
     A coarser tile is derived from the finest, so the ``changes`` of the levels always add up. ``nodes``
     counts different ids. Changes without a position are left out.
     """
-    finest = max(zooms)
-    changes = MapArchive(spark, data_dir).poi_changes("lon", "lat").dropna().withColumns(mercator_tile(finest))
+    archive, finest = MapArchive(spark, data_dir), max(zooms)
+    coarser = {name: F.expr(f"shiftright({name}, {finest} - zoom)") for name in ("tile_x", "tile_y")}
+
+    def totals_per_node(nodes: Nodes) -> DataFrame:
+        changes = nodes.where(archive.is_poi).versions("lon", "lat").dropna().withColumns(mercator_tile(finest))
+        tiles = changes.withColumn("zoom", F.explode(F.lit(sorted(set(zooms))))).withColumns(coarser)
+        return tiles.groupBy("node_id", "zoom", *coarser).agg(F.count("*").alias("changes"))
+
     return (
-        _totals_by_node(changes, ["tile_x", "tile_y"])
-        .withColumn("zoom", F.explode(F.lit(sorted(set(zooms)))))
-        .groupBy("zoom", *(F.expr(f"shiftright({name}, {finest} - zoom) AS {name}") for name in ("tile_x", "tile_y")))
-        .agg(F.sum("changes").alias("changes"), F.count_distinct("node_id").alias("nodes"))
+        archive.edits.per_node(totals_per_node)
+        .groupBy("zoom", *coarser)
+        .agg(F.sum("changes").alias("changes"), F.count("*").alias("nodes"))
     )
 
 
@@ -108,12 +117,3 @@ def edit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = F.when(day >= measures["first_day"] + BASELINE_DAYS, F.zeroifnull(before) / BASELINE_DAYS)
     spike = F.expr(f"(changes >= {SPIKE_MIN_CHANGES} AND changes > {SPIKE_FACTOR} * baseline) <=> true")
     return daily.withColumn("baseline", baseline).withColumn("spike", spike)
-
-
-def _totals_by_node(changes: DataFrame, finest: Sequence[str], *totals: Column) -> DataFrame:
-    """``changes`` per node and ``finest`` group, partitioned by node.
-
-    A long history has shrunk to a row per group by then. With each node in one task, its distinct
-    count at every coarser level needs no shuffle of its own.
-    """
-    return changes.groupBy("node_id", *finest).agg(F.count("*").alias("changes"), *totals).repartition("node_id")

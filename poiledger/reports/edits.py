@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from poiledger.archive import MapArchive
 from poiledger.functions.tags import category, effective_tags, preferred_name
-from poiledger.operators.history import VERSION_KEY, History, Nodes, action_counts, distinct_edits
+from poiledger.operators.history import VERSION_KEY, Nodes, action_counts, distinct_edits
 from poiledger.operators.running import least_before, previous
 from poiledger.operators.sets import random_sample
 from poiledger.sources.tables import read_table
@@ -25,7 +25,7 @@ def node_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0) -> DataFrame:
-    """Draw ``size`` different POI changes for review by hand. Repeated rows get no extra chance."""
+    """Draw ``size`` different POI changes to check by hand. Repeated rows get no extra chance."""
     archive = MapArchive(spark, data_dir)
     changes = archive.table("node_changes")
     pois = changes.where(archive.is_poi).select(
@@ -110,5 +110,5 @@ def version_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(edited_at > higher.edited_at) AS clock_reversals"),
         )
 
-    audited = History(read_table(spark, data_dir, "node_changes")).per_node(audit)
+    audited = MapArchive(spark, data_dir).edits.per_node(audit)
     return audited.where("greatest(missing_versions, repeated_rows, late_versions, clock_reversals) > 0")

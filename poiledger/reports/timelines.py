@@ -17,7 +17,7 @@ from poiledger.functions.dates import utc_midnight
 from poiledger.functions.geometry import great_circle_m
 from poiledger.functions.tags import category, effective_tags, is_cash_point, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
-from poiledger.operators.history import VERSION_KEY, History, Nodes, is_delete
+from poiledger.operators.history import VERSION_KEY, Nodes, is_delete
 from poiledger.operators.running import previous, sum_before
 from poiledger.sinks.datasets import publish
 from poiledger.workspace import new_folder
@@ -176,8 +176,7 @@ def stale_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return (
-        History(archive.table("node_changes"))
-        .per_node(last_versions)
+        archive.edits.per_node(last_versions)
         .where("NOT logged.deleted AND logged.node_version < latest.node_version")
         .selectExpr(
             "node_id",

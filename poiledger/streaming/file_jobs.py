@@ -13,7 +13,7 @@ from poiledger.operators.areas import overwrite_postcodes
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LOG_SCHEMA, LogRules, log_rows
 from poiledger.operators.history import VERSION_KEY, best_per_key, is_delete
-from poiledger.operators.validation import FILE_REPORT_SCHEMA, OK, accepted, edits_in, file_report, judge_files
+from poiledger.operators.validation import FILE_REPORT_SCHEMA, OK, accepted, edits_in, file_report, screen_files
 from poiledger.sinks.datasets import AppendTable
 from poiledger.sinks.versioned_table import MergeTable
 from poiledger.sources.change_folder import ChangeFolder
@@ -33,12 +33,12 @@ class FileJob(ABC):
     def start(self, pattern: str, max_files_per_batch: int = 10_000, interval: str | None = None) -> StreamingQuery:
         inbox = ChangeFolder(self.spark, pattern)
 
-        def write(judged: DataFrame, batch_id: int) -> None:
-            report = file_report(judged, inbox.batch_listing(checkpoint_of(self.output_dir), batch_id))
+        def write(screened: DataFrame, batch_id: int) -> None:
+            report = file_report(screened, inbox.batch_listing(checkpoint_of(self.output_dir), batch_id))
             self.rejected.append(report.where(F.col("verdict") != OK), batch_id)
-            self._write(edits_in(accepted(judged), self.NODES), batch_id)
+            self._write(edits_in(accepted(screened), self.NODES), batch_id)
 
-        files = judge_files(inbox.read_stream(max_files_per_batch), self.rules.amenities, self.NODES)
+        files = screen_files(inbox.read_stream(max_files_per_batch), self.rules.amenities, self.NODES)
         # A batch of nothing but empty files has no rows, yet its files must be reported.
         return start_batches(files, self.output_dir, interval, write, skip_empty=False)
 

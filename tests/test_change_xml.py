@@ -1,4 +1,4 @@
-"""Decoding and judging change XML. All documents are made up for the tests, and many are damaged on purpose."""
+"""Decoding and checking change XML. All documents are made up for the tests, and many are damaged on purpose."""
 
 import random
 from collections import Counter
@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from poiledger.functions.tags import DEFAULT_AMENITIES
-from poiledger.operators.validation import check_files, judge_files
+from poiledger.operators.validation import check_files, screen_files
 from poiledger.reports.feed import change_file_validation, change_node_decode, skipped_element_census
 from poiledger.sources.change_xml import decode_nodes
 from tests.support import brute_force, golden
@@ -122,7 +122,7 @@ def test_nodes_and_their_ordered_tags_equal_those_of_another_parser(spark):
     assert_rows(decode_nodes(as_files(spark, DOCUMENTS)), raw_nodes(DOCUMENTS))
 
 
-def test_randomly_damaged_files_are_judged_as_by_another_parser(spark):
+def test_randomly_damaged_files_fare_as_with_another_parser(spark):
     chance, body = random.Random(3), golden.CHANGES.partition("\n")[2]
     texts = {}
     for number in range(1_500):
@@ -143,8 +143,8 @@ def test_a_large_file_on_one_line_is_read_whole(spark):
 
 def test_the_node_behind_a_verdict_is_named(spark):
     texts = {case: DOCUMENTS[case] for case in ("golden", "beside a bad value", "word", "empty")}
-    judged = judge_files(as_files(spark, texts), DEFAULT_AMENITIES, "pois").select("file_path", "faulty_node")
-    assert_rows(judged, [("golden", None), ("beside a bad value", "2"), ("word", "1"), ("empty", None)])
+    screened = screen_files(as_files(spark, texts), DEFAULT_AMENITIES, "pois").select("file_path", "faulty_node")
+    assert_rows(screened, [("golden", None), ("beside a bad value", "2"), ("word", "1"), ("empty", None)])
 
 
 def test_validation_report(spark, feed_dir):

@@ -12,7 +12,7 @@ from poiledger.archive import MapArchive
 from poiledger.operators.areas import read_areas
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LOG_SCHEMA, LogRules, log_rows
-from poiledger.operators.validation import accepted, edits_in, judge_files
+from poiledger.operators.validation import accepted, edits_in, screen_files
 from poiledger.plans.extract import RejectedFileError, extract_inboxes, extract_run_report, run_extract
 from poiledger.plans.quarantine import poi_extract_quarantine, run_with_quarantine
 from poiledger.sources.change_folder import ChangeFolder
@@ -58,8 +58,8 @@ def test_a_whole_feed_equals_the_row_by_row_extract(spark, data_dir, deliver, ou
 
 
 def test_files_become_log_rows_in_one_scan_without_a_shuffle_or_python(deliver, golden_areas):
-    judged = judge_files(deliver(MIXED).texts, LogRules().amenities, "pois")
-    plan = physical_plan(log_rows(edits_in(accepted(judged), "pois"), golden_areas, LogRules()))
+    screened = screen_files(deliver(MIXED).texts, LogRules().amenities, "pois")
+    plan = physical_plan(log_rows(edits_in(accepted(screened), "pois"), golden_areas, LogRules()))
     assert plan.count("FileScan") == 1 and plan.count("from_xml") == 1
     assert not re.search("Exchange (hash|range|Single|Round)|NestedLoop|Python|Arrow", plan)
 

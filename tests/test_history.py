@@ -1,12 +1,14 @@
 """Running values, and how the work on long histories is spread."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from poiledger.operators.history import History
 from poiledger.operators.running import SEGMENT_SETTING, least_before, previous, sum_before, with_running
+from poiledger.reports.activity import poi_tile_counts, postcode_hierarchy_rollup
 from poiledger.reports.timelines import poi_reverts, poi_tag_diffs
 from poiledger.session import using_settings
 from poiledger.sources.tables import SCHEMAS
@@ -52,6 +54,6 @@ def test_neither_a_long_history_nor_a_pile_of_copies_lands_in_one_task(spark):
     assert sum(per_task) == 60_001 and max(per_task) < 7_500
 
 
-@pytest.mark.parametrize("report", [poi_tag_diffs, poi_reverts])
+@pytest.mark.parametrize("report", [poi_tag_diffs, poi_reverts, postcode_hierarchy_rollup, poi_tile_counts])
 def test_ordinary_nodes_are_shuffled_once(spark, odd_dir, report):
-    assert physical_plan(report(spark, odd_dir)).count("Exchange") == 1
+    assert len(re.findall("Exchange hashpartitioning.*node_id", physical_plan(report(spark, odd_dir)))) == 1

@@ -57,8 +57,8 @@ def test_each_form_of_the_notation(spark):
         for time, state in states.items()
     ]
     places = frame(spark, [(text, time, 13.4, 52.52, 120, True) for text, time, _ in expected], PLACE_SCHEMA)
-    judged = with_open_state(places, Holidays(school=((date(2024, 7, 1), date(2024, 8, 15)),)))
-    actual = [(row["opening_hours"], row["local_time"], row["state"]) for row in records(judged)]
+    timed = with_open_state(places, Holidays(school=((date(2024, 7, 1), date(2024, 8, 15)),)))
+    actual = [(row["opening_hours"], row["local_time"], row["state"]) for row in records(timed)]
     assert len(actual) == len(expected) and set(actual) == set(expected)
 
 
