@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("feed", help="the folder in which the edits arrive")
     command.add_argument("data_dir", help="the folder with the postcode areas and the amenity list")
     command.add_argument("output_dir", help="the folder for the job's tables, progress and state")
-    command.add_argument("--max-disorder", help="for hourly-counts, such as '1 day': forget edits published before")
+    command.add_argument("--max-disorder", help="lets hourly-counts forget edits published longer ago, as '1 day'")
 
     command = add(compact)
     command.add_argument("output_dir", help="the folder that the runs wrote to")

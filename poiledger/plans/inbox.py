@@ -68,6 +68,8 @@ class Inbox:
         shelf = F.expr(f"if(verdict = '{OK}', 'consumed/{run}', 'rejected/{run}/' || verdict)")
         inbox, archive = arrow_uri(self.files.root.uri), arrow_uri(self.archive.uri)
         moves = report.select("file_path", F.concat_ws("/", shelf, "file_path").alias("target"))
+        # The list is short in bytes, but each row costs calls to the file system.
+        moves = moves.repartition(self.archive.spark.sparkContext.defaultParallelism, "file_path")
         moves.mapInArrow(lambda batches: _move_files(batches, inbox, archive), moves.schema).count()
 
 

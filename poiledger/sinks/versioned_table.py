@@ -16,14 +16,14 @@ from poiledger.filesystem import Folder
 from poiledger.sinks.datasets import publishing
 from poiledger.sources.tables import no_rows
 
-VERSION_NAME = re.compile(r"(\d{9})-(full|delta)-([\w.-]+)")
+VERSION_NAME = re.compile(r"(\d{9})-(fresh|full|delta)-([\w.-]+)")
 CHEAP_REWRITE_BYTES = 256 * 2**20
 MAX_DELTAS = 256
 
 
 class Version(NamedTuple):
     number: int
-    #: ``full`` holds the whole table, ``delta`` only the rows of one batch.
+    #: ``fresh`` replaces the table, ``full`` holds all of it after a merge, and ``delta`` only one batch.
     kind: str
     label: str
 
@@ -40,25 +40,20 @@ class VersionedTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        return self._scan(self._in_use(self._versions()))
+        return self._scan(_in_use(self._versions()))
 
     def replace(self, rows: DataFrame, label: str = "replace") -> None:
-        self._publish(rows, "full", label, self._versions())
+        self._publish(rows, "fresh", label, self._versions())
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the retention job to remove."""
         versions = self._versions()
-        return [f"{self.folder}/{version.name}" for version in versions[: -len(self._in_use(versions))]]
+        return [f"{self.folder}/{version.name}" for version in versions[: -len(_in_use(versions))]]
 
     def _versions(self) -> list[Version]:
         matches = filter(None, map(VERSION_NAME.fullmatch, self.folder.names()))
         return [Version(int(match[1]), match[2], match[3]) for match in matches]
 
-    @staticmethod
-    def _in_use(versions: list[Version]) -> list[Version]:
-        """The last full version and the deltas after it."""
-        return versions[max((at for at, version in enumerate(versions) if version.kind == "full"), default=0) :]
-
     def _scan(self, versions: list[Version]) -> DataFrame:
         spark = self.folder.spark
         if not versions:
@@ -95,15 +90,15 @@ class MergeTable(VersionedTable):
         self.cheap_rewrite_bytes = cheap_rewrite_bytes
 
     def read(self) -> DataFrame:
-        in_use = self._in_use(self._versions())
+        in_use = _in_use(self._versions())
         return self.fold(self._scan(in_use)) if len(in_use) > 1 else self._scan(in_use)
 
     def merge(self, rows: DataFrame, label: str) -> None:
-        """Merge a batch, unless one with this label was merged before."""
+        """Merge a batch, unless one with this label was merged since the table was last replaced."""
         versions = self._versions()
-        if any(version.label == label for version in versions):
+        if any(version.label == label for version in _from_last(versions, "fresh")):
             return
-        in_use = self._in_use(versions)
+        in_use = _in_use(versions)
         if not in_use:
             self._publish(self.fold(rows), "full", label, versions)
         elif self._rewrite_is_due(in_use):
@@ -114,3 +109,12 @@ class MergeTable(VersionedTable):
     def _rewrite_is_due(self, in_use: list[Version]) -> bool:
         full, *deltas = ((self.folder / version.name).size() for version in in_use)
         return full <= self.cheap_rewrite_bytes or 2 * sum(deltas) >= full or len(deltas) >= MAX_DELTAS
+
+
+def _in_use(versions: list[Version]) -> list[Version]:
+    """The last version that holds the whole table, and the deltas after it."""
+    return _from_last(versions, "fresh", "full")
+
+
+def _from_last(versions: list[Version], *kinds: str) -> list[Version]:
+    return versions[max((at for at, version in enumerate(versions) if version.kind in kinds), default=0) :]

@@ -60,7 +60,7 @@ def golden_areas(spark) -> BoxIndex:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Take the paths that tables too large for a broadcast would take."""
-    with using_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

@@ -73,10 +73,19 @@ def test_merges_add_up_and_count_each_label_once(rows, spark, tmp_path, cheap_re
     assert len(list(tmp_path.glob("*-delta-*"))) == deltas
 
 
+def test_a_replaced_table_takes_earlier_labels_again(rows, spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, add_up)
+    for _ in range(2):
+        table.replace(rows(("a", 1)))
+        table.merge(rows(("a", 5)), "batch")
+    assert_rows(table.read(), [("a", 6)])
+
+
 def test_only_the_days_of_an_update_are_replaced(rows, spark, tmp_path):
     table = DayTable(spark, f"{tmp_path}/table", SCHEMA, "day")
     table.replace_days(rows(("a", 1), ("b", 1), ("c", 1)), "first")
     table.replace_days(rows(("a", 2), ("a", 2)), "second", days=["a", "c"])
+    table.replace_days(rows(("a", 1), ("b", 1), ("c", 1)), "first")
     assert_rows(table.read(), [("a", 2), ("a", 2), ("b", 1)])
     assert_rows(table.read_days(["b", "z"]), [("b", 1)])
     assert_rows(spark.read.parquet(*table.superseded()).select("day", "total"), [("a", 1), ("c", 1)])

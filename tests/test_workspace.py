@@ -46,7 +46,7 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
 @pytest.mark.parametrize(("letters", "is_broadcast"), [(10, True), (1_000, False)])
 def test_a_lookup_table_is_broadcast_by_its_bytes_not_its_rows(spark, letters, is_broadcast):
     table = spark.range(20).selectExpr("id", f"array(struct(repeat('x', {letters}) AS text)) AS nested")
-    with using_settings(spark, {BROADCAST_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with using_settings(spark, {BROADCAST_SETTING: "10000"}):
         plan = physical_plan(spark.range(99).join(lookup_table(table), "id"))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
