@@ -24,6 +24,7 @@ from poiledger.workspace import cached, new_folder
 logger = logging.getLogger(__name__)
 
 DATASET_NAME = re.compile(r"extracts\d+\.parquet")
+ROWS_PER_FILE = 2_000_000
 OUTCOME_SCHEMA = "inbox string, file_count bigint, succeeded boolean, rows_written bigint, failed_file string"
 RUN_REPORT_SCHEMA = (
     "row_count bigint, sample_node_id bigint, sample_version bigint, sample_datatype string,"
@@ -93,7 +94,7 @@ def run_extract(
             logger.warning("%d of %d files are rejected; see %s/%s", rejected_count, file_count, reports, name)
             if strict:
                 raise RejectedFileError(verdicts.get["first"], file_count)
-        log = log_rows(edits_in(accepted(screened), "pois"), areas, rules)
+        log = log_rows(edits_in(_packed_for_writing(accepted(screened)), "pois"), areas, rules)
         rows = publish(log.observe(written, F.count("*").alias("rows")), output / name)
 
     sample = None
@@ -135,6 +136,12 @@ def extract_run_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return few_rows(spark, [(run.row_count, *shown)], RUN_REPORT_SCHEMA)
 
 
+def _packed_for_writing(files: DataFrame) -> DataFrame:
+    """Merge partitions without a shuffle. Few of the bytes read are POIs, so each would give a tiny file."""
+    (pois,) = files.agg(F.zeroifnull(F.sum(F.array_size("pois")))).first()
+    return files.coalesce(max(files.sparkSession.sparkContext.defaultParallelism, pois // ROWS_PER_FILE))
+
+
 def _unused_dataset_name(*folders: Folder) -> str:
     names = (f"extracts{milliseconds}.parquet" for milliseconds in count(time.time_ns() // 1_000_000))
     return next(name for name in names if not any((folder / name).exists() for folder in folders))

@@ -15,6 +15,7 @@ from poiledger.operators.change_log import LOG_SCHEMA, LogRules, log_rows
 from poiledger.operators.validation import accepted, edits_in, screen_files
 from poiledger.plans.extract import RejectedFileError, extract_inboxes, extract_run_report, run_extract
 from poiledger.plans.quarantine import poi_extract_quarantine, run_with_quarantine
+from poiledger.session import using_settings
 from poiledger.sources.change_folder import ChangeFolder
 from tests.support import brute_force, golden
 from tests.support.files import change_xml, files_below, node_xml, save_files
@@ -64,6 +65,13 @@ def test_files_become_log_rows_in_one_scan_without_a_shuffle_or_python(deliver,
     assert not re.search("Exchange (hash|range|Single|Round)|NestedLoop|Python|Arrow", plan)
 
 
+def test_many_small_inputs_give_few_output_files(spark, deliver, golden_areas, output):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        run = run_extract(deliver({f"{number}.osc": golden.CHANGES for number in range(20)}), golden_areas, output)
+    assert_rows(run.rows, golden.LOG * 20)
+    assert len(run.rows.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_rejected_files_are_reported_and_give_no_rows(deliver, golden_areas, output):
     run = run_extract(deliver(MIXED), golden_areas, output)
     assert_rows(run.rows, golden.LOG)
