@@ -28,6 +28,8 @@ from poiledger.workspace import lookup_table, store_measured
 # Fold 0 calibrates what the trees learn from the others.
 FOLDS = 4
 EXAMPLES_PER_TASK = 10_000
+# An isotonic curve has flat steps. This share of the trees' own vote keeps the order of the texts on one.
+TIE_BREAK = 0.001
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,8 @@ class ToxicityTraining:
     trees: int = 20
     depth: int = 3
     step_size: float = 0.2
+    #: No leaf is smaller, so that a few wrong labels get none of their own.
+    leaf_examples: int = 5
     seed: int = 0
 
 
@@ -65,7 +69,8 @@ class ToxicityModel:
         voted = trees.transform(documents.withColumn(vector, array_to_vector(describe("text"))))
         calibration = self.calibration.copy().setFeaturesCol(raw).setPredictionCol(chance)
         calibrated = calibration.transform(voted.withColumn(raw, vector_to_array(F.col(raw))[1]))
-        return calibrated.withColumn(name, F.col(chance)).drop(vector, raw, chance)
+        score = F.col(chance) + TIE_BREAK * (F.col(raw) - F.col(chance))
+        return calibrated.withColumn(name, score).drop(vector, raw, chance)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
@@ -103,7 +108,12 @@ def train_toxicity(
     described = described.coalesce(counts["rows"] // EXAMPLES_PER_TASK + 1)
     described = described.withColumn("features", array_to_vector(F.col("features")))
     booster = GBTClassifier(
-        maxIter=training.trees, maxDepth=training.depth, stepSize=training.step_size, maxBins=128, seed=training.seed
+        maxIter=training.trees,
+        maxDepth=training.depth,
+        stepSize=training.step_size,
+        minInstancesPerNode=training.leaf_examples,
+        maxBins=128,
+        seed=training.seed,
     )
     trees = booster.fit(described.where("fold > 0")).setPredictionCol("").setRawPredictionCol("")
     votes = trees.transform(described.where("fold = 0")).select(vector_to_array(F.col("probability"))[1], "label")

@@ -53,12 +53,16 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         hits, places = lexicon.terms.find(hashes)
         rows, weights = words.text_of(hits), lexicon.weights[places]
         strongest[hits] = np.maximum(strongest[hits], weights)
-        _, once = np.unique(rows * len(lexicon.weights) + places, return_index=True)
+        is_change = (np.diff(rows, prepend=-1) != 0) | (np.diff(places, prepend=-1) != 0)
         for least in LEXICON_WEIGHTS:
             columns.append(np.bincount(rows, weights >= least, len(size)) / size)
-            columns.append(np.bincount(rows[once], weights[once] >= least, len(size)))
+            # This density is not carried by one word in a short text, nor by one that is said over and over.
+            columns.append(np.bincount(rows, is_change & (weights >= least), len(size)) / (size + PASSAGE_WORDS))
     abuse = np.flatnonzero(strongest >= LEXICON_WEIGHTS[1])
-    columns += [group_sums(strongest**2, words.bounds) / size, _worst_passage(words, abuse)]
+    # The weakest terms are mostly chance, so the second sum counts a term only as far as it exceeds them.
+    evidence = (strongest**2, np.maximum(strongest - LEXICON_WEIGHTS[0], 0))
+    columns += [group_sums(each, words.bounds) / (size + PASSAGE_WORDS) for each in evidence]
+    columns.append(_worst_passage(words, abuse))
     columns += [count / size for count in _second_person(words, terms[0], abuse)]
     return np.column_stack([*columns, *_style(texts, size)])
 
