@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from poiledger.llm.arrays import group_sums, list_array, raw_bytes, text_function
+from poiledger.llm.tables import named
 from poiledger.llm.words import LOWER_CASE, Words
 
 BINS = 256
@@ -34,7 +35,7 @@ def page_view(documents: DataFrame, metadata: Sequence[str]) -> Column:
     lines, blanks = (size - F.octet_length(F.replace(text, F.lit(gap))) + 1 for gap in "\n ")
     bins = [_magnitude(size), _magnitude(lines), _magnitude(size / lines), _magnitude(size / blanks, steps=8)]
     for name in metadata:
-        value = documents[name]
+        value = named(name)
         is_number = isinstance(documents.schema[name].dataType, NumericType)
         known = _magnitude(value) if is_number else F.pmod(F.xxhash64(value), F.lit(BINS - 1))
         bins.append(F.when(value.isNull(), BINS - 1).otherwise(known))

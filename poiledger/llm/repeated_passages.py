@@ -35,6 +35,8 @@ FIRST_NAME_SHIFT = np.uint64(16)
 class Doubling:
     #: The first level's windows have at least this many words; shorter ones mostly repeat by chance.
     shortest_window: int = 8
+    #: Whether to go on beyond the wanted length until no window repeats. That only serves ``longest_repeat``.
+    exhaustive: bool = True
     #: About how many windows a task holds at a time.
     bucket_windows: int = 2**19
     #: One shuffle splits windows by this many bits, at most 16. More buckets take further shuffles.
@@ -91,7 +93,7 @@ def _levels(texts: DataFrame, min_words: int, doubling: Doubling, scratch: Scrat
         survivors = F.sum(F.greatest(F.col("windows") - step, F.lit(0)))
         runs, candidates = scratch.measured(_repeated_runs(source, windows_of, candidates, doubling), survivors)
         yield runs.drop("names").withColumn("length", F.lit(length).cast("bigint"))
-        if not candidates:
+        if not candidates or (length == min_words and not doubling.exhaustive):
             return
         source, windows_of = runs.where(F.col("windows") > step), _extended_windows(step, doubling.bucket_windows)
 
@@ -101,7 +103,7 @@ def _repeated_runs(
 ) -> DataFrame:
     """Bring equal windows together, keep those that have a twin, and bring them back together by document."""
     buckets = max(windows // doubling.bucket_windows, 2 * source.sparkSession.sparkContext.defaultParallelism)
-    by_name = Route(WINDOW, _name_address, buckets.bit_length(), doubling.fan_out_bits)
+    by_name = Route(WINDOW, name_address, buckets.bit_length(), doubling.fan_out_bits)
     by_document = Route(WINDOW, _document_address, buckets.bit_length(), doubling.fan_out_bits)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +119,7 @@ def _repeated_runs(
     return by_document.deliver(repeated, _as_runs, RUNS)
 
 
-def _name_address(windows: np.ndarray, place: int) -> np.ndarray:
+def name_address(windows: np.ndarray, place: int) -> np.ndarray:
     """The name, but salted for all except two of four or more equal windows.
 
     The two tell the name's bucket that it repeats. The others stay together and so vouch for each other,

@@ -48,6 +48,11 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return agreed.drop("highest")
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if that holds a dot."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def spare_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

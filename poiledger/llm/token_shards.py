@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from poiledger.filesystem import Folder
 from poiledger.llm.arrays import offsets, text_chunks
+from poiledger.llm.tables import named
 from poiledger.llm.tokenizing import Encoder, TokenizerSpec
 from poiledger.sinks.datasets import publishing
 from poiledger.workspace import lookup_table
@@ -70,7 +71,7 @@ def write_token_shards(
     gives an empty dataset. The texts are shuffled once, and the ids never.
     """
     spark = documents.sparkSession
-    carried = [F.struct(*metadata).alias("metadata")] if metadata else []
+    carried = [F.struct(*map(named, metadata)).alias("metadata")] if metadata else []
     texts = documents.select("doc_id", "text", *carried)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = (
