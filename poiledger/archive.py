@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from poiledger.functions.tags import is_poi
-from poiledger.operators.areas import areas_from_layer, bounding_boxes
+from poiledger.operators.areas import bounding_boxes, postcode_index, scan_layer
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules
 from poiledger.operators.history import History, distinct_edits, is_delete
@@ -26,8 +26,8 @@ class MapArchive:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def change_texts(self) -> DataFrame:
-        return read_change_texts(self.spark, self.data_dir).select("file_path", "xml_text")
+    def change_texts(self, name: str = "change_files") -> DataFrame:
+        return read_change_texts(self.spark, self.data_dir, name).select("file_path", "xml_text")
 
     @cached_property
     def amenities(self) -> tuple[str, ...]:
@@ -54,7 +54,7 @@ class MapArchive:
     @cached_property
     def shapefile_areas(self) -> BoxIndex:
         """The boxes of the postcode layer in ``shape_files``."""
-        return BoxIndex(areas_from_layer(self.table("shape_files"), POSTCODE_LAYER))
+        return postcode_index(scan_layer(self.table("shape_files"), POSTCODE_LAYER))
 
     @cached_property
     def edits(self) -> History:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from poiledger.filesystem import arrow_uri
 from poiledger.functions.tags import DEFAULT_AMENITIES
-from poiledger.operators.areas import HOME_COUNTRY, read_areas
+from poiledger.operators.areas import HOME_COUNTRY, postcode_index, scan_areas
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules
 
@@ -75,4 +75,4 @@ class ExtractConfig:
         return LogRules(self.amenities, self.timezone, self.country)
 
     def load_areas(self, spark: SparkSession) -> BoxIndex:
-        return BoxIndex(read_areas(spark, self.areas).where(self.area_filter or "true"))
+        return postcode_index(scan_areas(spark, self.areas).where(self.area_filter or "true"))

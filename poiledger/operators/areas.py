@@ -28,16 +28,26 @@ def bounding_boxes(areas: DataFrame) -> DataFrame:
 
 def read_areas(spark: SparkSession, path: str) -> DataFrame:
     """Checked area boxes from a ``.shp`` file, or from a Parquet table with ``rings`` or bounds."""
+    return require_postcodes(scan_areas(spark, path))
+
+
+def scan_areas(spark: SparkSession, path: str) -> DataFrame:
+    """The boxes of :func:`read_areas`, of which only the type of the postcodes is checked so far."""
     source = Folder(spark, path)
     layer, _, extension = source.name.rpartition(".")
     if extension.lower() == "shp":
-        return areas_from_layer(read_shape_files(spark, source.parent.path), layer)
+        return scan_layer(read_shape_files(spark, source.parent.path), layer)
     areas = spark.read.parquet(source.path)
-    return require_postcodes(bounding_boxes(areas) if "rings" in areas.columns else areas)
+    if "plz" not in areas.columns or not isinstance(areas.schema["plz"].dataType, StringType):
+        raise InvalidAreasError("The areas have no text column plz")
+    return bounding_boxes(areas) if "rings" in areas.columns else areas
+
 
+def scan_layer(files: DataFrame, layer: str) -> DataFrame:
+    """``ordinal``, ``plz``, ``town``, ``residents`` and bounds of the areas in a shapefile layer.
 
-def areas_from_layer(files: DataFrame, layer: str) -> DataFrame:
-    """Checked area boxes of one shapefile layer: ``ordinal``, ``plz``, ``town``, ``residents``, bounds."""
+    Its postcodes must be text, as a number would have lost its leading zeros.
+    """
     files = layer_files(files, layer)
     headers = dict(file_headers(files).where("extension IN ('shp', 'dbf')").drop("layer").collect())
     for extension in ("shp", "dbf"):
@@ -56,23 +66,28 @@ def areas_from_layer(files: DataFrame, layer: str) -> DataFrame:
         "try_cast(try_cast(fields['residents'] AS decimal(38, 10)) AS bigint) AS residents",
         "rings",
     )
-    return require_postcodes(bounding_boxes(areas))
+    return bounding_boxes(areas)
 
 
 def require_postcodes(areas: DataFrame) -> DataFrame:
-    """Return ``areas`` if each has a text postcode. A numeric one would have lost its leading zeros."""
-    if "plz" not in areas.columns or not isinstance(areas.schema["plz"].dataType, StringType):
-        raise InvalidAreasError("The areas have no text column plz")
+    """Store ``areas``, and return them if each has a postcode."""
     areas, measures = store_measured(areas, blank="min(if(trim(plz) <> '', NULL, ordinal))")
-    if measures["blank"] is not None:
-        raise InvalidAreasError(f"Area {measures['blank']} has no postcode")
+    _refuse(measures["blank"])
     return areas
 
 
+def postcode_index(areas: DataFrame) -> BoxIndex:
+    """Index ``areas`` if each has a postcode. The check needs no pass of its own."""
+    index = BoxIndex(areas)
+    _refuse(index.first_without_postcode)
+    return index
+
+
 def check_layers(files: DataFrame) -> DataFrame:
     """Per layer: ``records``, ``blank_keys``, ``null_shapes`` and the ``verdict`` on its postcodes."""
+    # Whether a field is blank shows in its bytes, so a layer's text encoding need not be known.
     counts = (
-        decode_records(files)
+        decode_records(files.where(~F.lower("file_name").endswith(".cpg")))
         .groupBy("layer")
         .agg(
             F.count("*").alias("records"),
@@ -106,3 +121,8 @@ def inside_areas(points: DataFrame, areas: BoxIndex) -> DataFrame:
     """The points that a box holds, with its ``plz``."""
     matched = areas.first_match(points).select(*points.columns, F.col("box_plz").alias("plz"))
     return matched.where(F.col("plz").isNotNull())
+
+
+def _refuse(ordinal: int | None) -> None:
+    if ordinal is not None:
+        raise InvalidAreasError(f"Area {ordinal} has no postcode")

@@ -7,13 +7,14 @@ of two, which makes the cell of a coordinate exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, box_holds, is_box
+from poiledger.operators.running import segment_rows
 from poiledger.operators.sets import union
 from poiledger.workspace import (
     broadcast_if_small,
@@ -32,7 +33,8 @@ CELL = ["grid_level", "grid_x", "grid_y"]
 
 # The broadcast index is not even built if the boxes would outgrow it at this rate.
 USUAL_CELLS_PER_BOX = 8
-# A point scans its cell's whole list in the broadcast index, so longer lists call for the other way.
+# A point scans its cell's whole list in the broadcast index, so a longer list ends after so many boxes.
+# Only the points that none of those holds go the other way.
 MAX_LIST_LENGTH = 256
 # The memory of an entry without a postcode: its cell, an ordinal and four bounds.
 ENTRY_BYTES = 88
@@ -47,20 +49,24 @@ class BoxIndex:
     """Boxes with a unique ``ordinal``, a ``plz`` and the four bounds, prepared for lookups.
 
     Edges count as inside. A box with an inverted or missing bound holds nothing.
-    ``extra`` names further columns that :meth:`all_matches` should return.
+    ``extra`` names further columns to keep in each ``box``. ``first_without_postcode`` is the
+    least ordinal whose ``plz`` is null or blank, if there is one.
     """
 
     def __init__(self, boxes: DataFrame, *extra: str, crowded_boxes: int = CROWDED_BOXES):
-        sized = boxes.where(is_box()).select(
-            F.struct("ordinal", "plz", *BOUNDS, *extra).alias("box"),
-            F.expr(f"int(ceil(log2(greatest(xmax - xmin, ymax - ymin, pow(2, {SMALLEST_SCALE})))))").alias("scale"),
+        scale = f"int(ceil(log2(greatest(xmax - xmin, ymax - ymin, pow(2, {SMALLEST_SCALE})))))"
+        sized = boxes.select(
+            F.struct("ordinal", "plz", *BOUNDS, *extra).alias("box"), F.when(is_box(), F.expr(scale)).alias("scale")
         )
-        self._boxes, measures = store_measured(
+        stored, measures = store_measured(
             sized,
             size=total_bytes(sized),
             finest="coalesce(percentile_approx(scale, 0.1), 0)",
             scales="collect_set(scale)",
+            blank="min(if(trim(box.plz) <> '', NULL, box.ordinal))",
         )
+        self.first_without_postcode: int | None = measures["blank"]
+        self._boxes = stored.where("scale IS NOT NULL")
         self._size, finest = measures["size"], measures["finest"]
         self._level_of_scale = {
             scale: max(finest, scale - (scale - finest) % SCALES_PER_GRID) for scale in measures["scales"] or [0]
@@ -74,29 +80,57 @@ class BoxIndex:
         Every row of ``points`` comes out exactly once, so it needs no key. If the index is small
         enough to broadcast, the points are not shuffled at all.
         """
-        match = self._match_by_shuffle if self._cell_lists is None else self._match_by_broadcast
-        return match(points, lon, lat).select(*points.columns, "box_ordinal", "box_plz")
+        if self._cell_lists is None:
+            return self._match_by_shuffle(points, lon, lat)
+        lists, some_are_cut = self._cell_lists
+        matched = self._match_by_broadcast(points, lists, lon, lat)
+        if not some_are_cut:
+            return matched.drop("in_doubt")
+        doubtful = self._match_by_shuffle(matched.where("in_doubt").select(points.columns), lon, lat)
+        return matched.where("NOT in_doubt").drop("in_doubt").unionByName(doubtful)
 
     def all_matches(self, points: DataFrame) -> DataFrame:
-        """One row per point and ``box`` that holds it, and one with a null ``box`` per grid without any."""
+        """One row per point and ``box`` that holds it."""
         entries = lookup_table(self._entries(self._boxes))
-        return _join_holding_boxes(self._probes(points), entries, "left").select(*points.columns, "box")
+        return _join_holding_boxes(self._probes(points), entries).select(*points.columns, "box")
 
-    def _match_by_broadcast(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
-        first = F.get(F.filter("candidates", lambda box: box_holds(box, F.col(lon), F.col(lat))), 0)
+    def with_holding_boxes(self, points: DataFrame, trim: Callable[[Column, Column, Column], Column]) -> DataFrame:
+        """Add ``boxes``, the array of those that hold each point. A small index leaves the points unshuffled.
+
+        ``trim`` takes a box and the south and north edge of a cell, and keeps what points in that cell need of it.
+        """
+        south, north = (F.expr(f"(grid_y + {step}) * pow(2, grid_level)") for step in (0, 1))
+        cells = self._entries(self._boxes).groupBy(*CELL)
+        lists = lookup_table(cells.agg(F.collect_list(trim(F.col("box"), south, north)).alias("candidates")))
+        found = points.withColumn("boxes", F.array())
+        for level in self._levels:
+            boxes = F.concat("boxes", F.coalesce(_holding("lon", "lat"), F.array())).alias("boxes")
+            found = _in_cells(found, F.lit(level)).join(lists, CELL, "left").select(*points.columns, boxes)
+        return found
+
+    def _match_by_broadcast(self, points: DataFrame, lists: DataFrame, lon: str, lat: str) -> DataFrame:
+        """A match is ``in_doubt`` if a list was cut before it came to the box that was found."""
+        last_listed = F.get("candidates", MAX_LIST_LENGTH)["ordinal"]
+        found = points.withColumns({"box": F.lit(None), "cut_after": F.lit(None)})
         for level in self._levels:
-            points = (
-                _in_cells(points, F.lit(level), lon, lat)
-                .join(F.broadcast(self._cell_lists), CELL, "left")
-                .withColumn("box", first if level == self._levels[0] else F.least("box", first))
-                .drop("candidates")
+            found = _in_cells(found, F.lit(level), lon, lat).join(F.broadcast(lists), CELL, "left").select(
+                *points.columns,
+                F.least("box", F.get(_holding(lon, lat), 0)).alias("box"),
+                F.least("cut_after", last_listed).alias("cut_after"),
             )
-        return points.withColumns({"box_ordinal": F.col("box.ordinal"), "box_plz": F.col("box.plz")})
+        return found.select(
+            *points.columns,
+            F.col("box.ordinal").alias("box_ordinal"),
+            F.col("box.plz").alias("box_plz"),
+            F.expr("cut_after IS NOT NULL AND (box IS NULL OR box.ordinal > cut_after) AS in_doubt"),
+        )
 
     def _match_by_shuffle(self, points: DataFrame, lon: str, lat: str) -> DataFrame:
         """Look each position up once. Where both positions and boxes pile up, go on with finer cells."""
-        positions = store(points.select(lon, lat).toDF("lon", "lat").dropna().distinct())
-        probes, grids = self._probes(positions), self._contenders
+        positions, measures = store_measured(
+            points.select(lon, lat).toDF("lon", "lat").groupBy("lon", "lat").count(), most="coalesce(max(count), 0)"
+        )
+        probes, grids = self._probes(positions.drop("count").dropna()), self._contenders
         matches = []
         while (crowded := self._crowded_cells(probes, grids.entries)) is not None:
             matches.append(grids.holding(probes.join(crowded, CELL, "left_anti")))
@@ -104,19 +138,31 @@ class BoxIndex:
             grids = grids.split(crowded)
         matches.append(grids.holding(probes))
 
-        winners = union(matches).groupBy("lon", "lat").agg(F.min("box.ordinal")).toDF(lon, lat, "box_ordinal")
+        winners = union(matches).groupBy("lon", "lat").agg(F.min("box.ordinal").alias("box_ordinal"))
         postcodes = self._boxes.selectExpr("box.ordinal AS box_ordinal", "box.plz AS box_plz")
-        return points.join(lookup_table(winners.join(postcodes, "box_ordinal")), [lon, lat], "left")
+        winners, keys, salted = winners.join(postcodes, "box_ordinal"), [lon, lat], points
+        named = {"lon": lon, "lat": lat}
+        if measures["most"] > (per_salt := segment_rows(points.sparkSession)):
+            # The points of a pile, such as all at (0, 0) or all without coordinates, spread over several keys.
+            salts = positions.select("lon", "lat", F.ceil(F.col("count") / per_salt).alias("salts"))
+            piles = lookup_table(salts.where("salts > 1").toDF("pile_lon", "pile_lat", "salts"))
+            salted = _with_salts(points, piles, lon, lat).withColumn("salt", F.spark_partition_id() % F.col("salts"))
+            winners = _with_salts(winners, piles).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+            keys.append("salt")
+        matched = salted.join(lookup_table(winners.withColumnsRenamed(named)), keys, "left")
+        return matched.select(*points.columns, "box_ordinal", "box_plz")
 
     @cached_property
-    def _cell_lists(self) -> DataFrame | None:
-        """Each cell's boxes in order of priority, or None if they are too many to broadcast or to scan."""
+    def _cell_lists(self) -> tuple[DataFrame, bool] | None:
+        """Each cell's first boxes in order, and whether any list was cut; None if they are too many to broadcast."""
         spark = self._boxes.sparkSession
         if not fits_broadcast(spark, self._size * USUAL_CELLS_PER_BOX):
             return None
-        lists = self._entries(self._boxes).groupBy(*CELL).agg(F.sort_array(F.collect_list("box")).alias("candidates"))
+        place = F.row_number().over(Window.partitionBy(*CELL).orderBy("box.ordinal"))
+        first = self._entries(self._boxes).withColumn("place", place).where(F.col("place") <= MAX_LIST_LENGTH + 1)
+        lists = first.groupBy(*CELL).agg(F.sort_array(F.collect_list("box")).alias("candidates"))
         lists, measures = store_measured(lists, size=total_bytes(lists), longest="coalesce(max(size(candidates)), 0)")
-        return lists if fits_broadcast(spark, measures["size"]) and measures["longest"] <= MAX_LIST_LENGTH else None
+        return (lists, measures["longest"] > MAX_LIST_LENGTH) if fits_broadcast(spark, measures["size"]) else None
 
     @cached_property
     def _contenders(self) -> _Grids:
@@ -180,10 +226,19 @@ class _Grids:
         return _Grids(entries, [level - SPLIT_BITS for level in self._sizes])
 
 
-def _join_holding_boxes(probes: DataFrame, entries: DataFrame, how: str = "inner") -> DataFrame:
+def _join_holding_boxes(probes: DataFrame, entries: DataFrame) -> DataFrame:
     entries = entries.withColumnsRenamed({name: f"entry_{name}" for name in CELL})
     same_cell = [F.col(name) == F.col(f"entry_{name}") for name in CELL]
-    return probes.join(entries, [*same_cell, box_holds(F.col("box"), F.col("lon"), F.col("lat"))], how)
+    return probes.join(entries, [*same_cell, box_holds(F.col("box"), F.col("lon"), F.col("lat"))])
+
+
+def _holding(lon: str, lat: str) -> Column:
+    return F.filter("candidates", lambda box: box_holds(box, F.col(lon), F.col(lat)))
+
+
+def _with_salts(rows: DataFrame, piles: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    on_pile = F.col(lon).eqNullSafe(F.col("pile_lon")) & F.col(lat).eqNullSafe(F.col("pile_lat"))
+    return rows.join(piles, on_pile, "left").select(*rows.columns, F.coalesce("salts", F.lit(1)).alias("salts"))
 
 
 def _cells_with_over(rows: DataFrame, limit: int) -> DataFrame | None:

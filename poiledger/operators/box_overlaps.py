@@ -33,6 +33,27 @@ def earlier_overlaps(boxes: DataFrame, leaf_items: int = LEAF_ITEMS) -> DataFram
     ``earlier_overlaps`` counts the boxes of lower ordinal that share a point with it.
     ``hidden_by`` is the first of those that contains it entirely, if any does.
     """
+    boxes, tree, pairs, span = _search(boxes, leaf_items)
+    return (
+        boxes.join(_overlap_counts(pairs, tree, span), "ordinal", "left")
+        .join(_first_hiders(pairs, tree), "ordinal", "left")
+        .select("ordinal", "plz", F.zeroifnull("overlaps").alias("earlier_overlaps"), "hidden_by")
+    )
+
+
+def overlapping_pairs(boxes: DataFrame) -> DataFrame:
+    """The ordinals ``earlier`` and ``later`` of every two boxes that share a point. Merge equal boxes first."""
+    _, tree, pairs, _ = _search(boxes, LEAF_ITEMS)
+    ends = tree.descend(pairs, F.expr(_SOME_MAY_OVERLAP), lambda pairs: pairs)
+    return (
+        tree.with_leaf_items(ends)
+        .where(f"{_SOME_MAY_OVERLAP} AND (item_id < ordinal OR is_visitor)")
+        .selectExpr("least(ordinal, item_id) AS earlier", "greatest(ordinal, item_id) AS later")
+    )
+
+
+def _search(boxes: DataFrame, leaf_items: int) -> tuple[DataFrame, BoxTree, DataFrame, int]:
+    """The stored proper boxes, their tree, their pairs with its top cells, and a span of ordinals for segments."""
     boxes, measures = store_measured(
         boxes.where(is_box()).selectExpr("ordinal", "plz", *BOUNDS, f"{_TIER} AS tier"),
         tiers="collect_set(tier)",
@@ -46,12 +67,7 @@ def earlier_overlaps(boxes: DataFrame, leaf_items: int = LEAF_ITEMS) -> DataFram
         .where("tier >= own_tier")
         .selectExpr("ordinal", "tier", "tier > own_tier AS is_visitor", *_IN_TIER_UNITS)
     )
-    pairs = _top_pairs(probes, tree)
-    return (
-        boxes.join(_overlap_counts(pairs, tree, measures["span"]), "ordinal", "left")
-        .join(_first_hiders(pairs, tree), "ordinal", "left")
-        .select("ordinal", "plz", F.zeroifnull("overlaps").alias("earlier_overlaps"), "hidden_by")
-    )
+    return boxes, tree, _top_pairs(probes, tree), measures["span"]
 
 
 def _top_pairs(probes: DataFrame, tree: BoxTree) -> DataFrame:

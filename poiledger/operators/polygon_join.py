@@ -1,34 +1,46 @@
 """Exact point-in-polygon tests for the areas whose bounding box holds a point.
 
-Each polygon is cut into horizontal strips, and a point is tested only against the edges that
-reach into its strip. Edges are straight lines in plain lon and lat.
+Each cell of the box index keeps only those edges of a polygon that reach into its row of the grid, and a
+point is tested against them within its own row of the table. Edges are straight lines in plain lon and lat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poiledger.functions.geometry import BOUNDS, envelope, is_box, ring_edges
 from poiledger.operators.box_join import BoxIndex
-from poiledger.workspace import lookup_table, store
 
-# Every edge runs upwards, so that two areas compute the very same numbers for a border they share.
-_RISES = "(start.lat, start.lon) <= (end.lat, end.lon)"
-_UPWARD_EDGE = f"struct(if({_RISES}, start, end) AS low, if({_RISES}, end, start) AS high)"
 
-# Positive if the point is left of the edge, and 0 if it is on the edge's line.
-_SIDE = "(e.high.lon - e.low.lon) * (lat - e.low.lat) - (e.high.lat - e.low.lat) * (lon - e.low.lon)"
-_ON_EDGE = f"""
-    lat >= e.low.lat AND lat <= e.high.lat AND {_SIDE} = 0
-    AND lon >= least(e.low.lon, e.high.lon) AND lon <= greatest(e.low.lon, e.high.lon)
-"""
-_CROSSES_RAY = f"lat >= e.low.lat AND lat < e.high.lat AND {_SIDE} > 0"
-_COVERS = f"array_size(filter(edges, e -> {_CROSSES_RAY})) % 2 = 1 OR exists(edges, e -> {_ON_EDGE})"
+def upward_edges(rings: str | Column) -> Column:
+    """Every edge from its lower end 0 to its upper end 1, so that two areas compute alike for a border they share."""
+
+    def upward(edge: Column) -> Column:
+        start, end = edge["start"], edge["end"]
+        rises = F.array(start["lat"], start["lon"]) <= F.array(end["lat"], end["lon"])
+        return F.when(rises, _edge(start, end)).otherwise(_edge(end, start))
+
+    return F.transform(ring_edges(rings), upward)
+
+
+def covers(edges: Column) -> Column:
+    """Whether ``lon`` and ``lat`` lie on one of the :func:`upward_edges`, or inside by the even-odd rule."""
+    lon, lat = F.col("lon"), F.col("lat")
+
+    def meet(crossings: Column, edge: Column) -> Column:
+        # Positive if the point is left of the edge, and 0 if it is on the edge's line.
+        side = (edge.x1 - edge.x0) * (lat - edge.y0) - (edge.y1 - edge.y0) * (lon - edge.x0)
+        is_on = (side == 0) & lon.between(F.least(edge.x0, edge.x1), F.greatest(edge.x0, edge.x1))
+        crosses_ray = ((lat < edge.y1) & (side > 0)).cast("int")
+        return F.when(~lat.between(edge.y0, edge.y1), crossings).when(~is_on, crossings + crosses_ray)
+
+    # The count turns null on an edge.
+    return F.coalesce(F.aggregate(edges, F.lit(0), meet) % 2 == 1, F.lit(True))
 
 
 def locate_in_polygons(points: DataFrame, areas: DataFrame, key: str) -> DataFrame:
-    """One row per point, identified by its unique ``key``, with:
+    """One row per point, with its ``key`` and:
 
     * ``boxes``: how many areas' bounding boxes hold it;
     * ``first_box``: ``ordinal`` and ``plz`` of the first of those areas;
@@ -37,27 +49,19 @@ def locate_in_polygons(points: DataFrame, areas: DataFrame, key: str) -> DataFra
     An area covers the points on its rings and those inside an odd number of them, so holes are
     outside and exclaves inside, whichever way the rings run.
     """
-    areas = store(_different_shapes(areas).withColumn("strips", F.expr("int(ceil(sqrt(size(flatten(rings)))))")))
-    strips = (
-        areas.select(F.struct("ordinal", "ymin", "ymax", "strips").alias("box"), F.inline(ring_edges("rings")))
-        .withColumn("edge", F.expr(_UPWARD_EDGE))
-        .withColumn("strip", F.expr(f"explode(sequence({_strip('edge.low.lat')}, {_strip('edge.high.lat')}))"))
-        .groupBy(F.col("box.ordinal").alias("ordinal"), "strip")
-        # A strip's edges are part of one input row, so they fit into one row again.
-        .agg(F.collect_list("edge").alias("edges"))
-    )
-    candidates = BoxIndex(areas, "strips", "copies").all_matches(points.select(key, "lon", "lat"))
-    area = F.when(F.col("box").isNotNull(), F.struct("box.ordinal", "box.plz"))
-    return (
-        candidates.withColumns({"ordinal": F.col("box.ordinal"), "strip": F.expr(_strip("lat"))})
-        .join(lookup_table(strips), ["ordinal", "strip"], "left")
-        .select(key, area.alias("area"), "box.copies", F.expr(_COVERS).alias("covers"))
-        .groupBy(key)
-        .agg(
-            F.zeroifnull(F.sum("copies")).alias("boxes"),
-            F.min("area").alias("first_box"),
-            F.min(F.when(F.col("covers"), F.col("area"))).alias("first_polygon"),
-        )
+
+    def within_strip(box: Column, south: Column, north: Column) -> Column:
+        return box.withField("edges", F.filter(box["edges"], lambda edge: (edge.y1 >= south) & (edge.y0 <= north)))
+
+    def first_of(boxes: Column) -> Column:
+        return F.array_min(F.transform(boxes, lambda box: box.dropFields(*BOUNDS, "edges", "copies")))
+
+    index = BoxIndex(_different_shapes(areas).withColumn("edges", upward_edges("rings")), "edges", "copies")
+    return index.with_holding_boxes(points.select(key, "lon", "lat"), within_strip).select(
+        key,
+        F.expr("aggregate(boxes, 0L, (total, box) -> total + box.copies) AS boxes"),
+        first_of(F.col("boxes")).alias("first_box"),
+        first_of(F.filter("boxes", lambda box: covers(box["edges"]))).alias("first_polygon"),
     )
 
 
@@ -71,5 +75,5 @@ def _different_shapes(areas: DataFrame) -> DataFrame:
     )
 
 
-def _strip(lat: str) -> str:
-    return f"coalesce(floor(try_divide({lat} - box.ymin, box.ymax - box.ymin) * box.strips), 0)"
+def _edge(low: Column, high: Column) -> Column:
+    return F.struct(low["lon"].alias("x0"), low["lat"].alias("y0"), high["lon"].alias("x1"), high["lat"].alias("y1"))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poiledger.archive import POSTCODE_LAYER
-from poiledger.functions.geometry import BOUNDS, EARTH_RADIUS_M, envelope, great_circle_m, ring_edges
-from poiledger.operators.areas import areas_from_layer, bounding_boxes
-from poiledger.operators.box_overlaps import earlier_overlaps
+from poiledger.functions.geometry import BOUNDS, EARTH_RADIUS_M, envelope, great_circle_m, is_box, ring_edges
+from poiledger.operators.areas import bounding_boxes, require_postcodes, scan_layer
+from poiledger.operators.box_join import BoxIndex
+from poiledger.operators.box_overlaps import earlier_overlaps, overlapping_pairs
+from poiledger.operators.history import best_per_key
 from poiledger.sources.tables import read_table
+from poiledger.workspace import store
+
+# Coordinates are rounded to seven decimals, so a vertex on a slanted edge can miss it by so many degrees.
+ON_EDGE_DEGREES = 1e-7
 
 
 def box_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +57,13 @@ def area_box_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def postcode_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each postcode's neighbours with the metres of border that they share.
 
-    Two areas run along a shared edge in opposite directions. On either side of an edge only the
-    first area counts, as it does for points, so each edge gives at most one pair.
+    Edges are cut at every vertex that lies on them, so a long side meets several short ones. Two areas run
+    along a shared piece in opposite directions. On either side of it only the first area counts, as it does
+    for points, so each piece gives at most one pair.
     """
     edges = read_table(spark, data_dir, "postcode_areas").select("ordinal", "plz", F.inline(ring_edges("rings")))
-    sides = edges.groupBy(F.least("start", "end").alias("a"), F.greatest("start", "end").alias("b")).agg(
+    pieces = _cut_at_vertices(edges)
+    sides = pieces.groupBy(F.least("start", "end").alias("a"), F.greatest("start", "end").alias("b")).agg(
         F.expr("min_by(plz, if(start < end, ordinal, NULL)) AS one_side"),
         F.expr("min_by(plz, if(start > end, ordinal, NULL)) AS other_side"),
     )
@@ -73,26 +81,37 @@ def postcode_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     See :func:`compare_editions` for the columns.
     """
     in_use = bounding_boxes(read_table(spark, data_dir, "postcode_areas"))
-    return compare_editions(in_use, areas_from_layer(read_table(spark, data_dir, "shape_files"), POSTCODE_LAYER))
+    newer = require_postcodes(scan_layer(read_table(spark, data_dir, "shape_files"), POSTCODE_LAYER))
+    return compare_editions(in_use, newer)
 
 
 def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per ``plz`` of either edition, with its areas and residents in both.
 
-    ``change`` is ``added``, ``removed``, ``moved`` or ``unchanged``. ``shift_degrees`` is the farthest
-    that an edge of the box around all of the postcode's areas has moved.
+    ``change`` is the first that applies of:
+
+    * ``added`` or ``removed``;
+    * ``moved``: its set of boxes differs;
+    * ``contested``: the parts of them that earlier boxes of other postcodes take differ, by order or by shape;
+    * ``unchanged``: no point gains or loses this postcode.
+
+    ``shift_degrees`` is the farthest that an edge of the box around all of the postcode's areas has moved.
     """
 
     def per_postcode(areas: DataFrame, edition: str) -> DataFrame:
         box = F.struct(*(F.expr(f"{bound[1:]}({bound}) AS {bound}") for bound in BOUNDS))
-        return areas.groupBy("plz").agg(
+        totals = areas.groupBy("plz").agg(
             F.count("*").alias(f"{edition}_areas"), F.sum("residents").alias(f"{edition}_residents"), box.alias(edition)
         )
+        boxes = store(areas.where(is_box()).groupBy("plz", *BOUNDS).agg(F.min("ordinal").alias("ordinal")))
+        described = totals.join(_digests(boxes, f"{edition}_boxes"), "plz", "left")
+        return described.join(_digests(_lost_parts(boxes), f"{edition}_losses"), "plz", "left")
 
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
-        .when(F.col("old") != F.col("new"), "moved")
+        .when(F.expr("NOT old_boxes <=> new_boxes"), "moved")
+        .when(F.expr("NOT old_losses <=> new_losses"), "contested")
         .otherwise("unchanged")
     )
     both = per_postcode(old, "old").join(per_postcode(new, "new"), "plz", "full")
@@ -105,3 +124,43 @@ def compare_editions(old: DataFrame, new: DataFrame) -> DataFrame:
         "old_residents",
         "new_residents",
     )
+
+
+def _cut_at_vertices(edges: DataFrame) -> DataFrame:
+    """The first owner's copy of each edge, in pieces from one vertex of any area on it to the next."""
+    first = best_per_key(edges.where("start <> end").withColumn("rank", -F.col("ordinal")), ["start", "end"], ["rank"])
+    first = store(first.drop("rank"))
+    bounds = {
+        f"{axis}{bound}": pick(f"start.{coordinate}", f"end.{coordinate}") + margin
+        for axis, coordinate in (("x", "lon"), ("y", "lat"))
+        for bound, pick, margin in (("min", F.least, -ON_EDGE_DEGREES), ("max", F.greatest, ON_EDGE_DEGREES))
+    }
+    vertices = first.selectExpr("inline(array(start, end))").distinct()
+    near = BoxIndex(first.withColumns(bounds), "start", "end").all_matches(vertices).select("box.*", "lon", "lat")
+    run_x, run_y = F.expr("end.lon - start.lon"), F.expr("end.lat - start.lat")
+    x, y = F.expr("lon - start.lon"), F.expr("lat - start.lat")
+    along = x * run_x + y * run_y
+    is_on_line = F.abs(x * run_y - y * run_x) <= ON_EDGE_DEGREES * F.hypot(run_x, run_y)
+    stops = near.where(is_on_line & along.between(0, run_x * run_x + run_y * run_y))
+    stop = F.struct("lon", "lat")
+    following = F.lead(stop).over(Window.partitionBy("start", "end").orderBy(along, "lon", "lat"))
+    pieces = stops.select("ordinal", "plz", stop.alias("from"), following.alias("to"))
+    return pieces.toDF("ordinal", "plz", "start", "end").dropna()
+
+
+def _lost_parts(boxes: DataFrame) -> DataFrame:
+    """Each box with each ``part`` of it that an earlier box of another postcode covers."""
+    first = F.min_by(F.struct("ordinal", "plz"), "ordinal").alias("first")
+    shapes = store(boxes.groupBy(*BOUNDS).agg(first).select("first.*", *BOUNDS))
+    own = F.struct(*BOUNDS)
+    repeats = boxes.join(shapes, "ordinal", "left_anti").select("plz", *BOUNDS, own.alias("part"))
+    rivals = shapes.select(F.col("ordinal").alias("earlier"), F.struct("plz", *BOUNDS).alias("rival"))
+    pairs = overlapping_pairs(shapes).join(rivals, "earlier").join(shapes, F.expr("later = ordinal"))
+    common = ((F.greatest if "min" in bound else F.least)(bound, f"rival.{bound}").alias(bound) for bound in BOUNDS)
+    return pairs.where("plz <> rival.plz").select("plz", *BOUNDS, F.struct(*common).alias("part")).union(repeats)
+
+
+def _digests(rows: DataFrame, name: str) -> DataFrame:
+    """Per ``plz``, a hash of the set of its rows, whatever their ordinals."""
+    different = rows.drop("ordinal").distinct()
+    return different.groupBy("plz").agg(F.bit_xor(F.xxhash64(*different.columns)).alias(name))

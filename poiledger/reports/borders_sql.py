@@ -27,7 +27,21 @@ GROUP BY ordinal, postcode_areas.plz
 """
 
 POSTCODE_NEIGHBOURS = f"""WITH {_EDGES},
-owners AS (SELECT a, b, arg_min(plz, ordinal) AS plz FROM edges WHERE a <> b GROUP BY ALL)
+runs AS (
+    SELECT DISTINCT *, b.lon - a.lon AS dx, b.lat - a.lat AS dy,
+           least(a.lon, b.lon) - 1e-7 AS west, greatest(a.lon, b.lon) + 1e-7 AS east,
+           unnest(range(floor(least(a.lat, b.lat) * 16)::int - 1, floor(greatest(a.lat, b.lat) * 16)::int + 2)) AS band
+    FROM edges WHERE a <> b
+),
+vertices AS (SELECT DISTINCT a AS stop, floor(a.lat * 16)::int AS band FROM edges),
+stops AS (
+    SELECT *, (stop.lon - a.lon) * dx + (stop.lat - a.lat) * dy AS along
+    FROM runs JOIN vertices USING (band)
+    WHERE stop.lon BETWEEN west AND east AND along BETWEEN 0 AND dx * dx + dy * dy
+      AND abs((stop.lon - a.lon) * dy - (stop.lat - a.lat) * dx) <= 1e-7 * sqrt(dx * dx + dy * dy)
+),
+pieces AS (SELECT ordinal, plz, stop, lead(stop) OVER (PARTITION BY ordinal, a, b ORDER BY along) AS next FROM stops),
+owners AS (SELECT stop AS a, next AS b, arg_min(plz, ordinal) AS plz FROM pieces WHERE next IS NOT NULL GROUP BY ALL)
 SELECT own.plz, other.plz AS neighbour_plz, sum({metres("own.a", "own.b")}) AS border_m
 FROM owners own JOIN owners other ON own.a = other.b AND own.b = other.a AND own.plz <> other.plz
 GROUP BY ALL

@@ -12,10 +12,14 @@ from poiledger.filesystem import Folder
 
 TAGS = "array<struct<k: string, v: string>>"
 RINGS = "array<array<struct<lon: double, lat: double>>>"
+FILE_SCHEMA = "file_path string, inbox string, arrived_at timestamp, xml_text string"
+BOX_BOUNDS = "xmin double, ymin double, xmax double, ymax double"
 
 SCHEMAS = {
     # One row per delivered change file, with its whole text.
-    "change_files": "file_path string, inbox string, arrived_at timestamp, xml_text string",
+    "change_files": FILE_SCHEMA,
+    # The same for a second feed, which has ways together with their nodes.
+    "way_files": FILE_SCHEMA,
     # One row per delivery of a node version; rows equal in node and version are copies.
     "node_changes": (
         "node_id bigint, node_version bigint, datatype string, changeset_id bigint, edited_at timestamp,"
@@ -28,14 +32,17 @@ SCHEMAS = {
     ),
     # Postcode polygons and postcode boxes; the lowest ordinal wins where they compete.
     "postcode_areas": f"ordinal bigint, plz string, town string, residents bigint, rings {RINGS}",
-    "postcode_boxes": "ordinal bigint, plz string, xmin double, ymin double, xmax double, ymax double",
+    "postcode_boxes": f"ordinal bigint, plz string, {BOX_BOUNDS}",
     # One row per file of a shapefile layer.
     "shape_files": "file_name string, file_bytes binary",
     # The amenity values that make a node a POI.
     "poi_amenities": "amenity string",
+    # Time zones and holiday calendars by box, the lowest ordinal first, and each calendar's days of kind PH or SH.
+    "calendar_areas": f"ordinal bigint, time_zone string, calendar_id bigint, {BOX_BOUNDS}",
+    "calendar_holidays": "calendar_id bigint, kind string, holiday date",
 }
 
-MAX_AMENITY_ROWS = 100_000
+MAX_AMENITIES = 100_000
 MIN_SPLIT_BYTES = 4 * 2**20
 
 
@@ -61,22 +68,22 @@ def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFra
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def read_change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``change_files``, spread over all cores for parsing.
+def read_change_texts(spark: SparkSession, data_dir: str, name: str = "change_files") -> DataFrame:
+    """A table of change files, spread over all cores for parsing.
 
     XML shrinks so much in Parquet that a table of one small file still holds a lot of work.
     A larger table is read as it is, without a shuffle.
     """
-    files = read_table(spark, data_dir, "change_files")
+    files = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, f"{data_dir}/change_files.parquet").size() < cores * MIN_SPLIT_BYTES:
+    if Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * MIN_SPLIT_BYTES:
         return files.repartition(cores, "file_path")
     return files
 
 
 def read_amenities(spark: SparkSession, data_dir: str) -> list[str]:
     """The configured amenity values. They are a setting and become a literal in the plan."""
-    rows = read_table(spark, data_dir, "poi_amenities").take(MAX_AMENITY_ROWS + 1)
-    if len(rows) > MAX_AMENITY_ROWS:
-        raise ValueError(f"poi_amenities has over {MAX_AMENITY_ROWS} rows, which is no list of amenity kinds")
-    return sorted({row.amenity for row in rows})
+    rows = read_table(spark, data_dir, "poi_amenities").distinct().take(MAX_AMENITIES + 1)
+    if len(rows) > MAX_AMENITIES:
+        raise ValueError(f"poi_amenities has over {MAX_AMENITIES} different values, which is no list of amenity kinds")
+    return sorted(row.amenity for row in rows)

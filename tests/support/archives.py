@@ -1,13 +1,14 @@
 """Small archives that are made up for the tests: one full of odd rows, and one without any rows."""
 
 import random
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support.files import change_xml, node_xml, rectangle, shapefile_layer, tags_xml
+from tests.support.files import change_xml, node_xml, rectangle, shapefile_layer, tags_xml, way_xml
 
 START = datetime(2024, 9, 1, tzinfo=UTC)
 HOT_NODE, HOT_CHANGESET = 7, 1
@@ -16,14 +17,18 @@ _LONG, _DOUBLE, _TEXT, _INSTANT = pa.int64(), pa.float64(), pa.string(), pa.time
 _VERSION = {"node_id": _LONG, "node_version": _LONG, "changeset_id": _LONG, "edited_at": _INSTANT}
 _STATE = {"lon": _DOUBLE, "lat": _DOUBLE, "tags": pa.list_(pa.struct({"k": _TEXT, "v": _TEXT}))}
 _RINGS = pa.list_(pa.list_(pa.struct({"lon": _DOUBLE, "lat": _DOUBLE})))
+_BOUNDS = dict.fromkeys(("xmin", "ymin", "xmax", "ymax"), _DOUBLE)
 _COLUMNS = {
     "change_files": {"file_path": _TEXT, "inbox": _TEXT, "arrived_at": _INSTANT, "xml_text": _TEXT},
+    "way_files": {"file_path": _TEXT, "inbox": _TEXT, "arrived_at": _INSTANT, "xml_text": _TEXT},
     "node_changes": {**_VERSION, "datatype": _TEXT, "published_at": _INSTANT, **_STATE},
     "base_nodes": {**_VERSION, **_STATE},
     "postcode_areas": {"ordinal": _LONG, "plz": _TEXT, "town": _TEXT, "residents": _LONG, "rings": _RINGS},
-    "postcode_boxes": {"ordinal": _LONG, "plz": _TEXT, **dict.fromkeys(("xmin", "ymin", "xmax", "ymax"), _DOUBLE)},
+    "postcode_boxes": {"ordinal": _LONG, "plz": _TEXT, **_BOUNDS},
     "shape_files": {"file_name": _TEXT, "file_bytes": pa.binary()},
     "poi_amenities": {"amenity": _TEXT},
+    "calendar_areas": {"ordinal": _LONG, "time_zone": _TEXT, "calendar_id": _LONG, **_BOUNDS},
+    "calendar_holidays": {"calendar_id": _LONG, "kind": _TEXT, "holiday": pa.date32()},
 }
 
 _AREAS = [
@@ -100,6 +105,7 @@ def write_odd_archive(folder: Path) -> str:
         postcode_boxes=_boxes(chance),
         shape_files=list(_shape_files().items()),
         poi_amenities=[("bank",), ("atm",), ("cafe",), ("cafe",), ("pharmacy",), ("arts_center",)],
+        way_files=_way_files(chance),
     )
 
 
@@ -200,6 +206,32 @@ def _change_files(chance: random.Random) -> list[tuple]:
     ]
 
 
+def _way_files(chance: random.Random) -> list[tuple]:
+    """Outlines through a few nodes that move and go, with clocks that do not follow the versions."""
+
+    def versions() -> Iterator[tuple[str, dict]]:
+        for version in range(1, chance.randint(2, 4)):
+            instant = f"2024-09-0{chance.randint(1, 5)}T10:00:00Z"
+            yield chance.choice(["create", *["modify"] * 8, "delete"]), {"version": version, "timestamp": instant}
+
+    blocks = []
+    for node_id in range(30):
+        for action, attributes in versions():
+            lon, lat = (round(middle + chance.uniform(-0.004, 0.004), 7) for middle in (10.75, 50.75))
+            blocks.append(f"<{action}>{node_xml(node_id, {}, lon=lon, lat=lat, **attributes)}</{action}>")
+    for way_id in range(40):
+        for action, attributes in versions():
+            refs = chance.sample([*range(31), "x"], chance.randint(2, 5))
+            tags = [("building", chance.choice(["yes", "yes", "", "no"])), *(_state(chance)["tags"] or [])]
+            way = way_xml(way_id, refs + refs[: chance.choice([0, 1, 1, 1])], tags, **attributes)
+            blocks.append(f"<{action}>{way}</{action}>")
+    chance.shuffle(blocks)
+    texts = [f"<osmChange>{''.join(blocks[start::5])}</osmChange>" for start in (0, 1, 2, 3, 4, 4)]
+    # The last two are damaged on purpose.
+    texts += [texts[0][:-9], change_xml(node_xml(1, {}, version=9), node_xml(2, {}, lat=None), action="delete")]
+    return [(f"outline/s/{number}.osc", "outline", START, text) for number, text in enumerate(texts)]
+
+
 def _shape_files() -> dict[str, bytes]:
     west, east = [rectangle(10.0, 50.0, 10.75, 51.5)], [rectangle(11.0, 50.0, 12.0, 51.0)]
     newer = [("11111", "Fort", 1), ("01067", "Müßiggang", 950), ("02222", None, None), ("30159", "Eckdorf", 0)]

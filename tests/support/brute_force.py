@@ -143,7 +143,7 @@ def elements(text: str) -> list[Element] | None:
             _local_name(child),
             child.attrib,
             [(tag.get("k"), tag.get("v")) for tag in child if _local_name(tag) == "tag"],
-            [member.get("ref") for member in child if _local_name(member) == "nd"],
+            [member.get("ref") for member in child if _local_name(member) in ("nd", "member")],
         )
         for block in root
         for child in block

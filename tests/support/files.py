@@ -38,6 +38,12 @@ def node_xml(node_id, tags=(("shop", "bakery"),), **changed) -> str:
     return f"<node {written}>{tags_xml(tags)}</node>"
 
 
+def way_xml(way_id, refs: Iterable, tags, **changed) -> str:
+    """A sound way through the nodes ``refs``, unless ``changed`` says otherwise."""
+    start = node_xml(way_id, {}, lon=None, lat=None, **changed).removeprefix("<node").removesuffix("</node>")
+    return f"<way{start}{''.join(f'<nd ref={quoteattr(str(ref))}/>' for ref in refs)}{tags_xml(tags)}</way>"
+
+
 def change_xml(*elements: str, action: str = "create") -> str:
     return f"<osmChange><{action}>{''.join(elements)}</{action}></osmChange>"
 

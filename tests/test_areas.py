@@ -4,12 +4,12 @@ from collections import defaultdict
 
 import pytest
 
-from poiledger.operators.areas import InvalidAreasError, read_areas
+from poiledger.operators.areas import InvalidAreasError, postcode_index, read_areas, scan_areas
 from poiledger.plans.area_tables import area_key_check, load_area_table, load_shapes, vertices_of
-from poiledger.reports.borders import postcode_edition_diff
+from poiledger.reports.borders import compare_editions, postcode_edition_diff, postcode_neighbours
 from tests.support import brute_force, golden
-from tests.support.archives import read_rows
-from tests.support.files import save_files, shapefile_layer
+from tests.support.archives import read_rows, write_archive
+from tests.support.files import rectangle, save_files, shapefile_layer
 from tests.support.frames import BOX_SCHEMA, assert_rows, frame
 
 
@@ -64,6 +64,14 @@ def test_an_area_without_a_text_postcode_is_refused(spark, tmp_path, row, field,
     with pytest.raises(InvalidAreasError, match=message):
         load_area_table(spark, f"{folder}/areas.shp", f"{folder}/table")
     assert not (tmp_path / "table").exists()
+    with pytest.raises(InvalidAreasError, match=message):
+        postcode_index(scan_areas(spark, f"{folder}/areas.shp"))
+
+
+def test_an_unknown_encoding_stops_the_check_of_no_layer(spark, tmp_path):
+    files = {**shapefile_layer("good", [None], [("1", "", 1)]), **shapefile_layer("odd", [None], [(" ", "", 1)])}
+    archive = write_archive(tmp_path, shape_files=list((files | {"odd.cpg": b"no such code page"}).items()))
+    assert_rows(area_key_check(spark, archive), [("good", 1, 0, 1, "ok"), ("odd", 1, 1, 1, "blank_key")])
 
 
 def test_a_table_with_numeric_postcodes_is_refused(spark, tmp_path):
@@ -99,6 +107,7 @@ def test_an_unreadable_part_is_an_error(spark, tmp_path, name, content, message)
 def test_editions_are_compared_by_postcode(spark, odd_dir):
     expected = [
         ("01067", "moved", 1.25, 2, 1, 900, 950),
+        # Both of its old areas had the one box that it has now, and no earlier box takes a part of that.
         ("30159", "unchanged", 0.0, 2, 1, 0, 0),
         ("01070", "removed", None, 1, 0, 1, None),
         ("02222", "added", None, 0, 1, None, None),
@@ -118,3 +127,24 @@ def test_the_comparison_accounts_for_every_area(spark, sample_dir):
         counts[record.fields["plz"]][1] += 1
     compared = postcode_edition_diff(spark, sample_dir).select("plz", "old_areas", "new_areas")
     assert_rows(compared, [(plz, *both) for plz, both in counts.items()])
+
+
+def test_a_postcode_is_unchanged_only_if_it_keeps_its_points(spark):
+    a, b, apart = ("A", 0.0, 0.0, 2.0, 2.0), ("B", 1.0, 1.0, 3.0, 3.0), ("C", 8.0, 8.0, 9.0, 9.0)
+    halves, whole = [("D", 5.0, 0.0, 5.5, 1.0), ("D", 6.5, 0.0, 7.0, 1.0)], ("D", 5.0, 0.0, 7.0, 1.0)
+    twins = [(plz, 20.0, 0.0, 21.0, 1.0) for plz in "EF"]
+    old, new = (
+        frame(spark, [(ordinal, *box, 0) for ordinal, box in enumerate(boxes)], f"{BOX_SCHEMA}, residents bigint")
+        for boxes in ([a, b, apart, *halves, *twins], [apart, b, a, whole, *twins[::-1]])
+    )
+    expected = [*((plz, "contested") for plz in "ABEF"), ("C", "unchanged"), ("D", "moved")]
+    assert_rows(compare_editions(old, new).select("plz", "change"), expected)
+
+
+def test_a_long_side_borders_on_two_short_ones(spark, tmp_path):
+    rings = {"long": (0.0, 0.0, 1.0, 2.0), "south": (1.0, -0.5, 2.0, 1.0), "north": (1.0, 1.5, 2.0, 2.0)}
+    areas = [(ordinal, plz, None, None, [rectangle(*box)]) for ordinal, (plz, box) in enumerate(rings.items())]
+    degree = brute_force.metres(0, 0, 0, 1)
+    pairs = [("long", "south", degree), ("long", "north", degree / 2)]
+    neighbours = postcode_neighbours(spark, write_archive(tmp_path, postcode_areas=areas))
+    assert_rows(neighbours, pairs + [(other, own, metres) for own, other, metres in pairs])

@@ -56,11 +56,30 @@ def test_each_point_gets_the_first_box_that_holds_it(spark, bounds, points):
 
 
 @pytest.mark.parametrize("order", ["random", "smallest first"])
-def test_splitting_crowded_cells_changes_no_match(spark, order):
+def test_splitting_crowded_cells_changes_no_match(spark, no_broadcast, order):
     points = [*points_around_the_pile(), (1, None, 0.0), (2, -0.0, 0.0), (2, 0.0, 0.0), (2, 0.0, 0.0)]
     assert_first_matches(spark, pile(order), points, crowded_boxes=1)
 
 
+def test_a_crowded_cell_sends_only_its_own_points_through_a_shuffle(spark, monkeypatch):
+    def counting(index, points, *coordinates, match=BoxIndex._match_by_shuffle):
+        shuffled.append(points.count())
+        return match(index, points, *coordinates)
+
+    shuffled = []
+    monkeypatch.setattr(BoxIndex, "_match_by_shuffle", counting)
+    boxes = numbered_boxes([*((0.0, 0.0, 0.6 + step / 1_000, 0.9) for step in range(300)), (5.0, 5.0, 5.9, 5.9)])
+    assert_first_matches(spark, boxes, [(1, 0.5, 0.5), (2, 0.89, 0.5), (3, 0.95, 0.5), (4, 5.5, 5.5), (5, None, None)])
+    assert shuffled == [2]
+
+
+def test_piles_of_points_are_spread_without_changing_a_match(spark, no_broadcast, short_segments):
+    points = [(1, 0.0, 0.0)] * 30 + [(2, None, None)] * 30 + [(3, 9.0, 9.0)] * 30 + [(4, 0.5, 0.5)]
+    index = BoxIndex(frame(spark, [(7, "P", 0.0, 0.0, 1.0, 1.0)], BOX_SCHEMA))
+    matched = index.first_match(frame(spark, points, NODE_SCHEMA).repartition(5))
+    assert_rows(matched, [(*point, *((7, "P") if point[0] in (1, 4) else (None, None))) for point in points])
+
+
 def test_without_boxes_nothing_matches(spark):
     assert_first_matches(spark, [], [(1, 0.0, 0.0)])
 

@@ -11,9 +11,9 @@ from poiledger.plans.backfill import Backfill
 from poiledger.plans.compaction import CompactLog, NotALogError
 from poiledger.plans.reassignment import PostcodedPois, postcode_reassignment
 from poiledger.plans.snapshots import NodeSnapshot, poi_current_table
-from poiledger.sources.tables import SCHEMAS, read_table
+from poiledger.sources.tables import MAX_AMENITIES, SCHEMAS, read_amenities, read_table
 from tests.support import brute_force, golden
-from tests.support.archives import edit
+from tests.support.archives import edit, write_archive
 from tests.support.files import files_below
 from tests.support.frames import assert_rows, frame
 
@@ -103,3 +103,7 @@ def test_a_new_edition_updates_exactly_the_pois_that_it_changes(spark, data_dir,
 
     assert_rows(postcode_reassignment(spark, data_dir, str(tmp_path)), changed)
     assert_rows(PostcodedPois(spark, str(tmp_path)).table.read().select("node_id", "plz", "country", "edition"), stored)
+
+
+def test_repeats_in_the_amenity_list_change_nothing(spark, tmp_path):
+    assert read_amenities(spark, write_archive(tmp_path, poi_amenities=[("bank",)] * (MAX_AMENITIES + 1))) == ["bank"]
