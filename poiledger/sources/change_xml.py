@@ -1,24 +1,26 @@
 """Decoding osmChange XML in a text column with Spark's own XML parser.
 
 A document is a root with ``create``, ``modify`` and ``delete`` blocks in any number and order.
-Blocks hold nodes, ways and relations, and those hold tags. Elements match by local name.
-Attributes stay text here, because a bad number matters only on a node that is kept.
+Blocks hold nodes, ways and relations, and those hold tags. Elements match by their exact local name
+and attributes by their exact name. Attributes stay text here, because a bad number matters only on a
+node that is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poiledger.sources.tables import TAGS
-
 ACTIONS = ("create", "modify", "delete")
 ELEMENT_TYPES = ("node", "way", "relation")
 NODE_ATTRIBUTES = ("id", "version", "changeset", "timestamp", "lon", "lat")
+CHILD_ATTRIBUTES = {"nd": ("ref",), "member": ("type", "ref", "role"), "tag": ("k", "v")}
 
 XML_OPTIONS = {
+    # No element's name can start with this, so none can pass for an attribute.
+    "attributePrefix": "@",
     "ignoreNamespace": "true",
     "ignoreSurroundingSpaces": "false",
     "mode": "PERMISSIVE",
@@ -33,27 +35,52 @@ _START_TAG = r"""<([^\s/>]++)(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
 _CONTENT = r"(?:<(?![!?]|/\1\s*>)[^<]*|[^<]+|<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>)*+"
 SINGLE_ROOT = rf"(?s)\A{_PROLOG}{_START_TAG}(?:/>|>{_CONTENT}</\1\s*>){_ASIDES}\z"
 
+# Spark ignores the case of names, unless the session says otherwise, and the prefixes of attributes. All names
+# that count are in small letters, so this pattern finds all others, to be renamed out of the way. It walks
+# through a tag attribute by attribute, and so never looks inside a value.
+_NAME = r"""[^\s<>/="'!?\]]++(?<!--)"""
+_VALUE = r"""\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
+_OTHER_ELEMENT = rf"</?+(?!(?:[^\s<>/:]++:)?+[a-z]++[\s/>]){_NAME}"
+_OTHER_ATTRIBUTE = rf"(?:<{_NAME}|\G(?!\A)(?:{_VALUE})?+)(?:\s++[a-z]++{_VALUE})*+\s++{_NAME}(?=\s*+=)"
+OTHER_NAME = f"{_OTHER_ELEMENT}|{_OTHER_ATTRIBUTE}"
+
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, with_elements: bool = False) -> DataFrame:
     """Replace ``xml_text`` by ``nodes``, the array of all nodes in blocks; null if malformed.
 
     A node has ``datatype`` (its block's name), ``node_no`` (its position from 1 among the file's
     nodes of that datatype), a ``raw_<name>`` for each attribute, and ``tags``.
+
+    ``with_elements`` adds ``elements``: all nodes, ways and relations, each with ``element_type``,
+    ``datatype``, the raw attributes, and its children as ``nds``, ``members`` and ``tags``.
     """
 
     def nodes_of(action: str) -> Column:
         return F.transform(
-            _children(action, "node"),
+            _in_blocks(action, "node"),
             lambda node, index: F.struct(
+                F.lit(action).alias("datatype"), (index + 1).alias("node_no"), *_raw(node), _children(node, "tag")
+            ),
+        )
+
+    def elements_of(action: str, kind: str) -> Column:
+        return F.transform(
+            _in_blocks(action, kind),
+            lambda element: F.struct(
+                F.lit(kind).alias("element_type"),
                 F.lit(action).alias("datatype"),
-                (index + 1).alias("node_no"),
-                *(node[f"_{name}"].alias(f"raw_{name}") for name in NODE_ATTRIBUTES),
-                _tags(node).alias("tags"),
+                *_raw(element),
+                *(_children(element, name) for name in CHILD_ATTRIBUTES),
             ),
         )
 
+    if with_elements:
+        elements = F.concat(*(elements_of(action, kind) for action in ACTIONS for kind in ELEMENT_TYPES))
+        documents = _parse(files, ELEMENT_TYPES, NODE_ATTRIBUTES, CHILD_ATTRIBUTES).withColumn("elements", elements)
+    else:
+        documents = _parse(files, ["node"], NODE_ATTRIBUTES)
     nodes = F.when(F.col("document").isNotNull(), F.concat(*map(nodes_of, ACTIONS)))
-    return _parse(files, ["node"], NODE_ATTRIBUTES).withColumn("nodes", evaluated_once(nodes)).drop("document")
+    return documents.withColumn("nodes", evaluated_once(nodes)).drop("document")
 
 
 def decode_nodes(files: DataFrame) -> DataFrame:
@@ -61,28 +88,6 @@ def decode_nodes(files: DataFrame) -> DataFrame:
     return decode_files(files).select("*", F.inline("nodes")).drop("nodes")
 
 
-def decode_ways(files: DataFrame) -> DataFrame:
-    """One row per way in a block of a well-formed file, beside the file's other columns.
-
-    A way has ``datatype``, ``raw_id``, ``raw_version``, ``raw_refs`` (the ids of its nodes) and ``tags``.
-    """
-
-    def ways_of(action: str) -> Column:
-        return F.transform(
-            _children(action, "way"),
-            lambda way: F.struct(
-                F.lit(action).alias("datatype"),
-                way["_id"].alias("raw_id"),
-                way["_version"].alias("raw_version"),
-                F.coalesce(way["nd"]["_ref"], F.array()).alias("raw_refs"),
-                _tags(way).alias("tags"),
-            ),
-        )
-
-    documents = _parse(files, ["way"], ["id", "version"], "nd: array<struct<_ref: string>>")
-    return documents.select("*", F.inline(F.concat(*map(ways_of, ACTIONS)))).drop("document")
-
-
 def decode_elements(files: DataFrame) -> DataFrame:
     """One row per file, ``datatype`` and ``element_type`` that occur together.
 
@@ -92,7 +97,7 @@ def decode_elements(files: DataFrame) -> DataFrame:
         F.struct(
             F.lit(action).alias("datatype"),
             F.lit(kind).alias("element_type"),
-            F.transform(_children(action, kind), _tags).alias("tag_lists"),
+            F.transform(_in_blocks(action, kind), lambda element: _children(element, "tag")).alias("tag_lists"),
         )
         for action in ACTIONS
         for kind in ELEMENT_TYPES
@@ -106,13 +111,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _parse(files: DataFrame, element_types: Sequence[str], attributes: Sequence[str], *children: str) -> DataFrame:
+def _parse(
+    files: DataFrame, element_types: Sequence[str], attributes: Sequence[str], children: Iterable[str] = ("tag",)
+) -> DataFrame:
     """Replace ``xml_text`` by ``document``, which is null unless the text is well-formed."""
-    tags = "tag: array<struct<_k: string, _v: string>>"
-    fields = ", ".join([*(f"_{name}: string" for name in attributes), tags, *children])
+    lists = (f"{name}: array<struct<{_texts(CHILD_ATTRIBUTES[name], '@')}>>" for name in children)
+    fields = ", ".join([_texts(attributes, "@"), *lists])
     block = ", ".join(f"{kind}: array<struct<{fields}>>" for kind in element_types)
     schema = "".join(f"`{action}` array<struct<{block}>>, " for action in ACTIONS) + "corrupt string"
-    parsed = F.when(F.col("xml_text").rlike(SINGLE_ROOT), F.from_xml("xml_text", schema, XML_OPTIONS))
+    unambiguous = F.regexp_replace("xml_text", OTHER_NAME, "$0_")
+    parsed = F.when(F.col("xml_text").rlike(SINGLE_ROOT), F.from_xml(unambiguous, schema, XML_OPTIONS))
     return (
         files.withColumn("parsed", evaluated_once(parsed))
         .withColumn("document", F.expr("if(parsed.corrupt IS NULL, parsed, NULL)"))
@@ -120,10 +128,19 @@ def _parse(files: DataFrame, element_types: Sequence[str], attributes: Sequence[
     )
 
 
-def _children(action: str, kind: str) -> Column:
+def _in_blocks(action: str, kind: str) -> Column:
     """The elements of one kind over all blocks of one action, in document order."""
     return F.expr(f"coalesce(flatten(array_compact(document.`{action}`.{kind})), array())")
 
 
-def _tags(element: Column) -> Column:
-    return F.coalesce(element["tag"].cast(TAGS), F.array())
+def _raw(element: Column) -> list[Column]:
+    return [element[f"@{name}"].alias(f"raw_{name}") for name in NODE_ATTRIBUTES]
+
+
+def _children(element: Column, name: str) -> Column:
+    listed = element[name].cast(f"array<struct<{_texts(CHILD_ATTRIBUTES[name])}>>")
+    return F.coalesce(listed, F.array()).alias(f"{name}s")
+
+
+def _texts(names: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f"`{prefix}{name}`: string" for name in names)

@@ -8,6 +8,7 @@ import pytest
 from poiledger.functions.tags import DEFAULT_AMENITIES
 from poiledger.operators.validation import check_files, screen_files
 from poiledger.reports.feed import change_file_validation, change_node_decode, skipped_element_census
+from poiledger.session import using_settings
 from poiledger.sources.change_xml import decode_nodes
 from tests.support import brute_force, golden
 from tests.support.archives import START, write_archive
@@ -49,6 +50,11 @@ VERDICTS = {
         "incomplete way": change_xml('<way><nd/><tag k="shop"/></way><relation/>', NODE),
         "references": with_children('<tag k="sh&#111;p" v="&lt;&#x1F968;&#10;&amp;"/>'),
         "blank values": change_xml(node_xml(" 1 ", {"": "", " ": " ", "a": "null"}, lon="", lat="NaN")),
+        "prefixed attribute last": SOUND.replace(" version=", ' xmlns:x="urn:example" x:id="9" x:lon="9" version='),
+        "prefixed attribute first": SOUND.replace("<node ", '<node xmlns:id="urn:example" id:id = "9" '),
+        "capitals in a block's name": f"<osmChange><Create><node/></Create><create>{NODE}</create></osmChange>",
+        "capitals in other names": change_xml('<NODE/><Way ID="1"/>', NODE.replace("<tag ", '<Tag/><tag K="x" ')),
+        "markup in a value": with_children("""<tag k="shop" v='a X:id="9" &lt;B>'/><!-- <A--><![CDATA[<B]]>"""),
         "latitude out of range": change_xml(node_xml(-1, lat="95.5", timestamp="2024-02-29T23:59:59.123456789Z")),
     },
     "malformed": {
@@ -62,6 +68,7 @@ VERDICTS = {
         "text after the root": SOUND + "x",
         "late declaration": f' <?xml version="1.0"?>{SOUND}',
         "crossed tags": f"<osmChange><create>{NODE}</modify></osmChange>",
+        "end tag in other case": f"<osmChange><Create>{NODE}</create></osmChange>",
         "bare ampersand": with_children('<tag k="shop" v="A & B"/>'),
         "unknown entity": with_children('<tag k="shop" v="&nbsp;"/>'),
         "repeated attribute": with_children('<tag k="shop" k="name" v=""/>'),
@@ -70,6 +77,8 @@ VERDICTS = {
     },
     "missing_attribute": {
         **{f"no {name}": change_xml(NODE, node_xml(2, {}, **{name: None})) for name in brute_force.ATTRIBUTES},
+        **{f"only {name}": SOUND.replace(" id=", f" {name}=") for name in ("xml:id", "ID")},
+        "child in place of an attribute": change_xml(node_xml(None).replace("</node>", "<_id>1</_id></node>")),
         "bare node": change_xml(NODE, "<node/>"),
         "only a bare node": change_xml("<node/>"),
         "bare node with text": change_xml("<node>words</node>", NODE),
@@ -118,8 +127,10 @@ def test_verdicts(spark, verdict):
     assert [row for row in records(checked.select("file_path", "verdict")) if row["verdict"] != verdict] == []
 
 
-def test_nodes_and_their_ordered_tags_equal_those_of_another_parser(spark):
-    assert_rows(decode_nodes(as_files(spark, DOCUMENTS)), raw_nodes(DOCUMENTS))
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_nodes_and_their_ordered_tags_equal_those_of_another_parser(spark, case_sensitive):
+    with using_settings(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        assert_rows(decode_nodes(as_files(spark, DOCUMENTS)), raw_nodes(DOCUMENTS))
 
 
 def test_randomly_damaged_files_fare_as_with_another_parser(spark):
