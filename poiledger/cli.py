@@ -40,7 +40,10 @@ INPUT_ERRORS = (RejectedFileError, InvalidAreasError, NotALogError, FileNotFound
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status. Bad settings end it before Spark starts."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if refused := [name for name in options.refuses if getattr(options.config, name)]:
+        parser.error(f"{options.run.__name__} cannot honour these settings: {', '.join(refused)}")
     try:
         return options.run(spark or build_session(), options) or 0
     except INPUT_ERRORS as error:
@@ -83,8 +86,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow an inbox and keep one growing log."""
     config = options.config
     job_type = PoiUpserts if options.current_pois else ExtractStream
-    job = job_type(spark, config.output_dir, config.load_areas(spark), config.rules())
-    job.start(config.input, interval=options.interval).awaitTermination()
+    modes = {"archive_dir": config.archive_dir, "strict": config.strict, "debug": config.debug}
+    job = job_type(spark, config.input, config.output_dir, config.load_areas(spark), config.rules(), **modes)
+    job.run(options.poll)
 
 
 def follow(spark: SparkSession, options: Namespace) -> None:
@@ -94,7 +98,7 @@ def follow(spark: SparkSession, options: Namespace) -> None:
         case "unique-changes":
             job = UniqueChanges(spark, output_dir, archive.areas, archive.amenities)
         case "hourly-counts":
-            job = HourlyCounts(spark, output_dir, archive.areas, archive.amenities, options.max_disorder)
+            job = HourlyCounts(spark, output_dir, archive.areas, archive.amenities)
         case "sessions":
             job = ChangesetSessions(spark, output_dir)
         case _:
@@ -181,16 +185,17 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(run: Callable[[SparkSession, Namespace], int | None], *shared: str) -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__, help=_summary(run), description=_summary(run))
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, refuses=())
         for name in shared:
             command.add_argument(name, **_SHARED_ARGUMENTS[name])
         return command
 
     add(extract, "config")
-    add(inboxes, "config", "--output")
-    add(quarantine, "config")
+    add(inboxes, "config", "--output").set_defaults(refuses=("archive_dir", "debug"))
+    add(quarantine, "config").set_defaults(refuses=("archive_dir", "strict", "debug"))
 
-    command = add(stream, "config", "--interval")
+    command = add(stream, "config")
+    command.add_argument("--poll", type=float, metavar="SECONDS", help="look again after each such pause, for ever")
     command.add_argument("--current-pois", action="store_true", help="keep a table of the current POIs instead")
 
     command = add(follow, "--interval")
@@ -198,7 +203,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("feed", help="the folder in which the edits arrive")
     command.add_argument("data_dir", help="the folder with the postcode areas and the amenity list")
     command.add_argument("output_dir", help="the folder for the job's tables, progress and state")
-    command.add_argument("--max-disorder", help="lets hourly-counts forget edits published longer ago, as '1 day'")
 
     command = add(compact)
     command.add_argument("output_dir", help="the folder that the runs wrote to")

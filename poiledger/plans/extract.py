@@ -15,9 +15,9 @@ from poiledger.archive import MapArchive
 from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules, log_rows
-from poiledger.operators.validation import OK, accepted, edits_in, file_report, screen_files
+from poiledger.operators.validation import OK, accepted, edits_in, screen_files
 from poiledger.sinks.datasets import publish
-from poiledger.sources.change_folder import ChangeFolder, Delivery
+from poiledger.sources.change_folder import ChangeFolder
 from poiledger.sources.tables import few_rows
 from poiledger.workspace import cached, new_folder
 
@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 DATASET_NAME = re.compile(r"extracts\d+\.parquet")
 ROWS_PER_FILE = 2_000_000
+FIRST_REJECTED = f"min(if(verdict = '{OK}', NULL, struct(file_path, verdict, faulty_node)))"
 OUTCOME_SCHEMA = "inbox string, file_count bigint, succeeded boolean, rows_written bigint, failed_file string"
 RUN_REPORT_SCHEMA = (
     "row_count bigint, sample_node_id bigint, sample_version bigint, sample_datatype string,"
@@ -59,7 +60,7 @@ class RejectedFileError(ValueError):
 
 
 def run_extract(
-    delivery: Delivery,
+    texts: DataFrame,
     areas: BoxIndex,
     output_dir: str,
     rules: LogRules = LogRules(),
@@ -70,23 +71,24 @@ def run_extract(
 ) -> ExtractRun:
     """Write the POI changes of the accepted files to a new ``extracts<epoch milliseconds>.parquet``.
 
-    The verdict on every file goes first to a dataset of the same name in ``report_dir``, by default
-    ``<output_dir>/_reports``. With ``strict``, one rejected file fails the run before any of the log
-    is written. Each file is parsed once, and its rows are never shuffled on the way to the log.
+    ``texts`` has ``file_path`` and ``xml_text``. The verdict on every file goes first to a dataset of the same
+    name in ``report_dir``, by default ``<output_dir>/_reports``. With ``strict``, one rejected file fails the
+    run before any of the log is written. Each file is parsed once, and its rows are never shuffled.
     """
-    output = Folder(delivery.texts.sparkSession, output_dir)
+    output = Folder(texts.sparkSession, output_dir)
     reports = Folder(output.spark, report_dir) if report_dir else output / "_reports"
     name = _unused_dataset_name(output, reports)
     verdicts, written = Observation(), Observation()
 
-    with cached(screen_files(delivery.texts, rules.amenities, "pois")) as screened:
+    with cached(screen_files(texts, rules.amenities, "pois")) as screened:
         files = publish(
-            file_report(screened, delivery.listing).observe(
+            screened.observe(
                 verdicts,
                 F.expr("count(*) AS files"),
                 F.expr(f"count(nullif(verdict, '{OK}')) AS rejected"),
-                F.expr(f"min(if(verdict = '{OK}', NULL, struct(file_path, verdict, faulty_node))) AS first"),
-            ),
+                F.expr(f"{FIRST_REJECTED} AS first"),
+                F.expr("zeroifnull(sum(array_size(pois))) AS pois"),
+            ).drop("pois"),
             reports / name,
         )
         file_count, rejected_count = verdicts.get["files"], verdicts.get["rejected"]
@@ -94,7 +96,9 @@ def run_extract(
             logger.warning("%d of %d files are rejected; see %s/%s", rejected_count, file_count, reports, name)
             if strict:
                 raise RejectedFileError(verdicts.get["first"], file_count)
-        log = log_rows(edits_in(_packed_for_writing(accepted(screened)), "pois"), areas, rules)
+        # Few of the bytes read are POIs, so each partition would give a tiny file.
+        parts = max(output.spark.sparkContext.defaultParallelism, verdicts.get["pois"] // ROWS_PER_FILE)
+        log = log_rows(edits_in(accepted(screened).coalesce(parts), "pois"), areas, rules)
         rows = publish(log.observe(written, F.count("*").alias("rows")), output / name)
 
     sample = None
@@ -115,11 +119,9 @@ def extract_inboxes(
     inboxes = Folder(spark, root)
     outcomes = []
     for inbox in inboxes.names():
-        if inbox.startswith(("_", ".")):
-            continue
-        delivery = ChangeFolder(spark, f"{inboxes}/{inbox}").read()
+        texts = ChangeFolder(spark, inboxes / inbox).read()
         try:
-            run = run_extract(delivery, areas, f"{output_dir}/{inbox}", rules, strict=True)
+            run = run_extract(texts, areas, f"{output_dir}/{inbox}", rules, strict=True)
             outcomes.append((inbox, run.file_count, True, run.row_count, None))
         except RejectedFileError as error:
             logger.error("Inbox %s: %s", inbox, error)
@@ -131,17 +133,11 @@ def extract_run_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Extract all archived change files in debug mode, and show the row count and the random row."""
     archive = MapArchive(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "extracts")
-    run = run_extract(Delivery(archive.change_texts()), archive.shapefile_areas, output_dir, archive.rules, debug=True)
+    run = run_extract(archive.change_texts(), archive.shapefile_areas, output_dir, archive.rules, debug=True)
     shown = (run.sample[name] if run.sample else None for name in ("nodeId", "version", "datatype", "nodeType", "plz"))
     return few_rows(spark, [(run.row_count, *shown)], RUN_REPORT_SCHEMA)
 
 
-def _packed_for_writing(files: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle. Few of the bytes read are POIs, so each would give a tiny file."""
-    (pois,) = files.agg(F.zeroifnull(F.sum(F.array_size("pois")))).first()
-    return files.coalesce(max(files.sparkSession.sparkContext.defaultParallelism, pois // ROWS_PER_FILE))
-
-
 def _unused_dataset_name(*folders: Folder) -> str:
     names = (f"extracts{milliseconds}.parquet" for milliseconds in count(time.time_ns() // 1_000_000))
     return next(name for name in names if not any((folder / name).exists() for folder in folders))

@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from poiledger.filesystem import Folder, arrow_uri
+from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules
-from poiledger.operators.validation import FILE_REPORT_SCHEMA, OK
+from poiledger.operators.validation import FILE_REPORT_SCHEMA
 from poiledger.plans.extract import DATASET_NAME, ExtractRun, run_extract
+from poiledger.sinks.file_archive import FileArchive, require_outside
 from poiledger.sources.change_folder import ChangeFolder
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class Inbox:
     """A folder of change files that runs empty into an archive, one run at a time.
@@ -35,11 +28,9 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, pattern: str, output_dir: str, archive_dir: str):
         self.files = ChangeFolder(spark, pattern)
-        self.output = Folder(spark, output_dir)
-        self.archive = Folder(spark, archive_dir)
-        for folder in (self.output, self.archive):
-            if f"{folder}/".startswith(f"{self.files.root}/"):
-                raise ValueError(f"{folder} must lie outside the inbox {self.files.root}")
+        self.output = require_outside(Folder(spark, output_dir), self.files)
+        self.archive = FileArchive(self.files, archive_dir)
+        self._reports, self._closed = self.archive.folder / "reports", self.archive.folder / "closed"
 
     def drain(self, areas: BoxIndex, rules: LogRules = LogRules(), **options: bool) -> ExtractRun | None:
         """Extract what the inbox holds and take it out. ``options`` are those of :func:`run_extract`."""
@@ -50,37 +41,17 @@ class Inbox:
     def extract(self, areas: BoxIndex, rules: LogRules = LogRules(), **options: bool) -> ExtractRun | None:
         """The first half of :meth:`drain`. Returns None for an empty inbox."""
         self.clear()
-        delivery = self.files.read()
-        if delivery.listing.isEmpty():
+        listing = self.files.list()
+        if not listing.file_count:
             return None
-        return run_extract(delivery, areas, self.output.path, rules, report_dir=f"{self.archive}/reports", **options)
+        texts = self.files.read(listing)
+        return run_extract(texts, areas, self.output.path, rules, report_dir=self._reports.path, **options)
 
     def clear(self) -> None:
         """Move the files of every published run that is not closed yet. A failed run's files stay."""
-        reported = filter(DATASET_NAME.fullmatch, (self.archive / "reports").names())
-        for run in sorted(set(reported) - set((self.archive / "closed").names())):
+        reported = filter(DATASET_NAME.fullmatch, self._reports.names())
+        for run in sorted(set(reported) - set(self._closed.names())):
             if (self.output / run).exists():
-                self._move_files_of(run)
-            (self.archive / f"closed/{run}").create()
-
-    def _move_files_of(self, run: str) -> None:
-        report = self.archive.spark.read.schema(FILE_REPORT_SCHEMA).parquet(f"{self.archive}/reports/{run}")
-        shelf = F.expr(f"if(verdict = '{OK}', 'consumed/{run}', 'rejected/{run}/' || verdict)")
-        inbox, archive = arrow_uri(self.files.root.uri), arrow_uri(self.archive.uri)
-        moves = report.select("file_path", F.concat_ws("/", shelf, "file_path").alias("target"))
-        # The list is short in bytes, but each row costs calls to the file system.
-        moves = moves.repartition(self.archive.spark.sparkContext.defaultParallelism, "file_path")
-        moves.mapInArrow(lambda batches: _move_files(batches, inbox, archive), moves.schema).count()
-
-
-def _move_files(batches: Iterator[pa.RecordBatch], inbox: str, archive: str) -> Iterator[pa.RecordBatch]:
-    """Move files inside a task. A target that exists was moved before, so a retry does no harm."""
-    files, inbox = fs.FileSystem.from_uri(inbox)
-    _, archive = fs.FileSystem.from_uri(archive)
-    for batch in batches:
-        for move in batch.to_pylist():
-            source, target = files.get_file_info([f"{inbox}/{move['file_path']}", f"{archive}/{move['target']}"])
-            if source.is_file and not target.is_file:
-                files.create_dir(target.path.rpartition("/")[0])
-                files.move(source.path, target.path)
-        yield batch
+                report = self.files.spark.read.schema(FILE_REPORT_SCHEMA).parquet(f"{self._reports}/{run}")
+                self.archive.shelve(report.withColumn("run", F.lit(run)))
+            (self._closed / run).create()

@@ -9,29 +9,28 @@ from poiledger.archive import MapArchive
 from poiledger.filesystem import Folder
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LogRules, log_rows
-from poiledger.operators.validation import MALFORMED, check_files, edits_in
+from poiledger.operators.validation import check_files, edits_in
 from poiledger.sinks.datasets import publishing
-from poiledger.sources.change_folder import Delivery
 from poiledger.workspace import cached, new_folder
 
 
-def run_with_quarantine(
-    delivery: Delivery, areas: BoxIndex, output_dir: str, rules: LogRules = LogRules()
-) -> DataFrame:
+def run_with_quarantine(texts: DataFrame, areas: BoxIndex, output_dir: str, rules: LogRules = LogRules()) -> DataFrame:
     """Publish four tables together in the new folder ``output_dir``, and return the last.
 
     * ``log``: the sound POIs, each with its ``file_path``;
     * ``bad_nodes``: the faulty nodes with their raw attributes and a ``reason``;
-    * ``malformed_files``: the whole text of each file that is no XML;
+    * ``malformed_files``: each file that is no XML, with its ``verdict`` and its text or, without one, ``raw_bytes``;
     * ``accounts``: per file, how many nodes were written, quarantined and skipped.
 
     The accounts are counted from the files, and the run fails unless the written tables agree.
     """
-    spark = delivery.texts.sparkSession
-    checked = check_files(delivery.texts.withColumn("original", F.col("xml_text")), rules.amenities).selectExpr(
+    spark = texts.sparkSession
+    if "raw_bytes" not in texts.columns:
+        texts = texts.withColumn("raw_bytes", F.lit(None).cast("binary"))
+    checked = check_files(texts.withColumn("original", F.col("xml_text")), rules.amenities).selectExpr(
         "file_path",
-        f"verdict = '{MALFORMED}' AS malformed",
-        f"if(verdict = '{MALFORMED}', original, NULL) AS xml_text",
+        "nodes IS NULL AS malformed",
+        "if(nodes IS NULL, struct(verdict, original AS xml_text, raw_bytes), NULL) AS whole_file",
         "bigint(array_size(pois)) AS written_rows",
         "bigint(array_size(faults)) AS quarantined_nodes",
         "bigint(array_size(nodes) - array_size(pois) - array_size(faults)) AS skipped_nodes",
@@ -43,11 +42,8 @@ def run_with_quarantine(
         bad_nodes = checked.select("file_path", F.inline("faults")).select("file_path", "node.*", "reason")
         bad_nodes.write.parquet(f"{staging}/bad_nodes")
 
-        files = checked.drop("pois", "faults")
-        if delivery.listing is not None:
-            files = delivery.listing.join(files, "file_path", "left").fillna({"malformed": True, "xml_text": ""})
-        files.where("malformed").select("file_path", "xml_text").write.parquet(f"{staging}/malformed_files")
-        accounts = _reconciled(files.drop("xml_text").fillna(0), staging)
+        checked.where("malformed").select("file_path", "whole_file.*").write.parquet(f"{staging}/malformed_files")
+        accounts = _reconciled(checked.drop("whole_file", "pois", "faults").fillna(0), staging)
         accounts.write.parquet(f"{staging}/accounts")
     return spark.read.schema(accounts.schema).parquet(f"{output_dir}/accounts")
 
@@ -59,7 +55,7 @@ def poi_extract_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     """
     archive = MapArchive(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "quarantine")
-    return run_with_quarantine(Delivery(archive.change_texts()), archive.shapefile_areas, output_dir, archive.rules)
+    return run_with_quarantine(archive.change_texts(), archive.shapefile_areas, output_dir, archive.rules)
 
 
 def _reconciled(accounts: DataFrame, tables: Folder) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poiledger.archive import MapArchive
@@ -12,7 +12,7 @@ from poiledger.operators.validation import check_files
 from poiledger.sinks.datasets import publish
 from poiledger.sources.change_folder import ChangeFolder
 from poiledger.sources.change_xml import decode_elements, decode_nodes
-from poiledger.sources.compressed import COMPRESSED_ENDING
+from poiledger.sources.file_tasks import COMPRESSED_ENDING
 from poiledger.sources.tables import read_table
 from poiledger.workspace import lookup_table, new_folder, store
 
@@ -22,19 +22,22 @@ NUMBERED_FILE = r"(?s)\A(.*)/(\d{9})\.osc\z"
 def file_manifest(spark: SparkSession, pattern: str) -> DataFrame:
     """Size and checksum of each non-empty file, and ``first_path``: the first file with the same text.
 
-    A compressed file counts as its unpacked text, under its path without an ending such as ``.gz``.
+    A compressed file counts as its unpacked text, under its path without an ending such as ``.gz``, unless two
+    files would then share a path. A damaged archive is ``unreadable``, and has neither size nor checksum.
     """
-    texts = ChangeFolder(spark, pattern).read().texts
-    files = store(
-        texts.where(F.col("xml_text") != "").select(
-            F.regexp_replace("file_path", COMPRESSED_ENDING, "").alias("file_path"),
-            F.octet_length("xml_text").cast("bigint").alias("byte_count"),
-            F.sha2("xml_text", 256).alias("sha256"),
-        )
+    described = ChangeFolder(spark, pattern).read().where("xml_text IS NULL OR xml_text <> ''").select(
+        "file_path",
+        F.octet_length("xml_text").cast("bigint").alias("byte_count"),
+        F.sha2("xml_text", 256).alias("sha256"),
+        F.col("xml_text").isNull().alias("unreadable"),
     )
+    unpacked_path = F.regexp_replace("file_path", rf"{COMPRESSED_ENDING}\z", "")
+    namesakes = Window.partitionBy(F.regexp_replace("file_path", rf"(?:{COMPRESSED_ENDING})+\z", ""))
+    stay_apart = F.count("*").over(namesakes) == F.size(F.collect_set(unpacked_path).over(namesakes))
+    files = store(described.withColumn("file_path", F.when(stay_apart, unpacked_path).otherwise(F.col("file_path"))))
     repeated = files.groupBy("sha256").agg(F.min("file_path").alias("first_path"), F.count("*").alias("files"))
     return files.join(lookup_table(repeated.where("files > 1")), "sha256", "left").select(
-        *files.columns, F.coalesce("first_path", "file_path").alias("first_path")
+        "file_path", "byte_count", "sha256", F.coalesce("first_path", "file_path").alias("first_path"), "unreadable"
     )
 
 

@@ -41,14 +41,20 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.schema = schema
 
+    def has(self, batch_id: int) -> bool:
+        return self._batch(batch_id).exists()
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        target = self.folder / f"batch={batch_id}"
-        if not target.exists():
-            with publishing(target) as staging:
+        if not self.has(batch_id):
+            with publishing(self._batch(batch_id)) as staging:
                 rows.write.parquet(staging.path)
 
-    def read(self) -> DataFrame:
-        spark = self.folder.spark
-        if not self.folder.exists():
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self.folder.path).drop("batch")
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        folder = self.folder if batch_id is None else self._batch(batch_id)
+        if not folder.exists():
+            return no_rows(folder.spark, self.schema)
+        return folder.spark.read.schema(self.schema).parquet(folder.path).drop("batch")
+
+    def _batch(self, batch_id: int) -> Folder:
+        return self.folder / f"batch={batch_id}"

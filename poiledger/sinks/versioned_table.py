@@ -17,7 +17,6 @@ from poiledger.sinks.datasets import publishing
 from poiledger.sources.tables import no_rows
 
 VERSION_NAME = re.compile(r"(\d{9})-(fresh|full|delta)-([\w.-]+)")
-CHEAP_REWRITE_BYTES = 256 * 2**20
 MAX_DELTAS = 256
 
 
@@ -72,22 +71,15 @@ class MergeTable(VersionedTable):
     """A table that batches are merged into.
 
     ``fold`` reduces any rows of the table's schema to one per key, and must give the same result
-    however its input was folded before. While the table is small, each merge rewrites it. A large
-    table takes a batch as a delta that readers fold in, and is rewritten once the deltas reach
-    half its size, so that a merge costs about what its batch does.
+    however its input was folded before. A batch is stored as a delta that readers fold in. The table
+    is rewritten once the deltas reach half its size, so that a merge costs about what its batch does.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        fold: Callable[[DataFrame], DataFrame],
-        cheap_rewrite_bytes: int = CHEAP_REWRITE_BYTES,
+        self, spark: SparkSession, path: str, schema: str | StructType, fold: Callable[[DataFrame], DataFrame]
     ):
         super().__init__(spark, path, schema)
         self.fold = fold
-        self.cheap_rewrite_bytes = cheap_rewrite_bytes
 
     def read(self) -> DataFrame:
         in_use = _in_use(self._versions())
@@ -108,7 +100,7 @@ class MergeTable(VersionedTable):
 
     def _rewrite_is_due(self, in_use: list[Version]) -> bool:
         full, *deltas = ((self.folder / version.name).size() for version in in_use)
-        return full <= self.cheap_rewrite_bytes or 2 * sum(deltas) >= full or len(deltas) >= MAX_DELTAS
+        return 2 * sum(deltas) >= full or len(deltas) >= MAX_DELTAS
 
 
 def _in_use(versions: list[Version]) -> list[Version]:

@@ -32,11 +32,7 @@ def checkpoint_of(output_dir: str) -> str:
 
 
 def start_batches(
-    stream: DataFrame,
-    output_dir: str,
-    interval: str | None,
-    write: Callable[[DataFrame, int], None],
-    skip_empty: bool = True,
+    stream: DataFrame, output_dir: str, interval: str | None, write: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and its id. After a crash the last one comes again.
 
@@ -47,7 +43,7 @@ def start_batches(
         with cached(batch) as rows:
             # State is saved only as the batch is computed, so all of it is counted even if
             # ``write`` finds its output already in place.
-            if rows.count() or not skip_empty:
+            if rows.count():
                 write(rows, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

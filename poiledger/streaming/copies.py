@@ -2,32 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from poiledger.operators.history import VERSION_KEY
 
+SALTS = 1_024
 
-def first_deliveries(edits: DataFrame, max_disorder: str | None = None) -> DataFrame:
-    """Each node version once, however much later it comes again. ``edits`` has only flat columns.
-
-    The state grows by a key per edit, unless ``max_disorder``, such as ``1 day``, promises how far
-    the feed strays from ``published_at`` order. A row farther behind is then taken for a copy.
-    """
-    edits = _without_nearby_copies(edits)
-    if max_disorder:
-        edits = edits.withWatermark("published_at", max_disorder)
-    # Copies agree in all columns. With the time in the key, the watermark can tell which keys to forget.
-    return edits.dropDuplicates([name for name in (*VERSION_KEY, "published_at") if name in edits.columns])
-
-
-def _without_nearby_copies(edits: DataFrame) -> DataFrame:
-    """Thin copies out inside each task. In a stream Spark would send all copies of a row to one task."""
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def first_deliveries(edits: DataFrame) -> DataFrame:
+    """Each node version once, however much later it comes again. No watermark drops a row or forgets a key.
 
-    return edits.mapInArrow(thin_out, edits.schema)
+    In a stream Spark sends all copies of a row to one task. So they are first thinned out by the task
+    that read them, which leaves at most ``SALTS`` to meet.
+    """
+    salted = edits.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*VERSION_KEY, "salt"]).drop("salt").dropDuplicates(VERSION_KEY)

@@ -1,7 +1,7 @@
 """Stateful jobs on a stream of edits, which may deliver any edit again, late or out of order.
 
 Each job keeps its tables, progress and state in ``output_dir`` and resumes from there. Nothing
-bounds how late an edit or its copy may come, so by default no watermark drops rows or state: the
+bounds how late an edit or its copy may come, so no watermark drops rows or state: the
 state grows by a key per edit, and is kept in RocksDB.
 """
 
@@ -44,28 +44,20 @@ class UniqueChanges:
 
 
 class HourlyCounts:
-    """POI changes per postcode and hour of editing in ``counts``; those published over a day late in ``late``.
-
-    ``max_disorder`` lets the job forget old edits; see :func:`first_deliveries`.
-    """
+    """POI changes per postcode and hour of editing in ``counts``; those published over a day late in ``late``."""
 
     SCHEMA = "hour_start timestamp, plz string, created bigint, modified bigint, deleted bigint"
     LATE_SCHEMA = f"{UniqueChanges.SCHEMA}, lon double, lat double, published_at timestamp"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        areas: BoxIndex,
-        amenities: Collection[str] = DEFAULT_AMENITIES,
-        max_disorder: str | None = None,
+        self, spark: SparkSession, output_dir: str, areas: BoxIndex, amenities: Collection[str] = DEFAULT_AMENITIES
     ):
-        self.output_dir, self.areas, self.amenities, self.max_disorder = output_dir, areas, amenities, max_disorder
+        self.output_dir, self.areas, self.amenities = output_dir, areas, amenities
         self.counts = MergeTable(spark, f"{output_dir}/counts", self.SCHEMA, self._add_up)
         self.late = AppendTable(spark, f"{output_dir}/late", self.LATE_SCHEMA)
 
     def start(self, edits: DataFrame, interval: str | None = None) -> StreamingQuery:
-        unique = first_deliveries(_poi_changes(edits, self.amenities), self.max_disorder)
+        unique = first_deliveries(_poi_changes(edits, self.amenities))
         return start_batches(unique, self.output_dir, interval, self._write)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
@@ -137,6 +129,8 @@ class ShortLivedPois:
     """An alert in ``alerts`` for each new POI that is deleted again soon, a sign of spam or a mistake."""
 
     SCHEMA = "node_id bigint, created_version bigint, deleted_version bigint, category string, lifetime_seconds bigint"
+    #: The side of the square of keys over which one node's edits of one period spread. It is part of the state.
+    SPREAD = 3
 
     def __init__(
         self,
@@ -153,22 +147,29 @@ class ShortLivedPois:
 
         A delete matches only a create of its own period or the one before, a period being the
         longest lifetime. Joining on it too spreads a node with a long history over many keys.
+        Within a period, each create takes a row of a square of keys and each delete a column, so
+        every pair meets once, and no key holds all of either.
         """
+        own = F.pmod(F.xxhash64(*VERSION_KEY), F.lit(self.SPREAD))
+        every = F.explode(F.lit(list(range(self.SPREAD))).cast("array<bigint>"))
         period = period_number("edited_at", self.max_lifetime_seconds)
         new_pois = edits.where((F.col("datatype") == "create") & is_poi(self.amenities))
         creates = (
             first_deliveries(new_pois.select(*VERSION_KEY, "edited_at", category().alias("category")))
             .withColumn("period", F.explode(F.array(period, period + 1)))
+            .withColumn("row", own)
+            .withColumn("column", every)
             .withColumnsRenamed({"node_version": "created_version", "edited_at": "created_at"})
         )
         deletes = (
             first_deliveries(edits.where(is_delete()).select(*VERSION_KEY, "edited_at"))
-            .withColumn("period", period)
+            .withColumns({"period": period, "column": own})
+            .withColumn("row", every)
             .withColumnsRenamed({"node_version": "deleted_version", "edited_at": "deleted_at"})
         )
         lifetime = seconds_between("created_at", "deleted_at")
         alerts = (
-            creates.join(deletes, ["node_id", "period"])
+            creates.join(deletes, ["node_id", "period", "row", "column"])
             .where(F.expr("created_version < deleted_version") & lifetime.between(0, self.max_lifetime_seconds))
             .select("node_id", "created_version", "deleted_version", "category", lifetime.alias("lifetime_seconds"))
         )

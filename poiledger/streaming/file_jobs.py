@@ -1,69 +1,162 @@
-"""Jobs on change files as they arrive. Each path is taken once, however late, also across restarts."""
+"""Jobs on change files as they arrive. Each file is taken once, however late, also across restarts."""
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from poiledger.filesystem import Folder
 from poiledger.functions.tags import category, is_poi, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
 from poiledger.operators.box_join import BoxIndex
 from poiledger.operators.change_log import LOG_SCHEMA, LogRules, log_rows
 from poiledger.operators.history import VERSION_KEY, best_per_key, is_delete
-from poiledger.operators.validation import FILE_REPORT_SCHEMA, OK, accepted, edits_in, file_report, screen_files
+from poiledger.operators.validation import FILE_REPORT_SCHEMA, OK, accepted, edits_in, screen_files
+from poiledger.plans.extract import FIRST_REJECTED, RejectedFileError
 from poiledger.sinks.datasets import AppendTable
+from poiledger.sinks.file_archive import FileArchive, require_outside
 from poiledger.sinks.versioned_table import MergeTable
-from poiledger.sources.change_folder import ChangeFolder
-from poiledger.streaming.batches import checkpoint_of, start_batches
+from poiledger.sources.change_folder import FILES_PER_TASK, ChangeFolder
+from poiledger.streaming.batches import checkpoint_of
+from poiledger.streaming.file_queue import FileQueue
+from poiledger.workspace import cached
+
+logger = logging.getLogger(__name__)
 
 
 class FileJob(ABC):
-    """Reads an inbox as a stream. A faulty file goes into the table ``rejected`` and stops nothing."""
+    """Follows the inbox ``pattern`` in micro-batches, and notes the verdict on every file in the table ``files``.
+
+    A faulty file stops nothing, unless the job is ``strict``: then its batch stays unpublished in the inbox.
+    With ``archive_dir`` each batch's files move there once it is written, so that the inbox and the cost of
+    listing it stay small. Without it they stay, and a path counts only once.
+    """
 
     #: Which of a file's nodes the job needs: ``pois`` or all ``nodes``.
     NODES: str
 
-    def __init__(self, spark: SparkSession, output_dir: str, areas: BoxIndex, rules: LogRules = LogRules()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        pattern: str,
+        output_dir: str,
+        areas: BoxIndex,
+        rules: LogRules = LogRules(),
+        *,
+        archive_dir: str | None = None,
+        strict: bool = False,
+        debug: bool = False,
+        max_files_per_batch: int = 10_000,
+    ):
         self.spark, self.output_dir, self.areas, self.rules = spark, output_dir, areas, rules
-        self.rejected = AppendTable(spark, f"{output_dir}/rejected", FILE_REPORT_SCHEMA)
-
-    def start(self, pattern: str, max_files_per_batch: int = 10_000, interval: str | None = None) -> StreamingQuery:
-        inbox = ChangeFolder(self.spark, pattern)
-
-        def write(screened: DataFrame, batch_id: int) -> None:
-            report = file_report(screened, inbox.batch_listing(checkpoint_of(self.output_dir), batch_id))
-            self.rejected.append(report.where(F.col("verdict") != OK), batch_id)
-            self._write(edits_in(accepted(screened), self.NODES), batch_id)
-
-        files = screen_files(inbox.read_stream(max_files_per_batch), self.rules.amenities, self.NODES)
-        # A batch of nothing but empty files has no rows, yet its files must be reported.
-        return start_batches(files, self.output_dir, interval, write, skip_empty=False)
+        self.strict, self.debug, self.max_files_per_batch = strict, debug, max_files_per_batch
+        self.inbox = ChangeFolder(spark, pattern)
+        self.archive = FileArchive(self.inbox, archive_dir) if archive_dir else None
+        self.files = AppendTable(spark, f"{output_dir}/files", f"{FILE_REPORT_SCHEMA}, run string")
+        self._queue = FileQueue(require_outside(Folder(spark, output_dir), self.inbox) / "queue")
+
+    def run(self, poll_seconds: float | None = None) -> None:
+        """Work off all files that have arrived. With ``poll_seconds``, look again after each such pause, for ever."""
+        self._catch_up()
+        while poll_seconds is not None:
+            time.sleep(poll_seconds)
+            self._catch_up()
+
+    def rejected(self) -> DataFrame:
+        """``file_path``, ``verdict`` and ``faulty_node`` of the files that gave no rows."""
+        return self.files.read().where(F.col("verdict") != OK).drop("run")
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
     @abstractmethod
-    def _write(self, edits: DataFrame, batch_id: int) -> None:
-        """Take in the edits of a batch's accepted files, unless that was done before."""
+    def _rows(self, edits: DataFrame) -> DataFrame:
+        """What the job writes for the edits of accepted files."""
+
+    @abstractmethod
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch's rows, unless that was done before."""
+
+    def _catch_up(self) -> None:
+        self._queue.admit(self.inbox.list(), self.max_files_per_batch, files_stay=self.archive is None)
+        if self._queue.is_done():
+            return
+        texts = self.inbox.open(self._queue.read_stream(), self.max_files_per_batch // FILES_PER_TASK)
+        rejections = []
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            try:
+                self._run_batch(batch, batch_id)
+            except RejectedFileError as error:
+                rejections.append(error)
+                raise
+
+        writer = screen_files(texts, self.rules.amenities, self.NODES).writeStream.foreachBatch(run_batch)
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint_of(self.output_dir))
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            raise (rejections[0] if rejections else failure) from None
+        self._queue.mark_done()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The verdicts are written last. A batch that has them is not read again, as its files may have moved.
+        if not self.files.has(batch_id):
+            with cached(batch) as screened:
+                if self.strict:
+                    first_rejected, file_count = screened.selectExpr(FIRST_REJECTED, "count(*)").first()
+                    if first_rejected:
+                        raise RejectedFileError(first_rejected, file_count)
+                rows = self._rows(edits_in(accepted(screened), self.NODES))
+                self._write(rows, batch_id)
+                if self.debug:
+                    logger.info("Batch %d holds %d rows", batch_id, rows.count())
+                    logger.info("A random row: %s", rows.orderBy(F.rand()).first())
+                run = F.lit(f"batch{time.time_ns() // 1_000_000}")
+                self.files.append(screened.drop(self.NODES).withColumn("run", run), batch_id)
+        if self.archive:
+            self.archive.shelve(self.files.read(batch_id))
 
 
 class ExtractStream(FileJob):
-    """The extract as one growing table, ``log``."""
+    """The extract as one growing table, ``log``, whose rows also name their ``file_path``."""
 
     NODES = "pois"
 
     def read(self) -> DataFrame:
-        return self._table().read()
-
-    def _write(self, edits: DataFrame, batch_id: int) -> None:
-        self._table().append(log_rows(edits, self.areas, self.rules), batch_id)
+        return self._table().read().drop("file_path")
+
+    def ledger(self) -> DataFrame:
+        """Account for every file that has left the inbox, from the archive and the log themselves.
+
+        A file is ``kept_in`` the ``archive`` or among the ``rejected``, with its ``verdict``, its ``size_bytes``
+        there and the ``rows_written`` from its path.
+        """
+        if self.archive is None:
+            raise ValueError("Only a job with an archive_dir keeps a ledger")
+        written = self._table().read().groupBy("file_path").count()
+        return self.archive.contents().join(written, "file_path", "left").selectExpr(
+            "file_path",
+            "verdict",
+            f"if(verdict = '{OK}', 'archive', 'rejected') AS kept_in",
+            "size AS size_bytes",
+            "zeroifnull(count) AS rows_written",
+        )
+
+    def _rows(self, edits: DataFrame) -> DataFrame:
+        return log_rows(edits, self.areas, self.rules, "file_path")
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        self._table().append(rows, batch_id)
 
     def _table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.output_dir}/log", LOG_SCHEMA)
+        return AppendTable(self.spark, f"{self.output_dir}/log", f"{LOG_SCHEMA}, file_path string")
 
 
 class PoiUpserts(FileJob):
@@ -79,11 +172,14 @@ class PoiUpserts(FileJob):
     def read(self) -> DataFrame:
         return self._table().read().where("category IS NOT NULL")
 
-    def _write(self, edits: DataFrame, batch_id: int) -> None:
+    def _rows(self, edits: DataFrame) -> DataFrame:
         described = (category().alias("category"), preferred_name().alias("name"), tag("addr:postcode").alias("plz"))
         poi = F.when(is_poi(self.rules.amenities) & ~is_delete(), F.struct(*described, "lon", "lat"))
         states = edits.dropna(subset=VERSION_KEY).withColumn("poi", poi).select(*VERSION_KEY, "poi.*")
-        self._table().merge(overwrite_postcodes(states, self.areas), f"batch-{batch_id}")
+        return overwrite_postcodes(states, self.areas)
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        self._table().merge(rows, f"batch-{batch_id}")
 
     def _table(self) -> MergeTable:
         path = f"{self.output_dir}/pois"

@@ -12,26 +12,33 @@ from tests.support.files import save_files
 from tests.support.frames import assert_rows, physical_plan
 
 PATHS = ["top.osc", "a/1.osc", "a/s/2.osc", "a/s/3.osc.tmp", "a/s/4.OSC", "a/s/deep/5.osc", "b ü+%20[1]/s/6.osc"]
-HIDDEN = ["a/s/_7.osc", "_incoming/s/8.osc", "a/.partial/9.osc"]
+# Spark's own readers would hide the first three and fail on the last.
+AWKWARD = ["a/s/_7.osc", "_incoming/s/8.osc", "a/.partial/9.osc", "a/s/2024-09-05T10:00.osc"]
 
 
 @pytest.mark.parametrize(
     ("pattern", "selected"),
     [
-        ("", PATHS),
+        ("", PATHS + AWKWARD),
         ("/top.osc", ["top.osc"]),
         ("/*", ["top.osc"]),
-        ("/*/*/*.osc", ["a/s/2.osc", "b ü+%20[1]/s/6.osc"]),
+        ("/*/*/*.osc", ["a/s/2.osc", "b ü+%20[1]/s/6.osc", *AWKWARD]),
+        ("/[!._]*/[!._]*/?.{osc,OSC}", ["a/s/2.osc", "a/s/4.OSC", "b ü+%20[1]/s/6.osc"]),
+        (r"/*\[1]/s/[5-7]*", ["b ü+%20[1]/s/6.osc"]),
         ("/a/s/[23].*", ["2.osc", "3.osc.tmp"]),
         ("/b*/", ["b ü+%20[1]/s/6.osc"]),
         ("/none*/*.osc", []),
     ],
 )
 def test_a_wildcard_selects_files_and_never_crosses_a_slash(spark, tmp_path, pattern, selected):
-    root = save_files(tmp_path / "in box", dict.fromkeys(PATHS + HIDDEN, "text"))
-    delivery = ChangeFolder(spark, root + pattern).read()
-    assert_rows(delivery.texts, [(path, "text") for path in selected])
-    assert_rows(delivery.listing, [(path,) for path in selected])
+    root = save_files(tmp_path / "in box", dict.fromkeys(PATHS + AWKWARD, "text"))
+    assert_rows(ChangeFolder(spark, root + pattern).read(), [(path, "text", None) for path in selected])
+
+
+def test_a_large_tree_is_listed_in_waves(spark, tmp_path):
+    listing = ChangeFolder(spark, save_files(tmp_path, dict.fromkeys(PATHS + AWKWARD, "text"))).list(folders_per_task=0)
+    assert_rows(listing.files, [(path, 4) for path in PATHS + AWKWARD])
+    assert (listing.file_count, listing.total_bytes) == (11, 44)
 
 
 def test_texts_come_whole_and_unpacked(spark, tmp_path):
@@ -39,20 +46,21 @@ def test_texts_come_whole_and_unpacked(spark, tmp_path):
     packed = gzip.compress(text.encode())
     # The last file is cut off on purpose.
     files = {"plain": text, "a.gz": packed, "twice.gz": packed * 2, "b.bz2": bz2.compress(text.encode())}
-    texts = ChangeFolder(spark, save_files(tmp_path, {**files, "cut.gz": packed[:-20]})).read().texts
-    assert_rows(texts, [("plain", text), ("a.gz", text), ("twice.gz", text * 2), ("b.bz2", text), ("cut.gz", "")])
+    texts = ChangeFolder(spark, save_files(tmp_path, {**files, "cut.gz": packed[:-20]})).read()
+    whole = [("plain", text), ("a.gz", text), ("twice.gz", text * 2), ("b.bz2", text)]
+    assert_rows(texts, [*((*file, None) for file in whole), ("cut.gz", None, packed[:-20])])
 
 
-def test_plain_files_need_neither_python_nor_a_shuffle(spark, tmp_path):
-    plan = physical_plan(ChangeFolder(spark, save_files(tmp_path, {"a": "text"})).read().texts)
-    assert "MapInArrow" not in plan and "Exchange" not in plan
+def test_the_paths_come_from_a_stored_table_and_only_they_are_shuffled(spark, tmp_path):
+    plan = physical_plan(ChangeFolder(spark, save_files(tmp_path, {"a": "text"})).read())
+    after_reading, _, before_reading = plan.partition("MapInArrow")
+    assert "Exchange" not in after_reading and "ExistingRDD" in before_reading and "LocalTableScan" not in plan
 
 
-def test_empty_files_are_listed_and_later_files_are_not(spark, tmp_path):
-    delivery = ChangeFolder(spark, save_files(tmp_path, {"empty": "", "early": "text"})).read()
-    save_files(tmp_path, {"late": "text"})
-    assert_rows(delivery.listing, [("empty",), ("early",)])
-    assert_rows(delivery.texts, [("early", "text")])
+def test_empty_and_vanished_files_get_a_row_and_later_files_do_not(spark, tmp_path):
+    texts = ChangeFolder(spark, save_files(tmp_path, {"empty": "", "early": "text", "withdrawn": "text"})).read()
+    (tmp_path / "withdrawn").rename(tmp_path / "late")
+    assert_rows(texts.drop("raw_bytes"), [("empty", ""), ("early", "text"), ("withdrawn", None)])
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -63,5 +71,12 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_the_manifest_points_copies_at_the_first_path(spark, tmp_path):
     files = {"b": "süß\r\n", "a.gz": gzip.compress("süß\r\n".encode()), "c": "süß\n", "empty": ""}
     first, other = (hashlib.sha256(text.encode()).hexdigest() for text in ("süß\r\n", "süß\n"))
-    expected = [("a", 7, first, "a"), ("b", 7, first, "a"), ("c", 6, other, "c")]
+    expected = [("a", 7, first, "a", False), ("b", 7, first, "a", False), ("c", 6, other, "c", False)]
     assert_rows(file_manifest(spark, save_files(tmp_path, files)), expected)
+
+
+def test_the_manifest_keeps_paths_apart_and_shows_damaged_archives(spark, tmp_path):
+    # The last file is damaged on purpose.
+    files = {"a.osc": "one", "a.osc.gz": gzip.compress(b"four"), "b.osc.gz": b"no archive"}
+    manifest = file_manifest(spark, save_files(tmp_path, files)).select("file_path", "byte_count", "unreadable")
+    assert_rows(manifest, [("a.osc", 3, False), ("a.osc.gz", 4, False), ("b.osc", None, True)])

@@ -61,6 +61,20 @@ def test_bad_settings_are_refused_before_spark_starts(config, capsys, monkeypatc
     assert message in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("command", "setting"), [("inboxes", {"archive_dir": "x"}), ("quarantine", {"strict": True})])
+def test_a_setting_that_a_command_cannot_honour_is_refused(config, capsys, command, setting):
+    with pytest.raises(SystemExit, match="2"):
+        main([command, config(**setting)])
+    assert "cannot honour" in capsys.readouterr().err
+
+
+def test_the_stream_honours_strict_and_the_archive(run, config, tmp_path):
+    settings = {"input": f"{tmp_path}/inbox", "archive_dir": f"{tmp_path}/archive"}
+    assert run("stream", config(**settings, strict=True)) == 1
+    assert run("stream", config(**settings)) == 0
+    assert files_below(tmp_path / "inbox") == []
+
+
 def test_every_setting_reaches_the_extract(spark, run, config, tmp_path):
     settings = config(amenities=["bank"], timezone="Europe/Berlin", area_filter="residents < 1000")
     assert run("extract", Path(settings).as_uri()) == 0

@@ -15,7 +15,6 @@ from poiledger.operators.change_log import LOG_SCHEMA, LogRules, log_rows
 from poiledger.operators.validation import accepted, edits_in, screen_files
 from poiledger.plans.extract import RejectedFileError, extract_inboxes, extract_run_report, run_extract
 from poiledger.plans.quarantine import poi_extract_quarantine, run_with_quarantine
-from poiledger.session import using_settings
 from poiledger.sources.change_folder import ChangeFolder
 from tests.support import brute_force, golden
 from tests.support.files import change_xml, files_below, node_xml, save_files
@@ -58,20 +57,37 @@ def test_a_whole_feed_equals_the_row_by_row_extract(spark, data_dir, deliver, ou
     assert_rows(run.files.drop("faulty_node"), verdicts)
 
 
-def test_files_become_log_rows_in_one_scan_without_a_shuffle_or_python(deliver, golden_areas):
-    screened = screen_files(deliver(MIXED).texts, LogRules().amenities, "pois")
+def test_texts_become_log_rows_in_one_parse_without_a_shuffle_or_python(deliver, golden_areas):
+    screened = screen_files(deliver(MIXED), LogRules().amenities, "pois")
     plan = physical_plan(log_rows(edits_in(accepted(screened), "pois"), golden_areas, LogRules()))
-    assert plan.count("FileScan") == 1 and plan.count("from_xml") == 1
-    assert not re.search("Exchange (hash|range|Single|Round)|NestedLoop|Python|Arrow", plan)
+    assert plan.count("MapInArrow") == 1 and plan.count("from_xml") == 1
+    assert not re.search("Exchange (hash|range|Single|Round)|NestedLoop|Python|Arrow", plan.partition("MapInArrow")[0])
 
 
-def test_many_small_inputs_give_few_output_files(spark, deliver, golden_areas, output):
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
-        run = run_extract(deliver({f"{number}.osc": golden.CHANGES for number in range(20)}), golden_areas, output)
+def test_many_small_inputs_give_few_output_files(spark, deliver, golden_areas, output, monkeypatch):
+    monkeypatch.setattr("poiledger.sources.change_folder.FILES_PER_TASK", 1)
+    run = run_extract(deliver({f"{number}.osc": golden.CHANGES for number in range(20)}), golden_areas, output)
     assert_rows(run.rows, golden.LOG * 20)
     assert len(run.rows.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
+def test_no_file_or_inbox_is_passed_over_for_its_name(spark, deliver, golden_areas, output, tmp_path):
+    sound = ("upload/a/000000001.osc", "upload/_manual/000000002.osc", "_late/a/000000004.osc")
+    files = {path: change_xml(node_xml(1)) for path in sound} | {"upload/a/.000000003.osc.tmp": "<osmChange>"}
+    run = run_extract(deliver(files), golden_areas, output)
+    assert (run.row_count, run.file_count) == (3, 4)
+    outcomes = extract_inboxes(spark, f"{tmp_path}/inbox", golden_areas, output)
+    assert_rows(outcomes, [("_late", 1, True, 1, None), ("upload", 3, False, 0, "upload/a/.000000003.osc.tmp")])
+
+
+def test_a_damaged_archive_is_reported_and_quarantined_as_it_is(spark, deliver, golden_areas, output):
+    texts = deliver({"1.osc.gz": b"no archive"})
+    assert_rows(run_extract(texts, golden_areas, output).files, [("1.osc.gz", "unreadable", None)])
+    run_with_quarantine(texts, golden_areas, f"{output}/apart")
+    kept = spark.read.parquet(f"{output}/apart/malformed_files")
+    assert_rows(kept, [("1.osc.gz", "unreadable", None, b"no archive")])
+
+
 def test_rejected_files_are_reported_and_give_no_rows(deliver, golden_areas, output):
     run = run_extract(deliver(MIXED), golden_areas, output)
     assert_rows(run.rows, golden.LOG)
@@ -134,7 +150,8 @@ def test_quarantine_keeps_the_sound_nodes_of_a_faulty_file(spark, deliver, golde
     assert_rows(spark.read.parquet(f"{output}/log"), [rescued, *((*row, "good.osc") for row in golden.LOG)])
     bad_nodes = spark.read.parquet(f"{output}/bad_nodes").select("file_path", "raw_id", "raw_lon", "reason")
     assert_rows(bad_nodes, [("bad.osc", "21", "east", "bad_value")])
-    assert_rows(spark.read.parquet(f"{output}/malformed_files"), [(path, MIXED[path]) for path, *_ in malformed])
+    whole_files = [(path, "malformed", MIXED[path], None) for path, *_ in malformed]
+    assert_rows(spark.read.parquet(f"{output}/malformed_files"), whole_files)
 
 
 def test_quarantine_accounts_for_every_node(spark, data_dir):

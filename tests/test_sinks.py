@@ -64,13 +64,12 @@ def test_a_replaced_table_switches_as_a_whole(rows, failing_rows, spark, tmp_pat
     assert_rows(spark.read.parquet(*table.superseded()), [("a", 1)])
 
 
-@pytest.mark.parametrize(("cheap_rewrite_bytes", "deltas"), [(2**20, 0), (0, 2)], ids=["small", "large"])
-def test_merges_add_up_and_count_each_label_once(rows, spark, tmp_path, cheap_rewrite_bytes, deltas):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, add_up, cheap_rewrite_bytes)
+def test_merges_add_up_and_count_each_label_once(rows, spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, add_up)
     for label in ("w", "x", "x", "y", "w", "z"):
         table.merge(rows(("a", 1), ("a", 1), (label, 5)), label)
     assert_rows(table.read(), [("a", 8), *((label, 5) for label in "wxyz")])
-    assert len(list(tmp_path.glob("*-delta-*"))) == deltas
+    assert len(list(tmp_path.glob("*-delta-*"))) == 2
 
 
 def test_a_replaced_table_takes_earlier_labels_again(rows, spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams must end at the batch result, whatever the order of arrival, the restarts and the crashes."""
 
 import gzip
+import logging
 import os
 import random
 from collections import Counter, defaultdict
@@ -8,17 +9,20 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from poiledger.archive import MapArchive
 from poiledger.filesystem import Folder
+from poiledger.plans.extract import RejectedFileError
 from poiledger.session import using_settings
+from poiledger.sinks.file_archive import FileArchive
 from poiledger.sources.tables import SCHEMAS
 from poiledger.streaming.batches import read_edit_stream
 from poiledger.streaming.edit_jobs import ChangesetSessions, HourlyCounts, ShortLivedPois, UniqueChanges
 from poiledger.streaming.file_jobs import ExtractStream, PoiUpserts
 from tests.support import brute_force
 from tests.support.archives import edit, read_rows
-from tests.support.files import change_xml, node_xml, save_files
+from tests.support.files import change_xml, files_below, node_xml, save_files
 from tests.support.frames import assert_rows, frame
 
 ACTIONS = ("create", "modify", "delete")
@@ -38,16 +42,19 @@ def output(tmp_path):
 def crash_once(monkeypatch):
     """Run a stream that dies right after it has published its first table, before it has noted its progress."""
 
-    def run(start):
+    def crash(run, survived_moves=0):
+        moves = []
+
         def publish_and_die(source, target, move=Folder.move_to):
-            move(source, target)
-            raise OSError("power cut")
+            moves.append(move(source, target))
+            if len(moves) > survived_moves:
+                raise OSError("power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
             patch.setattr(Folder, "move_to", publish_and_die)
-            start().awaitTermination()
+            run()
 
-    return run
+    return crash
 
 
 @pytest.fixture
@@ -55,32 +62,37 @@ def feed_edits(spark, tmp_path, crash_once):
     """Hand a job one delivery after another, restarting it for each and crashing it on the last."""
 
     def feed(job, *deliveries):
-        def start():
-            return job.start(read_edit_stream(spark, f"{tmp_path}/feed"))
+        def run():
+            job.start(read_edit_stream(spark, f"{tmp_path}/feed")).awaitTermination()
 
         for number, rows in enumerate(deliveries, 1):
             frame(spark, rows, SCHEMAS["node_changes"]).write.parquet(f"{tmp_path}/feed/{number}")
             if number == len(deliveries):
-                crash_once(start)
-            start().awaitTermination()
+                crash_once(run)
+            run()
 
     return feed
 
 
 @pytest.fixture
-def feed_files(odd_dir, tmp_path, crash_once):
-    def feed(job):
-        def start():
-            return job.start(f"{tmp_path}/inbox", max_files_per_batch=12)
+def inbox(tmp_path):
+    return tmp_path / "inbox"
+
 
+@pytest.fixture
+def feed_files(spark, archive, odd_dir, inbox, output, crash_once):
+    def feed(job_type):
+        job = job_type(spark, str(inbox), output, archive.areas, archive.rules, max_files_per_batch=12)
         texts = list(brute_force.texts_of(odd_dir).items())
-        save_files(tmp_path / "inbox", dict(texts[::2]))
-        start().awaitTermination()
-        save_files(tmp_path / "inbox", dict(texts[1::2]))
-        os.utime(tmp_path / "inbox" / texts[1][0], (1e9, 1e9))
-        crash_once(start)
+        save_files(inbox, dict(texts[::2]))
+        job.run()
+        save_files(inbox, dict(texts[1::2]))
+        os.utime(inbox / texts[1][0], (1e9, 1e9))
+        # The first table that a run publishes is the list of its new files.
+        crash_once(job.run, survived_moves=1)
         for _ in range(2):
-            start().awaitTermination()
+            job.run()
+        return job
 
     return feed
 
@@ -98,31 +110,66 @@ def placed_poi_changes(data_dir):
         yield change, brute_force.address(boxes, change["lon"], change["lat"], change["tags"])[0]
 
 
-def test_the_streamed_log_equals_the_extract(spark, archive, odd_dir, output, feed_files):
-    job, texts = ExtractStream(spark, output, archive.areas, archive.rules), brute_force.texts_of(odd_dir)
-    feed_files(job)
+def test_the_streamed_log_equals_the_extract(archive, odd_dir, feed_files):
+    job, texts = feed_files(ExtractStream), brute_force.texts_of(odd_dir)
     assert_rows(job.read(), brute_force.log(texts.values(), archive.amenities, brute_force.area_boxes(odd_dir)))
     verdicts = [(path, brute_force.verdict(text, archive.amenities)) for path, text in texts.items()]
-    assert_rows(job.rejected.read().drop("faulty_node"), [each for each in verdicts if each[1] != "ok"])
+    assert_rows(job.rejected().drop("faulty_node"), [each for each in verdicts if each[1] != "ok"])
+
+
+def test_an_archive_empties_the_inbox_exactly_once_across_a_crash(spark, golden_areas, inbox, output, monkeypatch):
+    def restarted():
+        return ExtractStream(spark, str(inbox), output, golden_areas, archive_dir=f"{output}-archive")
+
+    def move_one_and_die(archive, files, shelve=FileArchive.shelve):
+        shelve(archive, files.where("file_path = '_1.osc'"))
+        raise OSError("power cut")
+
+    text = change_xml(node_xml(1), node_xml(2))
+    save_files(inbox, {"_1.osc": text, ".late/2:00.osc": text, "empty.osc": ""})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(FileArchive, "shelve", move_one_and_die)
+        restarted().run()
+    save_files(inbox, {"3.osc": "<osmChange/>"})
+    restarted().run()
+
+    assert files_below(inbox) == []
+    archived = [(path, "ok", "archive", len(text), 2) for path in ("_1.osc", ".late/2:00.osc")]
+    others = [("3.osc", "ok", "archive", 12, 0), ("empty.osc", "malformed", "rejected", 0, 0)]
+    assert_rows(restarted().ledger(), archived + others)
 
 
-def test_upserts_end_at_the_latest_versions(spark, archive, odd_dir, output, feed_files):
-    job, texts = PoiUpserts(spark, output, archive.areas, archive.rules), brute_force.texts_of(odd_dir).values()
-    feed_files(job)
+def test_a_strict_stream_halts_and_a_lenient_one_goes_on(spark, golden_areas, inbox, output, caplog):
+    def restarted(**modes):
+        return ExtractStream(spark, str(inbox), output, golden_areas, archive_dir=f"{output}-archive", **modes)
+
+    save_files(inbox, {"1.osc": change_xml(node_xml(1)), "2.osc": change_xml(node_xml(2, lon="east"))})
+    with pytest.raises(RejectedFileError, match="2.osc is rejected: bad_value in node 2"):
+        restarted(strict=True).run()
+    assert files_below(inbox) == ["1.osc", "2.osc"] and restarted().read().isEmpty()
+
+    with caplog.at_level(logging.INFO, "poiledger"):
+        restarted(debug=True).run()
+    assert files_below(inbox) == [] and "holds 1 rows" in caplog.text and "nodeId=1" in caplog.text
+
+
+def test_upserts_end_at_the_latest_versions(archive, odd_dir, feed_files):
+    job, texts = feed_files(PoiUpserts), brute_force.texts_of(odd_dir).values()
     assert_rows(job.read(), brute_force.current_pois(texts, archive.amenities, brute_force.area_boxes(odd_dir)))
 
 
-def test_a_late_older_version_revives_no_poi(spark, golden_areas, output, tmp_path):
-    job = PoiUpserts(spark, output, golden_areas)
+def test_a_late_older_version_revives_no_poi(spark, golden_areas, inbox, output):
+    job = PoiUpserts(spark, str(inbox), output, golden_areas)
     removals = {
         "a.osc.gz": gzip.compress(change_xml(node_xml(1, version=3), action="delete").encode()),
         "b.osc": change_xml(node_xml(2, {}, version=3), action="modify"),
     }
     with using_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
         for files in (removals, {"only an empty file": ""}, {"c.osc": change_xml(*map(node_xml, (1, 2, 3)))}):
-            job.start(save_files(tmp_path / "inbox", files)).awaitTermination()
+            save_files(inbox, files)
+            job.run()
     assert_rows(job.read().select("node_id", "plz"), [(3, "10115")])
-    assert_rows(job.rejected.read(), [("only an empty file", "malformed", None)])
+    assert_rows(job.rejected(), [("only an empty file", "malformed", None)])
 
 
 def test_each_change_comes_out_once(spark, archive, odd_dir, output, feed_edits, shuffled_halves):
@@ -135,11 +182,11 @@ def test_each_change_comes_out_once(spark, archive, odd_dir, output, feed_edits,
     assert_rows(job.changes.read(), expected)
 
 
-@pytest.mark.parametrize("max_disorder", [None, "1 day"])
-def test_hourly_counts_set_late_changes_aside(spark, archive, odd_dir, output, feed_edits, max_disorder):
+@pytest.mark.parametrize("in_order", [True, False], ids=["in published order", "in any order"])
+def test_hourly_counts_set_late_changes_aside(spark, archive, odd_dir, output, feed_edits, in_order):
     rows = sorted(read_rows(odd_dir, "node_changes"), key=lambda row: row["published_at"])
-    job = HourlyCounts(spark, output, archive.areas, archive.amenities, max_disorder)
-    feed_edits(job, rows[:600], rows[500:] + rows[:50])
+    job = HourlyCounts(spark, output, archive.areas, archive.amenities)
+    feed_edits(job, *([rows[:600], rows[500:] + rows[:50]] if in_order else [rows[part::4] for part in range(4)]))
 
     hours, late = defaultdict(Counter), []
     for row, plz in placed_poi_changes(odd_dir):
@@ -193,3 +240,15 @@ def test_short_lives_are_found_in_any_order_of_arrival(spark, archive, odd_dir,
     ]
     assert {0, 604_800} <= {alert[-1] for alert in expected}
     assert_rows(job.alerts.read(), expected)
+
+
+def test_one_nodes_week_spreads_over_the_state_partitions(spark, output, tmp_path):
+    rows = [edit(1, version, "delete" if version % 2 else "create", at=version) for version in range(2, 42)]
+    frame(spark, rows, SCHEMAS["node_changes"]).write.parquet(f"{tmp_path}/feed")
+    job = ShortLivedPois(spark, output)
+    query = job.start(read_edit_stream(spark, f"{tmp_path}/feed"))
+    query.awaitTermination()
+
+    alerts_by_task = job.alerts.read().groupBy(F.input_file_name()).count()
+    assert alerts_by_task.count() > 1 and job.alerts.read().count() == 20 * 21 // 2
+    assert "Arrow" not in query._jsq.explainInternal(False)
