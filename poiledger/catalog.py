@@ -2,7 +2,7 @@
 
 from poiledger.models import accessibility, categories, forecast, territories
 from poiledger.models import postcodes as postcode_model
-from poiledger.plans import actions, area_tables, extract, quarantine, reassignment, snapshots
+from poiledger.plans import actions, area_tables, daily_export, extract, quarantine, reassignment, snapshots
 from poiledger.reports import (
     activity,
     borders,
@@ -28,7 +28,9 @@ REPORTS = {
         feed.change_node_decode,
         feed.skipped_element_census,
         feed.feed_sequence_gaps,
+        daily_export.daily_change_export,
         ways.way_poi_extract,
+        ways.building_tenants,
         edits.node_tag_table,
         actions.action_split,
         edits.poi_sample,

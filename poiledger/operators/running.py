@@ -47,6 +47,16 @@ def least_before(column: str) -> Running:
     )
 
 
+def greatest_before(column: str) -> Running:
+    """The greatest value on the earlier rows; null on a key's first row."""
+    return Running(
+        F.col(column),
+        lambda value, window: F.max(value).over(_earlier(window)),
+        lambda value, _: F.max(value),
+        F.greatest,
+    )
+
+
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; 0 on a key's first row."""
     return Running(

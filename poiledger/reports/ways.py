@@ -1,55 +1,57 @@
-"""Shops and amenities that are mapped as outlines, such as buildings, which the log of nodes leaves out."""
+"""What is mapped as outlines, such as buildings, which the log of nodes leaves out. The source is ``way_files``.
+
+A rejected file counts for nothing. In the others, an edit is left out if its id, version, changeset or time
+does not convert, or if it is a node without a place on earth. So are a tag without key or value and a
+reference that is no number.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poiledger.archive import MapArchive
 from poiledger.functions.conversions import to_long
-from poiledger.functions.geometry import space_position
+from poiledger.functions.dates import DAY_SECONDS
+from poiledger.functions.geometry import envelope, space_position
 from poiledger.functions.tags import category, complete_tags, preferred_name, tag
 from poiledger.operators.areas import overwrite_postcodes
-from poiledger.operators.history import VERSION_KEY, best_per_key
-from poiledger.operators.sets import union
-from poiledger.operators.validation import edits_in
-from poiledger.sources.change_xml import decode_files, decode_ways
+from poiledger.operators.box_join import BoxIndex
+from poiledger.operators.history import best_per_key, is_delete
+from poiledger.operators.polygon_join import covers, upward_edges
+from poiledger.operators.running import greatest_before, with_running
+from poiledger.operators.validation import accepted, check_files, typed_attributes
 from poiledger.workspace import lookup_table, store
 
 WAY_KEY = ["way_id", "way_version"]
 # The map keeps coordinates to seven decimals.
 COORDINATE_DECIMALS = 7
+# A node's history is worked through in stretches of this length.
+STRETCH_MICROSECONDS = 30 * DAY_SECONDS * 10**6
 
 
 def way_poi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edits of POIs that are mapped as ways, each placed amid its nodes and given a postcode.
 
-    A way only refers to its nodes. Each counts with its latest known position in the change files,
-    the snapshot or the archived edits. ``located_nodes`` tells for how many of the way's ``nodes``
-    there is one; without any, the way has no position and keeps its tagged postcode.
+    A way only refers to its nodes. Each counts in its highest version that was edited no later than the way,
+    unless that is a delete. ``located_nodes`` tells for how many of the way's ``nodes`` there is such a
+    position; without any, the way has none and keeps its tagged postcode.
     """
     archive = MapArchive(spark, data_dir)
-    ways = (
-        decode_ways(archive.change_texts())
-        .withColumn("tags", complete_tags())
-        .where(archive.is_poi)
-        .select(
-            to_long(F.col("raw_id")).alias("way_id"),
-            to_long(F.col("raw_version")).alias("way_version"),
-            "datatype",
-            category().alias("category"),
-            preferred_name().alias("name"),
-            tag("addr:postcode").alias("plz"),
-            F.array_distinct(F.array_compact(F.transform("raw_refs", to_long))).alias("node_ids"),
-        )
-        .dropna(subset=WAY_KEY)
+    ways, nodes = way_and_node_edits(archive)
+    pois = ways.where(archive.is_poi).select(
+        *WAY_KEY,
+        "datatype",
+        "changeset_id",
+        "edited_at",
+        category().alias("category"),
+        preferred_name().alias("name"),
+        tag("addr:postcode").alias("plz"),
+        F.array_distinct("node_ids").alias("node_ids"),
     )
-    ways = store(best_per_key(ways, WAY_KEY, ways.columns))
-    in_files = edits_in(decode_files(archive.change_texts()), "nodes")
-    sightings = (in_files, archive.table("base_nodes"), archive.table("node_changes"))
-    positions = union(nodes.select(*VERSION_KEY, "lon", "lat") for nodes in sightings)
-    placed = ways.join(way_centres(ways, positions), WAY_KEY, "left").select(
-        *ways.drop("node_ids").columns,
+    pois = store(best_per_key(pois, WAY_KEY, pois.columns))
+    placed = pois.join(way_centres(pois, nodes), WAY_KEY, "left").select(
+        *pois.drop("node_ids").columns,
         F.array_size("node_ids").cast("bigint").alias("nodes"),
         F.zeroifnull("located_nodes").alias("located_nodes"),
         "lon",
@@ -58,19 +60,81 @@ def way_poi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_postcodes(placed, archive.areas)
 
 
-def way_centres(ways: DataFrame, positions: DataFrame) -> DataFrame:
-    """``located_nodes``, ``lon`` and ``lat`` of the ways for whose ``node_ids`` there are ``positions``.
+def building_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current POIs in each current building, and flag places that are mapped as both.
+
+    A building covers the points on its outline too, and overlapping buildings each count. ``tenants`` is the
+    building's number of rows. ``same_place`` tells that the building is itself a POI with the tenant's category
+    and its name, which is not empty.
+    """
+    archive = MapArchive(spark, data_dir)
+    ways, nodes = way_and_node_edits(archive)
+    identity = F.struct(category().alias("category"), preferred_name().alias("name"))
+    is_building = ~is_delete() & (tag("building") != "no")
+    described = ways.select(
+        *WAY_KEY,
+        F.when(is_building, F.col("node_ids")).alias("node_ids"),
+        F.when(archive.is_poi, identity).alias("own"),
+    )
+    buildings = outlines(best_per_key(described, ["way_id"], ["way_version"]), nodes).withColumns(
+        {"ordinal": F.col("way_id"), "plz": F.lit("")}
+    )
+    latest = archive.history.latest(F.when(archive.is_live_poi, identity).alias("identity"), "lon", "lat")
+    candidates = BoxIndex(buildings, "rings", "own").all_matches(latest.dropna())
+    pairs = store(
+        candidates.where(covers(upward_edges("box.rings"))).selectExpr(
+            "box.ordinal AS way_id",
+            "node_id",
+            "identity.category",
+            "(box.own = identity AND identity.name <> '') <=> true AS same_place",
+        ).distinct()
+    )
+    counts = lookup_table(pairs.groupBy("way_id").agg(F.count("*").alias("tenants")))
+    return pairs.join(counts, "way_id").select("way_id", "node_id", "category", "tenants", "same_place")
+
+
+def way_and_node_edits(archive: MapArchive) -> tuple[DataFrame, DataFrame]:
+    """The sound edits of ways, with their ``node_ids`` in order, and of nodes. Each file is parsed once."""
+    checked = check_files(archive.change_texts("way_files"), archive.amenities, with_elements=True)
+    elements = accepted(checked).select(F.explode("elements").alias("element"))
+    is_way = F.col("element.element_type") == "way"
+    typed = elements.select(
+        "element.element_type",
+        "element.datatype",
+        *(value.alias(name) for name, value in typed_attributes(F.col("element")).items()),
+        F.when(is_way, complete_tags("element.tags")).alias("tags"),
+        F.array_compact(F.transform("element.nds.ref", to_long)).alias("node_ids"),
+    )
+    edits = store(typed.dropna(subset=["node_id", "node_version", "changeset_id", "edited_at"]))
+    ways = edits.where("element_type = 'way'").withColumnsRenamed({"node_id": "way_id", "node_version": "way_version"})
+    nodes = edits.where("element_type = 'node' AND (datatype = 'delete' OR abs(lon) <= 180 AND abs(lat) <= 90)")
+    return ways.drop("element_type", "lon", "lat"), nodes.drop("element_type", "tags", "node_ids")
 
+
+def way_centres(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``located_nodes``, ``lon`` and ``lat`` of the way edits whose ``node_ids`` had positions at ``edited_at``.
+
+    The edits of a node and the questions about it are lined up in time, so two long histories are never paired.
     The mean is taken in space, so that a way across the date line stays there.
     """
-    members = ways.select(*WAY_KEY, F.explode("node_ids").alias("node_id"))
-    on_earth = positions.dropna().where("abs(lon) <= 180 AND abs(lat) <= 90")
-    wanted = on_earth.join(lookup_table(members.select("node_id").distinct()), "node_id", "left_semi")
-    latest = best_per_key(wanted, ["node_id"], ["node_version", "lon", "lat"]).withColumns(space_position())
+    moment = 2 * F.unix_micros("edited_at")
+    members = ways.select(*WAY_KEY, (moment + 1).alias("moment"), F.explode("node_ids").alias("node_id"))
+    states = nodes.join(lookup_table(members.select("node_id").distinct()), "node_id").select(
+        "node_id", moment.alias("moment"), F.struct("node_version", "datatype", "lon", "lat").alias("state")
+    )
+    line = states.unionByName(members.drop(*WAY_KEY), allowMissingColumns=True)
+    line = store(line.groupBy("node_id", "moment").agg(F.max("state").alias("state")))
+    answers = (
+        with_running(line, ["node_id"], "moment", {"then": greatest_before("state")}, min_span=2 * STRETCH_MICROSECONDS)
+        .where("state IS NULL")
+        .select("node_id", "moment", "then.*")
+        .where(~is_delete())
+        .withColumns(space_position())
+    )
     # Whole micrometres add up to the same in any order.
     totals = (F.expr(f"sum(bigint({axis} * 1e6)) AS {axis}") for axis in "xyz")
     return (
-        members.join(lookup_table(latest.select("node_id", *"xyz")), "node_id")
+        members.join(lookup_table(answers.select("node_id", "moment", *"xyz")), ["node_id", "moment"])
         .groupBy(*WAY_KEY)
         .agg(F.count("*").alias("located_nodes"), *totals)
         .select(
@@ -80,3 +144,32 @@ def way_centres(ways: DataFrame, positions: DataFrame) -> DataFrame:
             F.round(F.degrees(F.atan2("z", F.hypot("x", "y"))), COORDINATE_DECIMALS).alias("lat"),
         )
     )
+
+
+def outlines(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The closed ``ways`` whose nodes all exist now, with ``rings`` and bounds in place of ``node_ids``.
+
+    An edge takes the short way round the earth. An outline across the date line so runs beyond 180 degrees,
+    and comes once for either side.
+    """
+    closed = store(ways.where("size(node_ids) >= 4 AND get(node_ids, 0) = try_element_at(node_ids, -1)"))
+    positions = best_per_key(nodes, ["node_id"], ["node_version"]).where(~is_delete()).select("node_id", "lon", "lat")
+    along = Window.partitionBy("way_id").orderBy("place")
+    crossing = F.zeroifnull(F.rint((F.lag("lon").over(along) - F.col("lon")) / 360).cast("int"))
+    traced = (
+        closed.select("way_id", F.posexplode("node_ids").alias("place", "node_id"))
+        .join(lookup_table(positions), "node_id")
+        .withColumn("crossing", crossing)
+        .withColumn("lap", F.sum("crossing").over(along))
+        .groupBy("way_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "lap", "lon", "lat"))).alias("corners"))
+    )
+    ring = "transform(corners, corner -> struct(corner.lon + 360 * (corner.lap - side) AS lon, corner.lat AS lat))"
+    return (
+        closed.join(traced, "way_id")
+        .where("size(corners) = size(node_ids)")
+        .withColumn("side", F.expr("explode(sequence(array_min(corners.lap) - 1, array_max(corners.lap) + 1))"))
+        .select(*ways.drop("node_ids").columns, F.expr(f"array({ring}) AS rings"))
+        .withColumns(envelope("rings"))
+        .where("xmin <= 180 AND xmax >= -180")
+    )

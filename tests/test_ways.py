@@ -1,34 +1,40 @@
-"""POIs that are mapped as ways."""
+"""POIs and buildings that are mapped as ways. Faulty files are made up for the tests."""
 
 import math
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
-from poiledger.reports.ways import way_poi_extract
+from poiledger.reports.ways import building_tenants, way_poi_extract
 from tests.support import brute_force
-from tests.support.archives import START, edit, write_archive
-from tests.support.files import change_xml, node_xml, rectangle, tags_xml
+from tests.support.archives import START, edit, read_rows, write_archive
+from tests.support.files import change_xml, node_xml, rectangle, way_xml
 from tests.support.frames import assert_rows, tuples
 
+NOVEMBER = "2024-11-01T00:00:00Z"
 
-def way_xml(way_id, refs, **tags):
-    members = "".join(f'<nd ref="{ref}"/>' for ref in refs)
-    return f'<way id="{way_id}" version="1">{members}{tags_xml({"addr:postcode": "tagged", **tags})}</way>'
 
+def as_files(*texts):
+    return [(str(number), "outline", START, text) for number, text in enumerate(texts)]
 
-def latest_positions(data_dir):
-    sightings = defaultdict(list)
-    for node in brute_force.nodes_of(data_dir) + brute_force.nodes_of(data_dir, "node_changes"):
-        sightings[node["node_id"]].append((node["node_version"], node["lon"], node["lat"]))
-    for text in brute_force.texts_of(data_dir).values():
-        for node_id, version, _, _, lon, lat in map(brute_force.typed, brute_force.nodes_in(text)):
-            sightings[node_id].append((version, lon, lat))
-    usable = {
-        node_id: [each for each in seen if None not in each and abs(each[1]) <= 180 and abs(each[2]) <= 90]
-        for node_id, seen in sightings.items()
-    }
-    return {node_id: max(seen)[1:] for node_id, seen in usable.items() if seen}
+
+def sound_edits(data_dir):
+    """The ways and the nodes, each by id and version as typed attributes and the element."""
+    amenities, edits = brute_force.amenities_of(data_dir), defaultdict(lambda: defaultdict(dict))
+    for file in read_rows(data_dir, "way_files"):
+        if brute_force.verdict(file["xml_text"], amenities) == "ok":
+            for element in brute_force.elements(file["xml_text"]):
+                *head, lon, lat = values = brute_force.typed(element)
+                is_placed = None not in (lon, lat) and abs(lon) <= 180 and abs(lat) <= 90
+                if None not in head and (is_placed or element.kind != "node" or element.action == "delete"):
+                    edits[element.kind][head[0]][head[1]] = (values, element)
+    return edits["way"], edits["node"]
+
+
+def position(versions, until=None):
+    known = [version for version, (values, _) in versions.items() if until is None or values[3] <= until]
+    return versions[max(known)][0][4:] if known and versions[max(known)][1].action != "delete" else None
 
 
 def centre(positions):
@@ -39,44 +45,104 @@ def centre(positions):
     return math.degrees(math.atan2(y, x)), math.degrees(math.atan2(z, math.hypot(x, y)))
 
 
-def test_a_way_lies_amid_the_latest_positions_of_its_nodes(spark, tmp_path):
-    text = change_xml(
+def covers(ring, lon, lat):
+    middle = ring[0][0] + 360 * round((lon - ring[0][0]) / 360)
+    inside = False
+    for (x0, y0), (x1, y1) in pairwise((x + 360 * round((middle - x) / 360), y) for x, y in ring):
+        within = min(x0, x1) <= lon <= max(x0, x1) and min(y0, y1) <= lat <= max(y0, y1)
+        if within and (x1 - x0) * (lat - y0) == (y1 - y0) * (lon - x0):
+            return True
+        inside ^= (y0 > lat) != (y1 > lat) and lon < x0 + (lat - y0) / (y1 - y0) * (x1 - x0)
+    return inside
+
+
+def test_a_way_lies_amid_its_nodes_as_they_were_when_it_was_edited(spark, tmp_path):
+    tagged = {"addr:postcode": "tagged"}
+    places = {1: 10.0, 2: 55.0, 3: 179.9, 4: -179.7}
+    september = change_xml(
+        *(node_xml(node_id, {}, lon=lon, lat=0) for node_id, lon in places.items()),
         node_xml(2, {}, version=2, lon=10.002, lat=0),
-        way_xml(10, [1, 2, 99, 1], shop="mall"),
-        way_xml(11, [3, 4], shop="pier"),
-        way_xml(12, [99], shop="lost"),
-        way_xml(13, [1, 2], building="yes"),
+        way_xml(10, [1, 2, 99, 1], {"shop": "mall", **tagged}, changeset=77),
+        way_xml(11, [3, 4], {"shop": "pier", **tagged}),
+        way_xml(12, [99], {"shop": "lost", **tagged}),
+        way_xml(13, [1, 2], {"building": "yes"}),
     )
-    places = {1: 10.0, 2: 55.0, 3: 179.9, 4: -179.7}
+    later = change_xml(node_xml(1, {}, version=2, timestamp=NOVEMBER, lon=80, lat=0), action="delete")
+    rejected = change_xml(node_xml(2, {}, version=3, lon=90, lat=0), node_xml(5, lat=None), action="modify")
+    again = change_xml(way_xml(10, [1, 2], {"shop": "mall"}, version=2, timestamp=NOVEMBER), action="modify")
     archive = write_archive(
         tmp_path,
-        change_files=[(path, "inbox", START, text) for path in ("first", "copy")],
-        base_nodes=[edit(node_id, 1, lon=lon, lat=0.0) for node_id, lon in places.items()],
+        way_files=as_files(september, september, later, rejected, again),
         postcode_areas=[(0, "01067", None, None, [rectangle(9.0, -1.0, 11.0, 1.0)])],
     )
+    created = START.replace(hour=10)
     expected = [
-        (10, 1, "create", "mall", None, "01067", 3, 2, 10.001, 0.0),
-        (11, 1, "create", "pier", None, "tagged", 2, 2, -179.9, 0.0),
-        (12, 1, "create", "lost", None, "tagged", 1, 0, None, None),
+        (10, 1, "create", 77, created, "mall", None, "01067", 3, 2, 10.001, 0.0),
+        (10, 2, "modify", 1, START.replace(month=11), "mall", None, "01067", 2, 1, 10.002, 0.0),
+        (11, 1, "create", 1, created, "pier", None, "tagged", 2, 2, -179.9, 0.0),
+        (12, 1, "create", 1, created, "lost", None, "tagged", 1, 0, None, None),
     ]
     assert_rows(way_poi_extract(spark, archive), expected)
 
 
 def test_all_ways_of_a_feed(spark, data_dir):
-    amenities, positions = brute_force.amenities_of(data_dir), latest_positions(data_dir)
-    ways = {
-        (int(way.attributes["id"]), int(way.attributes["version"])): way
-        for text in brute_force.texts_of(data_dir).values()
-        for way in brute_force.elements(text) or []
-        if way.kind == "way" and brute_force.is_poi(way.tags, amenities)
-    }
+    amenities, (ways, nodes) = brute_force.amenities_of(data_dir), sound_edits(data_dir)
+    edits = [edit for versions in ways.values() for edit in versions.values()]
     rows, boxes = tuples(way_poi_extract(spark, data_dir)), brute_force.area_boxes(data_dir)
-    assert rows and sorted(row[:2] for row in rows) == sorted(ways)
-    for way_id, version, _, category, _, plz, nodes, located_nodes, lon, lat in rows:
-        way = ways[way_id, version]
+    pois = sorted(values[:2] for values, way in edits if brute_force.is_poi(way.tags, amenities))
+    assert rows and sorted(row[:2] for row in rows) == pois
+    for way_id, version, _, changeset, edited_at, category, _, plz, count, located_nodes, lon, lat in rows:
+        values, way = ways[way_id][version]
         members = set(map(brute_force.to_long, way.refs)) - {None}
-        located = [positions[member] for member in members if member in positions]
-        assert (category, nodes, located_nodes) == (brute_force.category(way.tags), len(members), len(located))
+        located = list(filter(None, (position(nodes[member], edited_at) for member in members)))
+        assert (changeset, edited_at, category) == (*values[2:4], brute_force.category(way.tags))
+        assert (count, located_nodes) == (len(members), len(located))
         assert plz == brute_force.address(boxes, lon, lat, way.tags)[0]
         if located:
             assert brute_force.metres(lon, lat, *centre(located)) == pytest.approx(0, abs=0.02)
+
+
+def test_tenants_on_walls_in_overlaps_and_across_the_date_line(spark, tmp_path):
+    corners = [*rectangle(0, 0, 2, 2)[:4], *rectangle(1, 1, 3, 3)[:4], *rectangle(179, 0, -179, 1)[:4]]
+    bakery = {"shop": "bakery", "name": "Krume"}
+    text = change_xml(
+        *(node_xml(node_id, {}, lon=lon, lat=lat) for node_id, (lon, lat) in enumerate(corners)),
+        way_xml(1, [0, 1, 2, 3, 0], {"building": "yes", **bakery}),
+        way_xml(2, [4, 5, 6, 7, 4], {"building": "yes"}),
+        way_xml(3, [8, 9, 10, 11, 8], {"building": "yes"}),
+        way_xml(4, [0, 1, 2, 3], {"building": "open"}),
+        way_xml(5, [0, 1, 2, 99, 0], {"building": "incomplete"}),
+        way_xml(6, [0, 1, 2, 3, 0], {"building": "no"}),
+    )
+    places = {20: (0.0, 0.5), 21: (1.5, 1.5), 22: (179.5, 0.5), 23: (-179.0, 1.0), 24: (100.0, 0.5)}
+    pois = [edit(node_id, 1, lon=lon, lat=lat) for node_id, (lon, lat) in places.items()]
+    renamed = edit(20, 2, lon=0.0, lat=0.5, tags=list(bakery.items()))
+    archive = write_archive(tmp_path, way_files=as_files(text, text), base_nodes=pois, node_changes=[renamed])
+    expected = [(1, 20, 2, True), (1, 21, 2, False), (2, 21, 1, False), (3, 22, 2, False), (3, 23, 2, False)]
+    assert_rows(building_tenants(spark, archive).drop("category"), expected)
+
+
+def test_all_tenants_of_a_feed(spark, data_dir):
+    amenities, (ways, nodes) = brute_force.amenities_of(data_dir), sound_edits(data_dir)
+    history = brute_force.nodes_of(data_dir, "node_changes") + brute_force.nodes_of(data_dir)
+    latest = {node["node_id"]: node for node in sorted(history, key=lambda node: node["node_version"])}.values()
+    live = [node for node in latest if node.get("datatype") != "delete" and None not in (node["lon"], node["lat"])]
+    pois = [node for node in live if brute_force.is_poi(node["tags"], amenities)]
+
+    def identity(tags):
+        return brute_force.is_poi(tags, amenities), brute_force.category(tags), brute_force.name(tags) or object()
+
+    expected = []
+    for way_id, versions in ways.items():
+        _, way = versions[max(versions)]
+        refs = [ref for ref in map(brute_force.to_long, way.refs) if ref is not None]
+        ring = [position(nodes[ref]) for ref in refs]
+        is_building = way.action != "delete" and way.tags.get("building", "no") != "no"
+        if is_building and len(refs) >= 4 and refs[0] == refs[-1] and None not in ring:
+            south, *_, north = sorted(lat for _, lat in ring)
+            tenants = [poi for poi in pois if south <= poi["lat"] <= north and covers(ring, poi["lon"], poi["lat"])]
+            for node_id, tags in ((poi["node_id"], poi["tags"]) for poi in tenants):
+                is_same = identity(tags) == identity(way.tags)
+                expected.append((way_id, node_id, brute_force.category(tags), len(tenants), is_same))
+    assert expected
+    assert_rows(building_tenants(spark, data_dir), expected)
