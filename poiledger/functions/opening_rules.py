@@ -1,8 +1,9 @@
 """Taking the map's opening-hours notation apart into rules made of numbers.
 
-Understood are years, months, dates, Easter, week numbers, weekdays and their n-th in the month,
-public and school holidays, clock and sun times, open ends, comments, and the rule separators ``;``
-(replace), ``,`` (add) and ``||`` (fall back). Case, line breaks and bare hours are forgiven.
+Understood are years, months, dates with or without a year, Easter, week numbers, weekdays and their
+n-th in the month, public and school holidays, days before or after those, clock and sun times, open
+ends, comments, and the rule separators ``;`` (replace), ``,`` (add) and ``||`` (fall back). Case,
+line breaks and bare hours are forgiven; hours, days and weeks that do not exist are not.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from poiledger.functions.almanac import SUN_EVENTS
 REPLACES, ADDS, FALLS_BACK = "", ",", "|"
 OPEN, CLOSED, UNKNOWN = "open", "closed", "unknown"
 PUBLIC_HOLIDAY = "ph"
+MAX_SHIFT_DAYS = 99
 
 
 def _list_of(item: str) -> str:
@@ -26,18 +28,28 @@ def _list_of(item: str) -> str:
 _WEEKDAY = "mo|tu|we|th|fr|sa|su"
 _MONTH = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
 _SUN = "|".join(SUN_EVENTS)
-_DAY_OF_MONTH = r"\d\d?(?![\d:])"
+_DAY_OF_MONTH = r"(?:[12]\d|3[01]|0?[1-9])(?![\d:])"
 _MONTH_DAY = f"(?:{_MONTH})(?: {_DAY_OF_MONTH})?"
-_TIME = rf"(?:\d\d?(?::[0-5]\d)?|{_SUN}|\((?:{_SUN})[+-]\d\d:[0-5]\d\))"
+_DATED = rf"(?:\d{{4}} )?{_MONTH_DAY}"
+_WEEK = r"(?:[1-4]\d|5[0-3]|0?[1-9])(?!\d)"
+_SUN_TIME = rf"{_SUN}|\((?:{_SUN})[+-]\d\d:[0-5]\d\)"
+_TIME = rf"(?:\d\d?(?::[0-5]\d)?|{_SUN_TIME})"
+# A span starts within its day, and ends by the end of the next.
+_START = rf"(?:(?:24(?::00)?|(?:2[0-3]|[01]?\d)(?::[0-5]\d)?)(?![\d:])|{_SUN_TIME})"
+_END = rf"(?:(?:48(?::00)?|(?:4[0-7]|[0-3]?\d)(?::[0-5]\d)?)(?![\d:])|{_SUN_TIME})"
 _NTH = "-[1-5]|[1-5](?:-[1-5])?"
+_SHIFT = r"(?: ?[+-]\d\d? days?)?"
+_HOLIDAY = f"(?:ph|sh){_SHIFT}"
 
 _YEARS = _list_of(r"\d{4}(?:-\d{4}|\+)?")
-_DATES = _list_of(rf"easter(?: ?[+-]\d\d? days?)?|{_MONTH_DAY}(?:-(?:{_MONTH_DAY}|{_DAY_OF_MONTH}))?")
-_WEEKS = _list_of(r"\d\d?(?:-\d\d?(?:/[1-9]\d?)?)?")
-_DAYS = _list_of(rf"ph|sh|(?:{_WEEKDAY})(?:-(?:{_WEEKDAY})|\[{_list_of(_NTH)}])?")
-_SPANS = _list_of(rf"{_TIME}(?:-{_TIME}\+?|\+)")
+_DATES = _list_of(f"easter{_SHIFT}|{_DATED}(?:-(?:{_DATED}|{_DAY_OF_MONTH}))?")
+_WEEKS = _list_of(rf"{_WEEK}(?:-{_WEEK}(?:/[1-9]\d?)?)?")
+_DAYS = _list_of(rf"{_HOLIDAY}|(?:{_WEEKDAY})(?:-(?:{_WEEKDAY})|\[{_list_of(_NTH)}]{_SHIFT})?")
+_SPANS = _list_of(rf"{_START}(?:-{_END}\+?|\+)")
 _RULE = (
-    rf"\A([,|]?+)(?!\z)(?:24/7|({_YEARS})? ?({_DATES})? ?(?:week ({_WEEKS}))?:? ?({_DAYS})?:? ?({_SPANS})?)"
+    # A year belongs to its date, not to the whole rule, if a range or another year follows.
+    rf"\A([,|]?+)(?!\z)(?:24/7|((?!\d{{4}} {_MONTH_DAY}(?:-|,\d{{4}})){_YEARS})? ?({_DATES})? ?(?:week ({_WEEKS}))?:?"
+    rf" ?(?:({_list_of(_HOLIDAY)}) (?=(?:{_WEEKDAY})\b))?({_DAYS})?:? ?({_SPANS})?)"
     r' ?(open|closed|off|unknown)? ?("")?\z'
 )
 
@@ -56,8 +68,8 @@ _TIDYING = (
 def opening_rules(text: Column) -> Column:
     """The array of the text's rules, or null if any part of it is not understood.
 
-    A rule has a ``joint`` to the rules before it, the lists ``years``, ``dates``, ``weeks`` and
-    ``days`` that select its days, its ``spans`` of time, and a ``state``. An empty list selects all.
+    A rule has a ``joint`` to the rules before it, the lists ``years``, ``dates``, ``weeks``, ``holidays``
+    and ``days`` that together select its days, its ``spans`` of time, and a ``state``. An empty list selects all.
     """
     tidy = F.lower(text)
     for pattern, replacement in _TIDYING:
@@ -68,14 +80,15 @@ def opening_rules(text: Column) -> Column:
 
 
 def _rule(text: Column) -> Column:
-    joint, years, dates, weeks, days, spans, state, comment = (
-        F.regexp_extract(text, _RULE, group) for group in range(1, 9)
+    joint, years, dates, weeks, holidays, days, spans, state, comment = (
+        F.regexp_extract(text, _RULE, group) for group in range(1, 10)
     )
     return _struct(
         joint=joint,
         years=_each(years, _year_range),
         dates=_each(dates, _date_range),
         weeks=_each(weeks, _week_range),
+        holidays=_each(holidays, _day_range),
         days=_each(days, _day_range),
         spans=_each(spans, _span),
         state=F.when(state == "off", CLOSED).when(state != "", state).when(comment != "", UNKNOWN).otherwise(OPEN),
@@ -88,12 +101,14 @@ def _year_range(text: Column) -> Column:
 
 
 def _date_range(text: Column) -> Column:
-    """``apr-oct``, ``dec 24-26`` or ``easter -2 days``. A day is numbered month * 100 + day."""
+    """``apr-oct``, ``2024 dec 24-jan 05`` or ``easter -2 days``. A day is numbered month * 100 + day."""
     start, end = F.substring_index(text, "-", 1), F.substring_index(text, "-", -1)
     month = _place_among(_MONTH, start)
     return _struct(
-        first=month * 100 + _number(start, r"(\d+)", 1),
-        last=F.coalesce(_place_among(_MONTH, end), month) * 100 + _number(end, r"(\d+)", 31),
+        first=month * 100 + _number(start, r" (\d+)", 1),
+        last=F.coalesce(_place_among(_MONTH, end), month) * 100 + _number(end, r"(\d+)\z", 31),
+        first_year=_number(start, r"(\d{4})"),
+        last_year=_number(end, r"(\d{4})"),
         from_easter=F.when(text.startswith("easter"), _number(text, r"([+-]\d+)", 0)),
     )
 
@@ -105,7 +120,7 @@ def _week_range(text: Column) -> Column:
 
 
 def _day_range(text: Column) -> Column:
-    """``ph``, ``fr-mo`` or ``sa[1-2,-1]``. Monday is 1, and a negative ``nth`` counts from the month's end."""
+    """``ph -1 day``, ``fr-mo`` or ``sa[1-2,-1]``. Monday is 1, and a negative ``nth`` counts from the month's end."""
 
     def places(nth: Column) -> Column:
         first = _number(nth, r"(-?\d)")
@@ -113,10 +128,11 @@ def _day_range(text: Column) -> Column:
 
     weekday = _place_among(_WEEKDAY, text)
     return _struct(
-        holiday=F.when(weekday.isNull(), text),
+        holiday=F.when(weekday.isNull(), F.left(text, F.lit(2))),
+        shift=_number(text, r"([+-]\d+) day", 0),
         first=weekday,
         last=F.coalesce(_place_among(_WEEKDAY, F.substring(text, -2, 2)), weekday),
-        nth=F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_NTH), 0), places)),
+        nth=F.flatten(F.transform(F.regexp_extract_all(F.substring_index(text, "]", 1), F.lit(_NTH), 0), places)),
     )
 
 

@@ -1,13 +1,12 @@
 """Whether places are open at a given local time.
 
 Each different text is taken apart once and joined back to its places, which then only compare numbers.
+Where the clock or the holidays are not known, every case is followed, and only an answer on which all agree counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,68 +20,58 @@ from poiledger.workspace import lookup_table
 OPEN_END_MINUTES = 360
 
 
-@dataclass(frozen=True)
-class Holidays:
-    """The days that ``PH`` and ``SH`` mean. The default is the public holidays of all of Germany."""
+def with_open_state(places: DataFrame) -> DataFrame:
+    """Add ``state``: ``open``, ``closed``, ``unknown``, ``unreadable`` or ``untagged``.
 
-    fixed: tuple[str, ...] = ("01-01", "05-01", "10-03", "12-25", "12-26")
-    #: Days from Easter Sunday: Good Friday, Easter Monday, Ascension and Whit Monday.
-    from_easter: tuple[int, ...] = (-2, 1, 39, 50)
-    #: First and last day of each school holiday.
-    school: tuple[tuple[date, date], ...] = ()
-
-    def is_public(self, day: Column) -> Column:
-        is_fixed = F.substring(day.cast("string"), -5, 5).isin(*self.fixed)
-        return is_fixed | _days_from_easter(day).isin(*self.from_easter)
-
-    def is_school(self, day: Column) -> Column:
-        within = F.lit(False)
-        for first, last in self.school:
-            within |= day.between(first.isoformat(), last.isoformat())
-        return within
-
-
-def with_open_state(places: DataFrame, holidays: Holidays = Holidays()) -> DataFrame:
-    """Add ``state``: ``open``, ``closed``, ``unknown`` if the text says so, ``unreadable`` or ``untagged``.
-
-    ``places`` has ``opening_hours``, ``lon``, ``lat``, ``local_time`` (without a zone),
-    ``utc_offset_minutes`` and ``keeps_holidays``, which tells whether ``holidays`` apply to it.
+    ``places`` has ``opening_hours``, ``lon``, ``lat``, ``utc_time`` (without a zone), the possible
+    ``utc_offsets`` in minutes, and the days that are ``public_holidays`` and ``school_holidays``, or
+    null where those are not known. The state is ``unknown`` if the text says so, or if it depends on
+    what is not known.
     """
     texts = places.select("opening_hours").dropna().distinct()
     rules = lookup_table(texts.withColumn("rules", opening_rules(F.col("opening_hours"))))
 
-    def moment(days_back: Column) -> Column:
-        day = F.date_sub(F.col("local_time").cast("date"), days_back)
-        return F.struct(
-            day.alias("day"),
-            (F.hour("local_time") * 60 + F.minute("local_time") + days_back * DAY_MINUTES).alias("minute"),
-            (F.col("keeps_holidays") & holidays.is_public(day)).alias("is_public_holiday"),
-            (F.col("keeps_holidays") & holidays.is_school(day)).alias("is_school_holiday"),
-        )
+    def state_by_clock(offset: Column) -> Column:
+        local_time = F.timestamp_add("MINUTE", offset, "utc_time")
+
+        def moment(days_back: Column) -> Column:
+            return F.struct(
+                F.date_sub(local_time.cast("date"), days_back).alias("day"),
+                (F.hour(local_time) * 60 + F.minute(local_time) + days_back * DAY_MINUTES).alias("minute"),
+                offset.alias("utc_offset"),
+            )
+
+        def with_day(so_far: Column, possible: Column) -> Column:
+            state = _agreed(possible)
+            return F.when((so_far == OPEN) | (state == CLOSED), so_far).otherwise(state)
+
+        # Yesterday's rules count too, since a span can run past midnight.
+        return F.aggregate(F.transform(F.transform(F.lit([0, 1]), moment), _states_at), F.lit(CLOSED), with_day)
 
-    # Yesterday's rules count too, since a span can run past midnight.
-    states = F.transform(F.transform(F.lit([0, 1]), moment), _state_at)
     state = (
         F.when(F.col("opening_hours").isNull(), "untagged")
         .when(F.col("rules").isNull(), "unreadable")
-        .when(F.array_contains("states", OPEN), OPEN)
-        .when(F.array_contains("states", UNKNOWN), UNKNOWN)
-        .otherwise(CLOSED)
+        .otherwise(_agreed(F.col("states")))
     )
+    states = F.when(F.col("rules").isNotNull(), F.array_distinct(F.transform("utc_offsets", state_by_clock)))
     timed = places.join(rules, "opening_hours", "left").withColumn("states", states)
     return timed.select(*places.columns, state.alias("state"))
 
 
-def _state_at(moment: Column) -> Column:
-    """What the rules for the moment's day say about its minute, which may lie beyond that day's end."""
+def _agreed(states: Column) -> Column:
+    return F.when(F.array_size(states) == 1, states[0]).otherwise(UNKNOWN)
+
+
+def _states_at(moment: Column) -> Column:
+    """What the rules for the moment's day may say about its minute, which can lie beyond that day's end."""
     minute = moment["minute"]
 
     def apply(so_far: Column, rule: Column) -> Column:
-        spans = F.transform(rule["spans"], lambda span: _in_minutes(span, moment["day"]))
+        spans = F.transform(rule["spans"], lambda span: _in_minutes(span, moment))
         is_within = F.exists(spans, lambda span: (span["start"] <= minute) & (minute < span["end"]))
         may_be_within = F.exists(spans, lambda span: (span["end"] <= minute) & (minute < span["latest_end"]))
         return (
-            F.when(~_selects(rule, moment) | ((rule["joint"] == FALLS_BACK) & (so_far != CLOSED)), so_far)
+            F.when((rule["joint"] == FALLS_BACK) & (so_far != CLOSED), so_far)
             .when(F.array_size(rule["spans"]) == 0, F.when(minute < DAY_MINUTES, rule["state"]).otherwise(CLOSED))
             .when(is_within, rule["state"])
             .when(may_be_within, UNKNOWN)
@@ -90,46 +79,58 @@ def _state_at(moment: Column) -> Column:
             .otherwise(so_far)
         )
 
-    return F.aggregate("rules", F.lit(CLOSED), apply)
+    def follow(possible: Column, rule: Column) -> Column:
+        def outcomes(selected: Column) -> Column:
+            applied = F.transform(possible, lambda so_far: apply(so_far, rule))
+            passed_over = F.when(selected, F.array()).otherwise(possible)
+            return F.when(~selected, possible).otherwise(F.array_union(applied, passed_over))
+
+        return F.transform(F.array(_selects(rule, moment)), outcomes)[0]
+
+    return F.aggregate("rules", F.lit([CLOSED]).cast("array<string>"), follow)
 
 
 def _selects(rule: Column, moment: Column) -> Column:
-    """Whether a rule is for the moment's day. Ranges of dates and weekdays may wrap around."""
+    """Whether a rule is for the moment's day; null if unknown holidays decide. Ranges may wrap around."""
     day = moment["day"]
 
     def in_years(years: Column) -> Column:
         return F.year(day).between(years["first"], years["last"])
 
     def in_dates(dates: Column) -> Column:
-        on_calendar = _in_cycle(F.month(day) * 100 + F.day(day), dates, 1200)
-        return F.coalesce(dates["from_easter"] == _days_from_easter(day), on_calendar)
+        month_day, wraps = F.month(day) * 100 + F.day(day), (dates["last"] < dates["first"]).cast("int")
+        first = F.coalesce(dates["first_year"], dates["last_year"] - wraps) * 10_000 + dates["first"]
+        last = F.coalesce(dates["last_year"], dates["first_year"] + wraps) * 10_000 + dates["last"]
+        once = (F.year(day) * 10_000 + month_day).between(first, last)
+        return F.coalesce(dates["from_easter"] == _days_from_easter(day), once, _in_cycle(month_day, dates, 1200))
 
     def in_weeks(weeks: Column) -> Column:
         week = F.weekofyear(day)
         return week.between(weeks["first"], weeks["last"]) & ((week - weeks["first"]) % weeks["step"] == 0)
 
     def in_days(days: Column) -> Column:
-        from_start, from_end = F.ceil(F.day(day) / 7), -1 - F.floor(F.datediff(F.last_day(day), day) / 7)
+        meant = F.date_sub(day, days["shift"])
+        from_start, from_end = F.ceil(F.day(meant) / 7), -1 - F.floor(F.datediff(F.last_day(meant), meant) / 7)
         is_nth = _any_or_empty(days["nth"], lambda nth: (nth == from_start) | (nth == from_end))
         return (
-            F.when(days["holiday"].isNull(), _in_cycle(F.weekday(day) + 1, days, 7) & is_nth)
-            .when(days["holiday"] == PUBLIC_HOLIDAY, moment["is_public_holiday"])
-            .otherwise(moment["is_school_holiday"])
+            F.when(days["holiday"].isNull(), _in_cycle(F.weekday(meant) + 1, days, 7) & is_nth)
+            .when(days["holiday"] == PUBLIC_HOLIDAY, F.array_contains("public_holidays", meant))
+            .otherwise(F.array_contains("school_holidays", meant))
         )
 
     return (
-        _any_or_empty(rule["days"], in_days)
+        F.forall(F.array(rule["days"], rule["holidays"]), lambda days: _any_or_empty(days, in_days))
         & _any_or_empty(rule["dates"], in_dates)
         & _any_or_empty(rule["weeks"], in_weeks)
         & _any_or_empty(rule["years"], in_years)
     )
 
 
-def _in_minutes(span: Column, day: Column) -> Column:
+def _in_minutes(span: Column, moment: Column) -> Column:
     """``start``, ``end`` and ``latest_end`` of a span, in minutes from the midnight that starts the day."""
 
     def minute_of(time: Column) -> Column:
-        sun = sun_event_minute(time["event"], day, F.col("lon"), F.col("lat")) + F.col("utc_offset_minutes")
+        sun = sun_event_minute(time["event"], moment["day"], F.col("lon"), F.col("lat")) + moment["utc_offset"]
         return time["minutes"] + F.when(time["event"].isNull(), 0).otherwise(sun)
 
     def bounds(minutes: Column) -> Column:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-from zoneinfo import ZoneInfo
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo, available_timezones
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poiledger.archive import MapArchive
+from poiledger.functions.almanac import MINUTES_PER_DEGREE
+from poiledger.functions.opening_rules import MAX_SHIFT_DAYS
 from poiledger.functions.tags import category, tag
-from poiledger.functions.weekly_hours import weekly_minutes
-from poiledger.operators.opening_hours import Holidays, with_open_state
+from poiledger.functions.weekly_hours import DAY_MINUTES, weekly_minutes
+from poiledger.operators.box_join import BoxIndex
+from poiledger.operators.opening_hours import with_open_state
 from poiledger.workspace import lookup_table
 
-# West, south, east and north of Germany.
-HOME_WINDOW = (5.8, 47.2, 15.1, 55.1)
+# No legal time on earth strays further than this from the sun's.
+MAX_MINUTES_FROM_SUN = 240
 
 
 def weekly_opening_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,42 +34,61 @@ def weekly_opening_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_at_instant(
-    spark: SparkSession,
-    data_dir: str,
-    at: datetime = datetime(2024, 11, 30, 11, 30, tzinfo=UTC),
-    timezone: str = "Europe/Berlin",
-    home: tuple[float, float, float, float] = HOME_WINDOW,
-    holidays: Holidays = Holidays(),
+    spark: SparkSession, data_dir: str, at: datetime = datetime(2024, 11, 30, 11, 30, tzinfo=UTC)
 ) -> DataFrame:
     """Tell for every POI whether it is open at the instant ``at``; ``is_open`` is null if nobody can tell.
 
-    POIs in the window ``home`` follow ``timezone`` and ``holidays``. The map names no time zones, so
-    the others are given the whole hour that their longitude suggests, and no holidays.
+    The first box of ``calendar_areas`` that holds a POI gives its ``time_zone`` and its holidays. Without a real
+    zone there is no ``local_time``, and an answer needs all clocks that its longitude allows to agree. Holidays
+    of a kind are known only if the calendar lists some that year; otherwise an answer must hold either way.
     """
     if at.tzinfo is None:
         raise ValueError("at needs a time zone")
-    west, south, east, north = home
-    at_home = F.col("lon").between(west, east) & F.col("lat").between(south, north)
-    home_offset = at.astimezone(ZoneInfo(timezone)).utcoffset() // timedelta(minutes=1)
-    utc_time = f"TIMESTAMP_NTZ '{at.astimezone(UTC):%Y-%m-%d %H:%M:%S}'"
+    archive, at = MapArchive(spark, data_dir), at.astimezone(UTC)
+    minute = timedelta(minutes=1)
+    offsets = {zone: at.astimezone(ZoneInfo(zone)).utcoffset() // minute for zone in available_timezones()}
+    zones = spark.createDataFrame(pa.table({"time_zone": list(offsets), "utc_offset": list(offsets.values())}))
+    areas = archive.table("calendar_areas")
+    calendars = (
+        areas.selectExpr("ordinal AS box_ordinal", "time_zone", "calendar_id")
+        .join(zones, "time_zone", "left")
+        .join(_holidays_around(archive.table("calendar_holidays"), at.date()), "calendar_id", "left")
+    )
+
+    def suits_the_sun(offset: Column) -> Column:
+        from_sun = F.pmod(offset - F.col("lon") * MINUTES_PER_DEGREE + DAY_MINUTES / 2, DAY_MINUTES) - DAY_MINUTES / 2
+        return F.abs(from_sun) <= MAX_MINUTES_FROM_SUN
+
+    pois = archive.base_pois(
+        "node_id", "lon", "lat", category().alias("category"), tag("opening_hours").alias("opening_hours")
+    )
+    plausible = F.filter(F.lit(sorted(set(offsets.values()))), suits_the_sun)
     places = (
-        MapArchive(spark, data_dir)
-        .base_pois(
-            "node_id",
-            "lon",
-            "lat",
-            category().alias("category"),
-            tag("opening_hours").alias("opening_hours"),
-            at_home.alias("keeps_holidays"),
-            F.when(at_home, home_offset).otherwise(F.expr("int(rint(lon / 15)) * 60")).alias("utc_offset_minutes"),
-        )
-        .withColumn("local_time", F.expr(f"timestampadd(MINUTE, utc_offset_minutes, {utc_time})"))
+        BoxIndex(areas.withColumn("plz", F.lit("")))
+        .first_match(pois)
+        .join(lookup_table(calendars), "box_ordinal", "left")
+        .withColumn("utc_time", F.expr(f"TIMESTAMP_NTZ '{at:%Y-%m-%d %H:%M:%S}'"))
+        .withColumn("utc_offsets", F.when(F.col("utc_offset").isNull(), plausible).otherwise(F.array("utc_offset")))
     )
-    return with_open_state(places, holidays).selectExpr(
+    return with_open_state(places).selectExpr(
         "node_id",
         "category",
         "opening_hours",
-        "string(local_time) AS local_time",
+        "if(utc_offset IS NULL, NULL, time_zone) AS time_zone",
+        "string(timestampadd(MINUTE, utc_offset, utc_time)) AS local_time",
         "state",
         "CASE state WHEN 'open' THEN true WHEN 'closed' THEN false END AS is_open",
     )
+
+
+def _holidays_around(holidays: DataFrame, day: date) -> DataFrame:
+    """Per calendar, the holidays that a rule for ``day`` can refer to; null for a kind that it lacks that year."""
+    is_near = f"abs(datediff(holiday, DATE '{day}')) <= {MAX_SHIFT_DAYS + 2}"
+
+    def of_kind(kind: str) -> Column:
+        days = F.expr(f"collect_set(holiday) FILTER (WHERE kind = '{kind}' AND {is_near})")
+        return F.when(F.expr(f"any(kind = '{kind}' AND year(holiday) = {day.year})"), days)
+
+    return holidays.groupBy("calendar_id").agg(
+        of_kind("PH").alias("public_holidays"), of_kind("SH").alias("school_holidays")
+    )

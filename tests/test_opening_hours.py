@@ -1,19 +1,22 @@
 """Whether places are open, for each form of the notation."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from poiledger.operators.opening_hours import Holidays, with_open_state
+from poiledger.operators.opening_hours import with_open_state
 from poiledger.reports.hours import open_at_instant
 from tests.support import brute_force
 from tests.support.archives import edit, write_archive
 from tests.support.frames import assert_rows, frame, records
 
 PLACE_SCHEMA = (
-    "opening_hours string, local_time timestamp_ntz, lon double, lat double, utc_offset_minutes int,"
-    " keeps_holidays boolean"
+    "opening_hours string, utc_time timestamp_ntz, lon double, lat double, utc_offsets array<int>,"
+    " public_holidays array<date>, school_holidays array<date>"
 )
+PUBLIC_HOLIDAYS = [date(2024, 3, 29), date(2024, 5, 9), date(2024, 10, 3)]
+SCHOOL_HOLIDAYS = [date(2024, 7, 1) + timedelta(days) for days in range(46)]
+SUMMER_TIME = timedelta(hours=2)
 # Times are in 2024, when 2 September was a Monday and Easter fell on 31 March.
 STATES = {
     "24/7": {"09-02 03:00": "open"},
@@ -44,6 +47,13 @@ STATES = {
     "Fr 20:00+": {"09-06 19:00": "closed", "09-06 21:00": "unknown"},
     'Mo 08:00-12:00 || "ring; or call"': {"09-02 09:00": "open", "09-02 13:00": "unknown"},
     'Mo 08:00-12:00 open "back door"': {"09-02 09:00": "open"},
+    "SH Mo-Sa 09:00-18:00": {"07-15 10:00": "open", "07-14 10:00": "closed", "09-02 10:00": "closed"},
+    "PH -1 day 09:00-12:00": {"10-02 10:00": "open", "10-03 10:00": "closed", "10-04 10:00": "closed"},
+    "Sa[-1] +2 days 09:00-12:00": {"09-30 10:00": "open", "09-28 10:00": "closed"},
+    "2024 Nov 01-2025 Jan 05 10:00-18:00": {"12-31 11:00": "open", "10-31 11:00": "closed", "01-03 11:00": "closed"},
+    "2023 Dec 24-Jan 05": {"01-03 11:00": "open", "12-25 11:00": "closed"},
+    "PH sunrise-sunset": {"10-03 12:00": "open", "10-04 12:00": "closed"},
+    **{text: {"09-02 09:00": "unreadable"} for text in ("Mo-Su 08:00-99:00", "25:00-26:00", "Dec 32", "week 54")},
     "off": {"09-02 09:00": "closed"},
     **{text: {"09-02 09:00": "unreadable"} for text in ("", ";", ",", "by arrangement", "Mo 08:00-12:00; soon")},
     None: {"09-02 09:00": "untagged"},
@@ -56,25 +66,52 @@ def test_each_form_of_the_notation(spark):
         for text, states in STATES.items()
         for time, state in states.items()
     ]
-    places = frame(spark, [(text, time, 13.4, 52.52, 120, True) for text, time, _ in expected], PLACE_SCHEMA)
-    timed = with_open_state(places, Holidays(school=((date(2024, 7, 1), date(2024, 8, 15)),)))
-    actual = [(row["opening_hours"], row["local_time"], row["state"]) for row in records(timed)]
+    berlin = (13.4, 52.52, [120], PUBLIC_HOLIDAYS, SCHOOL_HOLIDAYS)
+    places = frame(spark, [(text, time - SUMMER_TIME, *berlin) for text, time, _ in expected], PLACE_SCHEMA)
+    timed = records(with_open_state(places))
+    actual = [(row["opening_hours"], row["utc_time"] + SUMMER_TIME, row["state"]) for row in timed]
     assert len(actual) == len(expected) and set(actual) == set(expected)
 
 
-def test_places_abroad_keep_their_own_time_and_no_home_holidays(spark, tmp_path):
-    tags = [("shop", "x"), ("opening_hours", "08:00-18:00; PH off")]
-    nodes = [edit(1, 1, tags=tags), edit(2, 1, lon=2.0, tags=tags), edit(3, 1, lon=-120.0, tags=tags)]
-    states = open_at_instant(spark, write_archive(tmp_path, base_nodes=nodes), datetime(2024, 10, 3, 9, tzinfo=UTC))
-    expected = [(1, "2024-10-03 11:00:00", False), (2, "2024-10-03 09:00:00", True), (3, "2024-10-03 01:00:00", False)]
-    assert_rows(states.select("node_id", "local_time", "is_open"), expected)
+def test_an_answer_never_rests_on_a_guessed_clock_or_holiday(spark, tmp_path):
+    berlin, paris, zurich, misspelt, nowhere = 13.0, 2.0, 8.0, 20.0, 30.0
+    zones = [(berlin, "Europe/Berlin", 1), (paris, "Europe/Paris", None), (zurich, "Europe/Zurich", 2)]
+    zones += [(misspelt, "Europe/Atlantis", 1), (berlin, "Asia/Tokyo", 2)]
+    # The instant is 12:30 on a Thursday in all three cities.
+    cases = [
+        (berlin, "08:00-18:00; PH off", "closed"),
+        (zurich, "08:00-18:00; PH off", "open"),
+        (paris, "08:00-18:00; PH off", "unknown"),
+        (paris, "Th 09:00-12:00; PH off", "closed"),
+        (paris, "08:00-18:00; PH 10:00-14:00", "open"),
+        (berlin, "08:00-18:00; SH off", "unknown"),
+        (misspelt, "08:00-12:00", "unknown"),
+        (nowhere, "10:00-18:00", "unknown"),
+        (nowhere, "06:00-20:00", "open"),
+        (nowhere, "Sa 10:00-18:00", "closed"),
+    ]
+    archive = write_archive(
+        tmp_path,
+        base_nodes=[
+            edit(number, 1, lon=lon, tags=[("shop", "x"), ("opening_hours", text)])
+            for number, (lon, text, _) in enumerate(cases)
+        ],
+        calendar_areas=[(at, *area, lon - 1, 0.0, lon + 1, 60.0) for at, (lon, *area) in enumerate(zones)],
+        calendar_holidays=[(1, "PH", date(2024, 10, 3)), (2, "PH", date(2024, 8, 1)), (1, "SH", date(2023, 8, 1))],
+    )
+    states = open_at_instant(spark, archive, datetime(2024, 10, 3, 10, 30, tzinfo=UTC))
+    local_times = dict.fromkeys((berlin, paris, zurich), "2024-10-03 12:30:00")
+    expected = [(at, local_times.get(lon), state) for at, (lon, _, state) in enumerate(cases)]
+    assert_rows(states.select("node_id", "local_time", "state"), expected)
 
 
 def test_every_poi_gets_a_state_and_nearly_all_texts_are_read(spark, sample_dir):
     states = records(open_at_instant(spark, sample_dir))
     assert sorted(row["node_id"] for row in states) == sorted(poi["node_id"] for poi in brute_force.pois_of(sample_dir))
-    tagged = [row["is_open"] for row in states if row["opening_hours"] is not None]
-    assert tagged.count(None) < 0.03 * len(tagged) and {True, False} <= set(tagged)
+    tagged = [row["state"] for row in states if row["opening_hours"] is not None]
+    assert tagged.count("unreadable") < 0.03 * len(tagged) and {"open", "closed"} <= set(tagged)
+    zoned = [row["is_open"] for row in states if row["opening_hours"] is not None and row["time_zone"]]
+    assert zoned.count(None) < 0.03 * len(zoned)
 
 
 def test_an_instant_needs_a_zone(spark, odd_dir):
