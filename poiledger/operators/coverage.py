@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -23,29 +24,42 @@ def greedy_cover(
 
     ``demand`` holds sites with a ``weight``, and ``candidates`` has ``node_id``, ``lon`` and ``lat``.
     Returns ``pick_no``, ``node_id``, ``newly_served`` and ``still_unserved``. A tie goes to the
-    lower id. All gains are counted once; after that only those near a pick are counted again.
+    lower id. All gains are counted once. Each turn takes the best candidates for as long as they share
+    no demand, and counts again only near those.
     """
     reach = chord_m(radius_m)
     demand, measures = store_measured(demand, total="coalesce(sum(weight), 0)")
     places = candidates.groupBy("lon", "lat").agg(F.min("node_id").alias("node_id"))
     around = surroundings(probes_of(places, radius_m), radius_tree(demand, radius_m, leaf_items=leaf_items))
     around = around._replace(ends=store(around.ends))
-    gains = first_gains = store(_gains(around))
+    gains = store(_gains(around))
+    # Only a candidate within twice the reach of a pick can share demand with it.
+    rivalry = 2.001 * reach
 
     chosen, outcome, unserved = [], [], measures["total"]
-    while len(chosen) < picks and (best := gains.orderBy(F.desc("gain"), "node_id").first()):
-        chosen.append(best)
-        unserved -= best.gain
-        outcome.append((len(chosen), best.node_id, best.gain, unserved))
-        # Only a candidate within twice the reach of a pick can share demand with it.
-        is_affected = _distance_to(chosen) <= 2.001 * reach
-        to_demand = _distance_to(chosen, "min")
-        is_open = (to_demand > reach) & (to_demand <= 3.002 * reach)
+    while turn := _without_rivals(gains.orderBy(F.desc("gain"), "node_id").take(picks - len(chosen)), rivalry):
+        for best in turn:
+            chosen.append(best)
+            unserved -= best.gain
+            outcome.append((len(chosen), best.node_id, best.gain, unserved))
+        if len(chosen) == picks:
+            break
+        is_affected = _distance_to(turn) <= rivalry
+        is_open = (_distance_to(turn, "min") <= rivalry + 1.001 * reach) & (_distance_to(chosen, "min") > reach)
         recounted = _gains(around._replace(ends=around.ends.where(is_affected)), is_open)
-        gains = first_gains.where(~is_affected).unionByName(recounted)
+        gains = store(gains.where(~is_affected).unionByName(recounted))
     return few_rows(demand.sparkSession, outcome, PICK_SCHEMA)
 
 
+def _without_rivals(ranked: Sequence[Row], distance: float) -> Sequence[Row]:
+    """The first candidates, up to one that lies within ``distance`` of a better one."""
+    places = [(each.x, each.y, each.z) for each in ranked]
+    for count, place in enumerate(places):
+        if any(math.dist(place, better) <= distance for better in places[:count]):
+            return ranked[:count]
+    return ranked
+
+
 def _gains(around: Surroundings, only: Column | None = None) -> DataFrame:
     totals = around.partial_totals(["weight"], only=only)
     return totals.groupBy("node_id", "x", "y", "z").agg(F.sum("weight").alias("gain"))

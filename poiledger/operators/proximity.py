@@ -50,7 +50,7 @@ class Surroundings(NamedTuple):
         """
         counted = F.lit(True) if only is None else only
         columns = [*self.probe_columns, *by, *sums]
-        singles = self.tree.with_leaf_items(self.ends).where(counted & self.tree.in_reach()).select(columns)
+        singles = self.tree.with_items_in_reach(self.ends, [*by, *sums], counted).select(columns)
         if not self.tree.has_crowded_cells:
             return singles
         crowded = self.tree.crowded_cell_items().where(counted)

@@ -20,6 +20,8 @@ NAME_ENDINGS = (*LEGAL_FORMS, "ii", "iii", "iv")
 # A label is a misspelling only of one that is this many times as common, and only if it is not short.
 TYPO_RARITY = 3
 TYPO_MIN_LENGTH = 6
+# From this length on, labels are matched by their halves, which takes time in proportion to the length.
+LONG_LABEL = 64
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -41,13 +43,13 @@ def chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_chains(pois: DataFrame, min_places: int = 3) -> DataFrame:
-    """One row per POI with ``chain_id``, ``chain_name``, ``branches`` and ``evidence``; null outside chains.
+    """One row per POI with ``chain_id``, ``chain_name`` and ``branches``, or else a ``namesake_id``, or only nulls.
 
     A POI goes by its brand or operator, and without one by its name. A name belongs to the company
     that runs most POIs of that name, and any other rare label to a common one that is one typing
-    error away. What is connected so and present in ``min_places`` places, about a kilometre apart,
-    is a chain. Its id is its least ``node_id``; ``evidence`` is ``operator``, or ``name`` if no
-    branch names a company.
+    error away. What is connected so to a company and present in ``min_places`` places, about a
+    kilometre apart, is a chain. POIs that share just a name and a category in as many places may be
+    a chain or chance, and are only marked as namesakes. Either id is the group's least ``node_id``.
     """
     company = F.when(is_usable(tag("brand")), tag("brand")).otherwise(tag("operator"))
     pois = store(
@@ -69,26 +71,34 @@ def resolve_chains(pois: DataFrame, min_places: int = 3) -> DataFrame:
         .selectExpr(
             "node_id",
             "place",
+            "category",
             "coalesce(component, vertex) AS chain",
             "operator_label IS NOT NULL AS is_company",
             "trim(if(operator_label IS NULL, name, operator)) AS spelling",
         )
     )
-    sizes = members.groupBy("chain").agg(
-        F.min("node_id").alias("chain_id"), F.count("*").alias("branches"), F.count_distinct("place").alias("places")
-    )
+
+    def widespread(*keys: str) -> DataFrame:
+        groups = members.groupBy(*keys).agg(
+            F.min("node_id").alias("chain_id"),
+            F.count("*").alias("branches"),
+            F.count_distinct("place").alias("places"),
+        )
+        return groups.where(F.col("places") >= min_places)
+
     titles = (
-        members.groupBy("chain", "is_company", "spelling")
+        members.where("is_company")
+        .groupBy("chain", "spelling")
         .count()
         .groupBy("chain")
-        .agg(
-            F.expr("min_by(spelling, struct(NOT is_company, -count, spelling)) AS chain_name"),
-            F.expr("if(any(is_company), 'operator', 'name') AS evidence"),
-        )
+        .agg(F.expr("min_by(spelling, struct(-count, spelling)) AS chain_name"))
     )
-    chains = lookup_table(sizes.where(F.col("places") >= min_places).join(titles, "chain"))
-    return pois.join(members.join(chains, "chain"), "node_id", "left").select(
-        "node_id", "category", "name", "operator", "chain_id", "chain_name", "branches", "evidence"
+    namesakes = widespread("chain", "category").join(titles, "chain", "left_anti")
+    namesakes = lookup_table(namesakes.selectExpr("chain", "category", "chain_id AS namesake_id"))
+    grouped = members.join(lookup_table(widespread("chain").join(titles, "chain")), "chain", "left")
+    grouped = grouped.join(namesakes, ["chain", "category"], "left").drop("category")
+    return pois.join(grouped, "node_id", "left").select(
+        "node_id", "category", "name", "operator", "chain_id", "chain_name", "branches", "namesake_id"
     )
 
 
@@ -120,8 +130,8 @@ def _owners(pois: DataFrame) -> DataFrame:
 def _corrections(pois: DataFrame) -> DataFrame:
     """For a rare label, the common one of its usual category that it is one typing error away from.
 
-    Two such labels become equal once each loses at most one character. Each shortened form keeps
-    only its most common label, so no group of labels is ever compared in pairs.
+    Two such labels become equal once each loses at most one character, and they share a half of the
+    shorter one. Each such form keeps only its most common label, so no group is ever compared in pairs.
     """
     labels = (
         pois.selectExpr("category", "explode(array_distinct(array(name_label, operator_label))) AS label")
@@ -133,11 +143,24 @@ def _corrections(pois: DataFrame) -> DataFrame:
     )
     without_one = "left(label, at) || substr(label, at + 2)"
     shortened = f"transform(sequence(0, length(label)), at -> xxhash64(category, {without_one}))"
-    forms = store(labels.selectExpr("label", "uses", f"explode(array_distinct({shortened})) AS form"))
+    halves = """flatten(transform(array(length(label) - 1, length(label)), size -> array(
+        xxhash64(category, size, left(label, int(size / 2))),
+        xxhash64(category, -size, right(label, int(size / 2))))))"""
+    by_length = f"""concat(if(length(label) <= {LONG_LABEL}, {shortened}, array()),
+                           if(length(label) >= {LONG_LABEL}, {halves}, array()))"""
+    forms = store(labels.selectExpr("label", "uses", f"explode(array_distinct({by_length})) AS form"))
     commonest = forms.groupBy("form").agg(F.max(F.struct("uses", "label")).alias("best"))
+    is_rare = F.expr(f"best.uses >= {TYPO_RARITY} * uses")
     return (
         forms.join(commonest, "form")
-        .where(f"best.uses >= {TYPO_RARITY} * uses AND levenshtein(label, best.label) = 1")
+        .where(F.when(is_rare, _one_error_apart(F.col("label"), F.col("best.label"))))
         .groupBy("label")
         .agg(F.max("best")["label"].alias("belongs_to"))
     )
+
+
+def _one_error_apart(a: Column, b: Column) -> Column:
+    """Whether two different texts go on alike after their first difference. ``levenshtein`` takes quadratic time."""
+    at = F.array_position(F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y)), False).cast("int")
+    after_a, after_b = F.substr(a, at + 1), F.substr(b, at + 1)
+    return (after_a == after_b) | (after_a == F.substr(b, at)) | (F.substr(a, at) == after_b)

@@ -46,16 +46,20 @@ def bank_surroundings(spark: SparkSession, data_dir: str, radius_m: float = 500.
     tree = radius_tree(sites_of(archive.base_pois(*columns), ["category"], **totals), radius_m)
 
     banks = archive.table("base_nodes").where(kinds["banks"]).select(columns)
-    around = surroundings(probes_of(banks.select("node_id", "lon", "lat"), radius_m), tree)
-    # A bank finds itself, so a negative row takes it out again. That row also keeps a lonely bank.
-    itself = banks.select("node_id", "category", *((-F.col(kind)).alias(kind) for kind in kinds))
+    sites = sites_of(banks).selectExpr("item_id AS site_id", "lon", "lat")
+    around = surroundings(probes_of(sites, radius_m), tree).partial_totals(list(kinds), by=["category"])
     sums = [total.alias(kind) for kind, total in totals.items()]
-    return (
-        itself.unionByName(around.partial_totals(list(kinds), by=["category"]).select(itself.columns))
-        .groupBy("node_id", "category")
+    profiles = (
+        around.groupBy("site_id", "category")
         .agg(*sums)
-        .groupBy("node_id")
-        .agg(*sums, F.count_if(F.col("pois") > 0).alias("categories"))
+        .groupBy("site_id")
+        .agg(*sums, F.count("*").alias("categories"), F.expr("sum(if(category = 'bank', pois, 0)) AS alike"))
+    )
+    # Banks on one spot share a search. Each then takes itself out, and its category if it alone has that.
+    itself = {kind: F.col(kind) for kind in kinds} | {"categories": F.expr("if(found.alike = 1, pois, 0)")}
+    found = sites.join(profiles, "site_id").select("lon", "lat", F.struct(*profiles.columns).alias("found"))
+    return banks.join(lookup_table(found), ["lon", "lat"], "left").select(
+        "node_id", *((F.zeroifnull(f"found.{name}") - own).alias(name) for name, own in itself.items())
     )
 
 

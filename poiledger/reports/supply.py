@@ -119,8 +119,8 @@ def amenity_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = archive.table("poi_amenities").distinct().withColumn("listed", F.lit(True))
 
     def if_near(value: Column) -> Column:
-        distance = F.levenshtein("amenity", value)
-        return F.when(distance <= MAX_TYPING_ERRORS, F.struct(distance, value.alias("value")))
+        distance = F.levenshtein("amenity", value, MAX_TYPING_ERRORS)
+        return F.when(distance >= 0, F.struct(distance, value.alias("value")))
 
     nearest = F.array_min(F.transform(F.lit(list(archive.amenities)).cast("array<string>"), if_near))["value"]
     values = listed.join(used, "amenity", "full").fillna(0).fillna(False)

@@ -45,15 +45,27 @@ def test_branches_are_united_across_spellings_and_missing_operators(spark, tmp_p
     ]
     bakeries = [{"name": "Brotfreund"}] * 3
     loners = [{"name": "Talbank Filiale", "operator": "Bergkasse eG"}, {"name": "Einzelladen"}, {"name": "!?"}, {}]
+    loners += [{"name": "Am Markt", "shop": kind} for kind in ("books", "shoes", "toys")]
     places = [(10 + number / 10, tags) for number, tags in enumerate(talbank + bakeries + loners)]
     places += [(9.0, {"name": "Dreimal kartiert"})] * 3
     nodes = [edit(number, 1, lon=lon, tags=[("shop", "x"), *tags.items()]) for number, (lon, tags) in enumerate(places)]
 
     chains = chain_resolution(spark, write_archive(tmp_path, base_nodes=nodes))
-    outcomes = [(0, "Talbank AG", 8, "operator")] * 8 + [(8, "Brotfreund", 3, "name")] * 3 + [(None,) * 4] * 7
+    outcomes = [(0, "Talbank AG", 8, None)] * 8 + [(None, None, None, 8)] * 3 + [(None,) * 4] * 10
     assert_rows(chains.drop("category", "name", "operator"), [(number, *each) for number, each in enumerate(outcomes)])
 
 
+def test_typing_errors_are_found_in_labels_of_any_length(spark, tmp_path):
+    operators, expected = [], []
+    for length in (63, 64, 65, 60_000):
+        right = "".join(random.Random(length).choices("abcdefgh", k=length))
+        expected += [len(operators)] * 6 + [None]
+        operators += [right] * 3 + [right[1:], f"{right}x", f"{right[:30]}x{right[31:]}", f"{right[:-2]}xx"]
+    nodes = [edit(at, 1, lon=at / 10, tags=[("shop", "x"), ("operator", text)]) for at, text in enumerate(operators)]
+    chains = chain_resolution(spark, write_archive(tmp_path, base_nodes=nodes))
+    assert_rows(chains.select("node_id", "chain_id"), enumerate(expected))
+
+
 def test_chains_account_for_every_poi_and_keep_an_operator_together(spark, data_dir):
     rows = records(chain_resolution(spark, data_dir))
     assert sorted(row["node_id"] for row in rows) == sorted(poi["node_id"] for poi in brute_force.pois_of(data_dir))
