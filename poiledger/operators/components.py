@@ -18,16 +18,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_task: int | None = None) -> DataFrame:
     """``vertex`` and ``component``, the least vertex connected to it, for edges ``a``-``b`` of bigints.
 
     Each step merges every vertex into one of its neighbours, picked by a hash, which shrinks the
     graph by a constant factor however long its chains are. Once the measured number of edges fits
     one task, that task finishes. Vertices without an edge to another vertex are left out.
     """
-    merges = []
+    merges, limit = [], MAX_EDGES_PER_TASK if max_edges_per_task is None else max_edges_per_task
     edges, count = _stored_without_repeats(edges)
-    while count > max_edges_per_task:
+    while count > limit:
         leaders = store(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         for end in "ab":
