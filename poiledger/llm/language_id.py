@@ -108,7 +108,8 @@ class LanguageModel:
         nearest = np.argmax(similarities.round(6))
         language, similarity = self.owners[nearest], min(float(similarities[nearest]), 1.0)
         length_class = int(counts.sum()).bit_length()
-        return self.languages[language], similarity, bool(similarity < self.floors[language, length_class]), length_class
+        rejected = bool(similarity < self.floors[language, length_class])
+        return self.languages[language], similarity, rejected, length_class
 
 
 def train_language_model(documents: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:

@@ -84,7 +84,8 @@ def weights_in_turn(documents: DataFrame, cycle: tuple[float, ...]) -> DataFrame
 
 def _plan(texts: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = store(texts.select("key", "doc_id", "source", word_count("text").alias("size")))
-    placed = _join_source(sizes, _budgets(sizes, weights, recipe)).withColumn("place", _place(F.col("key"), recipe.seed))
+    budgets = _budgets(sizes, weights, recipe)
+    placed = _join_source(sizes, budgets).withColumn("place", _place(F.col("key"), recipe.seed))
     # With as many ranges as a range has documents, neither level of the sum is long, even for a hot source.
     share = F.col("place.lot") / 2.0**64 + 0.5
     ranged = placed.withColumn("range", F.floor(share * F.ceil(F.sqrt("documents"))))

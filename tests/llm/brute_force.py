@@ -75,11 +75,8 @@ def contamination(texts: list[str | None], items: list[tuple], length: int) -> l
 
 
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    forms = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        ("access", "AKIA[A-Z0-9]+", 0, 20),
-        ("hex", "[0-9a-f]+", 0, 24),
-    ]
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    forms = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, length in forms

@@ -20,7 +20,8 @@ def recall(result, vectors, query_ids, k):
     found, hits = defaultdict(list), 0
     for query_id, rank, vec_id, score in sorted(tuples(result)):
         found[query_id].append((-score, vec_id))
-        assert rank == len(found[query_id]) and score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), 1e-12)
+        assert rank == len(found[query_id])
+        assert score == pytest.approx(np.dot(vectors[query_id], vectors[vec_id]), 1e-12)
     assert sorted(found) == sorted(query_ids)
     for query_id, rows in found.items():
         assert len(rows) == k and rows == sorted(rows)
@@ -36,7 +37,8 @@ def test_the_report_on_the_sample(spark, sample_dir):
 
 def test_vectors_of_very_different_lengths_in_many_shards_and_blocks(spark):
     chance = np.random.default_rng(1)
-    vectors = dict(enumerate((chance.normal(size=(1_500, 16)) * chance.lognormal(size=(1_500, 1))).astype("f").tolist()))
+    matrix = chance.normal(size=(1_500, 16)) * chance.lognormal(size=(1_500, 1))
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
     table = frame(spark, vectors.items(), EMBEDDING_SCHEMA)
     found = nearest_neighbours(table, table.where("vec_id < 60"), 10, CollisionCounting(shard_rows=400, block_rows=25))
     assert recall(found, vectors, range(60), 10) >= 0.95

@@ -13,7 +13,7 @@ from poiledger.llm.tokenizing import vocabulary_file
 from tests.llm import brute_force
 from tests.llm.support import BENCHMARK_SCHEMA, documents, prose, with_clashing_columns, write_corpus
 from tests.support.archives import read_rows
-from tests.support.frames import assert_rows, frame, tuples
+from tests.support.frames import assert_rows, frame, records
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
@@ -45,7 +45,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     long, short = prose(1, 30_000), "a short one"
-    rows = [(1, None), (2, " "), (3, short), (3, short), (None, "no id"), (4, "a leaked answer"), (5, long, "xx", "big")]
+    rows = [(1, None), (2, " "), (3, short), (3, short), (None, "no id"), (4, "a leaked answer")]
+    rows.append((5, long, "xx", "big"))
     corpus = write_corpus(
         spark,
         tmp_path,
@@ -56,7 +57,7 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
     assert_rows(listed.select("doc_id"), [(3,), (5,), (None,)] * 2)
     tokenizer = Tokenizer.from_file(str(vocabulary_file(queries.TOKENIZER_FILE)))
-    texts = [tokenizer.decode(ids[:-1]) for (ids,) in tuples(read_token_shards(spark, f"{tmp_path}/shards").select("ids"))]
+    texts = [tokenizer.decode(row["ids"][:-1]) for row in records(read_token_shards(spark, f"{tmp_path}/shards"))]
     assert Counter(texts) == {short: 2, "no id": 2, long: 1, " ".join(long.split()[:14_998]): 1}
 
 

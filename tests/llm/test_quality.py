@@ -25,8 +25,8 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, sample_texts):
 
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     """Bin 1 is good and bin 0 bad in both views. The others occur only in unlabelled documents, beside those."""
-    examples = pa.table({"content": [[0], [1]] * 100, "page": [[0], [1]] * 100, "label": [0, 1] * 100})
-    examples = examples.cast(pa.schema({"content": pa.list_(pa.int32()), "page": pa.list_(pa.int32()), "label": "int32"}))
+    schema = pa.schema({"content": pa.list_(pa.int32()), "page": pa.list_(pa.int32()), "label": pa.int32()})
+    examples = pa.table({"content": [[0], [1]] * 100, "page": [[0], [1]] * 100, "label": [0, 1] * 100}, schema)
     unlabelled = [(lot, *views) for lot, views in enumerate([([1], [3]), ([0], [2]), ([5], [1]), ([4], [0])] * 30)]
     pool = frame(spark, unlabelled, "lot bigint, content array<int>, page array<int>")
 
@@ -49,7 +49,8 @@ def test_odd_rows(spark):
     rows += [*enumerate([*ODD_TEXTS, prose(1, 120_000)], 200), rows[149], (None, *rows[149][1:])]
     labels = [(seed, int(seed % 3 > 0), None) for seed in range(60)]
     labels += [*labels[:5], (1, 0, None), (2, None, None), (None, 1, None), (999, 0, None)]
-    given, known = with_clashing_columns(documents(spark, rows)), with_clashing_columns(frame(spark, labels, LABEL_SCHEMA))
+    given = with_clashing_columns(documents(spark, rows))
+    known = with_clashing_columns(frame(spark, labels, LABEL_SCHEMA))
 
     scored = tuples(score_quality(given, known, ["source", "n_chars", "page", "a.b"], CoTraining(exchanges=1)))
     assert len(scored) == len(rows) and all(0 <= score <= 1 for _, *scores in scored for score in scores)

@@ -26,8 +26,8 @@ def test_a_common_window_sends_only_two_of_each_chunk_to_its_bucket():
 
 
 def test_the_report_on_the_sample(spark, sample_dir, sample_texts):
-    results = brute_force.without_repeats(list(sample_texts.values()), 35)
-    expected = [(doc_id, *counts, brute_force.sha256(" ".join(kept))) for doc_id, (*counts, kept) in zip(sample_texts, results)]
+    results = zip(sample_texts, brute_force.without_repeats(list(sample_texts.values()), 35))
+    expected = [(doc_id, *counts, brute_force.sha256(" ".join(kept))) for doc_id, (*counts, kept) in results]
     assert_rows(queries.repeated_passages(spark, sample_dir).drop("longest_repeat"), expected)
 
 
@@ -37,7 +37,8 @@ def test_small_buckets_behind_several_shuffles_change_nothing(spark, no_broadcas
     texts += [f"{prose(seed, 5)} {common} {prose(-seed - 500, 3)}" for seed in range(10, 70)]
     doubling = Doubling(shortest_window=3, exhaustive=False, bucket_windows=50, fan_out_bits=2)
     found = records(remove_repeated_passages(documents(spark, texts).repartition(5), 7, doubling).orderBy("doc_id"))
-    assert [(row["n_words"], row["n_removed"], row["text"].split()) for row in found] == brute_force.without_repeats(texts, 7)
+    expected = brute_force.without_repeats(texts, 7)
+    assert [(row["n_words"], row["n_removed"], row["text"].split()) for row in found] == expected
 
 
 def test_odd_rows(spark):

@@ -38,7 +38,8 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_texts):
 
 def test_known_forms_in_any_mixture(efficiency):
     chance = random.Random(2)
-    parts = ["token", "API_KEY", "to\u212aen", "=", " : ", '"', "AKIA", "ABCD1234", "0a1b2c3d4e5f", "abc", " ", "🥨", "."]
+    parts = ["token", "API_KEY", "to\u212aen", "=", " : ", '"', "AKIA", "ABCD1234", "0a1b2c3d4e5f"]
+    parts += ["abc", " ", "🥨", "."]
     texts = ["".join(chance.choices(parts, k=14)) for _ in range(3_000)]
     found = [[span for span in spans if span[0] != "random"] for spans in Scanner(efficiency).scan(pa.array(texts))]
     assert found == list(map(brute_force.known_secrets, texts))

@@ -76,7 +76,9 @@ def test_odd_rows_come_back_exactly_and_in_order(spark, spec, encode, tmp_path):
     assert written[0]["metadata"] == {"source": None, "ids": "mine", "a.b": "mine"}
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_allows_selective_reads(spark, spec, encode, tmp_path, encoding, stored_as):
     texts, path = [prose(seed, 200) for seed in range(400)], f"{tmp_path}/out"
     layout = ShardLayout(encoding, row_group_bytes=32_768, page_bytes=8_192, page_rows=8)

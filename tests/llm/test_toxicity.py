@@ -29,7 +29,8 @@ def model(spark):
     labels = [(seed, None, int(seed % 4 == 0)) for seed in range(400)]
     labels += [*labels[:20], (1, None, 1), (2, None, None), (None, None, 1), (400, None, 0), (9_999, None, 1)]
     rows = [*enumerate([*texts, None]), (0, texts[0]), (None, "no id")]
-    given, known = with_clashing_columns(documents(spark, rows)), with_clashing_columns(frame(spark, labels, LABEL_SCHEMA))
+    given = with_clashing_columns(documents(spark, rows))
+    known = with_clashing_columns(frame(spark, labels, LABEL_SCHEMA))
     return train_toxicity(given, known, ToxicityTraining(max_examples=350, trees=5))
 
 

@@ -35,7 +35,8 @@ def test_shingle_hashes_are_equal_exactly_for_equal_shingles(texts, length):
 
 def test_chunks_cover_all_texts_and_split_none():
     texts = pa.array(["a" * 3, None, "b" * 50, "c", "d" * 9, ""])
-    assert [texts[rows].to_pylist() for rows in text_chunks(texts, 10)] == [["aaa", None, "b" * 50], ["c", "d" * 9], [""]]
+    chunks = [texts[rows].to_pylist() for rows in text_chunks(texts, 10)]
+    assert chunks == [["aaa", None, "b" * 50], ["c", "d" * 9], [""]]
 
 
 def test_a_hash_set_finds_its_members_only():
