@@ -33,7 +33,7 @@ def sql_settings(spark: SparkSession) -> dict[str, str]:
         # Let Spark choose a broadcast only by the size that it has measured, not by its estimate.
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
-        # Change files are small. By default a task would get at most 32 of them, and a stream would
+        # Feeds come in small files. By default a task would get at most 32 of them, and a stream would
         # start a further task per file just to look it up.
         "spark.sql.files.openCostInBytes": str(256 * 2**10),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),

@@ -2,7 +2,7 @@
 
 Each job keeps its tables, progress and state in ``output_dir`` and resumes from there. Nothing
 bounds how late an edit or its copy may come, so no watermark drops rows or state: the
-state grows by a key per edit, and is kept in RocksDB.
+state grows with the edits, and is kept in RocksDB.
 """
 
 from __future__ import annotations
