@@ -135,17 +135,17 @@ class CellTree:
     def with_items_in_reach(self, ends: DataFrame, columns: Sequence[str], only: Column) -> DataFrame:
         """Like :meth:`with_leaf_items`, but just for the points within reach that meet ``only``, with ``columns``.
 
-        A probe meets a leaf as one row that lists its items, and tests them within that row.
+        A probe is joined with a leaf as one row that lists its items.
         """
         # A leaf of many items on one spot takes several rows.
         rows_of_leaf = F.ceil(F.count("*").over(Window.partitionBy("cell")) / self._leaf_items)
         item = F.struct(*(f"{axis}min" for axis in self.axes), *columns)
         items = self.leaf_items().where(only).withColumn("part", F.pmod(F.xxhash64("item_id"), rows_of_leaf))
         leaves = lookup_table(items.groupBy("cell", "part").agg(F.collect_list(item).alias("listed")).drop("part"))
-        distance = _length_sql([f"(item.{axis}min - {axis})" for axis in self.axes])
         pairs = self._without_summary(ends.where("NOT whole").drop("whole"))
-        reached = F.expr(f"inline(filter(listed, item -> {distance} <= reach))")
-        return pairs.join(leaves, "cell").select(*pairs.columns, reached)
+        # Unnesting and then filtering stays in generated code, which a lambda over the list would leave.
+        met = pairs.join(leaves, "cell").select(*pairs.columns, F.inline("listed"))
+        return met.where(_length([f"({axis}min - {axis})" for axis in self.axes]) <= F.col("reach"))
 
     def _add_level(self, items: DataFrame, remaining: DataFrame) -> DataFrame | None:
         """Put the ``remaining`` items into cells, and return those that need a further level."""
@@ -220,8 +220,4 @@ class BoxTree(CellTree):
 
 
 def _length(sides: Sequence[str]) -> Column:
-    return F.expr(_length_sql(sides))
-
-
-def _length_sql(sides: Sequence[str]) -> str:
-    return "sqrt(" + " + ".join(f"{side} * {side}" for side in sides) + ")"
+    return F.expr("sqrt(" + " + ".join(f"{side} * {side}" for side in sides) + ")")
