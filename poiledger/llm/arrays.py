@@ -83,6 +83,12 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.ListArray:
     """One list for each group of ``values`` between ``bounds``, or without them for each row of a matrix."""
     if bounds is None:

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from poiledger.filesystem import Folder
-from poiledger.llm.arrays import offsets, text_chunks
+from poiledger.llm.arrays import offsets, release_memory, text_chunks
 from poiledger.llm.tables import named
 from poiledger.llm.tokenizing import Encoder, TokenizerSpec
 from poiledger.sinks.datasets import publishing
 from poiledger.workspace import lookup_table
 
-ENCODING_CHUNK_BYTES = 4 * 2**20
+ENCODING_CHUNK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class ShardLayout:
     #: A page is the least that a reader fetches. It ends at these bytes or documents, whichever come first.
     page_bytes: int = 2**20
     page_rows: int = 128
-    compression: str = "zstd"
+    compression: str = "snappy"
 
     def writer_options(self) -> dict[str, str | int | bool]:
         if self.encoding not in ("dictionary", "delta"):
@@ -80,9 +80,13 @@ def write_token_shards(
         .sortWithinPartitions(*order)
         .select(*texts.columns, F.spark_partition_id().alias("shard"))
     )
+    # Each Python worker loads a broadcast only once. The library never frees the word cache of a tokenizer,
+    # so one per task would fill the worker's memory.
+    loaded = spark.sparkContext.broadcast(tokenizer.load())
+    settings = (tokenizer.end_id, tokenizer.special_tokens_as_text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = Encoder(tokenizer), 0
+        encoder, written = Encoder(loaded.value, *settings), 0
         for batch in batches:
             for rows in text_chunks(batch["text"], ENCODING_CHUNK_BYTES):
                 ids = encoder.encode(batch["text"][rows])
@@ -92,6 +96,9 @@ def write_token_shards(
                 kept = batch[rows].drop_columns("text")
                 columns = [*kept.columns, pa.array(starts[:-1]), counts, ids]
                 yield pa.record_batch(columns, [*kept.schema.names, "offset", "n_tokens", "ids"])
+            release_memory()
+        del encoder
+        release_memory()
 
     added = StructType.fromDDL("offset bigint, n_tokens bigint, ids array<int>")
     tokens = ordered.mapInArrow(encode, StructType([*ordered.drop("text").schema, *added]))

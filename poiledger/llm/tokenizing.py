@@ -6,7 +6,6 @@ may be cut wherever that pattern is sure to split, and the ids of its pieces, pu
 
 from __future__ import annotations
 
-import json
 import os
 from dataclasses import dataclass
 from itertools import batched, chain
@@ -15,12 +14,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from poiledger.llm.arrays import list_array, offsets, raw_bytes
 
 # A task forgets the pieces that it met last, which are the rarest, once they take more than this.
-KNOWN_PIECES_BYTES = 32 * 2**20
+KNOWN_PIECES_BYTES = 16 * 2**20
 PIECES_PER_CALL = 512
 
 _BLANKS, _STOPS = b" \n", b".,"
@@ -46,17 +46,20 @@ class TokenizerSpec:
     def from_file(cls, path: str | Path, end_id: int, special_tokens_as_text: bool = False) -> TokenizerSpec:
         return cls(Path(path).read_text(encoding="utf-8"), end_id, special_tokens_as_text)
 
+    def load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 class Encoder:
     """Gives exactly the library's ids. A tokenizer that allows no cuts gets each text whole."""
 
-    def __init__(self, spec: TokenizerSpec):
-        self._tokenizer = Tokenizer.from_str(spec.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = spec.special_tokens_as_text
-        self._end_id = spec.end_id
-        self._may_cut = _allows_cuts(json.loads(spec.definition))
+    def __init__(self, tokenizer: Tokenizer, end_id: int, special_tokens_as_text: bool = False):
+        self._tokenizer, self._end_id = tokenizer, end_id
+        self._tokenizer.encode_special_tokens = special_tokens_as_text
+        self._may_cut = _allows_cuts(self._tokenizer)
         self._pieces = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -81,7 +84,7 @@ class Encoder:
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         known = pa.concat_arrays([self._pieces, new])
         known_ids = pa.concat_arrays([self._ids, self._ask_library(new.to_pylist())])
-        kept = len(known) if known.nbytes + known_ids.nbytes <= KNOWN_PIECES_BYTES else len(known) // 2
+        kept = len(known) * KNOWN_PIECES_BYTES // max(known.nbytes + known_ids.nbytes, KNOWN_PIECES_BYTES)
         self._pieces, self._ids = known[:kept], known_ids[:kept]
         return known_ids.take(places).take(different.indices)
 
@@ -94,20 +97,20 @@ class Encoder:
         return list_array(np.fromiter(chain.from_iterable(ids), np.int32), offsets(np.concatenate(counts)))
 
 
-def _allows_cuts(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _allows_cuts(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(map(_reaches_over_cuts, definition.get("added_tokens", ())))
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not any(map(_reaches_over_cuts, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
-def _reaches_over_cuts(token: dict) -> bool:
-    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return looks_around or not set(token["content"].encode()).isdisjoint(_BLANKS + _STOPS)
+def _reaches_over_cuts(token: AddedToken) -> bool:
+    looks_around = token.lstrip or token.rstrip or token.single_word
+    return looks_around or not set(token.content.encode()).isdisjoint(_BLANKS + _STOPS)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

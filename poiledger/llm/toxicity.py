@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poiledger.llm.arrays import HashSet, list_array, mix, text_chunks, text_function
+from poiledger.llm.arrays import HashSet, list_array, mix, release_memory, text_chunks, text_function
 from poiledger.llm.tables import Scratch, binary_labels, spare_name
 from poiledger.llm.toxicity_features import LEXICON_WEIGHTS, Lexicon, features, split_terms
 from poiledger.llm.words import LOWER_CASE, Words
@@ -173,6 +173,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 holders = np.zeros((len(terms), 2 * FOLDS), np.int32)
                 np.add.at(holders, (places, batch["cell"][chunk].to_numpy()[rows[once]]), 1)
                 yield pa.record_batch({"term": terms.view(np.int64), "holders": list_array(holders)})
+    release_memory()
 
 
 def _features_by_fold(lexicons: list[Lexicon]) -> Column:

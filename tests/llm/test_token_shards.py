@@ -33,7 +33,7 @@ def encode(spec):
 
 @pytest.fixture(scope="module")
 def encoder(spec):
-    return Encoder(spec)
+    return Encoder(spec.load(), spec.end_id)
 
 
 @settings(max_examples=500)
@@ -44,7 +44,7 @@ def test_cutting_texts_changes_no_id(encoder, encode, texts):
 
 def test_forgetting_pieces_changes_no_id(spec, encode, monkeypatch):
     monkeypatch.setattr(tokenizing, "KNOWN_PIECES_BYTES", 500)
-    encoder, texts = Encoder(spec), [prose(seed % 3, 40) for seed in range(8)]
+    encoder, texts = Encoder(spec.load(), spec.end_id), [prose(seed % 3, 40) for seed in range(8)]
     assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts] == list(map(encode, texts))
 
 
@@ -53,7 +53,8 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
     tokenizer, texts = Tokenizer.from_str(spec.definition), [*ODD_TEXTS, "It's  HERE.\n<|endoftext|>"]
     tokenizer.encode_special_tokens = True
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 9] for text in texts]
-    assert Encoder(spec).encode(pa.array(texts)).to_pylist() == expected
+    encoder = Encoder(spec.load(), spec.end_id, spec.special_tokens_as_text)
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_the_report_on_the_sample(spark, sample_dir, sample_texts, encode):
