@@ -23,6 +23,10 @@ from poiledger.workspace import store_measured
 
 # No two points of the unit sphere are further apart.
 DIAMETER = 2.0
+# A sorted array is cut into so many equal stretches, and a window takes in each stretch that it touches.
+STRETCHES = 255
+# The first queries of a block show from which radius the others can start.
+PILOT_QUERIES = 32
 
 
 @dataclass(frozen=True)
@@ -98,18 +102,26 @@ class SortedProjections:
         projected = self._directions @ lifted.T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        #: Each vector's place in each sorted array.
-        self._places = np.empty(order.shape, np.min_scalar_type(len(lifted)))
-        np.put_along_axis(self._places, order, np.arange(len(lifted)), axis=1)
+        #: Each vector's stretch of each sorted array.
+        self._stretches = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._stretches, order, np.arange(len(lifted)) * STRETCHES // len(lifted), axis=1)
+        self._work = np.empty_like(self._stretches)
+        self._threshold = search.threshold()
 
     def nearest(self, block: pa.Table, k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each query, its id repeated, and the ids and scores of its best ``k`` vectors."""
         ids, queries = _matrix(block)
+        # Any first radius is safe. A good one spares the rehashings at which nothing collides.
+        typical = np.maximum(_distance(queries @ self._centre / np.linalg.norm(queries, axis=1)), 0.02)
+        pilot, others = slice(PILOT_QUERIES), slice(PILOT_QUERIES, None)
+        best, radii = self._rehash(ids[pilot], queries[pilot], typical[pilot] / 2, k)
+        best += self._rehash(ids[others], queries[others], typical[others] * np.median(radii / typical[pilot]), k)[0]
+        return [(np.full(len(found), query_id), found, scores) for query_id, (found, scores) in zip(ids, best)]
+
+    def _rehash(self, ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, k: int) -> tuple[list, np.ndarray]:
+        """Widen each query's radius until it takes in its ``k`` best vectors. Returns those, and the last radii."""
         lengths = np.linalg.norm(queries, axis=1)
-        units = queries / lengths[:, None]
-        centres = units @ self._directions[:, :-1].T
-        # Any first radius is safe. Half the typical distance spares the rehashings at which nothing collides.
-        radii = np.maximum(_distance(units @ self._centre) / 2, 0.01)
+        centres = queries / lengths[:, None] @ self._directions[:, :-1].T
         verified = ids[:, None] == self._ids
         best = [(np.empty(0, np.int64), np.empty(0))] * len(ids)
         searching = np.arange(len(ids))
@@ -122,29 +134,32 @@ class SortedProjections:
                 if len(scores := best[query][1]) == k:
                     needed[turn] = _distance(scores[-1] / lengths[query] / self._longest)
             goes_on = needed > radii[searching]
-            radii[searching] = np.minimum(radii[searching] * self._search.growth, needed)
             searching = searching[goes_on]
-        return [(np.full(len(found), query_id), found, scores) for query_id, (found, scores) in zip(ids, best)]
+            radii[searching] = np.minimum(radii[searching] * self._search.growth, needed[goes_on])
+        return best, radii
 
-    def _windows(self, centres: np.ndarray, radii: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """The places where windows begin, and where they end, by query and projection."""
+    def _windows(self, centres: np.ndarray, radii: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches at which windows begin, and those before which they end, by query and projection."""
         reach = self._search.half_width * radii[queries]
         edges = [np.searchsorted(row, [at - reach, at + reach]) for row, at in zip(self._sorted, centres[queries].T)]
-        return np.stack(edges, axis=-1).astype(self._places.dtype)
+        low, high = np.stack(edges, axis=-1) * STRETCHES / len(self._ids)
+        return np.floor(low).astype(np.uint8), np.ceil(high).astype(np.uint8)
 
     def _frequent(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        # The places are unsigned, so one before the window wraps round to beyond its width.
-        inside = self._places - low[:, None] < (high - low)[:, None]
-        collisions = inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
-        return collisions >= self._search.threshold()
+        # The numbers are unsigned, so a stretch before the window wraps round to beyond its width.
+        np.subtract(self._stretches, low[:, None], out=self._work)
+        np.less(self._work, (high - low)[:, None], out=self._work.view(bool))
+        return self._work.sum(axis=0, dtype=np.min_scalar_type(len(self._work))) >= self._threshold
 
     def _verify(
         self, rows: np.ndarray, query: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         # Summed row by row: a matrix product could round equal vectors differently and break their tie.
-        ids = np.concatenate([best[0], self._ids[rows]])
-        scores = np.concatenate([best[1], (self._vectors[rows] * query).sum(axis=1)])
-        kept = np.lexsort((ids, -scores))[:k]
+        products = self._vectors.take(rows, axis=0)
+        products *= query
+        ids, scores = np.concatenate([best[0], self._ids[rows]]), np.concatenate([best[1], products.sum(axis=1)])
+        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(ids) > k else np.arange(len(ids))
+        kept = contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
         return ids[kept], scores[kept]
 
 
