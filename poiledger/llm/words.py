@@ -88,11 +88,15 @@ class Words:
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive ``hashes``, built up from pairs of shorter windows."""
+    """A hash of every ``length`` consecutive ``hashes``, built up from pairs of shorter windows.
+
+    How far a pair overlaps is part of its hash, since "a b c" and "a b b c" have the same two halves.
+    """
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = mix(hashes[:-step] * _GOLDEN + hashes[step:])
+        odd_factor = _GOLDEN + np.uint64(2 * (covered - step))
+        hashes = mix(hashes[:-step] * odd_factor + hashes[step:])
         covered += step
     return hashes
 

@@ -1,5 +1,7 @@
 """The array helpers that all operators share, without Spark."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -33,6 +35,12 @@ def test_shingle_hashes_are_equal_exactly_for_equal_shingles(texts, length):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
 
 
+def test_windows_of_different_lengths_differ_even_if_their_halves_agree():
+    texts = [" ".join(words) for length in range(1, 13) for words in product("ab", repeat=length)]
+    hashes, _ = Words(pa.array(texts), PLAIN).shingles(12)
+    assert len(set(hashes.tolist())) == len(texts)
+
+
 def test_chunks_cover_all_texts_and_split_none():
     texts = pa.array(["a" * 3, None, "b" * 50, "c", "d" * 9, ""])
     chunks = [texts[rows].to_pylist() for rows in text_chunks(texts, 10)]
