@@ -1,5 +1,7 @@
 """Benchmark text in documents, against looking up every window as words."""
 
+from itertools import product
+
 import pyarrow as pa
 import pytest
 
@@ -51,6 +53,14 @@ def test_odd_rows(spark, max_indexed_bytes):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_short_items_of_every_length_in_all_short_texts_of_two_words(spark):
+    texts = [" ".join(words) for length in range(3, 10) for words in product(("ha", "ho"), repeat=length)]
+    items = [(number, texts[number]) for number in (1, 11, 30, 77, 150, 400, 900)]
+    found = find_contamination(documents(spark, texts), frame(spark, items, BENCHMARK_SCHEMA), 8)
+    results = brute_force.contamination(texts, items, 8)
+    assert_rows(found.drop("spans"), [(doc_id, *result) for doc_id, result in enumerate(results)])
+
+
 def test_equal_hashes_of_different_words_are_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: words.heads(1))
     index = WindowIndex(pa.table({"item_id": ["1", "2"], "text": ["red fox", "ripe fig"]}), 2)
