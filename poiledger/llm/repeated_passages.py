@@ -3,6 +3,8 @@
 A window of words can repeat only if its halves do. So short windows are counted first, and only those that
 repeat are extended to twice their length and counted again, until none is left. The name of a longer window
 is a hash of its halves' names (Karp, Miller and Rosenberg, STOC 1972), so later levels never read a text.
+
+Equal texts would survive every level. One of them stands for all, so only what different texts share is extended.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ WINDOW = np.dtype([("name", "<u8"), ("key", "<i8"), ("start", "<i4")])
 RUNS = "key bigint, start bigint, windows bigint, names binary"
 # The first level has a name for every word of the corpus, so its names are kept to 48 bits.
 FIRST_NAME_SHIFT = np.uint64(16)
+# A text has under 2 ** 31 bytes, so no window outlasts so many doublings.
+MAX_DOUBLINGS = 31
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,12 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, doubling
         raise ValueError("min_words must be positive")
     texts = with_row_key(documents.select("doc_id", "text"))
     with Scratch(documents.sparkSession, "repeated-passages") as scratch:
-        runs = union(_levels(texts, min_words, doubling, scratch)).where(F.col("length") >= min_words)
+        digests = texts.select("key", word_count("text").alias("words"), F.unhex(F.sha2("text", 256)).alias("digest"))
+        digests, all_words = scratch.measured(digests, F.zeroifnull(F.sum("words")))
+        copies, spared_words = scratch.measured(_copies(digests), F.expr("zeroifnull(sum(if(is_first, 0, words)))"))
+        different = texts.join(lookup_table(copies.where("NOT is_first").select("key")), "key", "left_anti")
+        levels = _levels(different, all_words - spared_words, min_words, doubling, scratch)
+        runs = union([*levels, _whole_runs(copies, min_words, doubling)]).where(F.col("length") >= min_words)
         span = F.struct("start", (F.col("start") + F.col("windows") + min_words - 1).alias("end"))
         spans = F.collect_list(F.when(F.col("length") == min_words, span)).alias("spans")
         found = lookup_table(runs.groupBy("key").agg(spans, F.max("length").alias("longest_repeat")))
@@ -82,10 +91,23 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, doubling
     )
 
 
-def _levels(texts: DataFrame, min_words: int, doubling: Doubling, scratch: Scratch) -> Iterator[DataFrame]:
+def _copies(digests: DataFrame) -> DataFrame:
+    """``key`` and ``words`` of each text that several rows hold. ``is_first`` marks one of those rows."""
+    groups = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    return digests.join(lookup_table(groups), "digest").selectExpr("key", "words", "key = first AS is_first")
+
+
+def _whole_runs(copies: DataFrame, min_words: int, doubling: Doubling) -> DataFrame:
+    """The runs of ``copies`` at each level from ``min_words`` up, where all their windows repeat."""
+    levels = range(MAX_DOUBLINGS if doubling.exhaustive else 1)
+    lengths = F.array(*(F.lit(min_words << level).cast("bigint") for level in levels))
+    reached = copies.withColumn("length", F.explode(lengths)).where("length <= words")
+    return reached.selectExpr("key", "0L AS start", "words - length + 1 AS windows", "length")
+
+
+def _levels(texts: DataFrame, words: int, min_words: int, doubling: Doubling, scratch: Scratch) -> Iterator[DataFrame]:
     """The runs of repeated windows at each level, with their ``length``, until no candidate survives."""
-    first_length = next(doubling.lengths(min_words))
-    candidates = texts.select(word_count("text").alias("words")).agg(F.sum("words")).first()[0] or 0
+    first_length, candidates = next(doubling.lengths(min_words)), words
     # Sorted, so that a retried task makes the same chunks.
     source, windows_of = texts.select("key", "text").sortWithinPartitions("key"), _text_windows(first_length)
     for length, longer in pairwise(doubling.lengths(min_words)):

@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from poiledger.llm import queries
+from poiledger.llm import queries, repeated_passages
 from poiledger.llm.repeated_passages import WINDOW, Doubling, name_address, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -41,6 +41,23 @@ def test_small_buckets_behind_several_shuffles_change_nothing(spark, no_broadcas
     assert [(row["n_words"], row["n_removed"], row["text"].split()) for row in found] == expected
 
 
+@pytest.mark.parametrize(("exhaustive", "longest"), [(True, [16, 8, 4, 0]), (False, [4, 4, 4, 0])])
+def test_copies_go_whole_and_still_show_what_other_texts_repeat(spark, no_broadcast, exhaustive, longest):
+    copied = prose(3, 31)
+    quoting = " ".join(["before", *copied.split()[5:14], "after"])
+    texts = [copied] * 40 + [quoting] + ["just four words here", "three words only", "", None] * 2
+    cleaned = remove_repeated_passages(documents(spark, texts), 4, Doubling(exhaustive=exhaustive))
+    expected = [("", 31, longest[0])] * 40 + [("before after", 9, longest[1])]
+    expected += [("", 4, longest[2]), ("three words only", 0, longest[3]), ("", 0, 0), (None, 0, 0)] * 2
+    assert_rows(cleaned.select("text", "n_removed", "longest_repeat"), expected)
+
+
+def test_copies_alone_need_no_doubling(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_extended_windows", lambda *_: pytest.fail("a copy was extended"))
+    cleaned = remove_repeated_passages(documents(spark, [prose(4, 5_000)] * 3), 35)
+    assert_rows(cleaned.select("n_removed", "longest_repeat"), [(5_000, 4_480)] * 3)
+
+
 def test_odd_rows(spark):
     long = prose(2, 120_000)
     rows = [
