@@ -3,7 +3,8 @@
 No bucket is capped, and none is paired with itself:
 
 1. Documents with equal sets collapse into one, so copies cost nothing further.
-2. Each member of a bucket is compared with the bucket's leader, its most typical member.
+2. Each member of a bucket is compared with the bucket's leader, its most typical member. The comparisons of a
+   leader with many followers are dealt out to many tasks.
 3. A bucket that is then one group is settled, whatever its size.
 4. Among the members of the other buckets, an exact prefix filter finds every link between groups that is left.
 """
@@ -20,6 +21,9 @@ from poiledger.llm.tables import Scratch, spare_name, with_row_key
 from poiledger.operators.components import connected_components
 from poiledger.workspace import lookup_table, store
 
+# A document in more pairs than this is a hub, and its pairs are dealt into shares.
+PAIRS_PER_SHARE = 256
+
 
 def near_duplicate_groups(
     documents: DataFrame, hashing: MinMaxHash = MinMaxHash(), similarity: float = 0.8
@@ -95,8 +99,27 @@ def _leader_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return followers.selectExpr("leader.key AS a", "key AS b").distinct()
 
 
+def in_shares(pairs: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` with an ``a_share`` and a ``b_share``, and ``sets`` with a row for each ``share`` of a document.
+
+    A hub has at most as many shares as a share has pairs, so that repeating its set is no long task either.
+    """
+    degrees = pairs.selectExpr("explode(array(a, b)) AS key").groupBy("key").count()
+    shares = F.ceil(F.least(F.col("count") / PAIRS_PER_SHARE, F.sqrt("count"))).alias("shares")
+    hubs = lookup_table(degrees.select("key", shares).where("shares > 1"))
+    count = F.coalesce("shares", F.lit(1))
+    for end in "ab":
+        share = F.pmod(F.xxhash64("a", "b"), count)
+        pairs = pairs.join(hubs.toDF(end, "shares"), end, "left").withColumn(f"{end}_share", share).drop("shares")
+    every_share = F.explode(F.sequence(F.lit(0), count - 1)).alias("share")
+    return pairs, sets.join(hubs, "key", "left").select("key", every_share, "shingles")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    both, sets = in_shares(store(pairs), sets)
+    # The leader's set comes last, so that it is not shuffled once per follower.
+    for end in "ba":
+        both = both.join(sets.toDF(end, f"{end}_share", f"of_{end}"), [end, f"{end}_share"])
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(_slack(overlap, F.size("of_a") + F.size("of_b"), threshold) >= 0).select("a", "b")
 
