@@ -80,13 +80,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's secrets, with counts and a checksum of those of a known form."""
+    """Each document's secrets, with counts and a checksum of the whole matches of the known forms."""
     test = TokenEfficiency.from_file(vocabulary_file(RANK_FILE, tokenizer_dir))
 
     def of_kind(*kinds: str):
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    return find_secrets(read_documents(spark, data_dir), test).select(
+    return find_secrets(read_documents(spark, data_dir), test, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_FORMS),
         F.sha2(listing(of_kind(*KNOWN_FORMS)), 256).alias("base_sha256"),

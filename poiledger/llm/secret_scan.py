@@ -74,8 +74,8 @@ class TokenEfficiency:
 class Scanner:
     """Finds the secrets of one text after another. It loads the vocabulary when it first needs it."""
 
-    def __init__(self, test: TokenEfficiency):
-        self._test = test
+    def __init__(self, test: TokenEfficiency, whole_matches: bool = False):
+        self._test, self._whole_matches = test, whole_matches
         self._run = f"[A-Za-z0-9+/_-]{{{test.min_length},}}={{0,2}}"
         self._encoding: tiktoken.Encoding | None = None
 
@@ -85,16 +85,16 @@ class Scanner:
         for row in np.flatnonzero(hints.to_numpy(zero_copy_only=False)):
             text = texts[row].as_py()
             known = list(self._known(text))
-            spans = [*known, *self._random(text, merged(span[1:] for span in known))]
+            spans = [(kind, *match.span(0 if self._whole_matches else match.lastindex)) for kind, match in known]
+            spans += self._random(text, merged(match.span(match.lastindex) for _, match in known))
             found[row] = sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
         return found
 
-    def _known(self, text: str) -> Iterator[tuple[str, int, int]]:
+    def _known(self, text: str) -> Iterator[tuple[str, re.Match]]:
         for kind, (pattern, min_length) in KNOWN_FORMS.items():
             for match in re.finditer(pattern, text):
-                start, end = match.span(match.lastindex)
-                if end - start >= min_length:
-                    yield kind, start, end
+                if len(match[match.lastindex]) >= min_length:
+                    yield kind, match
 
     def _random(self, text: str, known: list[tuple[int, int]]) -> Iterator[tuple[str, int, int]]:
         if not any(self._is_random(run) for run in re.findall(self._run, text)):
@@ -119,18 +119,20 @@ class Scanner:
         return size < tokens * (self._test.max_chars_per_token_in_words if is_wordy else self._test.max_chars_per_token)
 
 
-def find_secrets(documents: DataFrame, test: TokenEfficiency) -> DataFrame:
+def find_secrets(documents: DataFrame, test: TokenEfficiency, whole_matches: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets``, each with a ``kind`` and code points from ``start`` up to ``end``.
 
     Each of :data:`KNOWN_FORMS` is matched from left to right without overlap, and a match that is too short is
     dropped. Of the rest of the text, without :data:`PUBLIC_FORMS`, a long run of key characters is ``random`` if
     it fails the ``test``. Secrets come by start, and on a tie in the order of :data:`KINDS`.
 
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name, such as ``password``.
+
     Null and empty texts have none, and texts of any length are read whole. Rows do not affect each other, so a
     null ``doc_id`` stays and a repeated row gives a repeated result. Other columns are ignored, and an empty
     table gives no rows.
     """
-    scanner = Scanner(test)
+    scanner = Scanner(test, whole_matches)
     secrets = text_function(lambda texts: pa.array(scanner.scan(texts), _ARROW_SECRETS), SECRETS)
     return documents.select("doc_id", secrets("text").alias("secrets"))
 

@@ -74,11 +74,11 @@ def contamination(texts: list[str | None], items: list[tuple], length: int) -> l
     return results
 
 
-def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def known_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, length in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length

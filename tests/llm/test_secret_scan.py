@@ -12,7 +12,7 @@ from poiledger.llm import queries
 from poiledger.llm.secret_scan import KNOWN_FORMS, Scanner, TokenEfficiency, find_secrets, redact_secrets
 from poiledger.llm.tokenizing import vocabulary_file
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, assert_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, assert_columns_kept, documents, prose, with_clashing_columns, write_corpus
 from tests.support.frames import assert_rows, records
 
 RANDOM_KEY = "q7Xv2LmZ9pRtK4wYb8NcJ3hD"
@@ -31,11 +31,24 @@ def test_the_report_on_the_sample(spark, sample_dir, sample_texts):
     rows = records(queries.secret_findings(spark, sample_dir))
     assert len(rows) == len(sample_texts) and any(row["spans"] for row in rows)
     for row in rows:
-        known = brute_force.known_secrets(sample_texts[row["doc_id"]])
+        known = brute_force.known_secrets(sample_texts[row["doc_id"]], whole_matches=True)
         assert [row[f"n_{kind}"] for kind in KNOWN_FORMS] == [sum(s[0] == kind for s in known) for kind in KNOWN_FORMS]
         assert (row["base_sha256"], row["spans"]) == (brute_force.sha256(listing(known)), listing(known))
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        ("🥨 Password: 'abcdef'", 1, 0, 0, "assign:2:19"),
+        ("password = abcde", 0, 0, 0, ""),
+        (f"my_token={'ab12' * 6}", 1, 0, 1, "assign:3:33,hex:9:33"),
+        (f'"API_KEY": "AKIA{"AB12" * 4}"', 1, 1, 0, "assign:1:32,access:12:32"),
+        (None, 0, 0, 0, ""),
+    ]
+    corpus = write_corpus(spark, tmp_path, documents=documents(spark, [case[0] for case in cases]))
+    expected = [(at, *counts, brute_force.sha256(spans), spans) for at, (_, *counts, spans) in enumerate(cases)]
+    assert_rows(queries.secret_findings(spark, corpus), expected)
+
+
 def test_known_forms_in_any_mixture(efficiency):
     chance = random.Random(2)
     parts = ["token", "API_KEY", "to\u212aen", "=", " : ", '"', "AKIA", "ABCD1234", "0a1b2c3d4e5f"]
