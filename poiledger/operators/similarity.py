@@ -3,6 +3,9 @@
 Order each text's trigrams from rare to common. Two similar texts differ in few trigrams, so the
 first one that they share is among the first few of both, and only those need to be looked up. Where
 many texts meet on one trigram, the bucket is split by the next one that they could share.
+
+Most pairs in a bucket are still not similar. A short bitmap of each text rules them out where they
+meet (Sandes, Teodoro and Melo, 2020), so that only pairs near the threshold are shuffled and compared.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from poiledger.workspace import lookup_table, lookup_table_if_any, store
 
 # A bucket is split if it holds this many times more pairs than splitting it adds rows.
 PAIRS_PER_ADDED_ROW = 16
+# The two halves of a text's bitmap, in which each of its tokens flips one of 128 bits.
+BITMAP = ("low_bits", "high_bits")
 
 
 def similar_texts(
@@ -30,24 +35,12 @@ def similar_texts(
     """
     shared, united = threshold.numerator, threshold.denominator
     different = rows.select(*keys, "text").where(F.length("text") >= 3).distinct()
-    texts = store(
-        different.withColumns(
-            {
-                "text_id": F.unhex(F.sha2(F.to_json(F.struct(*keys, "text")), 256)),
-                "grams": character_grams(F.col("text"), 3),
-            }
-        )
-    )
+    grams = character_grams(F.col("text"), 3)
+    texts = store(different.withColumns({"text_id": F.monotonically_increasing_id(), "grams": grams}))
     entries = _bucket_entries(_rare_first(texts, keys), threshold, pairs_per_added_row)
-    candidates = (
-        entries.toDF("bucket", "id_a", "size_a")
-        .join(entries.toDF("bucket", "id_b", "size_b"), "bucket")
-        .where(f"id_a < id_b AND least(size_a, size_b) * {united} >= greatest(size_a, size_b) * {shared}")
-        .select("id_a", "id_b")
-        .distinct()
-    )
     return (
-        candidates.join(texts.selectExpr("text_id AS id_a", "text AS a", "grams AS grams_a", *keys), "id_a")
+        _candidates(entries, threshold)
+        .join(texts.selectExpr("text_id AS id_a", "text AS a", "grams AS grams_a", *keys), "id_a")
         .join(texts.selectExpr("text_id AS id_b", "text AS b", "grams AS grams_b", *keys), ["id_b", *keys])
         .withColumn("shared", F.array_size(F.array_intersect("grams_a", "grams_b")))
         .withColumn("united", F.expr("size(grams_a) + size(grams_b) - shared"))
@@ -56,18 +49,39 @@ def similar_texts(
     )
 
 
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """``id_a`` and ``id_b`` of the texts that share a bucket, unless their sizes or bitmaps are too far apart.
+
+    A shared token flips the same bit in both bitmaps, so texts differ in at least as many tokens as bits.
+    """
+    shared, united = threshold.numerator, threshold.denominator
+    other_bits = " + ".join(f"bit_count(a.{half} ^ b.{half})" for half in BITMAP)
+    return (
+        entries.alias("a")
+        .join(entries.alias("b"), "bucket")
+        .where(f"a.text_id < b.text_id AND least(a.size, b.size) * {united} >= greatest(a.size, b.size) * {shared}")
+        .where(f"({other_bits}) * {united + shared}L <= (a.size + b.size) * {united - shared}L")
+        .selectExpr("a.text_id AS id_a", "b.text_id AS id_b")
+        .distinct()
+    )
+
+
 def _rare_first(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each text's ``tokens``: hashes of its keys and one trigram, the rarest first."""
+    """Each text's ``tokens``: hashes of its keys and one trigram, the rarest first. Also their :data:`BITMAP`."""
     tokens = texts.select("text_id", *keys, F.explode("grams").alias("gram")).select(
         "text_id", F.xxhash64(*keys, "gram").alias("token")
     )
     counted = tokens.join(lookup_table(tokens.groupBy("token").count()), "token")
     ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return store(counted.groupBy("text_id").agg(ordered.alias("tokens")))
+    bitmap = (
+        F.expr(f"bit_xor(if(getbit(token, 6) = {number}, shiftleft(1L, int(token & 63)), 0L)) AS {half}")
+        for number, half in enumerate(BITMAP)
+    )
+    return store(counted.groupBy("text_id").agg(ordered.alias("tokens"), *bitmap))
 
 
 def _bucket_entries(ordered: DataFrame, threshold: Fraction, pairs_per_added_row: float) -> DataFrame:
-    """``bucket``, ``text_id`` and ``size``, such that any two similar texts share a bucket.
+    """``bucket``, ``text_id``, ``size`` and the :data:`BITMAP`, such that any two similar texts share a bucket.
 
     An entry also knows the position ``at`` of its last token, and how many more it may ``skip``.
     Past its end, every text has the same null token. A bucket that its last split did not halve
@@ -91,6 +105,7 @@ def _bucket_entries(ordered: DataFrame, threshold: Fraction, pairs_per_added_row
                 "xxhash64(bucket, get(tokens, at + 1 + step)) AS bucket",
                 "text_id",
                 "size(tokens) AS size",
+                *BITMAP,
                 "crowd",
                 "at + 1 + step AS at",
                 "skip - step AS skip",
@@ -99,6 +114,6 @@ def _bucket_entries(ordered: DataFrame, threshold: Fraction, pairs_per_added_row
         buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), worth_splitting.alias("split"))
         crowded = lookup_table_if_any(buckets.where("split").drop("split"))
         if crowded is None:
-            return union([*finished, entries]).select("bucket", "text_id", "size")
+            return union([*finished, entries]).select("bucket", "text_id", "size", *BITMAP)
         finished.append(entries.join(crowded, "bucket", "left_anti"))
-        to_extend = entries.drop("crowd").join(crowded, "bucket").join(ordered, "text_id")
+        to_extend = entries.drop("crowd", *BITMAP).join(crowded, "bucket").join(ordered, "text_id")

@@ -1,9 +1,10 @@
 """Similar spellings and chains. All company names are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -36,6 +37,19 @@ def test_no_similar_pair_is_missed(spark, threshold, pairs_per_added_row):
     assert_rows(similar_texts(texts, ["kind"], threshold, pairs_per_added_row), expected)
 
 
+def test_pairs_that_only_share_a_bucket_are_not_shuffled(spark, capsys):
+    syllables = ["bral", "dov", "fenz", "gna", "jorm", "kelv", "morv", "nask", "quen", "trum", "welk", "zorb"]
+    names = [("x", f"{''.join(parts)} bakery") for parts in product(syllables, repeat=3)]
+    pairs = similar_texts(frame(spark, names, "kind string, text string"), ["kind"], Fraction(4, 5))
+    grams = {name: {name[at : at + 3] for at in range(len(name) - 2)} for _, name in names}
+    shares = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(sorted(grams), 2))
+    assert sorted(map(tuple, pairs.collect())) == [("x", *pair) for pair in shares if pair[2] >= 0.8]
+
+    pairs.explain("formatted")
+    rows_moved = re.findall(r"QueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, rows_moved)) < 10 * len(names)
+
+
 def test_branches_are_united_across_spellings_and_missing_operators(spark, tmp_path):
     talbank = [{"name": "Talbank Filiale", "operator": "Talbank AG"}] * 4 + [
         {"name": "Geldautomat", "operator": " TALBANK gmbh"},
