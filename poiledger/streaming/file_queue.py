@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from poiledger.filesystem import Folder
 from poiledger.sinks.datasets import publishing
@@ -27,7 +28,8 @@ class FileQueue:
             new, measures = store_measured(new.join(taken, "file_path", "left_anti"), count="count(*)")
             count = measures["count"]
         if count:
-            batches = new.repartition(count // max_files_per_batch + 1, "file_path")
+            # Tasks share out a batch by Spark's own hash of the path. Batches cut by that too would leave most idle.
+            batches = new.repartition(count // max_files_per_batch + 1, F.xxhash64("file_path"))
             with publishing(self._paths / f"{int(max(admissions, default=0)) + 1:09d}") as staging:
                 batches.write.option("maxRecordsPerFile", max_files_per_batch).parquet(staging.path)
 

@@ -117,6 +117,15 @@ def test_the_streamed_log_equals_the_extract(archive, odd_dir, feed_files):
     assert_rows(job.rejected().drop("faulty_node"), [each for each in verdicts if each[1] != "ok"])
 
 
+def test_every_core_gets_a_share_of_every_batch(spark, golden_areas, inbox, output):
+    save_files(inbox, {f"{number}.osc": change_xml(node_xml(number)) for number in range(200)})
+    job = ExtractStream(spark, str(inbox), output, golden_areas, max_files_per_batch=150)
+    job.run()
+    busy_tasks = [job.files.read(batch_id).select(F.input_file_name()).distinct().count() for batch_id in (0, 1)]
+    assert busy_tasks == [spark.sparkContext.defaultParallelism] * 2
+    assert_rows(job.read().select("nodeId"), [(number,) for number in range(200)])
+
+
 def test_an_archive_empties_the_inbox_exactly_once_across_a_crash(spark, golden_areas, inbox, output, monkeypatch):
     def restarted():
         return ExtractStream(spark, str(inbox), output, golden_areas, archive_dir=f"{output}-archive")
