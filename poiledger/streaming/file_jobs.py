@@ -21,13 +21,17 @@ from poiledger.plans.extract import FIRST_REJECTED, RejectedFileError
 from poiledger.sinks.datasets import AppendTable
 from poiledger.sinks.file_archive import FileArchive, require_outside
 from poiledger.sinks.versioned_table import MergeTable
-from poiledger.sources.change_folder import FILES_PER_TASK, ChangeFolder
+from poiledger.sources.change_folder import BYTES_PER_TASK, FILES_PER_TASK, ChangeFolder
 from poiledger.streaming.batches import checkpoint_of
 from poiledger.streaming.file_queue import FileQueue
 from poiledger.workspace import cached
 
 logger = logging.getLogger(__name__)
 
+# Cores wait while a batch is planned and committed, whatever its size. So a full one holds this much work for each.
+FILES_PER_CORE = 4 * FILES_PER_TASK
+BYTES_PER_CORE = 2 * BYTES_PER_TASK
+
 
 class FileJob(ABC):
     """Follows the inbox ``pattern`` in micro-batches, and notes the verdict on every file in the table ``files``.
@@ -35,6 +39,9 @@ class FileJob(ABC):
     A faulty file stops nothing, unless the job is ``strict``: then its batch stays unpublished in the inbox.
     With ``archive_dir`` each batch's files move there once it is written, so that the inbox and the cost of
     listing it stay small. Without it they stay, and a path counts only once.
+
+    A backlog is cut into batches by its files and bytes, in proportion to the cluster's cores.
+    ``max_files_per_batch`` sets a fixed limit on the files instead.
     """
 
     #: Which of a file's nodes the job needs: ``pois`` or all ``nodes``.
@@ -51,7 +58,7 @@ class FileJob(ABC):
         archive_dir: str | None = None,
         strict: bool = False,
         debug: bool = False,
-        max_files_per_batch: int = 10_000,
+        max_files_per_batch: int | None = None,
     ):
         self.spark, self.output_dir, self.areas, self.rules = spark, output_dir, areas, rules
         self.strict, self.debug, self.max_files_per_batch = strict, debug, max_files_per_batch
@@ -84,10 +91,12 @@ class FileJob(ABC):
         """Take in a batch's rows, unless that was done before."""
 
     def _catch_up(self) -> None:
-        self._queue.admit(self.inbox.list(), self.max_files_per_batch, files_stay=self.archive is None)
+        cores = self.spark.sparkContext.defaultParallelism
+        max_files = self.max_files_per_batch or cores * FILES_PER_CORE
+        self._queue.admit(self.inbox.list(), max_files, cores * BYTES_PER_CORE, files_stay=self.archive is None)
         if self._queue.is_done():
             return
-        texts = self.inbox.open(self._queue.read_stream(), self.max_files_per_batch // FILES_PER_TASK)
+        texts = self.inbox.open(self._queue.read_stream(), (self.max_files_per_batch or 0) // FILES_PER_TASK)
         rejections = []
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:

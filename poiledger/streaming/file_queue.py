@@ -19,17 +19,22 @@ class FileQueue:
     def __init__(self, folder: Folder):
         self._paths, self._done = folder / "paths", folder / "done"
 
-    def admit(self, listing: Listing, max_files_per_batch: int, files_stay: bool) -> None:
-        """Add the listed files that are new. Unless ``files_stay`` in the inbox, only open admissions can hold them."""
+    def admit(self, listing: Listing, max_files_per_batch: int, bytes_per_batch: int, files_stay: bool) -> None:
+        """Add the listed files that are new. Unless ``files_stay`` in the inbox, only open admissions can hold them.
+
+        They form even batches, whose files take no more than ``bytes_per_batch`` on average.
+        """
         admissions = self._admissions()
-        new, count = listing.files.select("file_path"), listing.file_count
+        new, count, size = listing
         if count and (known := admissions if files_stay else self._open(admissions)):
             taken = self._paths.spark.read.schema(SCHEMA).parquet(*(f"{self._paths}/{name}" for name in known))
-            new, measures = store_measured(new.join(taken, "file_path", "left_anti"), count="count(*)")
-            count = measures["count"]
+            new = new.join(taken, "file_path", "left_anti")
+            new, measures = store_measured(new, count="count(*)", size="sum(size)")
+            count, size = measures["count"], measures["size"]
         if count:
+            batch_count = max(count // max_files_per_batch, size // bytes_per_batch) + 1
             # Tasks share out a batch by Spark's own hash of the path. Batches cut by that too would leave most idle.
-            batches = new.repartition(count // max_files_per_batch + 1, F.xxhash64("file_path"))
+            batches = new.select("file_path").repartition(batch_count, F.xxhash64("file_path"))
             with publishing(self._paths / f"{int(max(admissions, default=0)) + 1:09d}") as staging:
                 batches.write.option("maxRecordsPerFile", max_files_per_batch).parquet(staging.path)
 

@@ -167,6 +167,20 @@ def test_upserts_end_at_the_latest_versions(archive, odd_dir, feed_files):
     assert_rows(job.read(), brute_force.current_pois(texts, archive.amenities, brute_force.area_boxes(odd_dir)))
 
 
+@pytest.mark.parametrize("limit", ["FILES_PER_CORE", "BYTES_PER_CORE"])
+def test_a_backlog_is_merged_in_batches_that_fit_the_cluster(spark, golden_areas, inbox, output, monkeypatch, limit):
+    texts = {f"{number}.osc": change_xml(node_xml(number % 10, version=number)) for number in range(100, 200)}
+    backlog = len(texts) if limit == "FILES_PER_CORE" else sum(map(len, texts.values()))
+    monkeypatch.setattr(f"poiledger.streaming.file_jobs.{limit}", backlog * 2 // 5)
+    save_files(inbox, texts)
+    for cores, merges in [(2, 2), (4, 1)]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        job = PoiUpserts(spark, str(inbox), f"{output}/{cores}", golden_areas)
+        job.run()
+        assert len(Folder(spark, f"{output}/{cores}/pois").names()) == merges
+        assert_rows(job.read().select("node_id", "node_version"), [(node, 190 + node) for node in range(10)])
+
+
 def test_a_late_older_version_revives_no_poi(spark, golden_areas, inbox, output):
     job = PoiUpserts(spark, str(inbox), output, golden_areas)
     removals = {
